@@ -51,6 +51,14 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def computed_once(value: Column) -> Column:
+    """``value`` as a one-row generator, for use as a top-level column.
+
+    Spark copies an ordinary expression into every filter on it, and would parse text again.
+    """
+    return F.explode(F.array(value))
+
+
 def null_if_missing(column: str, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
     """The unchanged text, or null where it is one of ``tokens``."""
     text = quoted(column)

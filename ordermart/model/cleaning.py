@@ -1,7 +1,7 @@
 """From export text to one typed, repaired row per order.
 
-The steps run in a fixed order, because each sees the outcome of the one before: parse, keep
-each order's first row, set unreadable rows aside, then repair what is left.
+The steps run in a fixed order, because each sees the outcome of the one before: keep each
+order's first row, parse it, set unreadable rows aside, then repair what is left.
 """
 
 from __future__ import annotations
@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from ordermart.errors import DataRejected
 from ordermart.functions import repairs
 from ordermart.functions.dates import whole_days_between
-from ordermart.functions.text import null_if_missing, to_number, to_timestamp
+from ordermart.functions.text import (
+    computed_once,
+    is_present,
+    null_if_missing,
+    to_number,
+    to_timestamp,
+)
 from ordermart.operators.dedup import first_per_key
 from ordermart.operators.quantiles import median
 from ordermart.schema import DATE_COLUMNS, EXPORT_COLUMNS, NUMBER_COLUMNS
@@ -32,28 +38,32 @@ def parse_rows(export: DataFrame, required: Sequence[str] = ()) -> DataFrame:
     neither a number nor missing. ``defect`` then names the first such column, and ``source``
     holds the row's original text.
     """
-    source = F.expr(f"struct({', '.join(EXPORT_COLUMNS)})")
-    typed = blank_missing(export.withColumn("source", source)).withColumns(
-        {
-            **{f"_has_{name}": F.isnotnull(name) for name in NUMBER_COLUMNS},
-            **{name: to_timestamp(name) for name in DATE_COLUMNS},
-            **{name: to_number(name) for name in NUMBER_COLUMNS},
-        }
+    values = F.struct(
+        *(to_timestamp(name).alias(name) for name in DATE_COLUMNS),
+        *(to_number(name).alias(name) for name in NUMBER_COLUMNS),
     )
     offences = [
-        *(f"WHEN {name} IS NULL THEN '{name}'" for name in (*required, *DATE_COLUMNS)),
-        *(f"WHEN _has_{name} AND {name} IS NULL THEN '{name}'" for name in NUMBER_COLUMNS),
+        *(F.when(~is_present(name), name) for name in required),
+        *(F.when(F.isnull(f"typed.{name}"), name) for name in DATE_COLUMNS),
+        *(F.when(F.isnull(f"typed.{name}") & is_present(name), name) for name in NUMBER_COLUMNS),
     ]
+    columns = {
+        **{name: null_if_missing(name) for name in EXPORT_COLUMNS},
+        **{name: F.expr(f"typed.{name}") for name in (*DATE_COLUMNS, *NUMBER_COLUMNS)},
+        "source": F.expr(f"if(defect IS NULL, NULL, struct({', '.join(EXPORT_COLUMNS)}))"),
+    }
     return (
-        typed.withColumn("defect", F.expr(f"CASE {' '.join(offences)} END"))
-        .withColumn("source", F.expr("if(defect IS NULL, NULL, source)"))
-        .drop(*(f"_has_{name}" for name in NUMBER_COLUMNS))
+        export.withColumn("typed", computed_once(values))
+        .withColumn("defect", F.coalesce(*offences))
+        .withColumns(columns)
+        .drop("typed")
     )
 
 
 def first_rows(raw: DataFrame) -> DataFrame:
     """The parsed first row of each order, readable or not; missing ids count as one order."""
-    return first_per_key(parse_rows(raw), ["order_id"], ["row_no"])
+    keyed = raw.withColumn("_order", null_if_missing("order_id"))
+    return parse_rows(first_per_key(keyed, ["_order"], ["row_no"]).drop("_order"))
 
 
 def readable(parsed: DataFrame) -> DataFrame:

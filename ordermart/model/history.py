@@ -33,7 +33,7 @@ def customer_history(orders: DataFrame) -> DataFrame:
         "customer_id", "document_date", "row_no", F.struct(*TRACKED_ATTRIBUTES).alias("state")
     )
     starts = split_window(
-        timeline,
+        checkpoint(timeline),
         ["customer_id"],
         ["document_date", "row_no"],
         earlier_state=previous("state"),

@@ -1,28 +1,33 @@
 """Exact order statistics.
 
 Spark's ``median`` and ``percentile`` gather all of a group's distinct values in one task's
-memory. These count each value first and then rank the counts in even slices.
+memory. These work for groups, and columns, of any size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.text import quoted
 from ordermart.operators.windows import group_sum, running_sum, split_window
+from ordermart.sources.scratch import checkpoint
 
 # The ranks of the two middle values among n; they coincide when n is odd.
 MIDDLE_RANKS = {"lower_middle": "(n + 1) DIV 2", "upper_middle": "n DIV 2 + 1"}
 MEDIAN = "(double(lower_middle) + upper_middle) / 2"
 
+_BINS_PER_E_FOLD = 64
+_BINS_PER_ZOOM = 2048
+
 
 def values_at_ranks(df: DataFrame, groups: Sequence[str], column: str, **ranks: str) -> DataFrame:
     """Per group, the count ``n`` of non-null values and the value at each of ``ranks``.
 
-    A rank counts from 1 in ascending order and is given as a SQL expression of ``n``.
+    A rank counts from 1 in ascending order and is given as a SQL expression of ``n``. Each
+    value is counted first, and the counts are then ranked in even slices.
     """
     value = quoted(column)
     counts = df.where(f"{value} IS NOT NULL").groupBy(*groups, column).count()
@@ -45,5 +50,37 @@ def medians(df: DataFrame, groups: Sequence[str], column: str) -> DataFrame:
 
 
 def median(df: DataFrame, column: str) -> float | None:
-    """The exact median of a whole column; ``None`` if it holds only nulls."""
-    return medians(df, [], column).first()["median"]
+    """The exact median of a whole column of finite numbers; ``None`` if it holds only nulls.
+
+    Nothing is sorted or shuffled but histograms: each pass counts the values in a fixed number
+    of bins, and the next zooms in on the bin with the middle rank. Two passes are the rule.
+    """
+    values = checkpoint(df.selectExpr(f"double({quoted(column)}) AS value")).dropna()
+    # The first bins grow with the values, so that their number is bounded whatever the range.
+    bins = _histogram(values, F.expr(f"sign(value) * ceil(log1p(abs(value)) * {_BINS_PER_E_FOLD})"))
+    n = sum(size for _, _, size in bins)
+    if not n:
+        return None
+    lower, upper = _select(values, bins, [(n + 1) // 2, n // 2 + 1])
+    return (lower + upper) / 2
+
+
+def _histogram(values: DataFrame, ascending_bin: Column) -> list[tuple[float, float, int]]:
+    """The least value, the greatest value and the size of each bin, in order."""
+    bins = values.groupBy(ascending_bin).agg(F.min("value"), F.max("value"), F.count("*"))
+    return sorted(row[1:] for row in bins.collect())
+
+
+def _select(values: DataFrame, bins: list[tuple], ranks: list[int]) -> list[float]:
+    """The values at ascending ``ranks`` among those that ``bins`` count."""
+    found, before = [], 0
+    for low, high, size in bins:
+        inside = [rank - before for rank in ranks if before < rank <= before + size]
+        before += size
+        if low == high or not inside:
+            found += [low] * len(inside)
+        else:
+            value = F.col("value")
+            finer = F.floor((value - low) / (high - low) * _BINS_PER_ZOOM)
+            found += _select(values, _histogram(values.where(value.between(low, high)), finer), inside)
+    return found

@@ -96,14 +96,17 @@ def split_window(
     own = sliced.withColumns(
         {name: F.expr(o.in_slice.format(value=o.value, **clauses)) for name, o in outputs.items()}
     )
-    # Only a slice's first and last group can reach into other slices: two rows per slice.
-    others = F.broadcast(_from_other_slices(sliced, groups, order, outputs))
+    if sliced.rdd.getNumPartitions() > 1:
+        # Only a slice's first and last group can reach into other slices: two rows per slice.
+        others = F.broadcast(_from_other_slices(sliced, groups, order, outputs))
+        both = join_null_safe(own, others, ["_slice", *groups])
+    else:
+        both = own.selectExpr("*", *(f"NULL AS _others_{name}" for name in outputs))
     combined = [
         f"{output.combined.format(own=quoted(name), others=f'_others_{name}')} AS {quoted(name)}"
         for name, output in outputs.items()
     ]
-    joined = join_null_safe(own, others, ["_slice", *groups])
-    return joined.selectExpr(*map(quoted, df.columns), *combined)
+    return both.selectExpr(*map(quoted, df.columns), *combined)
 
 
 def _from_other_slices(

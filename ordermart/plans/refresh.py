@@ -152,6 +152,7 @@ class DailyRefresh:
                 action(record)
                 finished.append(step)
                 record.publish()
+                log.info("Step '%s' finished", step)
                 return
             except (DataRejected, TargetBusy):
                 raise
@@ -176,16 +177,17 @@ class DailyRefresh:
 
 def step_report(warehouse: Warehouse, failure: RefreshFailed | None = None) -> DataFrame:
     """How each step of a run ended, beside the rows that readers of the fact get now."""
-    stop = STEPS.index(failure.step) + 1 if failure else len(STEPS) + 1
-    steps = warehouse.table(FACT).groupBy().count().select("count", F.posexplode(F.lit(list(STEPS))))
-    return steps.selectExpr("pos + 1 AS step_no", "col AS step", "count").selectExpr(
-        "step_no",
-        "step",
-        f"CASE sign(step_no - {stop}) WHEN -1 THEN 'success' WHEN 0 THEN 'failed' ELSE 'skipped' END"
-        " AS status",
-        f"CASE sign(step_no - {stop}) WHEN -1 THEN 0L WHEN 0 THEN {failure.problems if failure else 0}"
-        " END AS problems",
-        "count AS fact_rows",
+    endings = dict.fromkeys(STEPS, ("success", 0))
+    if failure:
+        endings.update(dict.fromkeys(STEPS[STEPS.index(failure.step) :], ("skipped", None)))
+        endings[failure.step] = "failed", failure.problems
+    steps = (
+        F.struct(F.lit(number), F.lit(step), F.lit(status), F.lit(problems).cast("long"))
+        for number, (step, (status, problems)) in enumerate(endings.items(), start=1)
+    )
+    fact = warehouse.table(FACT) if FACT in warehouse else warehouse.spark.range(0)
+    return fact.selectExpr("count(*) AS fact_rows").select(
+        F.inline(F.array(*steps)).alias("step_no", "step", "status", "problems"), "fact_rows"
     )
 
 

@@ -10,19 +10,21 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Model
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.joins import lookup_all
-from ordermart.sources.scratch import checkpoint, materialize
+from ordermart.sources.scratch import checkpoint, materialize, scratch_folder
 
 HASHED_FEATURES = 2**12
 RIDGE = 1e-3
-MAX_ITERATIONS = 25
+MAX_ITERATIONS = 50
+TOLERANCE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -41,32 +43,43 @@ class MixedModel:
     def fit_predict(self, train: DataFrame, score: DataFrame, row_id: str) -> DataFrame:
         """``score`` with a ``prediction`` learnt from ``train`` alone; null if that is empty."""
         inputs = {f"_{name}": F.expr(sql) for name, sql in self.features.items()}
-        train = materialize(train.withColumns(inputs).select(row_id, "label", *self.effects, *inputs))
-        if train.isEmpty():
+        hasher = FeatureHasher(
+            inputCols=list(inputs), outputCol="features", numFeatures=HASHED_FEATURES
+        )
+        kept = [row_id, "label", *self.effects]
+        spread = train.withColumns(inputs).select(*kept, *inputs).repartition(row_id)
+        examples = checkpoint(hasher.transform(spread).select(*kept, "features"))
+        if examples.isEmpty():
             return score.withColumn("prediction", F.lit(None).cast("double"))
 
-        hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=HASHED_FEATURES)
-        settings = {"regParam": RIDGE, "maxIter": MAX_ITERATIONS, "standardization": False}
-        if self.logistic:
-            model = LogisticRegression(family="binomial", **settings).fit(hasher.transform(train))
-            base = vector_to_array(F.col("rawPrediction"))[1]
-        else:
-            model = LinearRegression(solver="l-bfgs", **settings).fit(hasher.transform(train))
-            base = F.col("prediction")
-
+        regression = self._fit(examples)
+        fitted = checkpoint(self._with_linear(regression, examples, kept))
         tables: list[tuple[DataFrame, list[str]]] = []
-
-        def predicted(rows: DataFrame) -> DataFrame:
-            scored = model.transform(hasher.transform(lookup_all(rows, tables, row_id)))
-            linear = sum((F.expr(f"coalesce({key}_effect, 0)") for _, (key,) in tables), base)
-            return scored.select(*rows.columns, self._response(linear).alias("prediction"))
-
         information = "prediction * (1 - prediction)" if self.logistic else "1"
         for key, prior in self.effects.items():
             step = f"try_divide(sum(label - prediction), (count(*) + {prior}) * avg({information}))"
-            known = predicted(train).where(F.isnotnull(key))
-            tables.append((checkpoint(known.groupBy(key).agg(F.expr(f"{step} AS {key}_effect"))), [key]))
-        return predicted(score.withColumns(inputs)).drop(*inputs)
-
-    def _response(self, linear: Column) -> Column:
-        return 1 / (1 + F.exp(-linear)) if self.logistic else linear
+            known = self._with_prediction(fitted, tables, row_id).where(F.isnotnull(key))
+            effects = known.groupBy(key).agg(F.expr(f"{step} AS {key}_effect"))
+            tables.append((materialize(effects), [key]))
+
+        hashed = hasher.transform(score.withColumns(inputs))
+        scored = self._with_linear(regression, hashed, score.columns)
+        return self._with_prediction(scored, tables, row_id).select(*score.columns, "prediction")
+
+    def _fit(self, examples: DataFrame) -> Model:
+        settings = {"regParam": RIDGE, "maxIter": MAX_ITERATIONS, "tol": TOLERANCE}
+        if not self.logistic:
+            return LinearRegression(solver="l-bfgs", **settings).fit(examples)
+        # A fresh model drags its training session into every task; a stored one does not.
+        folder = scratch_folder(examples.sparkSession)
+        LogisticRegression(family="binomial", **settings).fit(examples).save(folder)
+        return LogisticRegressionModel.load(folder)
+
+    def _with_linear(self, regression: Model, rows: DataFrame, kept: list[str]) -> DataFrame:
+        linear = vector_to_array(F.col("rawPrediction"))[1] if self.logistic else F.col("prediction")
+        return regression.transform(rows).select(*kept, linear.alias("linear"))
+
+    def _with_prediction(self, rows: DataFrame, tables: list, row_id: str) -> DataFrame:
+        total = " + ".join(["linear", *(f"coalesce({key}_effect, 0)" for _, (key,) in tables)])
+        prediction = f"1 / (1 + exp(-({total})))" if self.logistic else total
+        return lookup_all(rows, tables, row_id).withColumn("prediction", F.expr(prediction))

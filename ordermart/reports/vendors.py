@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions import measures
 from ordermart.functions.dates import key_year_month
 from ordermart.operators.components import linked_groups
-from ordermart.operators.joins import lookup, lookup_all
+from ordermart.operators.joins import broadcast_limit, lookup, lookup_all
 from ordermart.sources.scratch import checkpoint, materialize
 
+_BYTES_PER_SLOT = 32
+
 
 def scorecard(fact: DataFrame, vendors: DataFrame) -> DataFrame:
     """Each vendor's volume, revenue, delivery rate, return rate and shipping speed."""
@@ -72,28 +74,40 @@ def adjusted_lead_time(fact: DataFrame, sweeps: int = 10) -> DataFrame:
 
     Fits days = mean + vendor effect + effect of the plant in that month by backfitting: each
     sweep sets one kind of effect, then the other, to the mean of what is left unexplained.
-    The sweeps run on one row per vendor, plant and month rather than on the orders.
+    The sweeps run on one row per vendor and slot, a slot being a plant's month. A vendor has
+    no more rows than there are slots, so the rows are laid out by vendor once, and while the
+    slots are few enough to broadcast, a sweep shuffles nothing but their sums.
     """
     slot = ["plant_key", "month"]
-    cells = materialize(
+    cells = (
         fact.where("vendor_key IS NOT NULL AND plant_key IS NOT NULL")
         .groupBy("vendor_key", "plant_key", key_year_month().alias("month"))
         .agg(F.expr("count(*) AS n"), F.expr("sum(days_to_ship) AS days"))
-    ).withColumn("cell", F.xxhash64("vendor_key", *slot))
-
-    # The overall mean is carried inside the vendors' figures, where it is wanted in the end.
-    mean = cells.selectExpr("sum(days) / sum(n)").scalar()
-    explained = cells.withColumn("adjusted_days", mean)
-    for _ in range(sweeps):
-        slots = explained.groupBy(*slot).agg(F.expr("sum(days - n * adjusted_days) / sum(n) AS delay"))
-        vendors = checkpoint(
-            lookup(cells, checkpoint(slots), slot, spread_by="cell")
-            .groupBy("vendor_key")
-            .agg(
+        .repartition("vendor_key")
+        .sortWithinPartitions("vendor_key")
+        .persist()
+    )
+    try:
+        mean, slots = cells.select(F.expr("sum(days) / sum(n)"), F.count_distinct(*slot)).first()
+        few_slots = slots * _BYTES_PER_SLOT <= broadcast_limit(fact.sparkSession)
+
+        # The overall mean is carried inside the vendors' figures, where it is wanted in the end.
+        vendor = Window.partitionBy("vendor_key")
+        adjusted = F.expr("sum(days - n * delay)").over(vendor) / F.sum("n").over(vendor)
+        fitted = cells.withColumn("adjusted", F.lit(mean))
+        for _ in range(sweeps):
+            delays = fitted.groupBy(*slot).agg(F.expr("sum(days - n * adjusted) / sum(n) AS delay"))
+            if few_slots:
+                delayed = cells.join(F.broadcast(checkpoint(delays)), slot)
+            else:
+                delayed = lookup(cells, checkpoint(delays), slot, spread_by="vendor_key")
+            fitted = delayed.withColumn("adjusted", adjusted)
+        return checkpoint(
+            delayed.groupBy("vendor_key").agg(
                 F.expr("sum(n) AS orders"),
                 F.expr("sum(days) / sum(n) AS avg_days"),
                 F.expr("sum(days - n * delay) / sum(n) AS adjusted_days"),
             )
         )
-        explained = lookup(cells, vendors, ["vendor_key"], spread_by="cell")
-    return vendors
+    finally:
+        cells.unpersist()

@@ -16,6 +16,7 @@ from ordermart.schema import DATE_COLUMNS, EXPORT_COLUMNS, RAW_SCHEMA, REQUIRED_
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

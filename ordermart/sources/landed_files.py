@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from ordermart.errors import DataRejected
 from ordermart.functions.csv_fields import split_fields, unquote_fields
-from ordermart.functions.text import null_if_missing
+from ordermart.functions.text import computed_once, null_if_missing
 from ordermart.operators.joins import lookup
 from ordermart.operators.positions import number_rows, with_file_block
 from ordermart.schema import EXPORT_COLUMNS, LINES_SCHEMA, REQUIRED_COLUMNS, STAGING_SCHEMA
 
 VERDICT_COLUMNS = ("file_name", "col_count", "row_count", "missing_columns", "verdict")
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +85,7 @@ def split_lines(lines: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFram
     data = (
         lookup(lines, layouts, ["file_name"], spread_by="line_no")
         .where("line_no > header_line_no AND line_text != ''")
-        .withColumn("fields", split_fields("line_text"))
+        .withColumn("fields", computed_once(split_fields("line_text")))
     )
     sound = F.expr("coalesce(array_size(fields) <= col_count, false)")
     cells = [f"try_element_at(fields, slots[{i}]) AS {c}" for i, c in enumerate(EXPORT_COLUMNS)]

@@ -104,6 +104,27 @@ class TableStore:
             folders = dict(zip(other.folders(name), entry["folders"].values()))
             self.entries[name] = {**entry, "folders": folders}
 
+    def compact(self) -> None:
+        """Rewrite each table that has grown by appends into one folder of well-sized files."""
+        for name in list(self.entries):
+            if len(self.folders(name, partitions=())) > 1:
+                self.replace(name, self.read(name).hint("rebalance"))
+
+    def superseded_folders(self) -> list[str]:
+        """The data folders that this version does not use, for a retention policy to clear.
+
+        Nothing here removes them: earlier readers, or a run in progress, may still need them.
+        """
+        used = {folder for name in self.entries for folder in self.folders(name)}
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        superseded = []
+        for written in self._files.matching(f"{self.root}/[^_]*/{'[0-9a-f]' * 32}"):
+            parts = [written]
+            if written.path in partly_used:
+                parts = self._files.matching(f"{written.path}/{_PARTITION}=*")
+            superseded += [part.path for part in parts if part.path not in used]
+        return superseded
+
     def publish(self) -> None:
         """Make every change so far visible, all at once."""
         version = self.version + 1

@@ -84,6 +84,10 @@ class Warehouse(TableStore):
         self._write_months(self._with_recent_changes(self.read(FACT, months)), months)
         del self.entries[RECENT_CHANGES]
 
+    def compact(self) -> None:
+        self.fold_changes()
+        super().compact()
+
     @property
     def fact_marks(self) -> dict:
         """Marks that describe the fact as last fully loaded, and go when it is replaced."""

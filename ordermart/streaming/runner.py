@@ -51,7 +51,7 @@ def run_stream(
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         store = store_type(spark, target)
-        if batch_id <= store.marks.get(mark, -1):
+        if mark in store.marks and batch_id <= store.marks[mark]:
             # Stateful operators save their state only if the batch is run to its end.
             batch.write.format("noop").mode("append").save()
             return
@@ -72,4 +72,7 @@ def run_stream(
             query.awaitTermination()
         finally:
             query.stop()
+        if mark not in store_type(spark, target).marks:
+            # Nothing has arrived yet; readers should find empty tables rather than none.
+            commit(spark.createDataFrame([], stream.schema), -1)
     return store_type(spark, target)
