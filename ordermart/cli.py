@@ -66,6 +66,8 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     except RefreshFailed as failure:
         step_report(Warehouse(spark, args.target), failure).show()
         raise
+    if args.namespace:
+        Warehouse(spark, args.target).register(args.namespace)
 
 
 def ingest_files(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -122,6 +124,8 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
         store = Warehouse(spark, args.target)
         store.compact()
         store.publish()
+        if args.namespace:
+            store.register(args.namespace)
         print(*store.superseded_folders(), sep="\n")
 
 
@@ -155,6 +159,8 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         for path in paths:
             added.add_argument(path)
+        if run in (refresh, load_staged, compact):
+            added.add_argument("--namespace", help="make the tables available to SQL by this name")
         if "export" in paths:
             added.add_argument("--date-format", help="how days are written, such as dd.MM.yyyy")
             added.add_argument(
@@ -175,7 +181,7 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("--strict", action="store_true", help="stop if any file is refused")
 
     command("stage", stage, "export", "staging")
-    command("load-staged", load_staged, "staging", "target").add_argument("--namespace")
+    command("load-staged", load_staged, "staging", "target")
     command("backfill", backfill_months, "export", "target")
 
     added = command("load-changes", load_changes, "feed", "target")

@@ -16,7 +16,8 @@ class Definitions:
     """The statements of this package, and of any ``further_folders``."""
 
     def __init__(self, *further_folders: Path):
-        files = [f for folder in (Path(__file__).parent, *further_folders) for f in folder.rglob("*.sql")]
+        folders = Path(__file__).parent, *further_folders
+        files = (file for folder in folders for file in folder.rglob("*.sql"))
         self._statements = {file.stem: file.read_text("utf-8") for file in files}
 
     def __contains__(self, name: str) -> bool:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,6 +49,11 @@ def quarter_name(day: Column | str) -> Column:
     return F.concat(F.lit("Q"), F.quarter(day))
 
 
+def moment(value: datetime | str | None) -> Column:
+    """A zone-less timestamp literal; ``lit`` would read a ``datetime`` in the local zone."""
+    return F.lit(value and str(value)).cast("timestamp_ntz")
+
+
 def whole_days_between(start: str, end: str) -> Column:
     """Whole 24-hour periods from ``start`` to ``end``; 23:00 to 01:00 is none."""
     return F.expr(f"extract(DAY FROM {quoted(end)} - {quoted(start)})")

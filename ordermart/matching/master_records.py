@@ -83,11 +83,9 @@ def _records(raw: DataFrame, customers: DataFrame) -> DataFrame:
     """Every mention of a customer. Stored rows have no ``row_no`` and so count as the oldest."""
     both = blank_missing(raw.unionByName(customers, allowMissingColumns=True))
     tidy_name = F.regexp_replace(F.trim("customer_name"), " +", " ")
-    return (
-        both.where("customer_id IS NOT NULL")
-        .withColumns({"account": F.upper(F.trim("customer_id")), "form": name_form("customer_name")})
-        .withColumn("customer_name", F.when(F.isnotnull("form"), tidy_name))
-    )
+    keys = {"account": F.upper(F.trim("customer_id")), "form": name_form("customer_name")}
+    keyed = both.where("customer_id IS NOT NULL").withColumns(keys)
+    return keyed.withColumn("customer_name", F.when(F.isnotnull("form"), tidy_name))
 
 
 def _variants(records: DataFrame) -> DataFrame:
@@ -98,16 +96,17 @@ def _variants(records: DataFrame) -> DataFrame:
 
 def _habits(records: DataFrame) -> DataFrame:
     """Each account's latest region and segment and its buying pattern, in a fixed size."""
-    minima = (f"min(xxhash64({seed}, material)) FILTER (WHERE material IS NOT NULL)" for seed in range(SIGNATURE_LENGTH))
-    purchases = records.withColumns(
-        {
-            "material": F.expr("if(material_code IS NULL, NULL, xxhash64(material_code))"),
-            "discount": to_number("discount_pct"),
-        }
+    purchases = records.withColumn("discount", to_number("discount_pct"))
+    minima = (
+        f"min(xxhash64({seed}, material_code)) FILTER (WHERE material_code IS NOT NULL)"
+        for seed in range(SIGNATURE_LENGTH)
+    )
+    latest = (
+        F.expr(f"max(struct({name} IS NOT NULL, row_no, {name})).{name} AS {name}")
+        for name in ("region", "sales_segment")
     )
     return purchases.groupBy("account").agg(
-        F.expr("max(struct(region IS NOT NULL, row_no, region)).region AS region"),
-        F.expr("max(struct(sales_segment IS NOT NULL, row_no, sales_segment)).sales_segment AS segment"),
+        *latest,
         F.expr("avg(discount) FILTER (WHERE discount BETWEEN 0 AND 1) AS discount"),
         F.expr(f"array({', '.join(minima)}) AS signature"),
     )
@@ -120,13 +119,13 @@ def _candidates(variants: DataFrame) -> DataFrame:
     pairs grows with the accounts and not with its square.
     """
     names = variants.select("account", "country", "form").dropna().distinct()
-    leads = materialize(
-        names.groupBy("country", "form").agg(F.expr("min(account) AS lead"), F.expr("count(*) AS holders"))
-    )
-    worldwide = leads.groupBy("form").agg(F.expr("min(lead) AS head"), F.expr("sum(holders) AS holders"))
-    same_name = (
-        f"if(holders <= {RARE_NAME_HOLDERS}, {POINTS['same_rare_name']}, {POINTS['same_common_name']})"
+    holders = F.expr("min(account) AS lead"), F.expr("count(*) AS holders")
+    leads = materialize(names.groupBy("country", "form").agg(*holders))
+    worldwide = leads.groupBy("form").agg(
+        F.expr("min(lead) AS head"), F.expr("sum(holders) AS holders")
     )
+    rare, common = POINTS["same_rare_name"], POINTS["same_common_name"]
+    same_name = f"if(holders <= {RARE_NAME_HOLDERS}, {rare}, {common})"
     at_home = lookup(names, leads, ["country", "form"], spread_by="account")
     abroad = lookup(leads.drop("holders"), worldwide, ["form"], spread_by="lead")
     misspelt = one_edit_apart(leads, "form", within=["country"])
@@ -146,7 +145,7 @@ def _with_points(pairs: DataFrame, habits: DataFrame) -> DataFrame:
     points = f"""name_points
         + CASE WHEN same_country THEN {POINTS["same_country"]}
                WHEN x.region = y.region THEN {POINTS["same_region_only"]} ELSE 0 END
-        + if(x.segment = y.segment, {POINTS["same_segment"]}, 0)
+        + if(x.sales_segment = y.sales_segment, {POINTS["same_segment"]}, 0)
         + if(round(abs(x.discount - y.discount), 6) <= {DISCOUNT_TOLERANCE},
              {POINTS["similar_discount"]}, 0)
         + {POINTS["same_materials"]} / {SIGNATURE_LENGTH}

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ordermart.functions.text import name_form, null_if_missing
 from ordermart.operators.components import linked_groups

@@ -12,10 +12,19 @@ from ordermart.functions.dates import date_key
 from ordermart.functions.measures import order_revenue, sum_where, total_net_revenue
 from ordermart.functions.repairs import STATUS_SPELLINGS
 from ordermart.functions.text import null_if_missing
-from ordermart.model.cleaning import first_rows, median_price, readable, repair
+from ordermart.model.cleaning import (
+    first_rows,
+    median_price,
+    readable,
+    readable_orders,
+    repair,
+    with_defect,
+)
 from ordermart.model.star import with_attributes
+from ordermart.operators.dedup import mark_repeats
 from ordermart.operators.joins import join_null_safe, lookup
 from ordermart.schema import DATE_COLUMNS, NUMBER_COLUMNS, Dimension
+from ordermart.sources.scratch import checkpoint
 
 # The columns in which a refreshed order is compared with the stored one.
 COMPARED_COLUMNS = (
@@ -31,8 +40,6 @@ COMPARED_COLUMNS = (
 
 def cleaning_audit(raw: DataFrame) -> DataFrame:
     """One row that counts the rows dropped and each kind of repair, with the fill price."""
-    firsts = first_rows(raw)
-    clean = F.isnull("defect")
     repairs = {
         "statuses_mapped": F.col("fulfillment_status").isin(*STATUS_SPELLINGS),
         "ship_dates_repaired": F.expr("ship_date < document_date"),
@@ -41,16 +48,19 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
         "quantities_missing": F.isnull("quantity"),
         "names_missing": F.isnull("customer_name"),
     }
-    counts = firsts.agg(
-        F.count("defect").alias("rows_quarantined"),
-        F.count_if(clean).alias("clean_rows"),
-        *(F.count_if(clean & needed).alias(name) for name, needed in repairs.items()),
+    flags = checkpoint(
+        first_rows(raw).withColumns(repairs).select("defect", "unit_price_usd", *repairs)
+    )
+    counts = flags.selectExpr(
+        "count(defect) AS rows_quarantined",
+        "count_if(defect IS NULL) AS clean_rows",
+        *(f"count_if(defect IS NULL AND {name}) AS {name}" for name in repairs),
     )
     return counts.withColumn("raw_rows", raw.groupBy().count().scalar()).select(
         "raw_rows",
         F.expr("raw_rows - rows_quarantined - clean_rows AS duplicates_removed"),
         *counts.columns,
-        F.lit(median_price(readable(firsts))).cast("double").alias("median_price"),
+        F.lit(median_price(readable(flags))).cast("double").alias("median_price"),
     )
 
 
@@ -60,15 +70,18 @@ def dropped_rows(raw: DataFrame) -> DataFrame:
     ``reason`` is ``duplicate`` for all but an order's first row, which is ``first_row_no``.
     For an unreadable first row it is the column at fault, whose text is ``bad_value``.
     """
-    firsts = first_rows(raw).selectExpr("order_id AS id", "row_no AS first_row_no", "defect")
-    judged = lookup(raw.withColumn("id", null_if_missing("order_id")), firsts, ["id"], "row_no")
-    dropped = judged.selectExpr(
-        *raw.columns, "first_row_no", "if(row_no > first_row_no, 'duplicate', defect) AS reason"
-    ).where("reason IS NOT NULL")
+    marked = mark_repeats(raw, null_if_missing("order_id"), "row_no", first="first_row_no")
+    judged = with_defect(marked).drop("typed").withColumns(
+        {
+            "first_row_no": F.coalesce("first_row_no", "row_no"),
+            "defect": F.expr("if(row_no > first_row_no, 'duplicate', defect)"),
+        }
+    )
     culprits = [
         F.when(F.col("reason") == name, null_if_missing(name))
         for name in (*DATE_COLUMNS, *NUMBER_COLUMNS)
     ]
+    dropped = judged.where("defect IS NOT NULL").withColumnRenamed("defect", "reason")
     return dropped.withColumn("bad_value", F.coalesce(*culprits))
 
 
@@ -78,7 +91,7 @@ def revenue_reconciliation(raw: DataFrame) -> DataFrame:
     The column is null without a discount, so the two differ by ``no_discount_revenue`` and
     otherwise only by cents.
     """
-    orders = readable(first_rows(raw))
+    orders = readable_orders(raw, columns=())
     cleaned = repair(orders.withColumn("raw_price", F.col("unit_price_usd")), median_price(orders))
     revenue = order_revenue()
     return cleaned.groupBy(F.expr("trunc(date(document_date), 'month') AS order_month")).agg(
@@ -119,7 +132,8 @@ def surrogate_key_remap(
         columns = dimension.natural_id, dimension.key
         old = stored[dimension].select(*columns).toDF("natural_id", "old_key")
         new = rebuilt[dimension].select(*columns).toDF("natural_id", "new_key")
-        added = join_null_safe(new, old.select("natural_id").distinct(), ["natural_id"], "left_anti")
+        known = old.select("natural_id").distinct()
+        added = join_null_safe(new, known, ["natural_id"], "left_anti")
         pairs = lookup(old, new, ["natural_id"], spread_by="old_key")
         return pairs.unionByName(added, allowMissingColumns=True).select(
             F.lit(dimension.name).alias("dimension"), "*"

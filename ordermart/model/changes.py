@@ -13,6 +13,7 @@ from ordermart.operators.dedup import first_per_key, last_per_key
 from ordermart.operators.joins import join_null_safe
 from ordermart.operators.quantiles import median
 from ordermart.schema import STAR_SCHEMAS, VERSION_COLUMNS, Dimension
+from ordermart.sources.scratch import materialize
 
 
 def parse_changes(feed: DataFrame) -> DataFrame:
@@ -70,8 +71,10 @@ def overwrite_members(
     natural_id = [dimension.natural_id]
     described = changes.select(*natural_id, *dimension.attributes, *VERSION_COLUMNS)
     first_seen = changes.groupBy(*natural_id).agg(F.min("change_no").alias("first_change"))
-    newest = join_null_safe(last_per_key(described, natural_id, VERSION_COLUMNS), first_seen, natural_id)
-    matched = join_null_safe(newest, key_map(stored, dimension, changes), natural_id)
+    matched = last_per_key(described, natural_id, VERSION_COLUMNS)
+    for details in (first_seen, key_map(stored, dimension, changes)):
+        matched = join_null_safe(matched, details, natural_id)
+    matched = materialize(matched)
 
     updated = (
         matched.where(f"{dimension.key} IS NOT NULL")

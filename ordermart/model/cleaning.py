@@ -24,6 +24,7 @@ from ordermart.functions.text import (
 from ordermart.operators.dedup import first_per_key
 from ordermart.operators.quantiles import median
 from ordermart.schema import DATE_COLUMNS, EXPORT_COLUMNS, NUMBER_COLUMNS
+from ordermart.sources.scratch import materialize
 
 
 def blank_missing(export: DataFrame) -> DataFrame:
@@ -31,12 +32,11 @@ def blank_missing(export: DataFrame) -> DataFrame:
     return export.withColumns({name: null_if_missing(name) for name in EXPORT_COLUMNS})
 
 
-def parse_rows(export: DataFrame, required: Sequence[str] = ()) -> DataFrame:
-    """The export with typed dates and numbers, and with missing values as null.
+def with_defect(export: DataFrame, required: Sequence[str] = ()) -> DataFrame:
+    """The unchanged export with its dates and numbers in the struct ``typed``, and a ``defect``.
 
     A row is unreadable if it lacks a ``required`` value, a date is not a date, or a number is
-    neither a number nor missing. ``defect`` then names the first such column, and ``source``
-    holds the row's original text.
+    neither a number nor missing. ``defect`` names the first such column, and is null otherwise.
     """
     values = F.struct(
         *(to_timestamp(name).alias(name) for name in DATE_COLUMNS),
@@ -47,17 +47,21 @@ def parse_rows(export: DataFrame, required: Sequence[str] = ()) -> DataFrame:
         *(F.when(F.isnull(f"typed.{name}"), name) for name in DATE_COLUMNS),
         *(F.when(F.isnull(f"typed.{name}") & is_present(name), name) for name in NUMBER_COLUMNS),
     ]
+    typed = export.withColumn("typed", computed_once(values))
+    return typed.withColumn("defect", F.coalesce(*offences))
+
+
+def parse_rows(export: DataFrame, required: Sequence[str] = ()) -> DataFrame:
+    """The export with typed dates and numbers, and with missing values as null.
+
+    A row with a ``defect`` keeps its original text in the struct ``source``.
+    """
     columns = {
         **{name: null_if_missing(name) for name in EXPORT_COLUMNS},
         **{name: F.expr(f"typed.{name}") for name in (*DATE_COLUMNS, *NUMBER_COLUMNS)},
         "source": F.expr(f"if(defect IS NULL, NULL, struct({', '.join(EXPORT_COLUMNS)}))"),
     }
-    return (
-        export.withColumn("typed", computed_once(values))
-        .withColumn("defect", F.coalesce(*offences))
-        .withColumns(columns)
-        .drop("typed")
-    )
+    return with_defect(export, required).withColumns(columns).drop("typed")
 
 
 def first_rows(raw: DataFrame) -> DataFrame:
@@ -89,28 +93,27 @@ def median_price(orders: DataFrame) -> float | None:
     return median(orders.selectExpr("abs(unit_price_usd) AS price"), "price")
 
 
-def approximate_median_price(orders: DataFrame, rank_error: float = 1e-4) -> float | None:
+def approximate_median_price(orders: DataFrame, rank_error: float = 2.5e-4) -> float | None:
     """A price within ``rank_error`` of the median's rank, from one pass with bounded memory."""
-    estimate = F.percentile_approx(F.abs("unit_price_usd"), 0.5, round(1 / rank_error))
-    return orders.agg(estimate).first()[0]
+    prices = orders.selectExpr("abs(unit_price_usd) AS price")
+    return next(iter(prices.approxQuantile("price", [0.5], rank_error)), None)
 
 
 def repair(orders: DataFrame, fill_price: float | None, label_materials: bool = False) -> DataFrame:
     """Repair readable orders and derive their revenue and shipping days.
 
     Missing prices become ``fill_price``. Missing descriptions stay null unless
-    ``label_materials`` is set.
+    ``label_materials`` is set. Text columns that the caller has dropped are passed over.
     """
-    repaired = orders.withColumns(
-        {
-            "fulfillment_status": repairs.standardize_status(F.col("fulfillment_status")),
-            "ship_date": repairs.repair_ship_date(F.col("ship_date"), F.col("document_date")),
-            "unit_price_usd": repairs.repair_price(F.col("unit_price_usd"), fill_price),
-            "quantity": repairs.default_quantity(F.col("quantity")),
-            "customer_name": repairs.default_customer_name(F.col("customer_name")),
-            "material_desc": repairs.default_material_desc(F.col("material_desc"), label_materials),
-        }
-    )
+    mended = {
+        "fulfillment_status": repairs.standardize_status(F.col("fulfillment_status")),
+        "ship_date": repairs.repair_ship_date(F.col("ship_date"), F.col("document_date")),
+        "unit_price_usd": repairs.repair_price(F.col("unit_price_usd"), fill_price),
+        "quantity": repairs.default_quantity(F.col("quantity")),
+        "customer_name": repairs.default_customer_name(F.col("customer_name")),
+        "material_desc": repairs.default_material_desc(F.col("material_desc"), label_materials),
+    }
+    repaired = orders.withColumns({name: mended[name] for name in orders.columns if name in mended})
     gross = repairs.gross_revenue(F.col("quantity"), F.col("unit_price_usd"))
     return repaired.withColumns(
         {
@@ -121,14 +124,28 @@ def repair(orders: DataFrame, fill_price: float | None, label_materials: bool =
     )
 
 
-def clean_orders(raw: DataFrame, *, strict: bool = False, fill_prices: bool = True) -> DataFrame:
-    """One cleaned row per readable order of the export.
+def readable_orders(raw: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
+    """The export's readable, not yet repaired orders, computed once for several passes.
 
-    ``strict`` stops on unreadable orders instead of leaving them out. Callers that ignore
-    prices can turn ``fill_prices`` off and save the pass that finds their median.
+    Of the text columns, only ``columns`` are read, shuffled and kept.
+    """
+    unused = set(EXPORT_COLUMNS) - {*columns, *DATE_COLUMNS, *NUMBER_COLUMNS}
+    return materialize(readable(first_rows(raw)).drop(*unused))
+
+
+def clean_orders(
+    raw: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS, strict: bool = False
+) -> DataFrame:
+    """One cleaned row per readable order, with its dates, its numbers and the text ``columns``.
+
+    ``strict`` stops on unreadable orders instead of leaving them out.
     """
-    firsts = first_rows(raw)
     if strict:
-        require_readable(quarantined(firsts))
-    orders = readable(firsts)
-    return repair(orders, median_price(orders) if fill_prices else None)
+        require_readable(quarantined(first_rows(raw)))
+    orders = readable_orders(raw, columns)
+    return repair(orders, median_price(orders))
+
+
+def unfilled_orders(raw: DataFrame) -> DataFrame:
+    """:func:`clean_orders` with missing prices left null, which takes only one lazy pass."""
+    return repair(readable(first_rows(raw)), fill_price=None)

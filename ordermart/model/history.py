@@ -22,6 +22,14 @@ MILESTONES = {
     "returned_at": "Returned",
 }
 
+# The steps of normal fulfilment.
+USUAL_STEPS = (
+    ("Pending", "In Transit"),
+    ("Pending", "Cancelled"),
+    ("In Transit", "Delivered"),
+    ("Delivered", "Returned"),
+)
+
 
 def customer_history(orders: DataFrame) -> DataFrame:
     """One row for each unbroken run of a customer's orders with the same tracked attributes.
@@ -73,6 +81,36 @@ def order_milestones(changes: DataFrame) -> DataFrame:
     return orders.withColumn("transit_hours", F.when(transit >= 0, transit))
 
 
+def status_transitions(changes: DataFrame) -> DataFrame:
+    """How often orders move from one status to another, and how long after their last change.
+
+    ``regular`` marks the steps of normal fulfilment; the others point to skipped postings,
+    reopened orders or misspelt statuses.
+    """
+    once = changes.select("order_id", *VERSION_COLUMNS, "fulfillment_status").distinct()
+    steps = split_window(
+        once,
+        ["order_id"],
+        VERSION_COLUMNS,
+        before=previous("struct(fulfillment_status, changed_at)"),
+    ).select(
+        F.expr("before.fulfillment_status AS from_status"),
+        F.expr("fulfillment_status AS to_status"),
+        hours_between(F.col("before.changed_at"), F.col("changed_at")).alias("hours"),
+    )
+    regular = " OR ".join(f"from_status <=> '{a}' AND to_status <=> '{b}'" for a, b in USUAL_STEPS)
+    return (
+        steps.where("hours IS NOT NULL AND NOT from_status <=> to_status")
+        .groupBy("from_status", "to_status")
+        .agg(
+            F.expr("count(*) AS transitions"),
+            F.expr("avg(hours) AS avg_hours"),
+            F.expr("max(hours) AS max_hours"),
+        )
+        .withColumn("regular", F.expr(regular))
+    )
+
+
 def daily_status_snapshot(changes: DataFrame, fact: DataFrame) -> DataFrame:
     """How many orders stood in each status at the end of every day of the feed.
 

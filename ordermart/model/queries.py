@@ -34,7 +34,7 @@ def clean_orders(
 
 def approx_median_price_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned orders that had no price, filled with a one-pass estimate of the median."""
-    orders = cleaning.readable(cleaning.first_rows(Tables(spark, data_dir).raw))
+    orders = cleaning.readable_orders(Tables(spark, data_dir).raw, ["order_id"])
     unpriced = orders.where("unit_price_usd IS NULL")
     filled = cleaning.repair(unpriced, cleaning.approximate_median_price(orders))
     return filled.select("row_no", "order_id", "quantity", "unit_price_usd")
@@ -46,7 +46,7 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dropped_export_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """List the export rows that miss the warehouse and why, storing them whole in ``quarantine``."""
+    """The export rows that miss the warehouse and why, stored whole in ``quarantine``."""
     dropped = audits.dropped_rows(Tables(spark, data_dir).raw)
     stored = publish_tables(spark, output, quarantine=dropped).read("quarantine")
     return cleaning.blank_missing(stored).select(
@@ -61,22 +61,22 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension; a customer's first order supplies all its attributes."""
-    return star.build_dimension(_unpriced_orders(spark, data_dir), CUSTOMER)
+    return star.build_dimension(_orders(spark, data_dir), CUSTOMER)
 
 
 def build_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension; a material's first order supplies its description and category."""
-    return star.build_dimension(_unpriced_orders(spark, data_dir), PRODUCT)
+    return star.build_dimension(_orders(spark, data_dir), PRODUCT)
 
 
 def build_dim_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vendor dimension, with each vendor named after its id."""
-    return star.build_dimension(_unpriced_orders(spark, data_dir), VENDOR)
+    return star.build_dimension(_orders(spark, data_dir), VENDOR)
 
 
 def build_dim_plant(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plant dimension, with each plant named after its code."""
-    return star.build_dimension(_unpriced_orders(spark, data_dir), PLANT)
+    return star.build_dimension(_orders(spark, data_dir), PLANT)
 
 
 def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,9 @@ def star_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return view
 
 
-def latest_order_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def latest_order_changes(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each changed order's newest cleaned version, storing unusable changes in ``quarantine``."""
     tables = Tables(spark, data_dir)
     parsed = changes.parse_changes(tables.feed)
@@ -123,21 +125,22 @@ def latest_order_changes(spark: SparkSession, data_dir: str, output: str | None
 def refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a full refresh: the orders it would add, remove or change."""
     tables = Tables(spark, data_dir)
-    return audits.refresh_diff(cleaning.clean_orders(tables.raw), tables.fact, tables.customers)
+    orders = cleaning.clean_orders(tables.raw, ["order_id", *audits.COMPARED_COLUMNS])
+    return audits.refresh_diff(orders, tables.fact, tables.customers)
 
 
 def surrogate_key_remap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map stored surrogate keys to those a full refresh assigns, so saved extracts can follow."""
     tables = Tables(spark, data_dir)
     natural_ids = [dimension.natural_id for dimension in DIMENSIONS]
-    orders = materialize(_unpriced_orders(spark, data_dir).select("row_no", *natural_ids))
+    orders = materialize(_orders(spark, data_dir).select("row_no", *natural_ids))
     rebuilt = for_each(spark, DIMENSIONS, lambda dimension: star.surrogate_keys(orders, dimension))
     return audits.surrogate_key_remap({d: tables.table(d.table) for d in DIMENSIONS}, rebuilt)
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each customer's region, country and segment held."""
-    return history.customer_history(_unpriced_orders(spark, data_dir))
+    return history.customer_history(_orders(spark, data_dir))
 
 
 def order_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,11 +148,16 @@ def order_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.order_milestones(changes.status_changes(Tables(spark, data_dir).feed))
 
 
+def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How orders move between statuses, how long each step takes, and which steps are irregular."""
+    return history.status_transitions(changes.status_changes(Tables(spark, data_dir).feed))
+
+
 def daily_status_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of orders in each status at the end of every day of the change feed."""
     tables = Tables(spark, data_dir)
     return history.daily_status_snapshot(changes.status_changes(tables.feed), tables.fact)
 
 
-def _unpriced_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_orders(Tables(spark, data_dir).raw, fill_prices=False)
+def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.unfilled_orders(Tables(spark, data_dir).raw)

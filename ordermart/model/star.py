@@ -13,7 +13,7 @@ from ordermart.functions.measures import order_revenue
 from ordermart.operators.dedup import first_per_key
 from ordermart.operators.joins import lookup_all
 from ordermart.operators.windows import row_number, split_window
-from ordermart.schema import DIMENSIONS, FACT_COLUMNS, STAR_SCHEMAS, Dimension
+from ordermart.schema import FACT_COLUMNS, STAR_SCHEMAS, Dimension
 
 
 def members(orders: DataFrame, dimension: Dimension, order: str = "row_no") -> DataFrame:

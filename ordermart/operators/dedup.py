@@ -1,4 +1,4 @@
-"""Choosing one row per key."""
+"""Choosing one row per key, and finding the rows that repeat a key."""
 
 from __future__ import annotations
 
@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermart.operators.joins import lookup
+from ordermart.sources.scratch import materialize
+
 
 def top_per_key(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, position: str
@@ -28,3 +31,15 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
 def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last whole row by ``order``, in which nulls come first."""
     return first_per_key(df, keys, [F.desc(column) for column in order])
+
+
+def mark_repeats(df: DataFrame, key: Column, order: str, first: str) -> DataFrame:
+    """``df`` with a column ``first``: the least ``order`` among the rows that share ``key``.
+
+    It is null for a key that stands on one row only. Repeats are the exception, so what is
+    joined back is a small fraction of the table.
+    """
+    keyed = df.withColumn("_key", key)
+    spans = keyed.groupBy("_key").agg(F.min(order).alias(first), F.count("*").alias("_rows"))
+    repeated = materialize(spans.where("_rows > 1").drop("_rows"))
+    return lookup(keyed, repeated, ["_key"], spread_by=order).drop("_key")

@@ -27,9 +27,9 @@ def one_edit_apart(texts: DataFrame, column: str, within: Sequence[str] = ()) ->
 
     # Step 2i is the gap after i characters, and step 2i + 1 the character that follows it.
     halves = f"left({text}, step DIV 2)", f"substr({text}, (step + 3) DIV 2)"
-    patterns = rows.withColumn("step", F.expr(f"explode(sequence(0, 2 * length({text})))")).selectExpr(
-        "_id", f"xxhash64({', '.join([*group, 'step DIV 2', *halves])}) AS pattern"
-    )
+    steps = rows.withColumn("step", F.expr(f"explode(sequence(0, 2 * length({text})))"))
+    patterns = steps.selectExpr("_id", f"xxhash64({', '.join([*group, 'step DIV 2', *halves])})")
+    # There are many more patterns than Spark estimates, so they must not be broadcast.
     matches = (
         patterns.toDF("id_a", "pattern")
         .join(patterns.toDF("id_b", "pattern").hint("merge"), "pattern")

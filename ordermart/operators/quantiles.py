@@ -15,10 +15,6 @@ from ordermart.functions.text import quoted
 from ordermart.operators.windows import group_sum, running_sum, split_window
 from ordermart.sources.scratch import checkpoint
 
-# The ranks of the two middle values among n; they coincide when n is odd.
-MIDDLE_RANKS = {"lower_middle": "(n + 1) DIV 2", "upper_middle": "n DIV 2 + 1"}
-MEDIAN = "(double(lower_middle) + upper_middle) / 2"
-
 _BINS_PER_E_FOLD = 64
 _BINS_PER_ZOOM = 2048
 
@@ -45,8 +41,8 @@ def values_at_ranks(df: DataFrame, groups: Sequence[str], column: str, **ranks:
 
 def medians(df: DataFrame, groups: Sequence[str], column: str) -> DataFrame:
     """Per group, the count ``n`` of non-null values and their exact ``median``."""
-    middle = values_at_ranks(df, groups, column, **MIDDLE_RANKS)
-    return middle.select(*groups, "n", F.expr(f"{MEDIAN} AS median"))
+    middle = values_at_ranks(df, groups, column, low="(n + 1) DIV 2", high="n DIV 2 + 1")
+    return middle.select(*groups, "n", F.expr("(double(low) + high) / 2 AS median"))
 
 
 def median(df: DataFrame, column: str) -> float | None:
@@ -82,5 +78,6 @@ def _select(values: DataFrame, bins: list[tuple], ranks: list[int]) -> list[floa
         else:
             value = F.col("value")
             finer = F.floor((value - low) / (high - low) * _BINS_PER_ZOOM)
-            found += _select(values, _histogram(values.where(value.between(low, high)), finer), inside)
+            zoomed = _histogram(values.where(value.between(low, high)), finer)
+            found += _select(values, zoomed, inside)
     return found

@@ -23,7 +23,11 @@ _OR_ELSE = "coalesce({own}, {others}).value"
 
 @dataclass(frozen=True)
 class Output:
-    """A window function of the SQL expression ``value``, in the steps that make it splittable."""
+    """A window function of the SQL expression ``value``, in the steps that make it splittable.
+
+    ``in_slice`` is the function over one slice's rows and ``summary`` aggregates those rows.
+    ``across_slices`` runs over the summaries, and ``combined`` joins the two results.
+    """
 
     value: str
     in_slice: str
@@ -38,7 +42,9 @@ def running_sum(value: str) -> Output:
         value,
         in_slice="sum({value}) OVER ({ordered} ROWS UNBOUNDED PRECEDING)",
         summary="sum({value})",
-        across_slices="sum({value}) OVER ({ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
+        across_slices=(
+            "sum({value}) OVER ({ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        ),
         combined=_ADD,
     )
 
@@ -93,10 +99,11 @@ def split_window(
         df.repartitionByRange(*groups, *order).withColumn("_slice", F.spark_partition_id())
     )
     clauses = _clauses(["_slice", *groups], order)
-    own = sliced.withColumns(
+    slices = max(sliced.rdd.getNumPartitions(), 1)
+    own = sliced.repartitionById(slices, "_slice").withColumns(
         {name: F.expr(o.in_slice.format(value=o.value, **clauses)) for name, o in outputs.items()}
     )
-    if sliced.rdd.getNumPartitions() > 1:
+    if slices > 1:
         # Only a slice's first and last group can reach into other slices: two rows per slice.
         others = F.broadcast(_from_other_slices(sliced, groups, order, outputs))
         both = join_null_safe(own, others, ["_slice", *groups])

@@ -13,7 +13,6 @@ from ordermart.plans.incremental import extend_dimensions
 from ordermart.schema import FACT
 from ordermart.session import concurrently
 from ordermart.sources.lock import exclusive_run
-from ordermart.sources.scratch import materialize
 from ordermart.sources.warehouse import Warehouse, order_months
 
 
@@ -28,9 +27,7 @@ def replace_export_months(raw: DataFrame, target: str) -> DataFrame:
         warehouse = Warehouse(spark, target)
         before = warehouse.table(FACT)
         readable, _ = concurrently(
-            spark,
-            lambda: materialize(cleaning.readable(cleaning.first_rows(raw))),
-            warehouse.arrange_by_month,
+            spark, lambda: cleaning.readable_orders(raw), warehouse.arrange_by_month
         )
         price, keys, months = concurrently(
             spark,

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from datetime import datetime
-from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermart.functions.dates import moment
 from ordermart.model import changes
 from ordermart.model.cleaning import readable, repair
 from ordermart.model.star import build_fact
+from ordermart.operators.windows import running_sum, split_window
 from ordermart.schema import DIMENSIONS, FACT, VERSION_COLUMNS, Dimension
 from ordermart.session import concurrently, for_each
 from ordermart.sources.lock import exclusive_run
@@ -36,7 +37,7 @@ def key_floors(warehouse: Warehouse) -> dict[Dimension, int]:
     They are scanned once, since loads only add keys that the dimensions hold.
     """
     if "greatest_keys" not in warehouse.fact_marks:
-        greatest = warehouse.table(FACT).selectExpr(*(f"max({d.key}) AS {d.key}" for d in DIMENSIONS))
+        greatest = warehouse.table(FACT).agg(*(F.max(d.key).alias(d.key) for d in DIMENSIONS))
         warehouse.fact_marks["greatest_keys"] = greatest.first().asDict()
 
     def floor(dimension: Dimension) -> int:
@@ -63,7 +64,7 @@ def extend_dimensions(
 
 
 def overwrite_dimension(warehouse: Warehouse, dimension: Dimension, feed: DataFrame) -> DataFrame:
-    """Give members the attributes of their newest change. Returns the rows with their ``action``."""
+    """Give members the attributes of their newest change. Returns each row with its ``action``."""
     usable = repair(readable(changes.parse_changes(feed)), fill_price=None)
     needed = dimension.natural_id, *dimension.attributes, *VERSION_COLUMNS
     floors, described = concurrently(
@@ -100,31 +101,30 @@ def merge_changes(warehouse: Warehouse, parsed: DataFrame) -> None:
 def export_audit(parsed: DataFrame, versioned_fact: DataFrame) -> DataFrame:
     """What each export in ``parsed`` does to the fact when they are loaded one after another."""
     version = F.struct(*VERSION_COLUMNS)
-    offers = readable(parsed).groupBy("order_id", "exported_at").agg(F.max(version).alias("offered"))
-    stored = versioned_fact.join(offers, "order_id", "left_semi").select(
-        "order_id", version.alias("stored")
-    )
+    offers = readable(parsed).groupBy("order_id", "exported_at").agg(F.max(version).alias("offer"))
+    changed = readable(parsed).select("order_id").distinct()
+    stored = versioned_fact.join(changed, "order_id", "left_semi")
     # An order has at most one offer per daily export, so this window stays small.
-    earlier = (
-        Window.partitionBy("order_id").orderBy("exported_at").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    timeline = Window.partitionBy("order_id").orderBy("exported_at")
+    earlier_offer = F.max("offer").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     outcomes = (
-        offers.join(stored, "order_id", "left")
-        .withColumn("held", F.greatest(F.max("offered").over(earlier), "stored"))
+        offers.join(stored.select("order_id", version.alias("stored")), "order_id", "left")
+        .withColumn("held", F.greatest(earlier_offer, "stored"))
         .groupBy("exported_at")
         .agg(
             F.expr("count_if(held IS NULL) AS inserted"),
-            F.expr("count_if(held <= offered) AS updated"),
-            F.expr("count_if(held > offered) AS stale"),
+            F.expr("count_if(held <= offer) AS updated"),
+            F.expr("count_if(held > offer) AS stale"),
         )
     )
     deliveries = parsed.groupBy("exported_at").agg(
         F.expr("count(*) AS delivered_rows"),
         F.expr("count(DISTINCT if(defect IS NULL, NULL, change_no)) AS quarantined"),
     )
-    inserted_so_far = F.sum("inserted").over(Window.orderBy("exported_at"))
-    audit = deliveries.join(outcomes, "exported_at", "left").fillna(0)
-    return audit.withColumn("fact_rows", versioned_fact.groupBy().count().scalar() + inserted_so_far)
+    counts = deliveries.join(outcomes, "exported_at", "left").fillna(0)
+    audit = split_window(counts, [], ["exported_at"], fact_rows=running_sum("inserted"))
+    rows_before = versioned_fact.groupBy().count().scalar()
+    return audit.withColumn("fact_rows", rows_before + F.col("fact_rows"))
 
 
 def load_new_exports(feed: DataFrame, target: str, through: datetime | None = None) -> Warehouse:
@@ -136,37 +136,35 @@ def load_new_exports(feed: DataFrame, target: str, through: datetime | None = No
     spark = feed.sparkSession
     with exclusive_run(spark, target):
         warehouse = Warehouse(spark, target)
-        due = [m for m in pending_exports(feed, warehouse) if through is None or m <= through]
-        if due:
-            exports = feed.where(F.col("exported_at").between(_moment(due[0]), _moment(due[-1])))
-            parsed = materialize(changes.parse_changes(exports))
-            audit = export_audit(parsed, warehouse.versioned_fact())
+        due = pending_exports(feed, warehouse)
+        if through:
+            due = due.where(F.col("exported_at") <= moment(through))
+        last = due.agg(F.max("exported_at")).first()[0]
+        if last:
+            parsed, before = materialize(changes.parse_changes(due)), warehouse.versioned_fact()
             concurrently(
                 spark,
-                lambda: warehouse.append(EXPORT_AUDIT, audit),
+                lambda: warehouse.append(EXPORT_AUDIT, export_audit(parsed, before)),
                 lambda: merge_changes(warehouse, parsed),
             )
-            warehouse.marks[LOADED_THROUGH] = due[-1].isoformat()
+            warehouse.marks[LOADED_THROUGH] = last.isoformat()
             warehouse.publish()
         return warehouse
 
 
 def catch_up(feed: DataFrame, target: str, runs: int) -> Warehouse:
-    """Load a backlog of exports in ``runs`` even steps, so that a failure costs only one."""
+    """Load a backlog of exports in ``runs`` equal spans of time, so a failure costs only one."""
     warehouse = Warehouse(feed.sparkSession, target)
     backlog = pending_exports(feed, warehouse)
-    for run in range(1, runs + 1) if backlog else ():
-        warehouse = load_new_exports(feed, target, backlog[ceil(len(backlog) * run / runs) - 1])
+    first, last = backlog.agg(F.min("exported_at"), F.max("exported_at")).first()
+    if first:
+        for run in range(1, runs + 1):
+            warehouse = load_new_exports(feed, target, first + (last - first) * run / runs)
     return warehouse
 
 
-def pending_exports(feed: DataFrame, warehouse: Warehouse) -> list[datetime]:
-    """The times of the exports not yet loaded, in order. There is one per day."""
-    if LOADED_THROUGH in warehouse.marks:
-        loaded = datetime.fromisoformat(warehouse.marks[LOADED_THROUGH])
-        feed = feed.where(F.col("exported_at") > _moment(loaded))
-    return sorted(row.exported_at for row in feed.select("exported_at").distinct().collect())
-
-
-def _moment(moment: datetime) -> Column:
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+def pending_exports(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The feed's rows that were exported after the last export loaded."""
+    if LOADED_THROUGH not in warehouse.marks:
+        return feed
+    return feed.where(F.col("exported_at") > moment(warehouse.marks[LOADED_THROUGH]))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.session import for_each
 from ordermart.sources import landed_files
 from ordermart.sources.lock import exclusive_run
 from ordermart.sources.scratch import materialize
@@ -20,10 +19,13 @@ def ingested_tables(lines: DataFrame, strict: bool = False) -> dict[str, DataFra
     if strict:
         landed_files.require_accepted(files)
     rows, malformed = landed_files.split_lines(lines, files)
-    return {FILES: files.select(*landed_files.VERDICT_COLUMNS), STAGING: rows, QUARANTINE: malformed}
+    verdicts = files.select(*landed_files.VERDICT_COLUMNS)
+    return {FILES: verdicts, STAGING: rows, QUARANTINE: malformed}
 
 
-def ingest_files(spark: SparkSession, landing: str, target: str, strict: bool = False) -> TableStore:
+def ingest_files(
+    spark: SparkSession, landing: str, target: str, strict: bool = False
+) -> TableStore:
     """Replace the tables at ``target`` from the CSV files in ``landing``.
 
     ``strict`` stops, before anything is published, if a file is refused.

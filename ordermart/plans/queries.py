@@ -6,6 +6,8 @@ without one; a warehouse there that is new starts out as the data folder's star.
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from ordermart.schema import CUSTOMER, FACT, FACT_COLUMNS
 from ordermart.sources import landed_files
 from ordermart.sources.database import Database, embedded_database
 from ordermart.sources.lock import exclusive_run
-from ordermart.sources.scratch import materialize, scratch_folder
+from ordermart.sources.scratch import checkpoint, materialize, scratch_folder
 from ordermart.sources.tables import Tables
 
 
@@ -42,10 +44,10 @@ def load_sql_database(
     It is loaded twice, as on two days, to show that a refill neither doubles nor alters rows.
     """
     star = Tables(spark, data_dir).star()
-    database = database or embedded_database(spark)
-    database.refill_star(star)
-    database.refill_star(star)
-    return load_audit(database.read_star(like=star)).drop("total_loaded")
+    with nullcontext(database) if database else embedded_database(spark) as target:
+        target.refill_star(star)
+        target.refill_star(star)
+        return checkpoint(load_audit(target.read_star(like=star)).drop("total_loaded"))
 
 
 def upsert_dim_customer(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -99,5 +101,5 @@ def maintain_monthly_kpis(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep a stored summary by month and profit center current from the change feed alone."""
-    tables = Tables(spark, data_dir)
-    return summaries.maintain_monthly_kpis(tables.fact, tables.feed, output or scratch_folder(spark))
+    tables, target = Tables(spark, data_dir), output or scratch_folder(spark)
+    return summaries.maintain_monthly_kpis(tables.fact, tables.feed, target)

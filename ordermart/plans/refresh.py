@@ -30,6 +30,8 @@ log = logging.getLogger(__name__)
 STEPS = ("extract", "quality", "transform", "load", "validate")
 GATES = ("strict", "report")
 
+_FILES_DIGEST = "bit_xor(xxhash64(path, length, modificationTime))"
+
 
 class RefreshFailed(Exception):
     """A step failed and the later ones were skipped. ``record`` holds what the run stored."""
@@ -81,14 +83,17 @@ class DailyRefresh:
             return TableStore(self.spark, folder)
 
     def extract(self, record: TableStore) -> None:
+        """Stop on an export that lacks columns or rows."""
         require_non_empty(self._raw())
 
     def check_quality(self, record: TableStore) -> None:
+        """Run every check and store the report, and only then let the gate decide."""
         report = rules.publish_report(record, rules.report(self._raw(), export_rules()))
         if self.gate == "strict":
             rules.gate(report)
 
     def transform(self, record: TableStore) -> None:
+        """Keep each order's parsed first row, quarantine the unreadable, and find the median."""
         record.replace("first_rows", cleaning.first_rows(self._raw()))
         firsts = record.read("first_rows")
         orders = cleaning.readable(firsts)
@@ -102,6 +107,7 @@ class DailyRefresh:
             cleaning.require_readable(record.read("quarantine"))
 
     def load(self, record: TableStore) -> None:
+        """Write the dimensions, then the fact, count what arrived, and publish all five."""
         warehouse = Warehouse(self.spark, self.target)
         run_name = record.root.rpartition("/")[2]
         if _publisher(warehouse) == run_name:
@@ -135,6 +141,7 @@ class DailyRefresh:
         warehouse.replace_fact(build_fact(orders, {d: warehouse.read(d.table) for d in DIMENSIONS}))
 
     def validate(self, record: TableStore) -> None:
+        """Raise the alarm if a published table's row count is outside its bounds."""
         if self.bounds:
             published = Warehouse(self.spark, self.target).star()
             loads.require_row_counts(loads.row_count_report(published, self.bounds))
@@ -167,7 +174,7 @@ class DailyRefresh:
         listing = None
         if FileSystem(self.spark, self.export).last_matching(self.export):
             files = self.spark.read.format("binaryFile").load(self.export)
-            listing = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+            (listing,) = files.selectExpr(_FILES_DIGEST).first()
         settings = listing, self.gate, sorted(self.read_options.items()), self.bounds
         digest = hashlib.sha256(repr(settings).encode()).hexdigest()[:16]
         warehouse = Warehouse(self.spark, self.target)

@@ -24,7 +24,7 @@ LOAD_AUDIT = "load_audit"
 def build_star(raw: DataFrame) -> dict[str, DataFrame]:
     """The five tables for an export's readable orders. The export is cleaned only once."""
     spark = raw.sparkSession
-    readable = materialize(cleaning.readable(cleaning.first_rows(raw)))
+    readable = cleaning.readable_orders(raw)
     unpriced = cleaning.repair(readable, fill_price=None)
     fill_price, dimensions = concurrently(
         spark,

@@ -19,7 +19,7 @@ from ordermart.operators.merge import add_totals, revisions
 from ordermart.schema import VERSION_COLUMNS
 from ordermart.session import concurrently
 from ordermart.sources.lock import exclusive_run
-from ordermart.sources.scratch import checkpoint
+from ordermart.sources.scratch import checkpoint, materialize
 from ordermart.sources.store import TableStore
 
 MONTHLY_KPIS = "monthly_kpis"
@@ -63,7 +63,7 @@ def revise_summary(
     history = store.read(APPLIED) if APPLIED in store else candidates.where("false")
     if baseline is not None:
         history = history.unionByName(baseline, allowMissingColumns=True)
-    signed = checkpoint(revisions(history, checkpoint(candidates), "order_id", VERSION_COLUMNS))
+    signed = checkpoint(revisions(history, materialize(candidates), "order_id", VERSION_COLUMNS))
     sums = signed_sums(signed, groups)
     if name in store:
         sums = add_totals(store.read(name), sums, groups)

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from itertools import combinations_with_replacement
+from itertools import product
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.joins import lookup
 from ordermart.operators.windows import row_number, split_window
-from ordermart.sources.scratch import materialize
+from ordermart.session import concurrently
+from ordermart.sources.scratch import checkpoint, materialize
 
 # Signed logarithms make a tenfold slip equally large for bolts and for gearboxes.
 TRAITS = {
@@ -35,54 +36,60 @@ def anomaly_scores(orders: DataFrame) -> DataFrame:
     A value that the export lacks is no surprise.
     """
     traits = orders.selectExpr(*_IDENTITY, *(f"{sql} AS {name}" for name, sql in TRAITS.items()))
-    surprises = materialize(traits)
+    surprises = checkpoint(traits)
     for key in ("material_code", "customer_id"):
-        surprises = materialize(_standardized_within(surprises, key))
+        surprises = checkpoint(_standardized_within(surprises, key))
     surprises = surprises.fillna(0.0, list(TRAITS))
 
-    pairs = list(combinations_with_replacement(enumerate(TRAITS), 2))
-    moments = surprises.selectExpr(*(f"coalesce(avg({a} * {b}), 0)" for (_, a), (_, b) in pairs))
-    covariance = np.zeros((len(TRAITS), len(TRAITS)))
-    for ((i, _), (j, _)), moment in zip(pairs, moments.first()):
-        covariance[i, j] = covariance[j, i] = moment
-    precision = np.linalg.inv(covariance + _TINY * np.eye(len(TRAITS)))
-    terms = (f"{precision[i, j] * (1 + (i != j)):e} * {a} * {b}" for (i, a), (j, b) in pairs)
-
     sizes = ", ".join(f"struct(abs({name}) AS size, '{name}' AS name)" for name in TRAITS)
-    scored = surprises.selectExpr(
+    scored = surprises.select(
         *_IDENTITY,
-        f"round(sqrt(greatest({' + '.join(terms)}, 0)), 6) AS score",
-        f"greatest({sizes}).name AS main_reason",
-        *(f"{name} AS {name}_surprise" for name in TRAITS),
-    )
-    ranked = split_window(
-        scored.withColumn("descending", -F.col("score")), [], ["descending", "row_no"], anomaly_rank=row_number()
-    )
+        F.round(_mahalanobis(surprises), 6).alias("score"),
+        F.expr(f"greatest({sizes}).name AS main_reason"),
+        *(F.expr(f"{name} AS {name}_surprise") for name in TRAITS),
+    ).withColumn("descending", -F.col("score"))
+    ranked = split_window(scored, [], ["descending", "row_no"], anomaly_rank=row_number())
     return ranked.drop("descending")
 
 
-def _standardized_within(rows: DataFrame, key: str) -> DataFrame:
-    """Each trait as a z-score against the other rows of its ``key``.
+def _mahalanobis(surprises: DataFrame) -> Column:
+    """The length of a row's traits once their usual correlations are taken out."""
+    pairs = list(product(TRAITS, repeat=2))
+    moments = surprises.selectExpr(*(f"coalesce(avg({a} * {b}), 0)" for a, b in pairs)).first()
+    covariance = np.reshape(list(moments), (len(TRAITS), -1)) + _TINY * np.eye(len(TRAITS))
+    weights = np.linalg.inv(covariance).flat
+    terms = (f"{weight:.17e} * {a} * {b}" for weight, (a, b) in zip(weights, pairs))
+    return F.expr(f"sqrt(greatest({' + '.join(terms)}, 0))")
 
-    In a one-way random-effects model, n other rows of a group move the expected value from
-    the overall mean toward their own, and narrow its uncertainty. With none, or a null key,
-    a row is judged against the whole table.
-    """
-    groups = materialize(
-        rows.where(F.isnotnull(key))
-        .groupBy(key)
-        .agg(*(F.expr(f"struct(count({t}) AS n, sum({t}) AS total, var_pop({t}) AS spread) AS of_{t}") for t in TRAITS))
+
+def _standardized_within(rows: DataFrame, key: str) -> DataFrame:
+    """Each trait as a z-score against the other rows of its ``key``."""
+    summaries = (
+        F.expr(f"struct(count({t}) AS n, sum({t}) AS total, var_pop({t}) AS spread) AS of_{t}")
+        for t in TRAITS
+    )
+    groups, overall = concurrently(
+        rows.sparkSession,
+        lambda: materialize(rows.where(F.isnotnull(key)).groupBy(key).agg(*summaries)),
+        rows.selectExpr(*(f"struct(avg({t}), var_pop({t}))" for t in TRAITS)).first,
     )
-    overall = rows.selectExpr(*(f"struct(avg({t}), var_pop({t}))" for t in TRAITS)).first()
-    within = groups.selectExpr(
-        *(f"try_divide(sum(of_{t}.n * of_{t}.spread), sum(greatest(of_{t}.n - 1, 0)))" for t in TRAITS)
-    ).first()
-
-    scores = {}
-    for trait, (mean, variance), noise in zip(TRAITS, overall, within):
-        noise = max(noise if noise is not None else variance or 0, _TINY)
-        prior = noise / max((variance or 0) - noise, _TINY)
-        weight = f"(coalesce(of_{trait}.n - 1, 0) + {prior:.17e})"
-        expected = f"(coalesce(of_{trait}.total - {trait}, 0) + {prior * (mean or 0):.17e}) / {weight}"
-        scores[trait] = F.expr(f"({trait} - {expected}) / sqrt({noise:.17e} * (1 + 1 / {weight}))")
+    pooled = "try_divide(sum({0}.n * {0}.spread), sum(greatest({0}.n - 1, 0)))"
+    within = groups.selectExpr(*(pooled.format(f"of_{t}") for t in TRAITS)).first()
+    scores = {
+        trait: _z_score(trait, mean or 0, variance or 0, noise)
+        for trait, (mean, variance), noise in zip(TRAITS, overall, within)
+    }
     return lookup(rows, groups, [key], spread_by="row_no").withColumns(scores).select(rows.columns)
+
+
+def _z_score(trait: str, mean: float, variance: float, noise: float | None) -> Column:
+    """A row's surprise in a one-way random-effects model; ``noise`` is the variance within groups.
+
+    The group's other rows move the expected value from the overall mean toward their own, and
+    narrow its uncertainty. With none, or a null key, a row is judged against the whole table.
+    """
+    noise = max(variance if noise is None else noise, _TINY)
+    prior_rows = noise / max(variance - noise, _TINY)
+    rows = f"(coalesce(of_{trait}.n - 1, 0) + {prior_rows:.17e})"
+    total = f"(coalesce(of_{trait}.total - {trait}, 0) + {prior_rows * mean:.17e})"
+    return F.expr(f"({trait} - {total} / {rows}) / sqrt({noise:.17e} * (1 + 1 / {rows}))")

@@ -16,7 +16,7 @@ from ordermart.sources.scratch import checkpoint, materialize
 # How many orders of its own a group needs before they count as much as the pooled figure.
 GROWTH_PRIOR_ORDERS = 3000
 SEASON_PRIOR_ORDERS = 5000
-ORDER_VALUE_PRIOR_ORDERS = 30
+VALUE_PRIOR_ORDERS = 30
 
 # An order says half as much about a customer's future after this many days.
 ACTIVITY_HALF_LIFE_DAYS = 180
@@ -32,25 +32,15 @@ def forecast_category_orders(fact: DataFrame, products: DataFrame, cutoff: date)
     if cutoff.day != 1:
         raise ValueError("The cutoff of a monthly forecast must be the first day of a month")
     # Months are counted from the cutoff, so the history has negative offsets.
+    offset = F.months_between(key_month(), F.lit(cutoff)).cast("int").alias("offset")
     counts = checkpoint(
         with_attributes(fact, products.select("product_key", "category"))
         .where("category IS NOT NULL")
-        .groupBy("category", F.months_between(key_month(), F.lit(cutoff)).cast("int").alias("offset"))
+        .groupBy("category", offset)
         .agg(F.expr("count(*) AS n"))
     )
     history = counts.where("offset < 0")
-    span = -(history.agg(F.min("offset")).first()[0] or -1)
-
-    def total(condition: str) -> str:
-        return f"coalesce(sum(n) FILTER (WHERE {condition}), 0)"
-
-    by_month = (total(f"offset >= {-12 * (span // 12)} AND pmod(offset, 12) = {m}") for m in range(12))
-    figures = [
-        F.expr(f"{total('offset >= -12')} * 12 / {min(span, 12)} AS level"),
-        F.expr(f"{total(f'offset >= {12 - span}')} AS later"),
-        F.expr(f"{total('offset < -12')} AS earlier"),
-        F.expr(f"array({', '.join(by_month)}) AS season"),
-    ]
+    figures = _history_figures(span=-(history.agg(F.min("offset")).first()[0] or -1))
     pooled = history.agg(*figures).first()
     pooled_growth = (pooled.later + 1) / (pooled.earlier + 1)
     pooled_shares = F.lit([(orders + 1) / (sum(pooled.season) + 12) for orders in pooled.season])
@@ -62,7 +52,8 @@ def forecast_category_orders(fact: DataFrame, products: DataFrame, cutoff: date)
         F.get(pooled_shares, "offset"),
         SEASON_PRIOR_ORDERS,
     )
-    months = history.groupBy("category").agg(*figures).selectExpr("*", "posexplode(season) AS (offset, in_month)")
+    categories = history.groupBy("category").agg(*figures)
+    months = categories.selectExpr("*", "posexplode(season) AS (offset, in_month)")
     return months.join(counts, ["category", "offset"], "left").select(
         "category",
         F.add_months(F.lit(cutoff), "offset").alias("order_month"),
@@ -71,6 +62,26 @@ def forecast_category_orders(fact: DataFrame, products: DataFrame, cutoff: date)
     )
 
 
+def _history_figures(span: int) -> list[Column]:
+    """Aggregates over ``span`` months of order counts.
+
+    ``level`` is the latest yearly volume. ``later`` and ``earlier`` sum the months that can be
+    compared a year apart. ``season`` sums each month of the year over the whole years.
+    """
+
+    def total(condition: str) -> str:
+        return f"coalesce(sum(n) FILTER (WHERE {condition}), 0)"
+
+    whole_years = f"offset >= {-12 * (span // 12)}"
+    by_month = (total(f"{whole_years} AND pmod(offset, 12) = {month}") for month in range(12))
+    return [
+        F.expr(f"{total('offset >= -12')} * 12 / {min(span, 12)} AS level"),
+        F.expr(f"{total(f'offset >= {12 - span}')} AS later"),
+        F.expr(f"{total('offset < -12')} AS earlier"),
+        F.expr(f"array({', '.join(by_month)}) AS season"),
+    ]
+
+
 def predict_customer_value(fact: DataFrame, customers: DataFrame, cutoff: date) -> DataFrame:
     """Each customer's revenue in the twelve months from ``cutoff``, expected and actual.
 
@@ -102,12 +113,11 @@ def predict_customer_value(fact: DataFrame, customers: DataFrame, cutoff: date)
         .join(customers.select("customer_key", "sales_segment"), "customer_key", "left")
     )
     # Under a year of history leaves nothing to look back on; then the volume is kept level.
-    orders_per_activity = accounts.selectExpr(
-        """coalesce(try_divide(sum(if(earlier_activity > 0, recent_orders, 0)), sum(earlier_activity)),
-                    try_divide(sum(recent_orders), sum(activity)), 0)"""
-    ).scalar()
+    backtest = "try_divide(sum(if(earlier_activity > 0, recent_orders, 0)), sum(earlier_activity))"
+    level = "try_divide(sum(recent_orders), sum(activity))"
+    orders_per_activity = accounts.selectExpr(f"coalesce({backtest}, {level}, 0)").scalar()
     segments = accounts.groupBy("sales_segment").agg(F.expr("sum(revenue) / sum(orders) AS usual"))
-    order_value = _shrunk(F.col("revenue"), F.col("orders"), F.col("usual"), ORDER_VALUE_PRIOR_ORDERS)
+    order_value = _shrunk(F.col("revenue"), F.col("orders"), F.col("usual"), VALUE_PRIOR_ORDERS)
     expected = F.col("activity") * orders_per_activity * F.greatest(order_value, F.lit(0))
     return lookup(accounts, segments, ["sales_segment"], spread_by="customer_key").select(
         "customer_key", "actual_revenue", expected.alias("predicted_revenue")

@@ -29,16 +29,18 @@ def predict_prices(raw: DataFrame, cutoff: date) -> DataFrame:
     of its category, or of everything. Finally the drift up to its own date is put back in.
     """
     price = to_number("unit_price_usd")
-    years = F.coalesce(F.date_diff(F.to_date(to_timestamp("document_date")), F.lit(cutoff)) / 365.25, F.lit(0))
     rows = materialize(
         raw.select(
             "row_no",
             *(null_if_missing(name).alias(name) for name in ("material_code", "category")),
             F.when(price > 0, price).alias("price"),
             is_present("unit_price_usd").alias("filled"),
-            _dated_from(cutoff).alias("recent"),
-            F.greatest(F.least(years, F.lit(DRIFT_HORIZON_YEARS)), F.lit(-DRIFT_HORIZON_YEARS)).alias("years"),
+            _days_from(cutoff).alias("days"),
         )
+    ).selectExpr(
+        "*",
+        "coalesce(days >= 0, false) AS recent",
+        f"coalesce(sign(days) * least(abs(days) / 365.25D, {DRIFT_HORIZON_YEARS}), 0) AS years",
     )
     known = rows.where("price IS NOT NULL AND NOT recent")
     moments = known.where("material_code IS NOT NULL").groupBy("material_code").agg(
@@ -57,7 +59,8 @@ def predict_prices(raw: DataFrame, cutoff: date) -> DataFrame:
     )
     wanted = rows.where("NOT filled OR (price IS NOT NULL AND recent)")
     level = F.coalesce("material_level", "category_level", usual.agg(F.avg("median")).scalar())
-    return lookup_all(wanted, [(materials, ["material_code"]), (categories, ["category"])], "row_no").select(
+    levels = [(materials, ["material_code"]), (categories, ["category"])]
+    return lookup_all(wanted, levels, spread_by="row_no").select(
         "row_no", F.expr("price AS actual_price"), F.exp(level + drift).alias("predicted_price")
     )
 
@@ -74,7 +77,7 @@ def predict_categories(raw: DataFrame, cutoff: date) -> DataFrame:
             "row_no",
             F.lower(F.trim("material_desc")).alias("text"),
             null_if_missing("category").alias("category"),
-            _dated_from(cutoff).alias("recent"),
+            F.coalesce(_days_from(cutoff) >= 0, F.lit(False)).alias("recent"),
         )
     )
     known = rows.where("category IS NOT NULL AND NOT recent").groupBy("text", "category").count()
@@ -90,7 +93,8 @@ def predict_categories(raw: DataFrame, cutoff: date) -> DataFrame:
     best = first_per_key(applicable, ["text_id"], [F.desc("reliability"), "suggestion"])
     sizes = known.groupBy("category").agg(F.expr("sum(count) AS n"))
     commonest = sizes.selectExpr("min_by(category, struct(-n, category))").scalar()
-    return lookup(wanted, materialize(best.select("text_id", "suggestion")), ["text_id"], "row_no").select(
+    suggestions = materialize(best.select("text_id", "suggestion"))
+    return lookup(wanted, suggestions, ["text_id"], spread_by="row_no").select(
         "row_no",
         F.expr("category AS actual_category"),
         F.coalesce("suggestion", commonest).alias("predicted_category"),
@@ -103,5 +107,5 @@ def _with_clues(described: DataFrame) -> DataFrame:
     return described.withColumn("clue", clue).drop("text")
 
 
-def _dated_from(cutoff: date) -> Column:
-    return F.coalesce(F.to_date(to_timestamp("document_date")) >= F.lit(cutoff), F.lit(False))
+def _days_from(cutoff: date) -> Column:
+    return F.date_diff(F.to_date(to_timestamp("document_date")), F.lit(cutoff))

@@ -76,7 +76,8 @@ class MixedModel:
         return LogisticRegressionModel.load(folder)
 
     def _with_linear(self, regression: Model, rows: DataFrame, kept: list[str]) -> DataFrame:
-        linear = vector_to_array(F.col("rawPrediction"))[1] if self.logistic else F.col("prediction")
+        log_odds = vector_to_array(F.col("rawPrediction"))[1]
+        linear = log_odds if self.logistic else F.col("prediction")
         return regression.transform(rows).select(*kept, linear.alias("linear"))
 
     def _with_prediction(self, rows: DataFrame, tables: list, row_id: str) -> DataFrame:

@@ -49,11 +49,9 @@ def predict_days_to_ship(
     The model is fitted on a log scale, where rare long delays weigh little and the prediction
     comes out near the median.
     """
-    past, future = (
-        _described(fact.where(period), customers, products)
-        for period in (placed_before(cutoff), ~placed_before(cutoff))
-    )
-    scored = SHIPPING_MODEL.fit_predict(past.withColumn("label", F.log1p("days_to_ship")), future, "order_id")
+    past, future = _split(fact, customers, products, cutoff)
+    labelled = past.withColumn("label", F.log1p("days_to_ship"))
+    scored = SHIPPING_MODEL.fit_predict(labelled, future, "order_id")
     return scored.selectExpr(
         "order_id",
         "days_to_ship AS actual_days",
@@ -68,17 +66,20 @@ def predict_returns(
     concluded = fact.where("fulfillment_status IN ('Delivered', 'Returned')").withColumn(
         "returned", F.expr("fulfillment_status = 'Returned'")
     )
-    past, future = (
-        _described(concluded.where(period), customers, products)
-        for period in (placed_before(cutoff), ~placed_before(cutoff))
-    )
-    scored = RETURN_MODEL.fit_predict(past.withColumn("label", F.expr("double(returned)")), future, "order_id")
+    past, future = _split(concluded, customers, products, cutoff)
+    labelled = past.withColumn("label", F.expr("double(returned)"))
+    scored = RETURN_MODEL.fit_predict(labelled, future, "order_id")
     return scored.selectExpr("order_id", "returned", "prediction AS return_probability")
 
 
-def _described(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    return with_attributes(
-        fact.withColumn("order_date", key_date()),
+def _split(
+    fact: DataFrame, customers: DataFrame, products: DataFrame, cutoff: date
+) -> list[DataFrame]:
+    """The orders before ``cutoff`` and those from then on, with the attributes the models use."""
+    dated = fact.withColumn("order_date", key_date())
+    attributes = (
         customers.select("customer_key", "region", "sales_segment"),
         products.select("product_key", "category"),
     )
+    past = placed_before(cutoff)
+    return [with_attributes(dated.where(period), *attributes) for period in (past, ~past)]

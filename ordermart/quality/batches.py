@@ -9,13 +9,15 @@ from ordermart.functions.text import null_if_missing
 from ordermart.operators.joins import lookup
 from ordermart.quality.catalog import export_rules
 from ordermart.quality.rules import CRITICAL, HIGH, tally
+from ordermart.sources.store import TableStore
 
 
 def batch_verdicts(raw: DataFrame) -> DataFrame:
     """The export checks applied within each batch; rows without a batch form one of their own."""
     batched = raw.withColumn("sap_batch_id", null_if_missing("sap_batch_id"))
     counted = tally(batched, export_rules(), by=["sap_batch_id"])
-    verdicts = counted.withColumn("failures", F.expr("filter(tallies, t -> t.failed > 0)")).selectExpr(
+    failures = F.expr("filter(tallies, t -> t.failed > 0)")
+    verdicts = counted.withColumn("failures", failures).selectExpr(
         "sap_batch_id",
         "row_count",
         "size(tallies) - size(failures) AS checks_passed",
@@ -26,8 +28,12 @@ def batch_verdicts(raw: DataFrame) -> DataFrame:
     return verdicts.withColumn("gate", F.expr("if(critical_failures > 0, 'FAIL', 'PASS')"))
 
 
-def with_batch_gate(raw: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The unchanged export rows, each with its batch's ``gate``."""
-    gates = verdicts.selectExpr("sap_batch_id AS batch", "gate")
+def publish_by_gate(store: TableStore, raw: DataFrame, verdicts: DataFrame) -> None:
+    """Store the unchanged export rows as ``passing_rows`` or ``failing_rows``, by their batch."""
+    gates = verdicts.selectExpr(
+        "sap_batch_id AS batch", "if(gate = 'PASS', 'passing_rows', 'failing_rows') AS destination"
+    )
     batched = raw.withColumn("batch", null_if_missing("sap_batch_id"))
-    return lookup(batched, gates, ["batch"], spread_by="row_no").drop("batch")
+    gated = lookup(batched, gates, ["batch"], spread_by="row_no").drop("batch")
+    store.route(gated, "destination", ["passing_rows", "failing_rows"])
+    store.publish()

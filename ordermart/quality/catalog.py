@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.repairs import STATUS_SPELLINGS, STATUSES
 from ordermart.functions.text import is_present, null_if_missing, to_number, to_timestamp
+from ordermart.model.cleaning import clean_orders
 from ordermart.model.star import with_attributes
 from ordermart.quality.rules import CRITICAL, HIGH, MEDIUM, RowRule, Rule, UniqueRule, report
 
@@ -42,7 +43,7 @@ def row_rules() -> list[Rule]:
     status = F.coalesce("fulfillment_status", F.lit(""))
     two_dates = F.isnotnull(to_timestamp("document_date")) & F.isnotnull(to_timestamp("ship_date"))
     return [
-        *(RowRule(f"NULL {c}", severity, is_present(c)) for c, severity in MANDATORY_VALUES.items()),
+        *(RowRule(f"NULL {c}", weight, is_present(c)) for c, weight in MANDATORY_VALUES.items()),
         RowRule("Valid fulfillment_status", HIGH, status.isin(*STATUSES, *STATUS_SPELLINGS)),
         RowRule("unit_price_usd >= 0", HIGH, to_number("unit_price_usd") >= 0),
         RowRule("Valid date formats", HIGH, two_dates),
@@ -77,13 +78,13 @@ def integrity_report(fact: DataFrame, *dimensions: DataFrame) -> DataFrame:
 
 
 def catalog_report(
-    raw: DataFrame, orders: DataFrame, fact: DataFrame, customers: DataFrame, products: DataFrame
+    raw: DataFrame, fact: DataFrame, customers: DataFrame, products: DataFrame
 ) -> DataFrame:
     """Grade the export, the cleaned orders and the warehouse against the numbered catalog."""
     on_export = [rule for rule in (*export_rules(), *plausibility_rules()) if rule.name in CATALOG]
     graded = (
         report(raw, on_export)
-        .unionByName(report(orders, revenue_rules()))
+        .unionByName(report(clean_orders(raw, columns=()), revenue_rules()))
         .unionByName(integrity_report(fact, customers, products))
     )
     position = F.array_position(F.lit(list(CATALOG)), F.col("check")).cast("int")

@@ -43,15 +43,14 @@ def daily_volume_anomalies(
     """
     counts = checkpoint(fact.groupBy("plant_key", "order_date_key").count())
     days = counts.select("plant_key", key_date().alias("order_date"), F.expr("count AS orders"))
-    series = fill_periods(
-        days.where("plant_key IS NOT NULL"), ["plant_key"], "order_date", whole_span(days, "order_date")
-    )
-    same_weekdays = (
+    span = whole_span(days, "order_date")
+    series = fill_periods(days.where("plant_key IS NOT NULL"), ["plant_key"], "order_date", span)
+    history = (
         Window.partitionBy("plant_key", F.weekday("order_date"))
         .orderBy("order_date")
         .rowsBetween(-weeks, -1)
     )
-    expected = F.when(F.count("*").over(same_weekdays) == weeks, F.avg("orders").over(same_weekdays))
+    expected = F.when(F.count("*").over(history) == weeks, F.avg("orders").over(history))
     verdict = f"""CASE WHEN expected IS NULL THEN 'unknown'
         WHEN abs(orders - expected) <= greatest({min_orders}, expected * {min_share}) THEN 'normal'
         WHEN orders > expected THEN 'high' ELSE 'low' END"""

@@ -1,4 +1,4 @@
-"""What the export holds: its shape, its columns, and where its rows disagree."""
+"""What the export and the feed hold: their shape, their columns, and where rows disagree."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions.text import null_if_missing, to_number, to_timestamp
+from ordermart.functions.dates import hours_between
+from ordermart.functions.text import is_present, null_if_missing, to_number, to_timestamp
 from ordermart.model.cleaning import blank_missing
+from ordermart.operators.dedup import mark_repeats
 from ordermart.operators.joins import lookup
 from ordermart.schema import DIMENSIONS, EXPORT_COLUMNS
 from ordermart.sources.scratch import materialize
@@ -28,11 +30,13 @@ def column_profile(raw: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS) -> D
     cells = raw.unpivot([], list(columns), "column_name", "value")
     counts = cells.groupBy("column_name", "value").agg(F.count("*").alias("n"))
     # A weightless row per column keeps the columns of an empty export in the profile.
-    placeholders = raw.sparkSession.range(1).select(
-        F.explode(F.lit(list(columns))).alias("column_name"), F.expr("NULL AS value"), F.expr("0 AS n")
-    )
-    values = counts.unionByName(placeholders).withColumns(
-        {"value": null_if_missing("value"), "number": to_number("value"), "day": to_timestamp("value")}
+    names = raw.sparkSession.range(1).select(F.explode(F.lit(list(columns))))
+    values = counts.union(names.selectExpr("col", "NULL", "0")).withColumns(
+        {
+            "value": null_if_missing("value"),
+            "number": to_number("value"),
+            "day": to_timestamp("value"),
+        }
     )
     profile = values.groupBy("column_name").agg(
         F.expr("sum(n) AS row_count"),
@@ -50,10 +54,8 @@ def column_profile(raw: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS) -> D
 
 def duplicate_orders(raw: DataFrame) -> DataFrame:
     """Each repeated order id, with its number of distinct versions and where they differ."""
-    rows = blank_missing(raw).where("order_id IS NOT NULL")
-    # Finding the repeated ids first leaves few whole rows to compare.
-    repeated = materialize(rows.groupBy("order_id").count().where("count > 1"))
-    suspects = lookup(rows, repeated, ["order_id"], spread_by="row_no").where("count > 1")
+    marked = mark_repeats(raw.where(is_present("order_id")), F.col("order_id"), "row_no", "first")
+    suspects = blank_missing(marked.where("first IS NOT NULL"))
     versions = suspects.groupBy(*EXPORT_COLUMNS).agg(
         F.expr("count(*) AS copies"), F.expr("min(row_no) AS first"), F.expr("max(row_no) AS last")
     )
@@ -88,3 +90,38 @@ def dimension_conflicts(orders: DataFrame) -> DataFrame:
         F.expr("min_by(value, struct(-orders, first)) AS commonest_value"),
     )
     return conflicts.where("distinct_values > 1")
+
+
+def id_variants(raw: DataFrame) -> DataFrame:
+    """The natural ids that are another spelling of a commoner one, their ``usual_id``.
+
+    Ids match exactly, so padding, letter case or lost leading zeros split a member in two.
+    """
+    ids = ", ".join(f"'{d.name}', {d.natural_id}" for d in DIMENSIONS)
+    spellings = materialize(
+        raw.selectExpr(f"stack({len(DIMENSIONS)}, {ids}) AS (dimension, natural_id)")
+        .where(is_present("natural_id"))
+        .groupBy("dimension", "natural_id")
+        .agg(F.expr("count(*) AS row_count"))
+    ).withColumn("core", F.expr("trim(LEADING '0' FROM upper(trim(natural_id)))"))
+    members = spellings.groupBy("dimension", "core").agg(
+        F.expr("min_by(natural_id, struct(-row_count, natural_id)) AS usual_id"),
+        F.expr("max(row_count) AS usual_row_count"),
+        F.expr("count(*) AS spellings"),
+    )
+    split = members.where("spellings > 1")
+    compared = lookup(spellings, split, ["dimension", "core"], spread_by="natural_id")
+    return compared.where("natural_id != usual_id").drop("core", "spellings")
+
+
+def feed_health(feed: DataFrame, on_time_hours: float = 24) -> DataFrame:
+    """Per export of the change feed: its changes, its repeated rows, and how late they came."""
+    deliveries = feed.groupBy("change_no", "changed_at", "exported_at").count()
+    delay = hours_between(F.col("changed_at"), F.col("exported_at"))
+    return deliveries.groupBy("exported_at").agg(
+        F.expr("count(*) AS changes"),
+        F.expr("sum(count - 1) AS repeated_rows"),
+        F.count_if(delay > on_time_hours).alias("late_changes"),
+        F.avg(delay).alias("avg_delay_hours"),
+        F.max(delay).alias("max_delay_hours"),
+    )

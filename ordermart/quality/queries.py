@@ -8,11 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.functions.text import null_if_missing
-from ordermart.model.cleaning import clean_orders
+from ordermart.model.cleaning import unfilled_orders
 from ordermart.quality import batches, catalog, loads, outliers, profiles, rules
 from ordermart.schema import STAR_SCHEMAS
 from ordermart.sources.scratch import materialize
-from ordermart.sources.store import open_store, publish_tables
+from ordermart.sources.store import open_store
 from ordermart.sources.tables import Tables, stored_name
 
 
@@ -38,11 +38,9 @@ def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_catalog_report(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Grade the export, the cleaned orders and the warehouse against all thirteen numbered rules."""
+    """Grade the export, the cleaned orders and the warehouse by all thirteen numbered rules."""
     tables = Tables(spark, data_dir)
-    graded = catalog.catalog_report(
-        tables.raw, clean_orders(tables.raw), tables.fact, tables.customers, tables.products
-    )
+    graded = catalog.catalog_report(tables.raw, tables.fact, tables.customers, tables.products)
     return rules.publish_report(open_store(spark, output), graded).drop("check", "note")
 
 
@@ -59,13 +57,7 @@ def quality_gate_by_batch(
     """Gate each posting batch, storing its rows in ``passing_rows`` or ``failing_rows``."""
     raw = Tables(spark, data_dir).raw
     verdicts = materialize(batches.batch_verdicts(raw))
-    gated = batches.with_batch_gate(raw, verdicts)
-    publish_tables(
-        spark,
-        output,
-        passing_rows=gated.where("gate = 'PASS'").drop("gate"),
-        failing_rows=gated.where("gate = 'FAIL'").drop("gate"),
-    )
+    batches.publish_by_gate(open_store(spark, output), raw, verdicts)
     return verdicts
 
 
@@ -81,7 +73,17 @@ def duplicate_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where orders disagree about a customer's or a product's attributes."""
-    return profiles.dimension_conflicts(clean_orders(Tables(spark, data_dir).raw, fill_prices=False))
+    return profiles.dimension_conflicts(unfilled_orders(Tables(spark, data_dir).raw))
+
+
+def natural_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids that split a dimension member in two by padding, letter case or lost leading zeros."""
+    return profiles.id_variants(Tables(spark, data_dir).raw)
+
+
+def change_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many changes each daily export repeated or delivered late, to spot a lagging source."""
+    return profiles.feed_health(Tables(spark, data_dir).feed)
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

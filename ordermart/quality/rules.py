@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from ordermart.errors import DataRejected
 from ordermart.functions.repairs import round_hundredths
-from ordermart.operators.joins import lookup
+from ordermart.operators.dedup import mark_repeats
 from ordermart.sources.store import TableStore
 
 # A failed Critical rule closes the gate, a High one is reported, a Medium one only warns.
 CRITICAL, HIGH, MEDIUM = "Critical", "High", "Medium"
 
+_TALLY = "struct<check: string, severity: string, passed: bigint, failed: bigint>"
+
 
 @dataclass(frozen=True, eq=False)
 class RowRule:
@@ -52,13 +54,8 @@ def tally(df: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataF
     entries = []
     for rule in rules:
         passed, counted = rule.counts()
-        fields = {
-            "check": F.lit(rule.name),
-            "severity": F.lit(rule.severity),
-            "passed": passed,
-            "failed": counted - passed,
-        }
-        entries.append(F.named_struct(*(c for k, v in fields.items() for c in (F.lit(k), v))))
+        entry = F.struct(F.lit(rule.name), F.lit(rule.severity), passed, counted - passed)
+        entries.append(entry.cast(_TALLY))
     return df.groupBy(*by).agg(F.count("*").alias("row_count"), F.array(*entries).alias("tallies"))
 
 
@@ -66,7 +63,7 @@ def report(df: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> Data
     """One graded row per group and rule: ``PASS``, or else ``WARN`` or ``FAIL`` by severity."""
     counted = tally(df, rules, by).select(*by, F.inline("tallies"))
     percent = F.expr("coalesce(try_divide(100 * passed, passed + failed), 0)")
-    status = f"CASE WHEN failed = 0 THEN 'PASS' WHEN severity = '{MEDIUM}' THEN 'WARN' ELSE 'FAIL' END"
+    status = f"if(failed = 0, 'PASS', if(severity = '{MEDIUM}', 'WARN', 'FAIL'))"
     about_repeats = F.col("check").isin([r.name for r in rules if isinstance(r, UniqueRule)])
     return counted.withColumns(
         {
@@ -112,13 +109,8 @@ def failing_rows(df: DataFrame, rules: Sequence[Rule], order: str = "row_no") ->
     judged, verdicts = df, []
     for index, rule in enumerate(rules):
         if isinstance(rule, UniqueRule):
-            first = f"_first_{index}"
-            spans = df.groupBy(rule.key.alias("_key")).agg(
-                F.min(order).alias(first), F.count("*").alias("_rows")
-            )
-            repeated = spans.where("_rows > 1").drop("_rows")
-            judged = lookup(judged.withColumn("_key", rule.key), repeated, ["_key"], order)
-            fails = F.col(order) > F.col(first)
+            judged = mark_repeats(judged, rule.key, order, first=f"_first_{index}")
+            fails = F.col(order) > F.col(f"_first_{index}")
         else:
             fails = ~rule.passes
         verdicts.append(F.when(fails, F.struct(F.lit(rule.name), F.lit(rule.severity))))

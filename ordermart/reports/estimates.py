@@ -17,6 +17,8 @@ from ordermart.sources.scratch import checkpoint
 
 ID_COLUMNS = ("customer_id", "material_code", "vendor_id")
 
+_FEWEST_SUMMARIES = 1000
+
 # The audit sample first narrows each stratum down by this many leading bits of its tickets.
 _TICKET_BITS = 10
 
@@ -47,7 +49,9 @@ def active_customers(sketches: DataFrame) -> DataFrame:
     )
 
 
-def order_value_quantiles(fact: DataFrame, products: DataFrame, rank_error: float = 5e-4) -> DataFrame:
+def order_value_quantiles(
+    fact: DataFrame, products: DataFrame, rank_error: float = 5e-4
+) -> DataFrame:
     """The median, 90th and 99th percentile of order value per category and year."""
     quantiles = F.percentile_approx(order_revenue(), [0.5, 0.9, 0.99], round(1 / rank_error))
     return (
@@ -67,7 +71,9 @@ def frequent_values(
     to hold them all. Only those candidates are then counted, so no id is ever shuffled.
     """
     ids = raw.select(*(null_if_missing(name).alias(name) for name in columns))
-    summaries = ids.freqItems(list(columns), min_share).toDF(*columns)
+    # One task merges the summaries, so there should be one per core rather than one per file.
+    cores = max(raw.sparkSession.sparkContext.defaultParallelism, _FEWEST_SUMMARIES)
+    summaries = ids.coalesce(cores).freqItems(list(columns), min_share).toDF(*columns)
     candidates = summaries.unpivot([], None, "column_name", "values").selectExpr(
         "column_name", "explode(values) AS value"
     )
@@ -88,9 +94,10 @@ def audit_sample(fact: DataFrame, one_in: int = 100, seed: int = 0) -> DataFrame
     bits shows exactly how far the winners can reach, and only those orders are ranked.
     """
     stratum = ["plant_key", "year"]
-    tickets = fact.select(
-        "order_id", "plant_key", key_year().alias("year"), F.xxhash64(F.lit(seed), "order_id").alias("ticket")
-    ).withColumn("band", F.shiftright("ticket", 64 - _TICKET_BITS))
+    ticket = F.xxhash64(F.lit(seed), "order_id")
+    tickets = fact.select("order_id", "plant_key", key_year().alias("year")).withColumns(
+        {"ticket": ticket, "band": F.shiftright(ticket, 64 - _TICKET_BITS)}
+    )
     bands = Window.partitionBy(*stratum)
     quotas = checkpoint(
         tickets.groupBy(*stratum, "band")

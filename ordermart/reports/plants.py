@@ -46,7 +46,8 @@ def daily_backlog(fact: DataFrame) -> DataFrame:
     An order enters on its order day and leaves on its ship day, and running sums of those two
     events give the stock, however long orders stay open. Cancelled orders never enter.
     """
-    events = fact.where("plant_key IS NOT NULL AND NOT fulfillment_status <=> 'Cancelled'").selectExpr(
+    live = fact.where("plant_key IS NOT NULL AND NOT fulfillment_status <=> 'Cancelled'")
+    events = live.selectExpr(
         "plant_key",
         """stack(2, order_date_key, 1, 0, quantity, ship_date_key, 0, 1, -quantity)
            AS (day, placed, shipped, units)""",

@@ -17,18 +17,25 @@ from ordermart.operators.windows import group_sum, row_number, running_sum, spli
 from ordermart.reports.revenue import yearly_measures
 from ordermart.sources.scratch import checkpoint
 
+# The usual limits between demand patterns (Syntetos, Boylan and Croston, 2005).
+SPORADIC_INTERVAL = 1.32
+VARIABLE_SIZE = 0.49
+
 
 def yoy_growth(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Each product's yearly revenue against the year before; null keys form one product."""
     years = yearly_measures(fact, ["product_key"]).join(products, "product_key", "left")
-    return years.select("product_key", "year", "material_code", "net_revenue", "revenue_ly", "yoy_growth")
+    return years.select(
+        "product_key", "year", "material_code", "net_revenue", "revenue_ly", "yoy_growth"
+    )
 
 
 def top_by_category(fact: DataFrame, products: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` best sellers of each category and year, with their share of its revenue."""
     groups = ["year", "category"]
     sales = _yearly_sales(fact, products)
-    best = top_per_key(sales, groups, [F.round("net_revenue", 4).desc(), "product_key"], count, "position")
+    best_first = [F.round("net_revenue", 4).desc(), "product_key"]
+    best = top_per_key(sales, groups, best_first, count, "position")
     totals = sales.groupBy(*groups).agg(F.expr("sum(net_revenue) AS total"))
     share = share_of(F.col("net_revenue"), F.col("total")).alias("revenue_share")
     return join_null_safe(best, totals, groups).select(
@@ -96,6 +103,39 @@ def price_volume_bridge(fact: DataFrame, products: DataFrame) -> DataFrame:
     return bridge.where((F.col("year") > first) & (F.col("year") < beyond_last))
 
 
+def demand_patterns(fact: DataFrame) -> DataFrame:
+    """Class each product's monthly demand by how often it comes and how much its size varies.
+
+    ``demand_interval`` is the months from the product's first order to the fact's last, per
+    month with demand. ``size_variation`` is the squared coefficient of variation of those
+    months' units. Cancelled orders and reversals are no demand.
+    """
+    month = F.expr("order_date_key DIV 10000 * 12 + order_date_key DIV 100 % 100")
+    demand = fact.where("quantity > 0 AND NOT fulfillment_status <=> 'Cancelled'")
+    months = (
+        demand.where("product_key IS NOT NULL")
+        .groupBy("product_key", month.alias("month"))
+        .agg(F.expr("sum(quantity) AS sold"))
+    )
+    histories = months.groupBy("product_key").agg(
+        F.expr("sum(sold) AS units"),
+        F.expr("count(*) AS demand_months"),
+        F.expr("min(month) AS first_month"),
+        F.expr("round(var_pop(sold) / pow(avg(sold), 2), 9) AS size_variation"),
+    )
+    life = fact.agg(F.max(month)).scalar() - F.col("first_month") + 1
+    return histories.withColumn("demand_interval", life / F.col("demand_months")).selectExpr(
+        "product_key",
+        "units",
+        "demand_months",
+        "demand_interval",
+        "size_variation",
+        f"""if(demand_interval < {SPORADIC_INTERVAL},
+               if(size_variation < {VARIABLE_SIZE}, 'smooth', 'erratic'),
+               if(size_variation < {VARIABLE_SIZE}, 'intermittent', 'lumpy')) AS pattern""",
+    )
+
+
 def _yearly_sales(fact: DataFrame, products: DataFrame) -> DataFrame:
     years = fact.groupBy("product_key", key_year().alias("year")).agg(
         F.expr("sum(quantity) AS units"), total_net_revenue().alias("net_revenue")

@@ -25,7 +25,7 @@ def yoy_revenue_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_to_yoy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarterly growth report straight from the raw export, without a stored warehouse."""
-    orders = clean_orders(Tables(spark, data_dir).raw)
+    orders = clean_orders(Tables(spark, data_dir).raw, ["fulfillment_status"])
     return revenue.quarterly_growth(orders, F.col("document_date"))
 
 
@@ -97,6 +97,11 @@ def price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.price_volume_bridge(tables.fact, tables.products)
 
 
+def product_demand_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each product's demand is smooth, erratic, intermittent or lumpy, for stocking."""
+    return products.demand_patterns(Tables(spark, data_dir).fact)
+
+
 def vendor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's volume, revenue, delivery rate, return rate and shipping speed."""
     tables = Tables(spark, data_dir)

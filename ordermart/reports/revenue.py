@@ -25,15 +25,17 @@ STATUS_GROUPS = {
 
 def quarterly_growth(orders: DataFrame, day: Column) -> DataFrame:
     """The measures per quarter of ``day``, with growth over that quarter a year earlier."""
-    quarters = orders.groupBy(F.year(day).alias("year"), quarter_name(day).alias("quarter_name")).agg(
+    period = ["year", "quarter_name"]
+    dated = orders.withColumns({"year": F.year(day), "quarter_name": quarter_name(day)})
+    quarters = dated.groupBy(*period).agg(
         F.count("*").alias("orders"),
         measures.total_net_revenue().alias("net_revenue"),
         measures.fulfillment_rate().alias("fulfillment_rate"),
     )
     base = a_year_earlier("net_revenue", ["quarter_name"])
     growth = measures.growth_percent(F.col("net_revenue"), base).alias("yoy_growth_pct")
-    report = quarters.select("year", "quarter_name", "orders", "net_revenue", growth, "fulfillment_rate")
-    return report.orderBy("year", "quarter_name")
+    report = quarters.select(*period, "orders", "net_revenue", growth, "fulfillment_rate")
+    return report.orderBy(*period)
 
 
 def yearly_measures(star: DataFrame, by: Sequence[str] = (), subtotals: bool = False) -> DataFrame:
@@ -69,11 +71,14 @@ def yearly_measures(star: DataFrame, by: Sequence[str] = (), subtotals: bool = F
 
 def fulfillment_by_region(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """The share of orders delivered per customer region; orders without one share a null row."""
-    located = with_attributes(fact, customers.select("customer_key", "region"))
-    return located.groupBy("region").agg(
-        F.count("*").alias("orders"),
-        measures.orders_with_status("Delivered").alias("delivered"),
-        measures.fulfillment_rate().alias("fulfillment_rate"),
+    buyers = fact.groupBy("customer_key").agg(
+        F.count("*").alias("orders"), measures.orders_with_status("Delivered").alias("delivered")
+    )
+    return (
+        buyers.join(customers, "customer_key", "left")
+        .groupBy("region")
+        .agg(F.sum("orders").alias("orders"), F.sum("delivered").alias("delivered"))
+        .withColumn("fulfillment_rate", F.expr("delivered / orders"))
     )
 
 
@@ -85,7 +90,8 @@ def running_totals(fact: DataFrame, customers: DataFrame) -> DataFrame:
             measures.total_net_revenue().alias("net_revenue")
         )
     )
-    series = fill_periods(months, ["region"], "order_month", whole_span(months, "order_month", "1 MONTH"))
+    span = whole_span(months, "order_month", "1 MONTH")
+    series = fill_periods(months, ["region"], "order_month", span)
     timeline = Window.partitionBy("region").orderBy("order_month")
     this_year = Window.partitionBy("region", F.year("order_month")).orderBy("order_month")
     return (
@@ -110,5 +116,8 @@ def profit_center_revenue(fact: DataFrame) -> DataFrame:
         F.count("*").alias("orders"),
         F.sum(measures.order_gross()).alias("gross_revenue"),
         measures.total_net_revenue().alias("net_revenue"),
-        *(measures.sum_where(c, measures.order_revenue()).alias(name) for name, c in splits.items()),
+        *(
+            measures.sum_where(condition, measures.order_revenue()).alias(name)
+            for name, condition in splits.items()
+        ),
     )

@@ -29,6 +29,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file or under a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def matching(self, pattern: str) -> list[FileInfo]:
         found = self._system.globStatus(self._path(pattern)) or []
         return [FileInfo(file.getPath().toString(), file.getModificationTime()) for file in found]

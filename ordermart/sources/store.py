@@ -23,6 +23,9 @@ from ordermart.sources.csv_files import read_columns, write_csv
 from ordermart.sources.files import FileSystem
 from ordermart.sources.scratch import scratch_folder
 
+# Beyond this many, a table's appended folders are merged, so a long stream stays quick to read.
+MAX_APPENDED_FOLDERS = 32
+
 _PARTITION = "part"
 
 
@@ -60,8 +63,7 @@ class TableStore:
 
     def read(self, name: str, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows in :meth:`folders`."""
-        folders = self.folders(name, partitions)
-        schema = StructType.fromJson(self.entries[name]["schema"])
+        folders, schema = self.folders(name, partitions), self._schema(name)
         if self.entries[name]["format"] == "csv":
             return read_columns(self.spark, folders, schema)
         return self.spark.read.schema(schema).parquet(*folders)
@@ -74,8 +76,20 @@ class TableStore:
         """Add rows to a Parquet table, creating it if need be. Returns them as written."""
         folder = self._write(name, df, "parquet")
         self._enter(name, df.schema, {**self._held(name), folder: None})
+        if len(self._held(name)) > MAX_APPENDED_FOLDERS:
+            self._merge_newest(name)
         return self.spark.read.schema(df.schema).parquet(f"{self.root}/{folder}")
 
+    def route(self, df: DataFrame, destination: str, names: Collection[str]) -> None:
+        """Replace the tables ``names`` in one pass; the column ``destination`` names a row's."""
+        parent = f"routed/{uuid4().hex}"
+        routed = df.withColumnRenamed(destination, _PARTITION)
+        routed.write.partitionBy(_PARTITION).parquet(f"{self.root}/{parent}")
+        for name in names:
+            folder = f"{parent}/{_PARTITION}={name}"
+            has_rows = self._files.exists(f"{self.root}/{folder}")
+            self._enter(name, df.schema, {folder: None} if has_rows else {})
+
     def replace_partitions(
         self, name: str, df: DataFrame, partition: Column, only: Collection[int] | None = None
     ) -> None:
@@ -133,6 +147,21 @@ class TableStore:
             raise TargetBusy(f"Another run has published version {version} of {self.root}")
         self.version = version
 
+    def _merge_newest(self, name: str) -> None:
+        """Merge a table's newest folders, sparing each old one that outweighs all after it.
+
+        A row is then rewritten only when the folder that holds it at least doubles.
+        """
+        held, folders = list(self._held(name)), self.folders(name)
+        sizes = [FileSystem(self.spark, folder).size(folder) for folder in folders]
+        start = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), 0)
+        newest = self.spark.read.schema(self._schema(name)).parquet(*folders[start:])
+        merged = self._write(name, newest.hint("rebalance"), "parquet")
+        self._enter(name, newest.schema, dict.fromkeys([*held[:start], merged]))
+
+    def _schema(self, name: str) -> StructType:
+        return StructType.fromJson(self.entries[name]["schema"])
+
     def _write(self, name: str, df: DataFrame, file_format: str) -> str:
         folder = f"{name}/{uuid4().hex}"
         if file_format == "csv":

@@ -94,7 +94,7 @@ class Warehouse(TableStore):
         return self.marks.setdefault(FACT, {})
 
     def register(self, namespace: str) -> None:
-        """Point the views ``namespace.dim_customer`` ... ``namespace.fact_sales`` at this version."""
+        """Point a catalog view per table, such as ``namespace.fact_sales``, at this version."""
         if RECENT_CHANGES in self:
             raise ValueError("SQL views read the monthly folders; fold the recent changes first")
         self.spark.sql(
@@ -106,6 +106,7 @@ class Warehouse(TableStore):
             self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {self._select(name, schema)}")
 
     def _select(self, name: str, schema: StructType) -> str:
+        """SQL for a table. Its own folders are read as one pattern, adopted ones one by one."""
         folders = self.folders(name)
         inside = [f.removeprefix(f"{self.root}/") for f in folders if f.startswith(f"{self.root}/")]
         paths = [f for f in folders if not f.startswith(f"{self.root}/")]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions.dates import hours_between
+from ordermart.functions.dates import hours_between, moment
 from ordermart.functions.repairs import STATUSES
 from ordermart.functions.text import is_present
 from ordermart.model import changes
@@ -65,7 +65,8 @@ def track_region_kpis(
         )
         located = lookup(latest.drop("region"), regions, ["customer_id"], spread_by="order_id")
         day = F.expr("date(document_date) AS order_date")
-        revise_summary(store, _REGION_SUMS, groups, contributions(located, *VERSION_COLUMNS, day, "region"))
+        candidates = contributions(located, *VERSION_COLUMNS, day, "region")
+        revise_summary(store, _REGION_SUMS, groups, candidates)
         kpis = store.read(_REGION_SUMS).selectExpr(
             *groups,
             "orders",
@@ -91,7 +92,7 @@ def alert_overdue_orders(
         events = rows.where(F.col("fulfillment_status").isin(*STATUSES)).selectExpr(
             "order_id", "changed_at", "fulfillment_status = 'Pending' AS pending"
         )
-        clock = F.greatest(F.max("changed_at"), F.lit(store.marks.get("clock")).cast("timestamp_ntz"))
+        clock = F.greatest(F.max("changed_at"), moment(store.marks.get("clock")))
         store.marks["clock"], arrived = concurrently(
             store.spark,
             lambda: rows.agg(clock.cast("string")).first()[0],
@@ -107,7 +108,7 @@ def alert_overdue_orders(
             watched = watched.unionByName(untouched)
         store.replace(_WATCHED_ORDERS, watched)
 
-        until = F.coalesce("resolved_at", F.lit(store.marks["clock"]).cast("timestamp_ntz"))
+        until = F.coalesce("resolved_at", moment(store.marks["clock"]))
         waits = store.read(_WATCHED_ORDERS).withColumn(
             "waited_hours", hours_between(F.col("pending_at"), until)
         )
@@ -118,8 +119,9 @@ def alert_overdue_orders(
 
 def _waits(events: DataFrame) -> DataFrame:
     """When each order first was pending, and when it first moved on from then."""
-    pending = events.where("pending").groupBy("order_id").agg(F.expr("min(changed_at) AS pending_at"))
-    dated = lookup(events, pending, ["order_id"], spread_by="changed_at")
+    pending = events.where("pending")
+    starts = pending.groupBy("order_id").agg(F.expr("min(changed_at) AS pending_at"))
+    dated = lookup(events, starts, ["order_id"], spread_by="changed_at")
     return (
         dated.where("changed_at >= pending_at")
         .groupBy("order_id", "pending_at")
@@ -156,9 +158,9 @@ def count_plant_shipments(
         arrived = store.append(_SHIPMENT_DAYS, sent.distinct())
         sightings = windows(arrived, fresh=True)
         if earlier is not None:
-            reach = [f"string({end}(day) {sign} INTERVAL {days} DAYS)" for end, sign in (("min", "-"), ("max", "+"))]
-            low, high = (F.lit(t).cast("timestamp_ntz") for t in arrived.selectExpr(*reach).first())
-            nearby = earlier.where(F.col("day").between(low, high))
+            first, last = map(moment, arrived.agg(F.min("day"), F.max("day")).first())
+            reach = F.make_dt_interval(F.lit(days))
+            nearby = earlier.where(F.col("day").between(first - reach, last + reach))
             repeats = nearby.join(arrived, ["plant_code", "order_id"], "left_semi")
             sightings = sightings.unionByName(windows(repeats, fresh=False))
         newcomers = sightings.groupBy(*groups, "order_id").agg(F.expr("bool_and(fresh) AS fresh"))

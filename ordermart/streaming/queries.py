@@ -13,7 +13,9 @@ from ordermart.streaming import loads, monitors
 from ordermart.streaming.runner import feed_stream
 
 
-def stream_dedup_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_dedup_changes(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Turn the at-least-once change feed into a log that holds every change exactly once."""
     store = loads.log_changes(_feed(spark, data_dir), output or scratch_folder(spark))
     return store.read(loads.CHANGE_LOG).select(

@@ -23,12 +23,13 @@ def feed_stream(spark: SparkSession, path: str, batch_bytes: int = BYTES_PER_BAT
     parent, _, name = path.rstrip("/").rpartition("/")
     # The file source takes a single file only if its path is a pattern.
     pattern = f"{parent or '.'}/{{{name}}}"
-    return spark.readStream.schema(FEED_SCHEMA).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    reader = spark.readStream.schema(FEED_SCHEMA).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(pattern)
 
 
-def landing_stream(spark: SparkSession, folder: str, batch_bytes: int = BYTES_PER_BATCH) -> DataFrame:
-    """The lines of the files that arrive whole in ``folder``, with the block each came from."""
-    return with_file_block(spark.readStream.option("maxBytesPerTrigger", batch_bytes).text(folder))
+def landing_stream(spark: SparkSession, path: str, batch_bytes: int = BYTES_PER_BATCH) -> DataFrame:
+    """The lines of the files that arrive whole in ``path``, with the block each came from."""
+    return with_file_block(spark.readStream.option("maxBytesPerTrigger", batch_bytes).text(path))
 
 
 def run_stream(

@@ -19,6 +19,7 @@ ODD_DATES += ["2023-03-12 02:30:00", "2023-03-11 23:59:59", "2023-01-05 24:00:00
 ODD_DATES += ["2023-01-05T10:00:00", "2023-01-05 10:00", "2023-01-05 23:59:60", "31.01.2024"]
 STATUSES = ["Delivered", "Pending", "In Transit", "Cancelled", "Returned"] * 2
 STATUSES += ["delivered", "PENDING", "in transit", "DELIVERED", "Pending "]
+PRICES = ["2.5", "10", "10.0", "40", "-1.015"]
 NAMES = ["Acme Ltd", "ACME, Ltd.", "Acne Ltd", "Acmee Ltd", "Amce Ltd", "Åkme Ltd", "A", "B", "AB"]
 NAMES += ["😀 Co", "😁 Co", " . ", "un known"]
 
@@ -57,7 +58,7 @@ class _Maker(random.Random):
             "document_date": self.mostly(str(day), ODD_DATES + MISSING, 0.08),
             "ship_date": self.mostly(shipped, ODD_DATES + MISSING, 0.08),
             "customer_id": self.text(f"C{self.hot(40)}"),
-            "customer_name": self.text(*NAMES, *(f"Firm {self.randint(1, 300)}" for _ in range(20))),
+            "customer_name": self.text(*NAMES, *[f"Firm {self.randint(1, 300)}"] * 20),
             "region": self.text("EMEA", "EMEA", "APAC"),
             "country": self.text("DE", "DE", "FR"),
             "sales_segment": self.text("Retail"),
@@ -70,7 +71,7 @@ class _Maker(random.Random):
             "fulfillment_status": self.text(*STATUSES),
             "currency": self.text("USD"),
             "quantity": self.mostly(str(self.randint(-1, 9)), numbers),
-            "unit_price_usd": self.mostly(self.choice(["2.5", "10", "10.0", "40", "-1.015"]), numbers),
+            "unit_price_usd": self.mostly(self.choice(PRICES), numbers),
             "discount_pct": self.mostly(self.choice(["0", "0.125", "1", "1.5"]), numbers),
             "sap_batch_id": self.text(f"B{self.hot(150)}"),
         }
@@ -130,7 +131,9 @@ class _Maker(random.Random):
     def fact(self) -> list[dict]:
         rows = []
         for number in range(30, 430):
-            day = date(self.choice([2019, 2020, 2021, 2023]), self.randint(2, 9), self.randint(1, 3))
+            year = self.choice([2019, 2020, 2021, 2023])
+            day = date(year, self.randint(2, 9), self.randint(1, 3))
+            price = self.mostly(self.choice([2.5, 10.0]), [None, 0.0, -0.0, -4.0])
             days = self.mostly(self.randint(0, 4), [400])
             product = self.hot(45)
             rows.append(
@@ -146,7 +149,7 @@ class _Maker(random.Random):
                     "fulfillment_status": self.text(*STATUSES),
                     "currency": self.text("USD"),
                     "quantity": self.randint(-2, 4),
-                    "unit_price_usd": self.mostly(self.choice([2.5, 10.0]), [None, 0.0, -0.0, -4.0]),
+                    "unit_price_usd": price,
                     "discount_pct": self.mostly(self.choice([0.0, 0.25]), [None, 1.0, 1.5]),
                     "days_to_ship": days,
                     "sap_batch_id": self.text("B1"),
@@ -158,6 +161,6 @@ class _Maker(random.Random):
         ids = [f"{prefix}{n}" for n in range(1, size)] + [None, None, f"{prefix}1"]
         names = ("product_line", "vendor_name", "plant_name")
         return [
-            {**self.order(1), **{n: self.text("Name") for n in names}, key: number, natural_id: member}
-            for number, member in enumerate(self.sample(ids, len(ids)), start=1)
+            self.order(1) | {name: self.text("Name") for name in names} | {key: n, natural_id: id_}
+            for n, id_ in enumerate(self.sample(ids, len(ids)), start=1)
         ]

@@ -18,7 +18,8 @@ def test_from_export_and_changes_to_a_saved_report(spark, tmp_path, target):
     assert main(["compact", target]) == 0
     assert main(["query", "yoy_revenue_by_quarter", target, "--save", report]) == 0
 
-    assert values(spark.read.parquet(report)) == [(2022, "Q1", 20.0, None), (2023, "Q1", 30.0, 50.0)]
+    growth = values(spark.read.parquet(report))
+    assert growth == [(2022, "Q1", 20.0, None), (2023, "Q1", 30.0, 50.0)]
     assert values(Tables(spark, target).branch().table("fact_sales"), "quantity") == [2, 3]
 
 

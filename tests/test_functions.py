@@ -29,7 +29,8 @@ def test_missing_tokens_can_be_chosen(spark):
 
 def test_numbers_are_plain_decimals_below_a_billion(spark):
     numbers = {"-3": -3, ".5": 0.5, "5.": 5, " +1.2E+01 ": 12, "999999999.5": 999999999.5}
-    others = ["12,50", "$4", "9.10-", "5 EA", "10%", "NAN", "inf", "1e9", "5d", "5\n", "٣", ".", None]
+    others = ["12,50", "$4", "9.10-", "5 EA", "10%", "NAN", "inf", "1e9"]
+    others += ["5d", "5\n", "٣", ".", None]
     assert_maps(spark, text.to_number("x"), numbers | dict.fromkeys(others))
 
 

@@ -9,8 +9,16 @@ from ordermart.schema import FACT, FEED_SCHEMA
 from ordermart.sources import warehouse as warehouse_module
 from ordermart.sources.tables import Tables
 from ordermart.sources.warehouse import RECENT_CHANGES, Warehouse
-from tests.builders import ONE_MEMBER_DIMENSIONS, change, export, fact, frame, sales, values
-from tests.builders import write_folder
+from tests.builders import (
+    ONE_MEMBER_DIMENSIONS,
+    change,
+    export,
+    fact,
+    frame,
+    sales,
+    values,
+    write_folder,
+)
 
 # S2 belongs to a customer that the dimension has lost.
 STORED = sales({}, {"order_date_key": 20220210, "customer_key": 7}, {"order_date_key": 20220310})
@@ -49,13 +57,15 @@ def test_exports_load_once_across_stops_and_late_changes_lose(spark, data, targe
         (3, 1, 0, 0, 1, 4),
         (1, 0, 0, 1, 0, 4),
     ]
-    assert values(warehouse.read(incremental.QUARANTINE), "change_no", "reason") == [(4, "order_id")]
+    quarantine = warehouse.read(incremental.QUARANTINE)
+    assert values(quarantine, "change_no", "reason") == [(4, "order_id")]
     assert values(warehouse.table("dim_customer"), "customer_key", "customer_id") == [
         (1, "C1"),
         (8, "C2"),
         (9, "C3"),
     ]
-    assert values(warehouse.table(FACT), "order_id", "customer_key", "quantity", "unit_price_usd") == [
+    merged = warehouse.table(FACT)
+    assert values(merged, "order_id", "customer_key", "quantity", "unit_price_usd") == [
         ("N1", 9, 2, 10.0),
         ("S1", 1, 5, 10.0),
         ("S2", 7, 1, 10.0),
@@ -68,9 +78,11 @@ def test_folding_rewrites_only_the_months_that_orders_enter_or_leave(spark, data
     warehouse = Tables(spark, data).branch()
     warehouse.arrange_by_month()
     settled = warehouse.folders(FACT)
-    moved = fact(spark, {"order_id": "S1", "order_date_key": 20220215})
+    moved = fact(spark, {"order_id": "S1", "order_date_key": 20220215}).selectExpr(
+        "*", "TIMESTAMP_NTZ '2023-01-01' AS changed_at", "1L AS change_no"
+    )
 
-    warehouse.merge_orders(moved.selectExpr("*", "localtimestamp() AS changed_at", "1L AS change_no"))
+    warehouse.merge_orders(moved)
     assert warehouse.folders(FACT) == settled
     overlaid = values(warehouse.table(FACT))
     warehouse.fold_changes()
@@ -113,7 +125,8 @@ def test_backfill_leaves_other_months_files_and_all_keys_alone(spark, data, targ
     after = Warehouse(spark, target)
     assert after.folders(FACT, [202201, 202203]) == kept
     assert values(after.table(FACT)) == once
-    assert values(after.table("dim_customer"), "customer_key", "customer_id") == [(1, "C1"), (8, "C2")]
+    members = values(after.table("dim_customer"), "customer_key", "customer_id")
+    assert members == [(1, "C1"), (8, "C2")]
 
 
 def test_a_summary_counts_each_change_once_in_any_order(spark, data, target):

@@ -35,7 +35,9 @@ def records(spark):
         *buying("U2", "Unknown", "u"),
         *buying(None, "Alder Works Ltd", "a"),
     )
-    stored = [{"customer_key": 1, "customer_id": "A0", "customer_name": "Birch Rail", "country": "DE"}]
+    stored = [
+        {"customer_key": 1, "customer_id": "A0", "customer_name": "Birch Rail", "country": "DE"}
+    ]
     merged = merge_customers(raw, frame(spark, stored, STAR_SCHEMAS["dim_customer"])).collect()
     assert len({row.customer_id for row in merged}) == len(merged)
     return {row.customer_id: row for row in merged}

@@ -120,7 +120,8 @@ def test_median_of_a_column_is_exact(spark, numbers):
 
 def test_upsert_takes_the_newest_version_and_can_be_repeated(spark):
     ddl = "k string, version int, v string"
-    stored = [("a", 1, "old"), ("b", 5, "newer"), ("c", None, "old"), (None, 1, "old"), ("e", 1, "e")]
+    stored = [("a", 1, "old"), ("b", 5, "newer"), ("c", None, "old"), (None, 1, "old")]
+    stored += [("e", 1, "e")]
     updates = [("a", 1, "new"), ("b", 4, "late"), ("c", 1, "x"), ("c", 2, "new"), (None, 2, "new")]
     updates = table(spark, ddl, [*updates, ("d", 1, "new")])
     once = upsert(table(spark, ddl, stored), updates, ["k"], ["version"])
@@ -140,7 +141,8 @@ def test_revisions_retract_only_what_is_superseded(spark):
 def test_components_follow_long_chains_and_large_stars(spark):
     chain = [(n, n + 1) for n in range(300)]
     star = [(2000, n) for n in range(1000, 1200)]
-    edges = table(spark, "a long, b long", [*chain, *star, (5000, 5001), (5001, 5000), (7000, 7000)])
+    repeat_and_loop = [(5000, 5001), (5001, 5000), (7000, 7000)]
+    edges = table(spark, "a long, b long", chain + star + repeat_and_loop)
     expected = {n: 0 for n in range(301)} | {n: 1000 for n in [*range(1000, 1200), 2000]}
     assert values(connected_components(edges)) == [*expected.items(), (5000, 5000), (5001, 5000)]
 

@@ -13,9 +13,9 @@ from ordermart.sources.tables import Tables
 from tests.builders import export, fact, values
 
 
-def altered(df, condition, **replacements):
+def altered(df, condition, **outcomes):
     """``df`` with made-up outcomes in the rows that a model must not look at."""
-    return df.withColumns({c: F.expr(f"if({condition}, {v}, {c})") for c, v in replacements.items()})
+    return df.withColumns({c: F.expr(f"if({condition}, {v}, {c})") for c, v in outcomes.items()})
 
 
 def assert_same_predictions(first, second, key, column):
@@ -167,7 +167,8 @@ def test_anomalies_are_judged_against_their_own_product_and_customer(spark):
     }
     ordinary = [order(customer, material) for customer in range(5) for material in range(5)] * 12
     unpriced = {**order(3, 3), "unit_price_usd": None, "material_code": None}
-    raw = export(spark, *({**row, "order_id": name} for name, row in planted.items()), *ordinary, unpriced)
+    named = [{**row, "order_id": name} for name, row in planted.items()]
+    raw = export(spark, *named, *ordinary, unpriced)
 
     ranked = anomalies.anomaly_scores(readable(first_rows(raw)))
     rows = values(ranked, "anomaly_rank", "order_id", "main_reason")

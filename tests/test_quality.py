@@ -50,7 +50,8 @@ def test_batches_are_gated_alone_and_their_rows_parted_unchanged(spark, tmp_path
         {"order_id": "B", "sap_batch_id": None},
         {"order_id": "B", "sap_batch_id": "n/a"},
     )
-    verdicts = queries.quality_gate_by_batch(spark, write_folder(tmp_path, stg_erp_raw=rows), target)
+    data = write_folder(tmp_path, stg_erp_raw=rows)
+    verdicts = queries.quality_gate_by_batch(spark, data, target)
     assert values(verdicts, "sap_batch_id", "failed_checks", "gate") == [
         ("B1", "NULL quantity", "PASS"),
         ("B2", "", "PASS"),

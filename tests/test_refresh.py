@@ -63,8 +63,10 @@ def test_publishes_the_defined_star_from_scattered_files(spark, awkward_data, tm
     for dimension in DIMENSIONS:
         assert_matches_sql(star[dimension.table], sql(f"build_{dimension.table}"), awkward_data)
     assert_matches_sql(record.read("quality_report"), sql("quality_report"), awkward_data)
-    unreadable = f"SELECT row_no, reason FROM ({sql('dropped_export_rows')}) WHERE row_no = first_row_no"
-    assert_matches_sql(record.read("quarantine").select("row_no", "reason"), unreadable, awkward_data)
+    dropped = sql("dropped_export_rows")
+    unreadable = f"SELECT row_no, reason FROM ({dropped}) WHERE row_no = first_row_no"
+    quarantine = record.read("quarantine").select("row_no", "reason")
+    assert_matches_sql(quarantine, unreadable, awkward_data)
     counts = {name: table.count() for name, table in star.items()}
     assert values(record.read("load_counts")) == sorted(
         (name, rows, rows, sum(counts.values())) for name, rows in counts.items()
@@ -100,9 +102,9 @@ def test_an_absent_export_fails_the_extract_step(spark, tmp_path, target):
 
 def test_bounds_are_checked_on_the_loaded_tables(spark, tmp_path, standing):
     bounds = {FACT: (3, 9), "dim_plant": (2, 9), "dim_customer": (2, 2)}
-    job = DailyRefresh(spark, write_csv(tmp_path / "export.csv", TWO_ORDERS), standing, bounds=bounds)
-    with pytest.raises(RefreshFailed, match="validate.*dim_plant has 1.*fact_sales has 2") as failure:
-        job.run()
+    export = write_csv(tmp_path / "export.csv", TWO_ORDERS)
+    with pytest.raises(RefreshFailed, match="validate.*plant has 1.*fact_sales has 2") as failure:
+        DailyRefresh(spark, export, standing, bounds=bounds).run()
     assert failure.value.problems == 2
     assert visible(spark, standing) == (["O1", "O2"], ["C1", "C2"])
 
@@ -142,7 +144,7 @@ def test_only_one_run_at_a_time(spark, tmp_path, target):
         job.run()
 
 
-def test_staging_and_loading_replace_what_was_there(spark, small_data, empty_data, tmp_path, target):
+def test_staged_loads_replace_what_was_there(spark, small_data, empty_data, tmp_path, target):
     staging = str(tmp_path / "staging")
     for data in (small_data, empty_data):
         star = Tables(spark, data).star()

@@ -64,10 +64,11 @@ def test_adjusted_lead_time_equals_backfitting_on_the_orders(spark, awkward_data
     stored = Tables(spark, awkward_data).fact
     orders = stored.toPandas().dropna(subset=["vendor_key", "plant_key"])
     days, slot = orders.days_to_ship, [orders.plant_key, orders.order_date_key // 100]
+    excess = days - days.mean()
     vendor_effect = 0
     for _ in range(sweeps):
-        slot_effect = (days - days.mean() - vendor_effect).groupby(slot).transform("mean")
-        vendor_effect = (days - days.mean() - slot_effect).groupby(orders.vendor_key).transform("mean")
+        slot_effect = (excess - vendor_effect).groupby(slot).transform("mean")
+        vendor_effect = (excess - slot_effect).groupby(orders.vendor_key).transform("mean")
     expected = [
         (int(key), len(own), float(own.mean()), float(days.mean() + vendor_effect[own.index[0]]))
         for key, own in days.groupby(orders.vendor_key)
@@ -87,7 +88,8 @@ def test_approximate_median_is_within_its_rank_error(spark, medium_data):
 
 def test_sketched_customer_counts_are_close_and_order_counts_exact(spark, medium_data):
     tables = Tables(spark, medium_data)
-    located = tables.fact.dropna(subset="customer_key").join(tables.customers, "customer_key", "left")
+    known = tables.fact.dropna(subset="customer_key")
+    located = known.join(tables.customers, "customer_key", "left")
     seen = {}
     for region, key, customer in values(located, "region", "order_date_key", "customer_key"):
         for period in (f"{key // 10000}-{key // 100 % 100:02}", str(key // 10000), "all"):

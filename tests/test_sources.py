@@ -86,7 +86,7 @@ def test_every_data_line_is_staged_or_quarantined(spark, tmp_path, target):
         (2, " A,1", None, "007"),
         (4, "B", None, None),
     ]
-    assert values(store.read("quarantine")) == [("good.csv", 5, lines[4]), ("good.csv", 6, lines[5])]
+    assert values(store.read("quarantine")) == [("good.csv", n, lines[n - 1]) for n in (5, 6)]
     assert values(ingest.ingest_report(store)) == [
         ("bad.csv", "missing_columns", 0, 0, 0),
         ("good.csv", "ok", 2, 2, 2),
@@ -94,7 +94,7 @@ def test_every_data_line_is_staged_or_quarantined(spark, tmp_path, target):
 
 
 def test_strict_extract_names_every_lacking_column(spark):
-    headers = {"a.csv": REQUIRED_COLUMNS[1:], "b.csv": REQUIRED_COLUMNS[:-1], "c.csv": EXPORT_COLUMNS}
+    headers = {"a": REQUIRED_COLUMNS[1:], "b": REQUIRED_COLUMNS[:-1], "c": EXPORT_COLUMNS}
     rows = [{"file_name": f, "line_no": 1, "line_text": ",".join(h)} for f, h in headers.items()]
     with pytest.raises(DataRejected, match="order_id.*fulfillment_status.*1 have no rows"):
         ingest.ingested_tables(frame(spark, rows, LINES_SCHEMA), strict=True)
@@ -136,6 +136,17 @@ def test_compaction_keeps_rows_and_lists_what_it_superseded(spark, target):
     assert sorted(store.superseded_folders()) == sorted(replaced)
 
 
+def test_many_appends_are_merged_without_rewriting_the_large_first(spark, target, monkeypatch):
+    monkeypatch.setattr("ordermart.sources.store.MAX_APPENDED_FOLDERS", 3)
+    store = TableStore(spark, target)
+    store.append("log", spark.range(-50_000, 0))
+    (large,) = store.folders("log")
+    for n in range(7):
+        assert values(store.append("log", spark.range(n, n + 1)), "id") == [n]
+    assert len(store.folders("log")) <= 3 and store.folders("log")[0] == large
+    assert values(store.read("log"), "id") == list(range(-50_000, 7))
+
+
 def test_a_living_run_holds_its_target_beyond_the_lease(spark, target):
     with exclusive_run(spark, target, lease_seconds=2):
         time.sleep(2.5)
@@ -163,12 +174,12 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_database_refill_keeps_values_and_table_definitions(spark, awkward_data):
     star = Tables(spark, awkward_data).star()
-    database = embedded_database(spark)
-    database.refill("dim_plant", star["dim_plant"].withColumn("own_column", F.col("plant_key")))
+    with embedded_database(spark) as database:
+        database.refill("dim_plant", star["dim_plant"].withColumn("own_column", F.col("plant_key")))
 
-    database.refill_star(star)
+        database.refill_star(star)
 
-    loaded = database.read_star(like=star)
-    assert "own_column" in loaded["dim_plant"].columns
-    for name, source in star.items():
-        assert values(loaded[name], *source.columns) == values(source)
+        loaded = database.read_star(like=star)
+        assert "own_column" in loaded["dim_plant"].columns
+        for name, source in star.items():
+            assert values(loaded[name], *source.columns) == values(source)

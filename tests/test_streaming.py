@@ -30,7 +30,7 @@ def arrivals(tmp_path):
 
     def waves():
         for number, wave in enumerate([feed[:150], feed[150:], feed[100:200]]):
-            write_parquet(tmp_path / "stg_erp_delta.parquet" / f"{number}.parquet", wave, FEED_SCHEMA)
+            write_parquet(tmp_path / f"stg_erp_delta.parquet/{number}.parquet", wave, FEED_SCHEMA)
             yield number
 
     return str(tmp_path), waves()
@@ -61,11 +61,12 @@ def test_streamed_star_holds_each_orders_latest_version(spark, arrivals, target)
         warehouse = loads.upsert_star(feed_stream(spark, tables.path("stg_erp_delta")), target)
 
     columns = ["order_id", "change_no", "unit_price_usd", *(d.natural_id for d in DIMENSIONS)]
-    named = with_attributes(warehouse.versioned_fact(), *(warehouse.read(d.table) for d in DIMENSIONS))
+    dimensions = (warehouse.read(d.table) for d in DIMENSIONS)
+    named = with_attributes(warehouse.versioned_fact(), *dimensions)
     latest = f"SELECT {', '.join(columns)} FROM ({Definitions().sql('latest_order_changes')})"
     assert_matches_sql(named.where("change_no IS NOT NULL").select(columns), latest, data)
-    untouched = f"FROM dw_fact_sales ANTI JOIN ({latest}) USING (order_id)"
-    assert_matches_sql(named.where("change_no IS NULL").select(tables.fact.columns), untouched, data)
+    others = f"FROM dw_fact_sales ANTI JOIN ({latest}) USING (order_id)"
+    assert_matches_sql(named.where("change_no IS NULL").select(tables.fact.columns), others, data)
     assert warehouse.table(FACT).count() == named.count()
     quarantined = values(warehouse.read("change_quarantine"), "change_no")
     assert quarantined and len(quarantined) == len(set(quarantined))
