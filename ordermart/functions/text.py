@@ -60,12 +60,12 @@ def computed_once(value: Column) -> Column:
 
 
 def null_if_missing(column: str, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
-    """The unchanged text, or null where it is one of ``tokens``."""
+    """The unchanged text, or null where it is one of ``tokens``, none of which has a comma."""
+    if any("," in token for token in tokens):
+        raise ValueError("A missing-value token cannot hold a comma")
     text = quoted(column)
-    longest = max(len(token.encode()) for token in tokens)
-    listed = ", ".join(map(_literal, tokens))
-    # The length test spares most values the set lookup.
-    return F.expr(f"if(octet_length({text}) <= {longest} AND {text} IN ({listed}), NULL, {text})")
+    # Unlike IN, this is one call in generated code, which stays small enough to be compiled.
+    return F.expr(f"if(find_in_set({text}, {_literal(','.join(tokens))}) > 0, NULL, {text})")
 
 
 def is_present(column: str) -> Column:
@@ -78,7 +78,8 @@ def to_number(column: str) -> Column:
     text = quoted(column)
     number = f"try_cast({text} AS DOUBLE)"
     plain = f"{text} RLIKE r'{NUMBER_PATTERN}'"
-    return F.expr(f"if(abs({number}) < {NUMBER_LIMIT:e} AND {plain}, {number}, NULL)")
+    # The pattern goes first, because a cast that fails costs an exception.
+    return F.expr(f"if({plain} AND abs({number}) < {NUMBER_LIMIT:e}, {number}, NULL)")
 
 
 def to_timestamp(column: str) -> Column:

@@ -45,8 +45,9 @@ _ATTRIBUTES = ("customer_name", "region", "country", "sales_segment")
 def merge_customers(raw: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per customer id of the export or the stored dimension, with its firm's record.
 
-    ``master_id`` is the firm's id with the most export rows, and ``is_master`` marks that id's
-    row. Name, place and segment are each the firm's commonest, the newest winning a tie.
+    ``master_id`` is the firm's tidily spelt id with the most export rows, and ``is_master``
+    marks that id's row. Name, place and segment are each the firm's commonest, the newest
+    winning a tie.
     """
     records = _records(raw, customers)
     variants, habits = concurrently(
@@ -63,8 +64,9 @@ def merge_customers(raw: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
     ids = assigned.groupBy("firm", "customer_id").agg(F.expr("sum(export_rows) AS export_rows"))
+    untidy = "customer_id != upper(trim(customer_id))"
     masters = ids.groupBy("firm").agg(
-        F.expr("min_by(customer_id, struct(-export_rows, customer_id)) AS master_id"),
+        F.expr(f"min_by(customer_id, struct({untidy}, -export_rows, customer_id)) AS master_id"),
         F.expr("count(*) AS firm_ids"),
         F.expr("sum(export_rows) AS firm_export_rows"),
     )

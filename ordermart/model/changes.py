@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordermart.functions.repairs import standardize_status
 from ordermart.functions.text import is_present, null_if_missing
 from ordermart.model.cleaning import parse_rows, quarantined, readable, repair
-from ordermart.model.star import assign_surrogate_keys, members
+from ordermart.model.star import assign_surrogate_keys
 from ordermart.operators.dedup import first_per_key, last_per_key
 from ordermart.operators.joins import join_null_safe
 from ordermart.operators.quantiles import median
@@ -42,21 +42,19 @@ def status_changes(feed: DataFrame) -> DataFrame:
     return feed.where(is_present("order_id")).withColumn("fulfillment_status", status)
 
 
-def key_map(stored: DataFrame, dimension: Dimension, orders: DataFrame) -> DataFrame:
-    """The stored key of each natural id in ``orders``; the smallest where an id has several."""
-    natural_id = dimension.natural_id
-    wanted = join_null_safe(stored, orders.select(natural_id).distinct(), [natural_id], "left_semi")
-    return wanted.groupBy(natural_id).agg(F.min(dimension.key).alias(dimension.key))
+def key_map(stored: DataFrame, dimension: Dimension, wanted: DataFrame) -> DataFrame:
+    """The stored key of each ``wanted`` member; the smallest where an id has several."""
+    natural_id = [dimension.natural_id]
+    found = join_null_safe(stored, wanted, natural_id, "left_semi")
+    return found.groupBy(*natural_id).agg(F.min(dimension.key).alias(dimension.key))
 
 
 def new_members(
-    stored: DataFrame, dimension: Dimension, orders: DataFrame, order: str, after: int
+    stored: DataFrame, dimension: Dimension, seen: DataFrame, order: str, after: int
 ) -> DataFrame:
-    """Rows for the members of ``orders`` that ``stored`` lacks, with keys following ``after``."""
-    known = key_map(stored, dimension, orders)
-    unknown = join_null_safe(
-        members(orders, dimension, order), known, [dimension.natural_id], "left_anti"
-    )
+    """Rows for the ``seen`` members that ``stored`` lacks, with keys following ``after``."""
+    known = key_map(stored, dimension, seen)
+    unknown = join_null_safe(seen, known, [dimension.natural_id], "left_anti")
     return assign_surrogate_keys(unknown, dimension, order, after)
 
 
@@ -72,7 +70,7 @@ def overwrite_members(
     described = changes.select(*natural_id, *dimension.attributes, *VERSION_COLUMNS)
     first_seen = changes.groupBy(*natural_id).agg(F.min("change_no").alias("first_change"))
     matched = last_per_key(described, natural_id, VERSION_COLUMNS)
-    for details in (first_seen, key_map(stored, dimension, changes)):
+    for details in (first_seen, key_map(stored, dimension, first_seen)):
         matched = join_null_safe(matched, details, natural_id)
     matched = materialize(matched)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.text import quoted
+from ordermart.operators.joins import shuffle_partitions
 from ordermart.sources.scratch import checkpoint
 
 
@@ -23,7 +24,9 @@ def one_edit_apart(texts: DataFrame, column: str, within: Sequence[str] = ()) ->
     """
     text, group = quoted(column), [quoted(name) for name in within]
     identity = f"unhex(md5(to_json(struct({', '.join([*group, text])}))))"
-    rows = checkpoint(texts.withColumn("_id", F.expr(identity)))
+    # Each row fans out many times, so the rows must not be packed into few partitions first.
+    spread = texts.repartition(shuffle_partitions(texts.sparkSession), *within, column)
+    rows = checkpoint(spread.withColumn("_id", F.expr(identity)))
 
     # Step 2i is the gap after i characters, and step 2i + 1 the character that follows it.
     halves = f"left({text}, step DIV 2)", f"substr({text}, (step + 3) DIV 2)"

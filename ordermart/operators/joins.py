@@ -26,6 +26,10 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -87,7 +91,7 @@ def _hot_keys(rows: DataFrame, hashes: Sequence[Column]) -> DataFrame:
     For each of ``hashes``, at most twice as many keys as there are partitions can be that
     large, which makes the result safe to broadcast.
     """
-    halves = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    halves = 2 * shuffle_partitions(rows.sparkSession)
     fraction = min(1.0, max(SMALLEST_SAMPLE, SAMPLE_BYTES / max(estimated_bytes(rows), 1)))
     sample = rows.sample(fraction, seed=0).select(F.explode(F.array(*hashes)).alias("_hash"))
     counts = sample.groupBy("_hash").count()

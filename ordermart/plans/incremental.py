@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ordermart.functions.dates import moment
 from ordermart.model import changes
 from ordermart.model.cleaning import readable, repair
-from ordermart.model.star import build_fact
+from ordermart.model.star import build_fact, members
 from ordermart.operators.windows import running_sum, split_window
 from ordermart.schema import DIMENSIONS, FACT, VERSION_COLUMNS, Dimension
 from ordermart.session import concurrently, for_each
@@ -56,9 +56,10 @@ def extend_dimensions(
 
     def extend(dimension: Dimension) -> DataFrame:
         stored = warehouse.read(dimension.table)
-        added = changes.new_members(stored, dimension, orders, order, floors[dimension])
+        seen = materialize(members(orders, dimension, order))
+        added = changes.new_members(stored, dimension, seen, order, floors[dimension])
         warehouse.append(dimension.table, added)
-        return changes.key_map(warehouse.read(dimension.table), dimension, orders)
+        return changes.key_map(warehouse.read(dimension.table), dimension, seen)
 
     return for_each(warehouse.spark, DIMENSIONS, extend)
 

@@ -15,7 +15,6 @@ from ordermart.sources.scratch import checkpoint, materialize
 
 # How many orders of its own a group needs before they count as much as the pooled figure.
 GROWTH_PRIOR_ORDERS = 3000
-SEASON_PRIOR_ORDERS = 5000
 VALUE_PRIOR_ORDERS = 30
 
 # An order says half as much about a customer's future after this many days.
@@ -45,15 +44,14 @@ def forecast_category_orders(fact: DataFrame, products: DataFrame, cutoff: date)
     pooled_growth = (pooled.later + 1) / (pooled.earlier + 1)
     pooled_shares = F.lit([(orders + 1) / (sum(pooled.season) + 12) for orders in pooled.season])
 
-    growth = _shrunk(F.col("later"), F.col("earlier"), pooled_growth, GROWTH_PRIOR_ORDERS)
-    share = _shrunk(
-        F.col("in_month"),
-        F.expr("aggregate(season, 0L, (a, b) -> a + b)"),
-        F.get(pooled_shares, "offset"),
-        SEASON_PRIOR_ORDERS,
+    months = checkpoint(
+        history.groupBy("category")
+        .agg(*figures)
+        .selectExpr("*", "posexplode(season) AS (offset, in_month)")
+        .withColumn("usual_share", F.get(pooled_shares, "offset"))
     )
-    categories = history.groupBy("category").agg(*figures)
-    months = categories.selectExpr("*", "posexplode(season) AS (offset, in_month)")
+    growth = _shrunk("later", "earlier", pooled_growth, GROWTH_PRIOR_ORDERS)
+    share = _shrunk("in_month", "in_all_months", F.col("usual_share"), _season_prior(months))
     return months.join(counts, ["category", "offset"], "left").select(
         "category",
         F.add_months(F.lit(cutoff), "offset").alias("order_month"),
@@ -79,9 +77,26 @@ def _history_figures(span: int) -> list[Column]:
         F.expr(f"{total(f'offset >= {12 - span}')} AS later"),
         F.expr(f"{total('offset < -12')} AS earlier"),
         F.expr(f"array({', '.join(by_month)}) AS season"),
+        F.expr(f"{total(whole_years)} AS in_all_months"),
     ]
 
 
+def _season_prior(months: DataFrame) -> float:
+    """How many orders the pooled season is worth: the more categories differ from it, the fewer.
+
+    This is the moment estimate of a Dirichlet prior, from the part of Pearson's chi-square
+    that chance does not explain.
+    """
+    expected = "(in_all_months * usual_share)"
+    orders, chi_square, cells = months.where("in_all_months > 0").selectExpr(
+        "sum(in_month)", f"sum(pow(in_month - {expected}, 2) / {expected})", "count(*)"
+    ).first()
+    if not cells:
+        return 1
+    by_chance = 11 * (cells / 12 - 1)
+    return 11 * orders / max(chi_square - by_chance, 1)
+
+
 def predict_customer_value(fact: DataFrame, customers: DataFrame, cutoff: date) -> DataFrame:
     """Each customer's revenue in the twelve months from ``cutoff``, expected and actual.
 
@@ -117,13 +132,13 @@ def predict_customer_value(fact: DataFrame, customers: DataFrame, cutoff: date)
     level = "try_divide(sum(recent_orders), sum(activity))"
     orders_per_activity = accounts.selectExpr(f"coalesce({backtest}, {level}, 0)").scalar()
     segments = accounts.groupBy("sales_segment").agg(F.expr("sum(revenue) / sum(orders) AS usual"))
-    order_value = _shrunk(F.col("revenue"), F.col("orders"), F.col("usual"), VALUE_PRIOR_ORDERS)
+    order_value = _shrunk("revenue", "orders", F.col("usual"), VALUE_PRIOR_ORDERS)
     expected = F.col("activity") * orders_per_activity * F.greatest(order_value, F.lit(0))
     return lookup(accounts, segments, ["sales_segment"], spread_by="customer_key").select(
         "customer_key", "actual_revenue", expected.alias("predicted_revenue")
     )
 
 
-def _shrunk(amount: Column, base: Column, usual: Column | float, prior: float) -> Column:
+def _shrunk(amount: str, base: str, usual: Column | float, prior: float) -> Column:
     """``amount / base``, as if ``prior`` more of the base had shown the ``usual`` ratio."""
-    return (amount + usual * prior) / (base + prior)
+    return (F.col(amount) + usual * prior) / (F.col(base) + prior)

@@ -88,7 +88,7 @@ class TableStore:
         for name in names:
             folder = f"{parent}/{_PARTITION}={name}"
             has_rows = self._files.exists(f"{self.root}/{folder}")
-            self._enter(name, df.schema, {folder: None} if has_rows else {})
+            self._enter(name, df.drop(destination).schema, {folder: None} if has_rows else {})
 
     def replace_partitions(
         self, name: str, df: DataFrame, partition: Column, only: Collection[int] | None = None

@@ -16,6 +16,7 @@ from tests.builders import write_folder
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "4",
     "spark.sql.session.timeZone": "America/New_York",
 }
 
@@ -34,7 +35,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
-            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.shuffle.partitions": "2",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.warehouse.dir": str(folder),
         },
     )
