@@ -162,7 +162,7 @@ def _parser() -> argparse.ArgumentParser:
         if run in (refresh, load_staged, compact):
             added.add_argument("--namespace", help="make the tables available to SQL by this name")
         if "export" in paths:
-            added.add_argument("--date-format", help="how days are written, such as dd.MM.yyyy")
+            added.add_argument("--date-format", help="how dates are written, such as dd.MM.yyyy")
             added.add_argument(
                 "--single-line",
                 action="store_true",

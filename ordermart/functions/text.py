@@ -92,8 +92,9 @@ def to_timestamp(column: str) -> Column:
 
 def to_iso_text(column: str, date_format: str) -> Column:
     """Dates written in ``date_format``, such as ``dd.MM.yyyy``, as ISO text; other text stays."""
-    parsed = F.try_to_date(column, date_format)
-    return F.coalesce(parsed.cast("string"), column)
+    fits = F.isnotnull(F.try_to_timestamp(column, F.lit(date_format)))
+    parsed = F.to_timestamp_ntz(column, F.lit(date_format))
+    return F.when(fits, parsed.cast("string")).otherwise(F.col(column))
 
 
 def name_form(column: str) -> Column:

@@ -10,7 +10,7 @@ from ordermart.functions.text import is_present, null_if_missing
 from ordermart.model.cleaning import parse_rows, quarantined, readable, repair
 from ordermart.model.star import assign_surrogate_keys
 from ordermart.operators.dedup import first_per_key, last_per_key
-from ordermart.operators.joins import join_null_safe
+from ordermart.operators.joins import join_null_safe, rows_with_keys, split_by_keys
 from ordermart.operators.quantiles import median
 from ordermart.schema import STAR_SCHEMAS, VERSION_COLUMNS, Dimension
 from ordermart.sources.scratch import materialize
@@ -45,19 +45,10 @@ def status_changes(feed: DataFrame) -> DataFrame:
 def key_map(stored: DataFrame, dimension: Dimension, wanted: DataFrame) -> DataFrame:
     """The stored key of each ``wanted`` member; the smallest where an id has several."""
     natural_id = [dimension.natural_id]
-    found = join_null_safe(stored, wanted, natural_id, "left_semi")
+    found = rows_with_keys(stored, wanted, natural_id, spread_by=dimension.key)
     return found.groupBy(*natural_id).agg(F.min(dimension.key).alias(dimension.key))
 
 
-def new_members(
-    stored: DataFrame, dimension: Dimension, seen: DataFrame, order: str, after: int
-) -> DataFrame:
-    """Rows for the ``seen`` members that ``stored`` lacks, with keys following ``after``."""
-    known = key_map(stored, dimension, seen)
-    unknown = join_null_safe(seen, known, [dimension.natural_id], "left_anti")
-    return assign_surrogate_keys(unknown, dimension, order, after)
-
-
 def overwrite_members(
     stored: DataFrame, dimension: Dimension, changes: DataFrame, after: int
 ) -> DataFrame:
@@ -81,7 +72,7 @@ def overwrite_members(
     )
     unknown = matched.where(f"{dimension.key} IS NULL")
     inserted = assign_surrogate_keys(unknown, dimension, "first_change", after)
-    kept = join_null_safe(stored, updated, [dimension.key], "left_anti")
+    _, kept = split_by_keys(stored, updated, [dimension.key])
     return (
         kept.withColumn("action", F.lit("kept"))
         .unionByName(updated.withColumn("action", F.lit("updated")))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.operators.dedup import last_per_key
-from ordermart.operators.joins import join_null_safe
+from ordermart.operators.joins import rows_with_keys, split_by_keys
 
 
 def upsert(
@@ -17,15 +17,14 @@ def upsert(
     """``target`` with new keys inserted and the rows of known keys replaced.
 
     Of several rows for a key the greatest ``version`` wins, and in a tie the update does.
-    Only contested rows are ranked, so with few updates the target is not shuffled at all.
+    Only contested rows are ranked, so most of a large target is never shuffled.
     """
-    changed = updates.select(*keys).distinct()
-    contested = join_null_safe(target, changed, keys, "left_semi")
+    contested, untouched = split_by_keys(target, updates, keys)
     rivals = contested.withColumn("_update", F.lit(False)).unionByName(
         updates.withColumn("_update", F.lit(True))
     )
     winners = last_per_key(rivals, keys, [*version, "_update"]).drop("_update")
-    return join_null_safe(target, changed, keys, "left_anti").unionByName(winners)
+    return untouched.unionByName(winners)
 
 
 def revisions(
@@ -36,7 +35,7 @@ def revisions(
     A candidate newer than all history comes back with ``sign`` 1, and the version that it
     supersedes, if any, with -1. Repeated and outdated candidates yield nothing.
     """
-    held = last_per_key(history.join(candidates, key, "left_semi"), [key], version)
+    held = last_per_key(rows_with_keys(history, candidates, [key]), [key], version)
     both = held.withColumn("sign", F.lit(-1)).unionByName(candidates.withColumn("sign", F.lit(1)))
     newest_first = Window.partitionBy(key).orderBy(*map(F.desc, version), "sign")
     judged = both.withColumn("_winner", F.first("sign").over(newest_first))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from ordermart.functions.dates import moment
 from ordermart.model import changes
 from ordermart.model.cleaning import readable, repair
-from ordermart.model.star import build_fact, members
+from ordermart.model.star import assign_surrogate_keys, build_fact, members
+from ordermart.operators.joins import join_null_safe, rows_with_keys, split_by_keys
 from ordermart.operators.windows import running_sum, split_window
 from ordermart.schema import DIMENSIONS, FACT, VERSION_COLUMNS, Dimension
 from ordermart.session import concurrently, for_each
@@ -57,9 +58,11 @@ def extend_dimensions(
     def extend(dimension: Dimension) -> DataFrame:
         stored = warehouse.read(dimension.table)
         seen = materialize(members(orders, dimension, order))
-        added = changes.new_members(stored, dimension, seen, order, floors[dimension])
-        warehouse.append(dimension.table, added)
-        return changes.key_map(warehouse.read(dimension.table), dimension, seen)
+        known = materialize(changes.key_map(stored, dimension, seen))
+        unknown = join_null_safe(seen, known, [dimension.natural_id], "left_anti")
+        added = assign_surrogate_keys(unknown, dimension, order, after=floors[dimension])
+        appended = warehouse.append(dimension.table, added)
+        return known.unionByName(appended.select(known.columns))
 
     return for_each(warehouse.spark, DIMENSIONS, extend)
 
@@ -86,7 +89,8 @@ def merge_changes(warehouse: Warehouse, parsed: DataFrame) -> None:
     def quarantine() -> None:
         unusable = changes.unusable_changes(parsed)
         if QUARANTINE in warehouse:
-            unusable = unusable.join(warehouse.read(QUARANTINE), "change_no", "left_anti")
+            known = rows_with_keys(warehouse.read(QUARANTINE), parsed, ["change_no"])
+            unusable = unusable.join(known, "change_no", "left_anti")
         warehouse.append(QUARANTINE, unusable)
 
     usable = repair(readable(parsed), fill_price=None)
@@ -99,12 +103,21 @@ def merge_changes(warehouse: Warehouse, parsed: DataFrame) -> None:
     warehouse.merge_orders(build_fact(changes.latest_changes(parsed, price), keys, VERSION_COLUMNS))
 
 
+def with_actions(merged: DataFrame, before: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The ``merged`` fact with each order's ``action``: ``kept``, ``updated`` or ``inserted``."""
+    usable = readable(parsed)
+    changed, kept = split_by_keys(merged, usable, ["order_id"])
+    labelled = before.selectExpr("order_id", "'updated' AS action")
+    known = rows_with_keys(labelled, usable, ["order_id"])
+    changed = changed.join(known, "order_id", "left").fillna({"action": "inserted"})
+    return kept.withColumn("action", F.lit("kept")).unionByName(changed)
+
+
 def export_audit(parsed: DataFrame, versioned_fact: DataFrame) -> DataFrame:
     """What each export in ``parsed`` does to the fact when they are loaded one after another."""
     version = F.struct(*VERSION_COLUMNS)
     offers = readable(parsed).groupBy("order_id", "exported_at").agg(F.max(version).alias("offer"))
-    changed = readable(parsed).select("order_id").distinct()
-    stored = versioned_fact.join(changed, "order_id", "left_semi")
+    stored = rows_with_keys(versioned_fact, readable(parsed), ["order_id"])
     # An order has at most one offer per daily export, so this window stays small.
     timeline = Window.partitionBy("order_id").orderBy("exported_at")
     earlier_offer = F.max("offer").over(timeline.rowsBetween(Window.unboundedPreceding, -1))

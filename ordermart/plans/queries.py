@@ -9,12 +9,11 @@ from __future__ import annotations
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordermart.model.changes import parse_changes
 from ordermart.plans import backfill, incremental, staged_load, summaries
 from ordermart.quality.loads import load_audit
-from ordermart.schema import CUSTOMER, FACT, FACT_COLUMNS
+from ordermart.schema import CUSTOMER, FACT
 from ordermart.sources import landed_files
 from ordermart.sources.database import Database, embedded_database
 from ordermart.sources.lock import exclusive_run
@@ -64,18 +63,12 @@ def upsert_fact_sales(spark: SparkSession, data_dir: str, output: str | None = N
     """Merge the change feed into the star. Returns the fact, with what became of each order."""
     tables = Tables(spark, data_dir)
     warehouse = tables.branch(output)
+    parsed = materialize(parse_changes(tables.feed))
     with exclusive_run(spark, warehouse.root):
-        incremental.merge_changes(warehouse, materialize(parse_changes(tables.feed)))
+        incremental.merge_changes(warehouse, parsed)
         warehouse.fold_changes()
         warehouse.publish()
-    merged = warehouse.versioned_fact()
-    changed = merged.where("change_no IS NOT NULL")
-    replaced = tables.fact.join(changed, "order_id", "left_semi").selectExpr(
-        "order_id", "'updated' AS action"
-    )
-    touched = changed.join(replaced, "order_id", "left").fillna({"action": "inserted"})
-    kept = merged.where("change_no IS NULL").withColumn("action", F.lit("kept"))
-    return kept.unionByName(touched).select(*FACT_COLUMNS, "action")
+    return incremental.with_actions(warehouse.table(FACT), tables.fact, parsed)
 
 
 def incremental_daily_load(

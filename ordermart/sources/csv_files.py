@@ -72,7 +72,7 @@ def read_export(
     """An order export as ``row_no`` and the twenty export columns, all still text.
 
     An export without a ``row_no`` column is numbered in order of file name and position.
-    ``date_format`` names the way it writes days, if that is not ISO.
+    ``date_format`` names the way it writes dates, if that is not ISO.
     """
     export = require_columns(read_csv(spark, path, **options), EXPORT_COLUMNS)
     if "row_no" in export.columns:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from ordermart.functions.dates import key_year_month
 from ordermart.functions.text import quoted
-from ordermart.operators.joins import estimated_bytes
+from ordermart.operators.joins import estimated_bytes, rows_with_keys
 from ordermart.operators.merge import upsert
 from ordermart.schema import FACT, FACT_COLUMNS, FEED_SCHEMA, STAR_SCHEMAS, VERSION_COLUMNS
 from ordermart.sources.store import TableStore
@@ -79,7 +79,7 @@ class Warehouse(TableStore):
         if RECENT_CHANGES not in self:
             return
         recent = self.read(RECENT_CHANGES)
-        superseded = self.read(FACT).join(recent, "order_id", "left_semi")
+        superseded = rows_with_keys(self.read(FACT), recent, ["order_id"])
         months = order_months(recent.unionByName(superseded))
         self._write_months(self._with_recent_changes(self.read(FACT, months)), months)
         del self.entries[RECENT_CHANGES]

@@ -2,7 +2,7 @@
 
 Every row counts however late it comes, which rules out watermarks. Spark's state store is
 used where the calendar bounds the state. What must be remembered per order lives in narrow
-Parquet tables instead, and a batch shuffles only the rows of the orders that it touches.
+Parquet tables instead, from which a batch picks the rows of the orders that it touches.
 """
 
 from __future__ import annotations
@@ -14,13 +14,14 @@ from ordermart.functions.dates import hours_between, moment
 from ordermart.functions.repairs import STATUSES
 from ordermart.functions.text import is_present
 from ordermart.model import changes
-from ordermart.operators.joins import lookup
+from ordermart.operators.joins import lookup, rows_with_keys, split_by_keys
 from ordermart.operators.merge import add_totals
 from ordermart.plans.summaries import contributions, revise_summary
 from ordermart.quality.catalog import row_rules
 from ordermart.quality.rules import report
 from ordermart.schema import VERSION_COLUMNS
 from ordermart.session import concurrently
+from ordermart.sources.scratch import checkpoint, materialize
 from ordermart.sources.store import TableStore
 from ordermart.streaming.runner import run_stream
 
@@ -53,13 +54,14 @@ def track_region_kpis(
     ``fact`` supplies the price for changes without one, fixed when the stream first runs.
     """
     groups = ["order_date", "region"]
+    identified = customers.where("customer_id IS NOT NULL")
 
     def apply(store: TableStore, batch: DataFrame) -> None:
         if "fill_price" not in store.marks:
             store.marks["fill_price"] = changes.stored_median_price(fact)
         latest = changes.latest_changes(changes.parse_changes(batch), store.marks["fill_price"])
-        regions = (
-            customers.join(batch.select("customer_id").distinct(), "customer_id", "left_semi")
+        regions = materialize(
+            rows_with_keys(identified, batch, ["customer_id"], spread_by="customer_key")
             .groupBy("customer_id")
             .agg(F.expr("min_by(region, customer_key) AS region"))
         )
@@ -99,12 +101,12 @@ def alert_overdue_orders(
             lambda: store.append(_STATUS_EVENTS, events.distinct()),
         )
 
-        touched = arrived.select("order_id").distinct()
-        watched = _waits(store.read(_STATUS_EVENTS).join(touched, "order_id", "left_semi"))
+        history = store.read(_STATUS_EVENTS)
+        watched = _waits(rows_with_keys(history, arrived, ["order_id"], spread_by="changed_at"))
         settled_in = hours_between(F.col("pending_at"), F.col("resolved_at"))
         watched = watched.where(F.isnull("resolved_at") | (settled_in > limit_hours))
         if _WATCHED_ORDERS in store:
-            untouched = store.read(_WATCHED_ORDERS).join(touched, "order_id", "left_anti")
+            _, untouched = split_by_keys(store.read(_WATCHED_ORDERS), arrived, ["order_id"])
             watched = watched.unionByName(untouched)
         store.replace(_WATCHED_ORDERS, watched)
 
@@ -119,6 +121,7 @@ def alert_overdue_orders(
 
 def _waits(events: DataFrame) -> DataFrame:
     """When each order first was pending, and when it first moved on from then."""
+    events = checkpoint(events)
     pending = events.where("pending")
     starts = pending.groupBy("order_id").agg(F.expr("min(changed_at) AS pending_at"))
     dated = lookup(events, starts, ["order_id"], spread_by="changed_at")
@@ -161,7 +164,7 @@ def count_plant_shipments(
             first, last = map(moment, arrived.agg(F.min("day"), F.max("day")).first())
             reach = F.make_dt_interval(F.lit(days))
             nearby = earlier.where(F.col("day").between(first - reach, last + reach))
-            repeats = nearby.join(arrived, ["plant_code", "order_id"], "left_semi")
+            repeats = rows_with_keys(nearby, arrived, ["plant_code", "order_id"])
             sightings = sightings.unionByName(windows(repeats, fresh=False))
         newcomers = sightings.groupBy(*groups, "order_id").agg(F.expr("bool_and(fresh) AS fresh"))
         counts = newcomers.where("fresh").groupBy(*groups).agg(F.expr("count(*) AS orders"))

@@ -47,17 +47,19 @@ def run_stream(
     after a stop is recognised and skipped. Runs until it has caught up and returns the store;
     given an interval ``every``, such as ``"1 minute"``, it keeps watching instead.
     """
-    spark = stream.sparkSession
-    mark = f"{job}_batch"
+    spark, progress = stream.sparkSession, f"{job}_batches"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
+        # Batch numbers start again with a new checkpoint, which also gives the query a new id.
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         store = store_type(spark, target)
-        if mark in store.marks and batch_id <= store.marks[mark]:
+        applied = store.marks.setdefault(progress, {})
+        if batch_id <= applied.get(query_id, -1):
             # Stateful operators save their state only if the batch is run to its end.
             batch.write.format("noop").mode("append").save()
             return
         apply(store, batch)
-        store.marks[mark] = batch_id
+        applied[query_id] = batch_id
         store.publish()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -73,7 +75,11 @@ def run_stream(
             query.awaitTermination()
         finally:
             query.stop()
-        if mark not in store_type(spark, target).marks:
+
+        store = store_type(spark, target)
+        if progress not in store.marks:
             # Nothing has arrived yet; readers should find empty tables rather than none.
-            commit(spark.createDataFrame([], stream.schema), -1)
-    return store_type(spark, target)
+            apply(store, spark.createDataFrame([], stream.schema))
+            store.marks[progress] = {}
+            store.publish()
+        return store

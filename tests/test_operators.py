@@ -13,7 +13,7 @@ from ordermart.operators import windows
 from ordermart.operators.components import connected_components, linked_groups
 from ordermart.operators.dedup import first_per_key
 from ordermart.operators.edit_distance import one_edit_apart
-from ordermart.operators.joins import lookup
+from ordermart.operators.joins import lookup, split_by_keys
 from ordermart.operators.merge import revisions, upsert
 from ordermart.operators.quantiles import median, medians
 from tests.builders import table, values
@@ -73,6 +73,16 @@ def test_lookup_spreads_a_hot_key_even_if_the_key_types_differ(spark):
     assert largest_partition_share(joined) < 0.55
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "24", "2400", "10MB"])
+def test_splitting_by_keys_is_exact_however_crowded_the_bitmap(spark, broadcast_limit):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    stored = spark.range(5000).selectExpr("nullif(id, 0) AS k")
+    wanted = spark.range(2000).selectExpr("int(nullif(id % 1000 * 7, 0)) AS k")
+    matching, others = split_by_keys(stored, wanted, ["k"])
+    assert values(matching, "k") == [*range(7, 5000, 7), None]
+    assert values(others, "k") == [k for k in range(5000) if k % 7]
+
+
 @pytest.mark.parametrize("groups", [["k"], []])
 @pytest.mark.parametrize("one_slice", [False, True])
 def test_split_window_equals_a_plain_window(spark, groups, one_slice):

@@ -43,12 +43,12 @@ def test_export_binds_columns_by_name(spark, tmp_path):
 
 @pytest.mark.usefixtures("small_blocks")
 def test_export_without_row_numbers_is_numbered_in_file_order(spark, tmp_path):
-    rows = orders(*[{"document_date": "31.01.2024"}] * 60)
+    rows = orders(*[{"document_date": "31.01.2024 23:15"}] * 60)
     write_csv(tmp_path / "b.csv", rows[25:], EXPORT_COLUMNS)
     write_csv(tmp_path / "a.csv", rows[:25], EXPORT_COLUMNS)
-    raw = csv_files.read_export(spark, str(tmp_path), "dd.MM.yyyy", multiLine=False)
-    expected = [(n, f"O{n}", "2024-01-31") for n in range(1, 61)]
-    assert values(raw, "row_no", "order_id", "document_date") == expected
+    raw = csv_files.read_export(spark, str(tmp_path), "dd.MM.yyyy HH:mm", multiLine=False)
+    expected = [(n, f"O{n}", "2024-01-31 23:15:00", "2023-01-12") for n in range(1, 61)]
+    assert values(raw, "row_no", "order_id", "document_date", "ship_date") == expected
 
 
 def test_export_names_every_absent_column(spark, tmp_path):

@@ -122,3 +122,13 @@ def test_late_changes_withdraw_alerts(spark, tmp_path, target):
         change(5, "newest", day=20),
     ) == [("A", 456.0), ("B", 408.0)]
     assert alerts_after(change(6, "A", day=8), change(7, "B", day=1, **pending)) == []
+
+
+def test_a_branch_of_a_streamed_store_does_not_skip_its_own_first_batches(spark, tmp_path, target):
+    write_parquet(tmp_path / "old" / "1.parquet", [change(1, "A", day=1)], FEED_SCHEMA)
+    write_parquet(tmp_path / "new" / "2.parquet", [change(2, "B", day=2)], FEED_SCHEMA)
+    branch = TableStore(spark, str(tmp_path / "branch"))
+    branch.adopt_all(loads.log_changes(feed_stream(spark, str(tmp_path / "old")), target))
+    branch.publish()
+    store = loads.log_changes(feed_stream(spark, str(tmp_path / "new")), branch.root)
+    assert values(store.read(loads.CHANGE_LOG), "change_no") == [1, 2]
