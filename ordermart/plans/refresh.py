@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Any, Literal
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.errors import DataRejected, TargetBusy
@@ -130,10 +130,9 @@ class DailyRefresh:
         """Write the four dimensions and return how many rows were built for each."""
 
         def write(dimension: Dimension) -> int:
-            built = Observation()
-            table = build_dimension(orders, dimension).observe(built, F.expr("count(*) AS rows"))
+            table = build_dimension(orders, dimension)
             warehouse.replace(dimension.table, table)
-            return built.get["rows"]
+            return table.count()
 
         return {d.table: rows for d, rows in for_each(self.spark, DIMENSIONS, write).items()}
 

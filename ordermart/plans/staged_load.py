@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.model import cleaning
 from ordermart.model.star import build_dimension, build_fact
@@ -40,10 +39,8 @@ def stage_star(star: Mapping[str, DataFrame], folder: str) -> TableStore:
     spark = star[FACT].sparkSession
     with exclusive_run(spark, folder):
         staging = TableStore(spark, folder)
-        written = Observation()
-        tables = {**star, FACT: star[FACT].observe(written, F.expr("count(*) AS fact_rows"))}
-        for_each(spark, STAR_SCHEMAS, lambda name: staging.replace(name, tables[name], "csv"))
-        staging.marks.update(written.get)
+        for_each(spark, STAR_SCHEMAS, lambda name: staging.replace(name, star[name], "csv"))
+        staging.marks["fact_rows"] = staging.read(FACT).count()
         staging.publish()
         return staging
 

@@ -33,7 +33,7 @@ def yoy_growth(fact: DataFrame, products: DataFrame) -> DataFrame:
 def top_by_category(fact: DataFrame, products: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` best sellers of each category and year, with their share of its revenue."""
     groups = ["year", "category"]
-    sales = _yearly_sales(fact, products)
+    sales = checkpoint(_yearly_sales(fact, products).drop("units"))
     best_first = [F.round("net_revenue", 4).desc(), "product_key"]
     best = top_per_key(sales, groups, best_first, count, "position")
     totals = sales.groupBy(*groups).agg(F.expr("sum(net_revenue) AS total"))
@@ -140,4 +140,4 @@ def _yearly_sales(fact: DataFrame, products: DataFrame) -> DataFrame:
     years = fact.groupBy("product_key", key_year().alias("year")).agg(
         F.expr("sum(quantity) AS units"), total_net_revenue().alias("net_revenue")
     )
-    return years.join(products, "product_key")
+    return years.join(products.select("product_key", "material_code", "category"), "product_key")
