@@ -35,12 +35,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join on equally named ``keys``, null matching null. Each key appears once in the result."""
+    """Join on equally named ``keys``, null matching null. The result has the left side's keys."""
     aliases = {key: f"_right_{key}" for key in keys}
     condition = " AND ".join(f"{quoted(key)} <=> {quoted(a)}" for key, a in aliases.items())
     joined = left.join(right.withColumnsRenamed(aliases), F.expr(condition), how)
-    if how == "full":
-        joined = joined.withColumns({key: F.coalesce(key, a) for key, a in aliases.items()})
     return joined.drop(*aliases.values())
 
 
@@ -58,6 +56,8 @@ def lookup_all(
     the rows of each hot key are then salted over several tasks, each with a copy of the key's
     one table row. The salt is a hash of ``spread_by``, a column that varies within a key, so
     a retried task sends every row to the same place again.
+
+    Spark overestimates aggregates, so ``materialize`` one that is likely to be small.
     """
     limit = broadcast_limit(rows.sparkSession)
     hashes = {

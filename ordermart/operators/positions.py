@@ -24,5 +24,5 @@ def number_rows(scan: DataFrame, name: str, per_file: bool) -> DataFrame:
     blocks = rows.groupBy(*block).agg(F.expr("min(_id) AS first_id"), F.expr("count(*) AS size"))
     so_far = (Window.partitionBy("file_path") if per_file else Window).orderBy(*block)
     shift = F.sum("size").over(so_far) + F.expr("1 - size - first_id")
-    shifted = rows.join(blocks.select(*block, shift.alias("_shift")), block)
+    shifted = rows.join(materialize(blocks.select(*block, shift.alias("_shift"))), block)
     return shifted.withColumn(name, F.expr("_id + _shift")).drop("_id", "_shift", "block_start")

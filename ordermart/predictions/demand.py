@@ -134,7 +134,7 @@ def predict_customer_value(fact: DataFrame, customers: DataFrame, cutoff: date)
     segments = accounts.groupBy("sales_segment").agg(F.expr("sum(revenue) / sum(orders) AS usual"))
     order_value = _shrunk("revenue", "orders", F.col("usual"), VALUE_PRIOR_ORDERS)
     expected = F.col("activity") * orders_per_activity * F.greatest(order_value, F.lit(0))
-    return lookup(accounts, segments, ["sales_segment"], spread_by="customer_key").select(
+    return lookup(accounts, materialize(segments), ["sales_segment"], "customer_key").select(
         "customer_key", "actual_revenue", expected.alias("predicted_revenue")
     )
 

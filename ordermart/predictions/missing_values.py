@@ -59,7 +59,7 @@ def predict_prices(raw: DataFrame, cutoff: date) -> DataFrame:
     )
     wanted = rows.where("NOT filled OR (price IS NOT NULL AND recent)")
     level = F.coalesce("material_level", "category_level", usual.agg(F.avg("median")).scalar())
-    levels = [(materials, ["material_code"]), (categories, ["category"])]
+    levels = [(materials, ["material_code"]), (materialize(categories), ["category"])]
     return lookup_all(wanted, levels, spread_by="row_no").select(
         "row_no", F.expr("price AS actual_price"), F.exp(level + drift).alias("predicted_price")
     )

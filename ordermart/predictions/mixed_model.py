@@ -47,8 +47,8 @@ class MixedModel:
             inputCols=list(inputs), outputCol="features", numFeatures=HASHED_FEATURES
         )
         kept = [row_id, "label", *self.effects]
-        spread = train.withColumns(inputs).select(*kept, *inputs).repartition(row_id)
-        examples = checkpoint(hasher.transform(spread).select(*kept, "features"))
+        hashed = hasher.transform(train.withColumns(inputs))
+        examples = checkpoint(hashed.select(*kept, "features"))
         if examples.isEmpty():
             return score.withColumn("prediction", F.lit(None).cast("double"))
 

@@ -13,7 +13,7 @@ from ordermart.functions.text import null_if_missing
 from ordermart.model.star import with_attributes
 from ordermart.operators.joins import lookup
 from ordermart.operators.windows import row_number, split_window
-from ordermart.sources.scratch import checkpoint
+from ordermart.sources.scratch import materialize
 
 ID_COLUMNS = ("customer_id", "material_code", "vendor_id")
 
@@ -99,7 +99,7 @@ def audit_sample(fact: DataFrame, one_in: int = 100, seed: int = 0) -> DataFrame
         {"ticket": ticket, "band": F.shiftright(ticket, 64 - _TICKET_BITS)}
     )
     bands = Window.partitionBy(*stratum)
-    quotas = checkpoint(
+    quotas = materialize(
         tickets.groupBy(*stratum, "band")
         .count()
         .withColumn("reached", F.sum("count").over(bands.orderBy("band")))

@@ -1,10 +1,14 @@
 """Every query with a fixed result against the SQL that defines it."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
 import pytest
 
 from ordermart.cli import available_queries
 from ordermart.definitions import Definitions
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_same_rows, run_sql
+from tests.conftest import AS_IF_LARGE
 
 DEFINITIONS = Definitions()
 QUERIES = available_queries()
@@ -23,17 +27,59 @@ ROWS_WITHOUT_DATA = {
 }
 
 
+@contextmanager
+def running(spark, folder, names):
+    """The queries' future outcomes. They mostly wait on tiny jobs, so several run at a time."""
+
+    def run(name):
+        result = QUERIES[name](spark, folder)
+        return result.dtypes, result.collect()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def on_samples(spark, small_data):
+    with running(spark, small_data, DEFINED) as outcomes:
+        yield outcomes
+
+
+@pytest.fixture(scope="module")
+def on_awkward_rows(spark, awkward_data):
+    session = spark.newSession()
+    for key, value in AS_IF_LARGE.items():
+        session.conf.set(key, value)
+    session.conf.set("spark.sql.crossJoin.enabled", False)
+    with running(session, awkward_data, DEFINED) as outcomes:
+        yield outcomes
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(spark, empty_data):
+    with running(spark, empty_data, QUERIES) as outcomes:
+        yield outcomes
+
+
+def assert_as_defined(name, outcomes, folder):
+    columns, rows = outcomes[name].result()
+    expected_columns, expected_rows = run_sql(DEFINITIONS.sql(name), folder)
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_matches_its_definition(spark, small_data, name):
-    assert_matches_sql(QUERIES[name](spark, small_data), DEFINITIONS.sql(name), small_data)
+def test_matches_its_definition(on_samples, small_data, name):
+    assert_as_defined(name, on_samples, small_data)
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", DEFINED)
-def test_matches_its_definition_on_awkward_rows(spark, awkward_data, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_data), DEFINITIONS.sql(name), awkward_data)
+def test_matches_its_definition_on_awkward_rows(on_awkward_rows, awkward_data, name):
+    assert_as_defined(name, on_awkward_rows, awkward_data)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_copes_with_empty_tables(spark, empty_data, name):
-    assert len(QUERIES[name](spark, empty_data).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+def test_copes_with_empty_tables(on_empty_tables, name):
+    _, rows = on_empty_tables[name].result()
+    assert len(rows) == ROWS_WITHOUT_DATA.get(name, 0)

@@ -7,6 +7,7 @@ from ordermart.model import queries as model_queries
 from ordermart.quality import catalog, loads, queries, rules
 from ordermart.schema import RAW_SCHEMA
 from ordermart.sources.store import TableStore
+from ordermart.sources.tables import Tables
 from tests.builders import export, orders, values, write_folder
 
 
@@ -35,6 +36,12 @@ def test_a_medium_rule_warns_and_leaves_the_gate_open(spark):
     rules.gate(report)
 
 
+def test_all_checks_share_one_scan_of_just_their_columns(spark, small_data, capsys):
+    rules.report(Tables(spark, small_data).raw, catalog.export_rules()).explain("formatted")
+    (scan,) = [line for line in capsys.readouterr().out.splitlines() if "ReadSchema" in line]
+    assert scan.count(":string") == 8
+
+
 def test_strict_report_is_stored_before_it_stops(spark, tmp_path, target):
     data = write_folder(tmp_path, stg_erp_raw=orders({}, {"order_id": "O1", "customer_id": ""}))
     with pytest.raises(DataRejected, match="NULL customer_id.*ORDER_ID unique") as stop:
