@@ -8,11 +8,13 @@ import logging
 import os
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.errors import DataRejected, TargetBusy
+from ordermart.model.star import covering_calendar
 from ordermart.plans import backfill, incremental, ingest, staged_load
 from ordermart.plans.refresh import GATES, DailyRefresh, RefreshFailed, step_report
 from ordermart.schema import FEED_SCHEMA, STAR_SCHEMAS
@@ -27,6 +29,14 @@ from ordermart.streaming.runner import feed_stream, landing_stream
 
 QUERY_PACKAGES = ("plans", "model", "quality", "reports", "matching", "predictions", "streaming")
 
+# The settings that some queries take.
+QUERY_OPTIONS = {
+    "output": {"metavar": "FOLDER", "help": "where the query keeps the tables that it stores"},
+    "cutoff": {"type": date.fromisoformat, "help": "the first day that a model may not learn from"},
+    "seed": {"type": int, "help": "the seed of a sample"},
+    "strict": {"action": "store_true", "help": "stop on a failed check"},
+}
+
 FEED_STREAMS = {
     "change-log": loads.log_changes,
     "upsert": loads.upsert_star,
@@ -58,6 +68,7 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
         args.target,
         gate=args.gate,
         bounds=dict(args.expect),
+        hold_back=args.hold_back,
         read_options=_read_options(args),
         retry_delay_seconds=args.retry_delay,
     )
@@ -99,11 +110,13 @@ def backfill_months(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def publish_database(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Empty and refill the star's tables in a relational database."""
+    """Empty and refill the star's tables and its calendar in a relational database."""
     login = {key: os.environ[v] for key, v in CREDENTIAL_VARIABLES.items() if v in os.environ}
     properties = {**login, "cascadeTruncate": str(args.cascade).lower()}
     database = Database(args.url, args.schema, args.batch_size, args.connections, properties)
-    database.refill_star(Tables(spark, args.data).star())
+    tables = Tables(spark, args.data)
+    database.refill("dim_date", covering_calendar(tables.fact))
+    database.refill_star(tables.star())
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -131,13 +144,21 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a data folder or a published warehouse."""
-    result = available_queries()[args.name](spark, args.data)
+    result = available_queries()[args.name](spark, args.data, **_query_options(args))
     if args.save:
         result.write.parquet(args.save)
     else:
         result.show(args.rows, truncate=False)
 
 
+def _query_options(args: argparse.Namespace) -> dict:
+    given = {name: value for name, value in vars(args).items() if name in QUERY_OPTIONS}
+    accepted = inspect.signature(available_queries()[args.name]).parameters
+    if unknown := given.keys() - accepted.keys():
+        raise SystemExit(f"{args.name} takes no --{min(unknown)}")
+    return given
+
+
 def _read_options(args: argparse.Namespace) -> dict:
     return {"date_format": args.date_format, "multiLine": not args.single_line}
 
@@ -175,6 +196,9 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument(
         "--expect", type=_expected_rows, action="append", default=[], metavar="TABLE=MIN:MAX"
     )
+    added.add_argument(
+        "--hold-back", action="store_true", help="do not publish tables that miss an --expect"
+    )
     added.add_argument("--retry-delay", type=float, default=300, metavar="SECONDS")
 
     added = command("ingest", ingest_files, "landing", "target")
@@ -210,6 +234,8 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("data")
     added.add_argument("--save", metavar="FOLDER", help="write the result there as Parquet")
     added.add_argument("--rows", type=int, default=20, help="how many rows to show otherwise")
+    for name, settings in QUERY_OPTIONS.items():
+        added.add_argument(f"--{name}", default=argparse.SUPPRESS, **settings)
     return parser
 
 

@@ -49,7 +49,8 @@ class DailyRefresh:
 
     With the ``strict`` gate, a Critical quality failure or an unreadable order stops the run
     before the load; with ``report`` they are only recorded. ``bounds`` are the row counts
-    expected of the loaded tables, and ``read_options`` go to :func:`read_export`.
+    expected of the tables. They are checked once these are published, or with ``hold_back``
+    already before. ``read_options`` go to :func:`read_export`.
 
     Each run keeps a record under ``target/runs``: its finished steps and the tables
     ``quality_report``, ``quality_summary``, ``quarantine`` and ``load_counts``. Started again
@@ -62,6 +63,7 @@ class DailyRefresh:
     target: str
     gate: Literal["strict", "report"] = "strict"
     bounds: loads.Bounds | None = None
+    hold_back: bool = False
     read_options: Mapping[str, Any] = field(default_factory=dict)
     retries: int = 2
     retry_delay_seconds: float = 300
@@ -123,6 +125,8 @@ class DailyRefresh:
         self.write_fact(warehouse, orders)
 
         _check_arrival(record, warehouse, {**record.marks["members"], FACT: record.marks["orders"]})
+        if self.hold_back:
+            self._check_bounds(warehouse)
         warehouse.marks["refresh"] = {"run": run_name, "version": warehouse.version + 1}
         warehouse.publish()
 
@@ -141,9 +145,11 @@ class DailyRefresh:
 
     def validate(self, record: TableStore) -> None:
         """Raise the alarm if a published table's row count is outside its bounds."""
+        self._check_bounds(Warehouse(self.spark, self.target))
+
+    def _check_bounds(self, warehouse: Warehouse) -> None:
         if self.bounds:
-            published = Warehouse(self.spark, self.target).star()
-            loads.require_row_counts(loads.row_count_report(published, self.bounds))
+            loads.require_row_counts(loads.row_count_report(warehouse.star(), self.bounds))
 
     def _raw(self) -> DataFrame:
         return read_export(self.spark, self.export, **self.read_options)

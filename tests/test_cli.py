@@ -1,7 +1,8 @@
 import pytest
 
 from ordermart.cli import main
-from ordermart.schema import FEED_SCHEMA
+from ordermart.schema import FACT, FEED_SCHEMA
+from ordermart.sources.database import embedded_database
 from ordermart.sources.tables import Tables
 from tests.builders import change, orders, values, write_csv, write_parquet
 
@@ -27,3 +28,19 @@ def test_a_rejected_export_exits_with_one_and_names_the_step(tmp_path, target, c
     export = write_csv(tmp_path / "export.csv", orders({}, {"order_id": "O1"}))
     assert main(["refresh", export, target]) == 1
     assert "Step 'quality' failed" in capsys.readouterr().err
+
+
+def test_options_reach_only_the_queries_that_take_them(small_data, capsys):
+    assert main(["query", "forecast_category_orders", small_data, "--cutoff", "2023-01-01"]) == 0
+    assert "2023-01-01" in capsys.readouterr().out
+    assert main(["query", "validate_load", small_data, "--strict"]) == 1
+    with pytest.raises(SystemExit, match="takes no --seed"):
+        main(["query", "validate_load", small_data, "--seed", "0"])
+
+
+def test_the_database_gets_the_star_and_its_calendar(spark, small_data):
+    with embedded_database(spark) as database:
+        assert main(["publish-database", small_data, database.url]) == 0
+        fact, days = (spark.read.jdbc(database.url, f"warehouse.{t}") for t in (FACT, "dim_date"))
+        dated = fact.join(days, fact.order_date_key == days.date_key)
+        assert dated.count() == Tables(spark, small_data).fact.count()

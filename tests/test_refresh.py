@@ -109,6 +109,13 @@ def test_bounds_are_checked_on_the_loaded_tables(spark, tmp_path, standing):
     assert visible(spark, standing) == (["O1", "O2"], ["C1", "C2"])
 
 
+def test_tables_that_miss_their_bounds_can_be_held_back(spark, tmp_path, standing):
+    export = write_csv(tmp_path / "export.csv", TWO_ORDERS)
+    with pytest.raises(RefreshFailed, match="load.*fact_sales has 2"):
+        DailyRefresh(spark, export, standing, bounds={FACT: (3, 9)}, hold_back=True).run()
+    assert visible(spark, standing) == (["S1"], ["C1"])
+
+
 def test_a_restart_resumes_and_readers_never_see_a_mix(spark, tmp_path, standing):
     job = Unreliable(spark, write_csv(tmp_path / "export.csv", TWO_ORDERS), standing, failures=5)
 

@@ -1,6 +1,8 @@
 """The streams give the same results whatever the arrival order, repeats and restarts."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -132,3 +134,23 @@ def test_a_branch_of_a_streamed_store_does_not_skip_its_own_first_batches(spark,
     branch.publish()
     store = loads.log_changes(feed_stream(spark, str(tmp_path / "new")), branch.root)
     assert values(store.read(loads.CHANGE_LOG), "change_no") == [1, 2]
+
+
+def test_a_watching_stream_takes_files_as_they_come(spark, tmp_path, target):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    feed = feed_stream(spark, str(landing))
+    with ThreadPoolExecutor(1) as pool:
+        watching = pool.submit(loads.log_changes, feed, target, "200 milliseconds")
+        try:
+            for number in (1, 2):
+                write_parquet(tmp_path / "next", [change(number, "A", day=1)], FEED_SCHEMA)
+                (tmp_path / "next").rename(landing / f"{number}.parquet")
+                deadline = time.monotonic() + 60
+                while TableStore(spark, target).version < number:
+                    assert time.monotonic() < deadline and not watching.done()
+                    time.sleep(0.1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert values(TableStore(spark, target).read(loads.CHANGE_LOG), "change_no") == [1, 2]
