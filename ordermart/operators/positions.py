@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermart.operators.joins import lookup
 from ordermart.sources.scratch import materialize
 
 
@@ -24,5 +25,6 @@ def number_rows(scan: DataFrame, name: str, per_file: bool) -> DataFrame:
     blocks = rows.groupBy(*block).agg(F.expr("min(_id) AS first_id"), F.expr("count(*) AS size"))
     so_far = (Window.partitionBy("file_path") if per_file else Window).orderBy(*block)
     shift = F.sum("size").over(so_far) + F.expr("1 - size - first_id")
-    shifted = rows.join(materialize(blocks.select(*block, shift.alias("_shift"))), block)
+    shifts = materialize(blocks.select(*block, shift.alias("_shift")))
+    shifted = lookup(rows, shifts, block, spread_by="_id")
     return shifted.withColumn(name, F.expr("_id + _shift")).drop("_id", "_shift", "block_start")
