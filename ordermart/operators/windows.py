@@ -10,12 +10,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.text import quoted
 from ordermart.operators.joins import join_null_safe
-from ordermart.sources.scratch import checkpoint
+from ordermart.sources.scratch import checkpoint, materialize
 
 _ADD = "coalesce({own} + {others}, {own}, {others})"
 _OR_ELSE = "coalesce({own}, {others}).value"
@@ -87,6 +87,20 @@ def following(value: str) -> Output:
     )
 
 
+def number_in_order(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """``df`` with a column ``name``: each row's position in the whole table by ``order``, from 1.
+
+    It takes one shuffle. Sorted rows get consecutive ids within their slice, and the sizes of
+    the earlier slices, one broadcast row per slice, turn those into positions.
+    """
+    ids = {"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    rows = materialize(df.orderBy(*order).withColumns(ids))
+    slices = rows.groupBy("_slice").agg(F.min("_id").alias("first"), F.count("*").alias("size"))
+    shift = F.sum("size").over(Window.orderBy("_slice")) + F.expr("1 - size - first")
+    shifted = rows.join(F.broadcast(slices.select("_slice", shift.alias("_shift"))), "_slice")
+    return shifted.withColumn(name, F.expr("_id + _shift")).drop(*ids, "_shift")
+
+
 def split_window(
     df: DataFrame, groups: Sequence[str], order: Sequence[str], **outputs: Output
 ) -> DataFrame:
@@ -99,7 +113,7 @@ def split_window(
         df.repartitionByRange(*groups, *order).withColumn("_slice", F.spark_partition_id())
     )
     clauses = _clauses(["_slice", *groups], order)
-    slices = max(sliced.rdd.getNumPartitions(), 1)
+    slices = 1 + max((row["_slice"] for row in sliced.select("_slice").tail(1)), default=0)
     own = sliced.repartitionById(slices, "_slice").withColumns(
         {name: F.expr(o.in_slice.format(value=o.value, **clauses)) for name, o in outputs.items()}
     )
