@@ -12,18 +12,23 @@ from pyspark.sql import functions as F
 from ordermart.llm import (
     decontamination,
     host_quality,
+    main_text,
     packing,
     personal_data,
     sharding,
     simhash,
+    token_counts,
     token_records,
+    toxicity,
 )
 from ordermart.llm.encoding import tokenizer_file
 from ordermart.sources.scratch import materialize, scratch_folder
 
 TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 RECORD_END_ID = 0
 SEQUENCE_END_ID = 2
+TOXIC_FROM = 0.7
 SHARDS = 24
 ROW_OVERHEAD_BYTES = 8
 
@@ -62,6 +67,15 @@ def token_record_audit(
     return _with_checksum(token_records.read_records(spark, target))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, by a model that never sees the labels of the held-out third."""
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    scored = toxicity.score_toxicity(docs, toxicity.train_model(docs, labels.where(~held_out)))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def packing_plan(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens."""
     return plan_sequences(read_table(spark, folder, "documents"), tokenizers)
@@ -99,6 +113,22 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.flag_contamination(docs, benchmark)
 
 
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page, without menus, adverts, comments and the like."""
+    extracted = main_text.extract_main_text(read_table(spark, folder, "pages"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
+def document_token_counts(
+    spark: SparkSession, folder: str, tokenizers: str | None = None
+) -> DataFrame:
+    """How many unigram pieces of a 32,000-piece vocabulary each document takes."""
+    model = tokenizer_file(PIECE_MODEL, tokenizers)
+    vocabulary = token_counts.UnigramVocabulary.from_sentencepiece(model)
+    counted = token_counts.count_tokens(read_table(spark, folder, "documents"), vocabulary)
+    return counted.select("doc_id", "n_tokens")
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in 24 shards of equal count, clustered by language, source and size."""
     content = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
