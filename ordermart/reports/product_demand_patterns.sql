@@ -7,8 +7,9 @@ WITH months AS (
 )
 SELECT product_key, sum(sold)::BIGINT AS units, count(*) AS demand_months,
        (date_diff('month', min(order_month), last_month) + 1) / count(*) AS demand_interval,
-       round(var_pop(sold) / avg(sold) ** 2, 9) AS size_variation,
-       CASE WHEN demand_interval < 1.32 AND size_variation < 0.49 THEN 'smooth'
+       if(count(*) >= 3, round(var_pop(sold) / avg(sold) ** 2, 9), NULL) AS size_variation,
+       CASE WHEN count(*) < 3 THEN 'insufficient_history'
+            WHEN demand_interval < 1.32 AND size_variation < 0.49 THEN 'smooth'
             WHEN demand_interval < 1.32 THEN 'erratic'
             WHEN size_variation < 0.49 THEN 'intermittent' ELSE 'lumpy' END AS pattern
 FROM (SELECT *, (SELECT max(s.order_month) FROM sales s) AS last_month FROM months)

@@ -20,6 +20,8 @@ from ordermart.sources.scratch import checkpoint
 # The usual limits between demand patterns (Syntetos, Boylan and Croston, 2005).
 SPORADIC_INTERVAL = 1.32
 VARIABLE_SIZE = 0.49
+# Fewer months with demand than this say nothing about its rhythm or its variation.
+FEWEST_DEMAND_MONTHS = 3
 
 
 def yoy_growth(fact: DataFrame, products: DataFrame) -> DataFrame:
@@ -103,12 +105,13 @@ def price_volume_bridge(fact: DataFrame, products: DataFrame) -> DataFrame:
     return bridge.where((F.col("year") > first) & (F.col("year") < beyond_last))
 
 
-def demand_patterns(fact: DataFrame) -> DataFrame:
+def demand_patterns(fact: DataFrame, fewest_months: int = FEWEST_DEMAND_MONTHS) -> DataFrame:
     """Class each product's monthly demand by how often it comes and how much its size varies.
 
     ``demand_interval`` is the months from the product's first order to the fact's last, per
     month with demand. ``size_variation`` is the squared coefficient of variation of those
-    months' units. Cancelled orders and reversals are no demand.
+    months' units. Cancelled orders and reversals are no demand. A product with demand in fewer
+    than ``fewest_months`` has no variation, and the pattern ``insufficient_history``.
     """
     month = F.expr("order_date_key DIV 10000 * 12 + order_date_key DIV 100 % 100")
     demand = fact.where("quantity > 0 AND NOT fulfillment_status <=> 'Cancelled'")
@@ -117,11 +120,12 @@ def demand_patterns(fact: DataFrame) -> DataFrame:
         .groupBy("product_key", month.alias("month"))
         .agg(F.expr("sum(quantity) AS sold"))
     )
+    variation = F.expr("round(var_pop(sold) / pow(avg(sold), 2), 9)")
     histories = months.groupBy("product_key").agg(
         F.expr("sum(sold) AS units"),
         F.expr("count(*) AS demand_months"),
         F.expr("min(month) AS first_month"),
-        F.expr("round(var_pop(sold) / pow(avg(sold), 2), 9) AS size_variation"),
+        F.when(F.count("*") >= fewest_months, variation).alias("size_variation"),
     )
     life = fact.agg(F.max(month)).scalar() - F.col("first_month") + 1
     return histories.withColumn("demand_interval", life / F.col("demand_months")).selectExpr(
@@ -130,9 +134,11 @@ def demand_patterns(fact: DataFrame) -> DataFrame:
         "demand_months",
         "demand_interval",
         "size_variation",
-        f"""if(demand_interval < {SPORADIC_INTERVAL},
-               if(size_variation < {VARIABLE_SIZE}, 'smooth', 'erratic'),
-               if(size_variation < {VARIABLE_SIZE}, 'intermittent', 'lumpy')) AS pattern""",
+        f"""CASE WHEN size_variation IS NULL THEN 'insufficient_history'
+                 WHEN demand_interval < {SPORADIC_INTERVAL}
+                     THEN if(size_variation < {VARIABLE_SIZE}, 'smooth', 'erratic')
+                 ELSE if(size_variation < {VARIABLE_SIZE}, 'intermittent', 'lumpy')
+            END AS pattern""",
     )
 
 

@@ -156,3 +156,26 @@ def test_audit_sample_resembles_the_fact(spark, medium_data):
     sampled = traits.loc[weights.index].mul(weights, axis=0).sum() / len(orders)
     assert weights.sum() == pytest.approx(len(orders))
     assert ((sampled - traits.mean()).abs() <= 3 / math.sqrt(len(weights))).all()
+
+
+def test_demand_patterns_by_hand(spark):
+    units_by_month = {
+        1: {4: 9, 5: 10, 6: 11},
+        2: {4: 1, 5: 1, 6: 10},
+        3: {1: 5, 3: 5, 6: 5},
+        4: {1: 1, 2: 1, 3: 10},
+        5: {6: 7},
+    }
+    rows = (
+        {"product_key": key, "order_date_key": 20220001 + 100 * month, "quantity": units}
+        for key, months in units_by_month.items()
+        for month, units in months.items()
+    )
+    cancelled = {"product_key": 5, "fulfillment_status": "Cancelled"}
+    assert values(products.demand_patterns(fact(spark, *rows, cancelled))) == [
+        (1, 30, 3, 1.0, 0.006666667, "smooth"),
+        (2, 12, 3, 1.0, 1.125, "erratic"),
+        (3, 15, 3, 2.0, 0.0, "intermittent"),
+        (4, 12, 3, 2.0, 1.125, "lumpy"),
+        (5, 7, 1, 1.0, None, "insufficient_history"),
+    ]
