@@ -1,43 +1,47 @@
 """Deciding which customer ids are one firm, and building one master record for each.
 
-Ids that differ only in padding or letter case are one account to begin with. Names then
-propose pairs of accounts, places and buying patterns add to the evidence for each pair, and
-the pairs with enough of it are chained into firms.
+Ids that differ only in padding or letter case are one account to begin with. Two accounts with
+the same name, or one a typing error away, are then weighed: the name counts less the more accounts
+go by it, and place, segment, discount and materials each count for or against. Pairs with enough
+points are chained into firms.
+
+Not all holders of a name are paired. Accounts meet under a name alone, or under a name together
+with one material of their MinHash sample, and only where so few share that key that the points
+could still suffice. That limit follows from the points, so it loses no link, and no result
+depends on how the ids sort.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.text import name_form, to_number
 from ordermart.model.cleaning import blank_missing
 from ordermart.operators.components import connected_components
 from ordermart.operators.edit_distance import one_edit_apart
-from ordermart.operators.joins import lookup, lookup_all
+from ordermart.operators.joins import join_null_safe, lookup, lookup_all
 from ordermart.session import concurrently
 from ordermart.sources.scratch import materialize
 
-# What each finding about two accounts counts. A rare name in one country is enough on its
-# own; a typing error or a name as common as "Cash Sale" also needs shared materials.
-POINTS = {
-    "same_rare_name": 3.0,
-    "one_edit_apart": 1.5,
-    "same_common_name": 0.5,
-    "same_country": 1.0,
-    "same_region_only": 0.5,
-    "same_segment": 0.5,
-    "similar_discount": 0.5,
-    "same_materials": 3.0,
-}
+# The points for a name that two accounts have to themselves. One is lost whenever the number of
+# other holders doubles.
+SAME_NAME, MISSPELT_NAME = 4.0, 1.5
+# The points if two accounts agree and if they differ. What is unknown counts neither way.
+PLACE = (1.0, -1.5)
+SEGMENT = (0.5, -0.75)
+DISCOUNT = (0.5, -0.75)
+SAME_REGION_ONLY = 0.25
+# The points per shared material are divided among all other holders of the name who buy it too.
+SHARED_MATERIAL = 3.0
+# Sharing no material counts against, by half where both have bought so many different ones.
+NO_SHARED_MATERIAL, TELLING_MATERIALS = -1.5, 5
 POINTS_TO_MERGE = 4.0
 
-# A name that more accounts than this go by is common.
-RARE_NAME_HOLDERS = 10
 DISCOUNT_TOLERANCE = 0.02
 
-# The materials an account buys are summed up in a MinHash signature of this length.
-SIGNATURE_LENGTH = 16
+# The materials an account buys are summed up by the least under each of so many hash functions.
+SAMPLE_SIZE = 16
 
 _ATTRIBUTES = ("customer_name", "region", "country", "sales_segment")
 
@@ -55,7 +59,8 @@ def merge_customers(raw: DataFrame, customers: DataFrame) -> DataFrame:
         lambda: materialize(_variants(records)),
         lambda: materialize(_habits(records)),
     )
-    links = _with_points(_candidates(variants), habits).where(F.col("points") >= POINTS_TO_MERGE)
+    pairs = _with_points(_candidates(variants, habits), habits)
+    links = pairs.where(F.col("points") >= POINTS_TO_MERGE)
     firms = connected_components(links.select("a", "b")).toDF("account", "firm")
     assigned = materialize(
         lookup(variants, firms, ["account"], spread_by="last_row_no").withColumn(
@@ -97,63 +102,95 @@ def _variants(records: DataFrame) -> DataFrame:
 
 
 def _habits(records: DataFrame) -> DataFrame:
-    """Each account's latest region and segment and its buying pattern, in a fixed size."""
+    """Each account's latest place and segment and its buying pattern, in a fixed size."""
     purchases = records.withColumn("discount", to_number("discount_pct"))
     minima = (
-        f"min(xxhash64({seed}, material_code)) FILTER (WHERE material_code IS NOT NULL)"
-        for seed in range(SIGNATURE_LENGTH)
+        f"min_by(xxhash64(material_code), xxhash64({seed}, material_code))"
+        " FILTER (WHERE material_code IS NOT NULL)"
+        for seed in range(SAMPLE_SIZE)
     )
     latest = (
         F.expr(f"max(struct({name} IS NOT NULL, row_no, {name})).{name} AS {name}")
-        for name in ("region", "sales_segment")
+        for name in ("region", "country", "sales_segment")
     )
     return purchases.groupBy("account").agg(
         *latest,
         F.expr("avg(discount) FILTER (WHERE discount BETWEEN 0 AND 1) AS discount"),
-        F.expr(f"array({', '.join(minima)}) AS signature"),
+        F.expr(f"array_distinct(array_compact(array({', '.join(minima)}))) AS materials"),
     )
 
 
-def _candidates(variants: DataFrame) -> DataFrame:
-    """Pairs of accounts that their names bring together, with the points for name and country.
+def _name_points(base: float | Column, holders: Column) -> Column:
+    return base - F.log2(F.greatest(holders - 1, F.lit(1)))
 
-    Every name has a lead account, and others are paired with the lead only, so the number of
-    pairs grows with the accounts and not with its square.
-    """
-    names = variants.select("account", "country", "form").dropna().distinct()
-    holders = F.expr("min(account) AS lead"), F.expr("count(*) AS holders")
-    leads = materialize(names.groupBy("country", "form").agg(*holders))
-    worldwide = leads.groupBy("form").agg(
-        F.expr("min(lead) AS head"), F.expr("sum(holders) AS holders")
+
+def _material_points(shared: int | Column, sharers: Column) -> Column:
+    return F.coalesce(SHARED_MATERIAL * shared / (sharers - 1), F.lit(0))
+
+
+def _could_merge(name_points: Column, sharers: Column) -> Column:
+    """Whether a pair under a key with so many ``sharers`` would merge if all else agreed."""
+    at_best = PLACE[0] + SEGMENT[0] + DISCOUNT[0] + _material_points(SAMPLE_SIZE, sharers)
+    return name_points + at_best >= POINTS_TO_MERGE
+
+
+def _candidates(variants: DataFrame, habits: DataFrame) -> DataFrame:
+    """All pairs that could merge, with their ``name_points`` and their rarest key's ``sharers``."""
+    names = materialize(variants.select("account", "form").dropna().distinct())
+    forms = materialize(names.groupBy("form").agg(F.expr("count(*) AS holders")))
+    # A null material stands for the name alone.
+    keyed = names.join(habits, "account").selectExpr(
+        "account", "form", "explode(array_append(materials, bigint(NULL))) AS material"
+    )
+    keys = lookup(keyed.groupBy("form", "material").count(), forms, ["form"], spread_by="material")
+    fewest_sharers = F.expr("if(material IS NULL, NULL, greatest(count, 2))")
+    telling = keys.where(_could_merge(_name_points(SAME_NAME, F.col("holders")), fewest_sharers))
+    members = lookup(keyed, materialize(telling), ["form", "material"], spread_by="account")
+    members = materialize(members.where("count IS NOT NULL"))
+    x, y = (members.selectExpr(f"form AS {s}_form", "material", f"struct(*) AS {s}") for s in "xy")
+
+    same = join_null_safe(x, y.toDF(*x.columns[:2], "y"), x.columns[:2], "inner")
+    same = same.where("x.account < y.account").selectExpr(
+        "x", "y", f"{SAME_NAME}D AS base", "x.holders", "x.count"
+    )
+    # A misspelt name never suffices without a shared material.
+    spellings = one_edit_apart(forms, "form").selectExpr("a.form AS x_form", "b.form AS y_form")
+    misspelt = x.join(spellings, "x_form").join(y, ["y_form", "material"]).selectExpr(
+        "x", "y", f"{MISSPELT_NAME}D", "x.holders + y.holders", "x.count + y.count"
     )
-    rare, common = POINTS["same_rare_name"], POINTS["same_common_name"]
-    same_name = f"if(holders <= {RARE_NAME_HOLDERS}, {rare}, {common})"
-    at_home = lookup(names, leads, ["country", "form"], spread_by="account")
-    abroad = lookup(leads.drop("holders"), worldwide, ["form"], spread_by="lead")
-    misspelt = one_edit_apart(leads, "form", within=["country"])
     pairs = (
-        at_home.selectExpr("account", "lead", same_name, "true")
-        .union(abroad.selectExpr("lead", "head", same_name, "false"))
-        .union(misspelt.selectExpr("a.lead", "b.lead", str(POINTS["one_edit_apart"]), "true"))
+        same.union(misspelt.where("x.account != y.account"))
+        .groupBy(
+            F.expr("least(x.account, y.account) AS a"),
+            F.expr("greatest(x.account, y.account) AS b"),
+            _name_points(F.col("base"), F.col("holders")).alias("name_points"),
+        )
+        .agg(F.expr("min(count) FILTER (WHERE x.material IS NOT NULL) AS sharers"))
     )
-    return materialize(pairs.toDF("a", "b", "name_points", "same_country").where("a != b"))
+    return materialize(pairs.where(_could_merge(F.col("name_points"), F.col("sharers"))))
 
 
 def _with_points(pairs: DataFrame, habits: DataFrame) -> DataFrame:
+    def weigh(agreement: str, points: tuple[float, float]) -> Column:
+        return F.when(F.expr(agreement), points[0]).when(~F.expr(agreement), points[1]).otherwise(0)
+
     sides = [
         (habits.selectExpr(f"account AS {end}", f"struct(*) AS {side}"), [end])
         for end, side in (("a", "x"), ("b", "y"))
     ]
-    points = f"""name_points
-        + CASE WHEN same_country THEN {POINTS["same_country"]}
-               WHEN x.region = y.region THEN {POINTS["same_region_only"]} ELSE 0 END
-        + if(x.sales_segment = y.sales_segment, {POINTS["same_segment"]}, 0)
-        + if(round(abs(x.discount - y.discount), 6) <= {DISCOUNT_TOLERANCE},
-             {POINTS["similar_discount"]}, 0)
-        + {POINTS["same_materials"]} / {SIGNATURE_LENGTH}
-          * size(array_compact(array_intersect(x.signature, y.signature)))"""
+    neighbours = F.expr("x.region = y.region AND (x.country = y.country) IS NOT TRUE")
+    shared = F.expr("size(array_intersect(x.materials, y.materials))")
+    bought = F.expr("least(size(x.materials), size(y.materials))")
+    points = (
+        F.col("name_points")
+        + F.when(neighbours, SAME_REGION_ONLY).otherwise(weigh("x.country = y.country", PLACE))
+        + weigh("x.sales_segment = y.sales_segment", SEGMENT)
+        + weigh(f"round(abs(x.discount - y.discount), 6) <= {DISCOUNT_TOLERANCE}", DISCOUNT)
+        + _material_points(shared, F.col("sharers"))
+        + F.when(shared == 0, NO_SHARED_MATERIAL * bought / (bought + TELLING_MATERIALS)).otherwise(0)
+    )
     described = lookup_all(pairs.withColumn("pair", F.xxhash64("a", "b")), sides, spread_by="pair")
-    return described.withColumn("points", F.expr(points))
+    return described.withColumn("points", points)
 
 
 def _surviving_attributes(assigned: DataFrame) -> DataFrame:

@@ -1,11 +1,16 @@
 """Master records, on made-up firms."""
 
+import hashlib
+
 import pytest
+from pyspark.sql import functions as F
 
 from ordermart.matching.master_records import merge_customers
 from ordermart.schema import STAR_SCHEMAS
 from tests.builders import export, frame
 
+TWINS = {7: 5, 11: 0}
+
 
 def buying(customer_id, name, materials, **attributes):
     return [
@@ -15,7 +20,7 @@ def buying(customer_id, name, materials, **attributes):
 
 
 @pytest.fixture(scope="module")
-def records(spark):
+def tables(spark):
     raw = export(
         spark,
         *buying("A1", "Alder Works Ltd", "abc"),
@@ -31,6 +36,11 @@ def records(spark):
         *buying("E2", "Elm Marine", "s", country="FR"),
         *buying("E3", "Elm Marine", "t", country="JP", region="APAC", discount_pct="0.2"),
         *(row for n in range(12) for row in buying(f"W{n}", "Cash Sale", [f"w{n}"])),
+        *(row for n in range(10) for row in buying(f"X{n}", "Counter Sale", [f"x{n}"])),
+        *(row for n in range(11) for row in buying(f"Y{n}", "Walk In", [f"y{n}"])),
+        *(row for n in range(12) for row in buying(f"Z{n}", "Sundry", [f"z{TWINS.get(n, n)}"])),
+        *buying("D1", "Dover Tools", "def"),
+        *buying("D2", "Dover Tools", "ghi", sales_segment="Web Shop", discount_pct="0.2"),
         *buying("U1", "Unknown", "u"),
         *buying("U2", "Unknown", "u"),
         *buying(None, "Alder Works Ltd", "a"),
@@ -38,7 +48,12 @@ def records(spark):
     stored = [
         {"customer_key": 1, "customer_id": "A0", "customer_name": "Birch Rail", "country": "DE"}
     ]
-    merged = merge_customers(raw, frame(spark, stored, STAR_SCHEMAS["dim_customer"])).collect()
+    return raw, frame(spark, stored, STAR_SCHEMAS["dim_customer"])
+
+
+@pytest.fixture(scope="module")
+def records(tables):
+    merged = merge_customers(*tables).collect()
     assert len({row.customer_id for row in merged}) == len(merged)
     return {row.customer_id: row for row in merged}
 
@@ -60,8 +75,29 @@ def test_a_name_abroad_merges_only_with_further_evidence(records):
 
 
 def test_common_and_empty_names_merge_nobody(records):
-    assert firm_of(records, "W0") == {"W0"}
-    assert firm_of(records, "U1") == {"U1"}
+    assert all(firm_of(records, key) == {key} for key in records if key[0] in "UWXY")
+
+
+def test_twins_merge_among_the_many_holders_of_their_name(records):
+    firms = {frozenset(firm_of(records, f"Z{n}")) for n in range(12)}
+    assert {firm for firm in firms if len(firm) > 1} == {
+        frozenset(["Z5", "Z7"]),
+        frozenset(["Z0", "Z11"]),
+    }
+
+
+def test_buying_patterns_can_stop_the_merger_of_a_rare_name(records):
+    assert firm_of(records, "D1") == {"D1"}
+
+
+def test_renaming_the_ids_changes_no_firm(tables, records):
+    def renamed(customer_id):
+        return hashlib.md5(customer_id.strip().upper().encode()).hexdigest()
+
+    hashed = (df.withColumn("customer_id", F.md5(F.upper(F.trim("customer_id")))) for df in tables)
+    again = {row.customer_id: row for row in merge_customers(*hashed).collect()}
+    for key in records:
+        assert firm_of(again, renamed(key)) == set(map(renamed, firm_of(records, key)))
 
 
 def test_the_master_is_the_busiest_id_with_the_commonest_values(records):
