@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.dates import key_date, key_month, placed_before
 from ordermart.functions.measures import order_revenue, sum_where
-from ordermart.model.star import with_attributes
 from ordermart.operators.joins import lookup
 from ordermart.sources.scratch import checkpoint, materialize
 
@@ -33,10 +32,11 @@ def forecast_category_orders(fact: DataFrame, products: DataFrame, cutoff: date)
     # Months are counted from the cutoff, so the history has negative offsets.
     offset = F.months_between(key_month(), F.lit(cutoff)).cast("int").alias("offset")
     counts = checkpoint(
-        with_attributes(fact, products.select("product_key", "category"))
-        .where("category IS NOT NULL")
-        .groupBy("category", offset)
-        .agg(F.expr("count(*) AS n"))
+        fact.groupBy("product_key", offset)
+        .count()
+        .join(products.where("category IS NOT NULL"), "product_key")
+        .groupBy("category", "offset")
+        .agg(F.expr("sum(count) AS n"))
     )
     history = counts.where("offset < 0")
     figures = _history_figures(span=-(history.agg(F.min("offset")).first()[0] or -1))

@@ -17,16 +17,18 @@ from ordermart.operators.joins import lookup, lookup_all
 from ordermart.operators.quantiles import medians
 from ordermart.sources.scratch import materialize
 
-# Price drift is not carried further than this from the cutoff, so stray dates do no harm.
-DRIFT_HORIZON_YEARS = 10
 
-
-def predict_prices(raw: DataFrame, cutoff: date) -> DataFrame:
+def predict_prices(
+    raw: DataFrame, cutoff: date, horizon_years: float = 10, steepest_drift: float = 1.0
+) -> DataFrame:
     """A price for each row without one, and for the priced rows from ``cutoff`` on.
 
     The yearly drift is measured within materials and taken out. A row then gets its material's
     median, which slipped decimal points don't move, or for an unseen material the typical level
     of its category, or of everything. Finally the drift up to its own date is put back in.
+
+    So that stray dates do no harm, drift is carried at most ``horizon_years`` from the cutoff,
+    and changes the logarithm of a price by at most ``steepest_drift`` a year.
     """
     price = to_number("unit_price_usd")
     rows = materialize(
@@ -40,14 +42,14 @@ def predict_prices(raw: DataFrame, cutoff: date) -> DataFrame:
     ).selectExpr(
         "*",
         "coalesce(days >= 0, false) AS recent",
-        f"coalesce(sign(days) * least(abs(days) / 365.25D, {DRIFT_HORIZON_YEARS}), 0) AS years",
+        f"coalesce(sign(days) * least(abs(days) / 365.25D, {horizon_years}), 0) AS years",
     )
     known = rows.where("price IS NOT NULL AND NOT recent")
     moments = known.where("material_code IS NOT NULL").groupBy("material_code").agg(
         F.expr("regr_sxy(ln(price), years) AS sxy"), F.expr("regr_sxx(ln(price), years) AS sxx")
     )
     slope = moments.selectExpr("sum(sxy) / (sum(sxx) + 1)").first()[0] or 0.0
-    drift = max(-1.0, min(slope, 1.0)) * F.col("years")
+    drift = max(-steepest_drift, min(slope, steepest_drift)) * F.col("years")
 
     levelled = known.withColumn("level", F.ln("price") - drift)
     usual = materialize(medians(levelled, ["material_code", "category"], "level"))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from ordermart.functions import measures
 from ordermart.functions.dates import key_month, key_year, quarter_name
-from ordermart.model.star import with_attributes
 from ordermart.operators.series import a_year_earlier, fill_periods, whole_span
 from ordermart.sources.scratch import checkpoint
 
@@ -84,11 +83,13 @@ def fulfillment_by_region(fact: DataFrame, customers: DataFrame) -> DataFrame:
 
 def running_totals(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Revenue per region and month, quiet months included, with its usual running totals."""
-    located = with_attributes(fact, customers.select("customer_key", "region"))
+    buyers = fact.groupBy("customer_key", key_month().alias("order_month")).agg(
+        measures.total_net_revenue().alias("net_revenue")
+    )
     months = checkpoint(
-        located.groupBy("region", key_month().alias("order_month")).agg(
-            measures.total_net_revenue().alias("net_revenue")
-        )
+        buyers.join(customers, "customer_key", "left")
+        .groupBy("region", "order_month")
+        .agg(F.sum("net_revenue").alias("net_revenue"))
     )
     span = whole_span(months, "order_month", "1 MONTH")
     series = fill_periods(months, ["region"], "order_month", span)
