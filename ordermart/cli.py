@@ -14,10 +14,11 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.errors import DataRejected, TargetBusy
+from ordermart.functions.text import MISSING_TOKENS, MissingTokens
 from ordermart.model.star import covering_calendar
-from ordermart.plans import backfill, incremental, ingest, staged_load
+from ordermart.plans import backfill, incremental, ingest, publication, staged_load
 from ordermart.plans.refresh import GATES, DailyRefresh, RefreshFailed, step_report
-from ordermart.schema import FEED_SCHEMA, STAR_SCHEMAS
+from ordermart.schema import EXPORT_COLUMNS, FEED_SCHEMA, STAR_SCHEMAS
 from ordermart.session import create_session
 from ordermart.sources.csv_files import read_export, require_non_empty
 from ordermart.sources.database import Database
@@ -25,21 +26,22 @@ from ordermart.sources.lock import exclusive_run
 from ordermart.sources.tables import Tables
 from ordermart.sources.warehouse import Warehouse
 from ordermart.streaming import loads, monitors
-from ordermart.streaming.runner import feed_stream, landing_stream
+from ordermart.streaming.runner import feed_stream
 
-QUERY_PACKAGES = ("plans", "model", "quality", "reports", "matching", "predictions", "streaming")
+QUERY_PACKAGES = "plans model quality reports supply matching predictions streaming".split()
 
 # The settings that some queries take.
 QUERY_OPTIONS = {
     "output": {"metavar": "FOLDER", "help": "where the query keeps the tables that it stores"},
     "cutoff": {"type": date.fromisoformat, "help": "the first day that a model may not learn from"},
+    "day": {"type": date.fromisoformat, "help": "the day of the stock count"},
+    "z": {"type": float, "help": "the standard deviations that a safety stock covers"},
     "seed": {"type": int, "help": "the seed of a sample"},
     "strict": {"action": "store_true", "help": "stop on a failed check"},
 }
 
 FEED_STREAMS = {
     "change-log": loads.log_changes,
-    "upsert": loads.upsert_star,
     "quality": monitors.monitor_quality,
     "overdue": monitors.alert_overdue_orders,
     "shipments": monitors.count_plant_shipments,
@@ -68,7 +70,8 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
         args.target,
         gate=args.gate,
         bounds=dict(args.expect),
-        hold_back=args.hold_back,
+        namespace=args.namespace,
+        missing=_missing(args),
         read_options=_read_options(args),
         retry_delay_seconds=args.retry_delay,
     )
@@ -77,8 +80,6 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     except RefreshFailed as failure:
         step_report(Warehouse(spark, args.target), failure).show()
         raise
-    if args.namespace:
-        Warehouse(spark, args.target).register(args.namespace)
 
 
 def ingest_files(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -89,40 +90,46 @@ def ingest_files(spark: SparkSession, args: argparse.Namespace) -> None:
 def stage(spark: SparkSession, args: argparse.Namespace) -> None:
     """Model a CSV export as a star and stage its five tables as CSV."""
     raw = require_non_empty(read_export(spark, args.export, **_read_options(args)))
-    staged_load.stage_star(staged_load.build_star(raw), args.staging)
+    staged_load.stage_star(staged_load.build_star(raw, _missing(args)), args.staging)
 
 
 def load_staged(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the warehouse from staged CSV tables."""
-    warehouse = staged_load.load_staged(spark, args.staging, args.target, args.namespace)
+    warehouse = staged_load.load_staged(
+        spark, args.staging, args.target, args.namespace, _missing(args)
+    )
     warehouse.read(staged_load.LOAD_AUDIT).show()
 
 
 def load_changes(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the change feed's exports that are not yet loaded into the warehouse."""
-    incremental.catch_up(spark.read.schema(FEED_SCHEMA).parquet(args.feed), args.target, args.runs)
+    feed = spark.read.schema(FEED_SCHEMA).parquet(args.feed)
+    incremental.catch_up(feed, args.target, args.runs, args.namespace)
 
 
 def backfill_months(spark: SparkSession, args: argparse.Namespace) -> None:
     """Reload only the months that a CSV export covers."""
     raw = read_export(spark, args.export, **_read_options(args))
-    backfill.replace_export_months(raw, args.target).where("action != 'kept'").show()
+    months = backfill.replace_export_months(raw, args.target, args.namespace, _missing(args) or None)
+    months.where("action != 'kept'").show()
 
 
 def publish_database(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Empty and refill the star's tables and its calendar in a relational database."""
+    """Empty and refill the star's tables and its calendar in a database, and check the counts."""
     login = {key: os.environ[v] for key, v in CREDENTIAL_VARIABLES.items() if v in os.environ}
     properties = {**login, "cascadeTruncate": str(args.cascade).lower()}
     database = Database(args.url, args.schema, args.batch_size, args.connections, properties)
     tables = Tables(spark, args.data)
-    database.refill("dim_date", covering_calendar(tables.fact))
-    database.refill_star(tables.star())
+    published = {"dim_date": covering_calendar(tables.fact), **tables.star()}
+    publication.publish(published, database, dict(args.expect)).show()
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep stored tables current from a landing folder or from the change feed."""
     if args.job == "files":
-        loads.ingest_files(landing_stream(spark, args.source), args.target, args.every)
+        loads.ingest_files(spark, args.source, args.target, args.every)
+    elif args.job == "upsert":
+        loads.upsert_star(feed_stream(spark, args.source), args.target, args.every, args.namespace)
     elif args.job == "region-kpis":
         tables = Tables(spark, args.warehouse or args.target)
         feed = feed_stream(spark, args.source)
@@ -134,11 +141,9 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge what loads have appended to a target, and list the folders it no longer uses."""
     with exclusive_run(spark, args.target):
-        store = Warehouse(spark, args.target)
+        store = Warehouse(spark, args.target, args.namespace)
         store.compact()
         store.publish()
-        if args.namespace:
-            store.register(args.namespace)
         print(*store.superseded_folders(), sep="\n")
 
 
@@ -160,7 +165,22 @@ def _query_options(args: argparse.Namespace) -> dict:
 
 
 def _read_options(args: argparse.Namespace) -> dict:
-    return {"date_format": args.date_format, "multiLine": not args.single_line}
+    return {"date_format": args.date_format, **({"multiLine": False} if args.single_line else {})}
+
+
+def _missing(args: argparse.Namespace) -> MissingTokens:
+    """The tokens of those columns for which ``--missing`` or ``--spare`` changes the default."""
+    tokens = {column: list(MISSING_TOKENS) for column, _ in (*args.missing, *args.spare)}
+    for column, token in args.missing:
+        tokens[column].append(token)
+    return {c: [t for t in own if (c, t) not in args.spare] for c, own in tokens.items()}
+
+
+def _column_token(text: str) -> tuple[str, str]:
+    column, separator, token = text.partition("=")
+    if column not in EXPORT_COLUMNS or not separator:
+        raise argparse.ArgumentTypeError("expected COLUMN=TOKEN with a column of the export")
+    return column, token
 
 
 def _expected_rows(text: str) -> tuple[str, tuple[int, int]]:
@@ -180,25 +200,26 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         for path in paths:
             added.add_argument(path)
-        if run in (refresh, load_staged, compact):
-            added.add_argument("--namespace", help="make the tables available to SQL by this name")
+        if run in (refresh, load_staged, load_changes, backfill_months, stream, compact):
+            added.add_argument("--namespace", help="from now on, let SQL find the warehouse here")
+        if run in (refresh, stage, load_staged, backfill_months):
+            tokens = {"type": _column_token, "action": "append", "metavar": "COLUMN=TOKEN"}
+            added.add_argument("--missing", default=[], help="also means no value", **tokens)
+            added.add_argument("--spare", default=[], help="a real value, as region=NA", **tokens)
+        if run in (refresh, publish_database):
+            rows = {"type": _expected_rows, "action": "append", "metavar": "TABLE=MIN:MAX"}
+            added.add_argument("--expect", default=[], help="the rows a table must have", **rows)
         if "export" in paths:
             added.add_argument("--date-format", help="how dates are written, such as dd.MM.yyyy")
             added.add_argument(
                 "--single-line",
                 action="store_true",
-                help="no value spans lines, so large files can be split among tasks",
+                help="no value spans lines, which saves a pass over large files",
             )
         return added
 
     added = command("refresh", refresh, "export", "target")
     added.add_argument("--gate", choices=GATES, default="strict")
-    added.add_argument(
-        "--expect", type=_expected_rows, action="append", default=[], metavar="TABLE=MIN:MAX"
-    )
-    added.add_argument(
-        "--hold-back", action="store_true", help="do not publish tables that miss an --expect"
-    )
     added.add_argument("--retry-delay", type=float, default=300, metavar="SECONDS")
 
     added = command("ingest", ingest_files, "landing", "target")
@@ -218,7 +239,7 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("--cascade", action="store_true", help="empty tables despite foreign keys")
 
     added = command("stream", stream)
-    added.add_argument("job", choices=["files", "region-kpis", *FEED_STREAMS])
+    added.add_argument("job", choices=["files", "upsert", "region-kpis", *FEED_STREAMS])
     added.add_argument("source")
     added.add_argument("target")
     added.add_argument("--every", help="keep watching at this interval, such as '1 minute'")

@@ -22,6 +22,11 @@ def split_fields(line: str) -> Column:
     return F.expr(f"if({well_quoted}, regexp_extract_all({text}, r'({_FIELD}),'), NULL)")
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether the line is the start of a record whose last quoted field is still open."""
+    return line.rlike(rf'^\x{{FEFF}}?+(?:{_FIELD},)*+"(?:[^"]++|"")*+\z')
+
+
 def unquote_fields(fields: Column) -> Column:
     """The text that each field stands for."""
     quote = F.lit('"')

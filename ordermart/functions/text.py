@@ -6,7 +6,7 @@ is guarded by a pattern. All functions take a column name, and none raises on ba
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,6 +34,9 @@ MISSING_TOKENS = (
     "null",
 )
 
+# One list of tokens for all columns, or lists for those columns that depart from the default.
+MissingTokens = Sequence[str] | Mapping[str, Sequence[str]]
+
 NUMBER_PATTERN = r"^ *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 NUMBER_LIMIT = 1e9
 
@@ -59,8 +62,23 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def null_if_missing(column: str, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
+def tokens_of(column: str, tokens: MissingTokens) -> Sequence[str]:
+    return tokens.get(column, MISSING_TOKENS) if isinstance(tokens, Mapping) else tokens
+
+
+def sparing(**real_values: Sequence[str]) -> MissingTokens:
+    """The default tokens less those that are real values of a column, such as ``region=["NA"]``."""
+    return {
+        column: [token for token in MISSING_TOKENS if token not in spared]
+        for column, spared in real_values.items()
+    }
+
+
+def null_if_missing(column: str, tokens: MissingTokens = MISSING_TOKENS) -> Column:
     """The unchanged text, or null where it is one of ``tokens``, none of which has a comma."""
+    tokens = tokens_of(column, tokens)
+    if not tokens:
+        return F.col(quoted(column))
     if any("," in token for token in tokens):
         raise ValueError("A missing-value token cannot hold a comma")
     text = quoted(column)
@@ -68,9 +86,9 @@ def null_if_missing(column: str, tokens: Sequence[str] = MISSING_TOKENS) -> Colu
     return F.expr(f"if(find_in_set({text}, {_literal(','.join(tokens))}) > 0, NULL, {text})")
 
 
-def is_present(column: str) -> Column:
+def is_present(column: str, tokens: MissingTokens = MISSING_TOKENS) -> Column:
     """Whether the cell holds anything but null or a missing-value token."""
-    return F.isnotnull(null_if_missing(column))
+    return F.isnotnull(null_if_missing(column, tokens))
 
 
 def to_number(column: str) -> Column:

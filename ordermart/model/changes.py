@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.repairs import standardize_status
-from ordermart.functions.text import is_present, null_if_missing
+from ordermart.functions.text import MISSING_TOKENS, MissingTokens, is_present, null_if_missing
 from ordermart.model.cleaning import parse_rows, quarantined, readable, repair
 from ordermart.model.star import assign_surrogate_keys
 from ordermart.operators.dedup import first_per_key, last_per_key
-from ordermart.operators.joins import join_null_safe, rows_with_keys, split_by_keys
+from ordermart.operators.joins import join_null_safe, rows_with_keys
 from ordermart.operators.quantiles import median
 from ordermart.schema import STAR_SCHEMAS, VERSION_COLUMNS, Dimension
 from ordermart.sources.scratch import materialize
 
 
-def parse_changes(feed: DataFrame) -> DataFrame:
+def parse_changes(feed: DataFrame, missing: MissingTokens = MISSING_TOKENS) -> DataFrame:
     """The feed parsed like an export. A change without an order id has a defect too."""
-    return parse_rows(feed, required=["order_id"])
+    return parse_rows(feed, ["order_id"], missing)
 
 
 def unusable_changes(parsed: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def overwrite_members(
     )
     unknown = matched.where(f"{dimension.key} IS NULL")
     inserted = assign_surrogate_keys(unknown, dimension, "first_change", after)
-    _, kept = split_by_keys(stored, updated, [dimension.key])
+    kept = stored.join(updated, dimension.key, "left_anti")
     return (
         kept.withColumn("action", F.lit("kept"))
         .unionByName(updated.withColumn("action", F.lit("updated")))

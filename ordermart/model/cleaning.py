@@ -1,7 +1,8 @@
 """From export text to one typed, repaired row per order.
 
 The steps run in a fixed order, because each sees the outcome of the one before: keep each
-order's first row, parse it, set unreadable rows aside, then repair what is left.
+order's first row, parse it, set unreadable rows aside, then repair what is left. Throughout,
+``missing`` names the tokens that stand for "no value".
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from ordermart.errors import DataRejected
 from ordermart.functions import repairs
 from ordermart.functions.dates import whole_days_between
 from ordermart.functions.text import (
+    MISSING_TOKENS,
+    MissingTokens,
     computed_once,
     is_present,
     null_if_missing,
@@ -32,7 +35,9 @@ def blank_missing(export: DataFrame) -> DataFrame:
     return export.withColumns({name: null_if_missing(name) for name in EXPORT_COLUMNS})
 
 
-def with_defect(export: DataFrame, required: Sequence[str] = ()) -> DataFrame:
+def with_defect(
+    export: DataFrame, required: Sequence[str] = (), missing: MissingTokens = MISSING_TOKENS
+) -> DataFrame:
     """The unchanged export with its dates and numbers in the struct ``typed``, and a ``defect``.
 
     A row is unreadable if it lacks a ``required`` value, a date is not a date, or a number is
@@ -43,31 +48,33 @@ def with_defect(export: DataFrame, required: Sequence[str] = ()) -> DataFrame:
         *(to_number(name).alias(name) for name in NUMBER_COLUMNS),
     )
     offences = [
-        *(F.when(~is_present(name), name) for name in required),
+        *(F.when(~is_present(name, missing), name) for name in required),
         *(F.when(F.isnull(f"typed.{name}"), name) for name in DATE_COLUMNS),
-        *(F.when(F.isnull(f"typed.{name}") & is_present(name), name) for name in NUMBER_COLUMNS),
+        *(F.when(F.isnull(f"typed.{c}") & is_present(c, missing), c) for c in NUMBER_COLUMNS),
     ]
     typed = export.withColumn("typed", computed_once(values))
     return typed.withColumn("defect", F.coalesce(*offences))
 
 
-def parse_rows(export: DataFrame, required: Sequence[str] = ()) -> DataFrame:
+def parse_rows(
+    export: DataFrame, required: Sequence[str] = (), missing: MissingTokens = MISSING_TOKENS
+) -> DataFrame:
     """The export with typed dates and numbers, and with missing values as null.
 
     A row with a ``defect`` keeps its original text in the struct ``source``.
     """
     columns = {
-        **{name: null_if_missing(name) for name in EXPORT_COLUMNS},
+        **{name: null_if_missing(name, missing) for name in EXPORT_COLUMNS},
         **{name: F.expr(f"typed.{name}") for name in (*DATE_COLUMNS, *NUMBER_COLUMNS)},
         "source": F.expr(f"if(defect IS NULL, NULL, struct({', '.join(EXPORT_COLUMNS)}))"),
     }
-    return with_defect(export, required).withColumns(columns).drop("typed")
+    return with_defect(export, required, missing).withColumns(columns).drop("typed")
 
 
-def first_rows(raw: DataFrame) -> DataFrame:
+def first_rows(raw: DataFrame, missing: MissingTokens = MISSING_TOKENS) -> DataFrame:
     """The parsed first row of each order, readable or not; missing ids count as one order."""
-    keyed = raw.withColumn("_order", null_if_missing("order_id"))
-    return parse_rows(first_per_key(keyed, ["_order"], ["row_no"]).drop("_order"))
+    keyed = raw.withColumn("_order", null_if_missing("order_id", missing))
+    return parse_rows(first_per_key(keyed, ["_order"], ["row_no"]).drop("_order"), missing=missing)
 
 
 def readable(parsed: DataFrame) -> DataFrame:
@@ -124,25 +131,30 @@ def repair(orders: DataFrame, fill_price: float | None, label_materials: bool =
     )
 
 
-def readable_orders(raw: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
+def readable_orders(
+    raw: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS, missing: MissingTokens = MISSING_TOKENS
+) -> DataFrame:
     """The export's readable, not yet repaired orders, computed once for several passes.
 
     Of the text columns, only ``columns`` are read, shuffled and kept.
     """
     unused = set(EXPORT_COLUMNS) - {*columns, *DATE_COLUMNS, *NUMBER_COLUMNS}
-    return materialize(readable(first_rows(raw)).drop(*unused))
+    return materialize(readable(first_rows(raw, missing)).drop(*unused))
 
 
 def clean_orders(
-    raw: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS, strict: bool = False
+    raw: DataFrame,
+    columns: Sequence[str] = EXPORT_COLUMNS,
+    strict: bool = False,
+    missing: MissingTokens = MISSING_TOKENS,
 ) -> DataFrame:
     """One cleaned row per readable order, with its dates, its numbers and the text ``columns``.
 
     ``strict`` stops on unreadable orders instead of leaving them out.
     """
     if strict:
-        require_readable(quarantined(first_rows(raw)))
-    orders = readable_orders(raw, columns)
+        require_readable(quarantined(first_rows(raw, missing)))
+    orders = readable_orders(raw, columns, missing)
     return repair(orders, median_price(orders))
 
 

@@ -12,7 +12,7 @@ from ordermart.functions.dates import ORDER_DATE_KEY, date_key, key_date, key_ye
 from ordermart.functions.measures import order_revenue
 from ordermart.operators.dedup import first_per_key
 from ordermart.operators.joins import lookup_all
-from ordermart.operators.windows import row_number, split_window
+from ordermart.operators.windows import number_in_order
 from ordermart.schema import FACT_COLUMNS, STAR_SCHEMAS, Dimension
 
 
@@ -28,7 +28,7 @@ def assign_surrogate_keys(
     new_members: DataFrame, dimension: Dimension, order: str = "row_no", after: int = 0
 ) -> DataFrame:
     """Dimension rows whose keys follow ``after`` without gaps, by ascending ``order``."""
-    numbered = split_window(new_members, [], [order], position=row_number())
+    numbered = number_in_order(new_members, [order], "position")
     computed = {dimension.key: f"position + {after}L", **dict(dimension.derived)}
     completed = numbered.withColumns({name: F.expr(sql) for name, sql in computed.items()})
     return completed.select(STAR_SCHEMAS[dimension.table].names)
@@ -42,7 +42,7 @@ def build_dimension(orders: DataFrame, dimension: Dimension) -> DataFrame:
 def surrogate_keys(orders: DataFrame, dimension: Dimension) -> DataFrame:
     """Just the natural ids and keys of :func:`build_dimension`, which needs no attributes."""
     firsts = orders.groupBy(dimension.natural_id).agg(F.min("row_no").alias("row_no"))
-    return split_window(firsts, [], ["row_no"], **{dimension.key: row_number()}).drop("row_no")
+    return number_in_order(firsts, ["row_no"], dimension.key).drop("row_no")
 
 
 def build_fact(

@@ -88,45 +88,31 @@ def rows_with_keys(
     Give ``spread_by``, as for :func:`lookup_all`, if one key can have many of the table's rows.
     """
     wanted = wanted.select(*keys).distinct()
-    possible, _ = _screened(table, wanted, keys)
+    possible = _screened(table, wanted, keys)
     if spread_by is None:
         return join_null_safe(possible, wanted, keys, "left_semi")
     marked = lookup(possible, wanted.withColumn("_wanted", F.lit(True)), keys, spread_by)
     return marked.where("_wanted").drop("_wanted")
 
 
-def split_by_keys(
-    table: DataFrame, wanted: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """:func:`rows_with_keys` for a table with few rows per key, and the table's other rows."""
-    wanted = wanted.select(*keys).distinct()
-    possible, ruled_out = _screened(table, wanted, keys)
-    return (
-        join_null_safe(possible, wanted, keys, "left_semi"),
-        join_null_safe(possible, wanted, keys, "left_anti").union(ruled_out),
-    )
-
-
-def _screened(
-    table: DataFrame, wanted: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """The rows that may have a wanted key, and those that surely don't and need no shuffle.
+def _screened(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``table`` less some of the rows without a wanted key, which then need no shuffle.
 
     Few wanted keys are simply broadcast in the join. Where they are too many, a bitmap of
-    their hashes is broadcast first, made just as large as the session's limit allows.
+    their hashes is broadcast first, made just as large as the session's limit allows. By
+    default that helps up to some millions of keys; beyond that, most rows pass.
     """
     limit = broadcast_limit(table.sparkSession)
     words = limit // _BYTES_PER_BITMAP_WORD
     if words <= 0 or estimated_bytes(wanted) <= limit:
-        return table, table.where("false")
+        return table
     position = F.pmod(_key_hash(table, keys, seed=0), F.lit(64 * words))
     word, bit = F.shiftright(position, 6), (position % 64).cast("int")
     bitmap = wanted.groupBy(word.alias("_word")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits")
     )
-    probed = table.join(F.broadcast(checkpoint(bitmap)), word == F.col("_word"), "left")
-    hit = F.getbit(F.coalesce("_bits", F.lit(0)), bit) == 1
-    return probed.where(hit).select(table.columns), probed.where(~hit).select(table.columns)
+    probed = table.join(F.broadcast(checkpoint(bitmap)), word == F.col("_word"))
+    return probed.where(F.getbit("_bits", bit) == 1).select(table.columns)
 
 
 def _key_hash(rows: DataFrame, keys: Sequence[str], seed: int) -> Column:

@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermart.functions.text import quoted
 from ordermart.operators.dedup import last_per_key
-from ordermart.operators.joins import rows_with_keys, split_by_keys
+from ordermart.operators.joins import rows_with_keys
+from ordermart.operators.key_ranges import near_keys
 
 
 def upsert(
@@ -16,15 +18,24 @@ def upsert(
 ) -> DataFrame:
     """``target`` with new keys inserted and the rows of known keys replaced.
 
-    Of several rows for a key the greatest ``version`` wins, and in a tie the update does.
-    Only contested rows are ranked, so most of a large target is never shuffled.
+    Of several rows for a key the greatest ``version`` wins, and in a tie the update does. One
+    outer join yields each row together with its ``action``: ``kept``, ``updated`` or ``inserted``.
     """
-    contested, untouched = split_by_keys(target, updates, keys)
-    rivals = contested.withColumn("_update", F.lit(False)).unionByName(
-        updates.withColumn("_update", F.lit(True))
+    newest = last_per_key(updates, keys, version or keys)
+    old, new = (
+        df.select(F.struct(*map(quoted, target.columns)).alias(side))
+        for df, side in ((target, "old"), (newest, "new"))
     )
-    winners = last_per_key(rivals, keys, [*version, "_update"]).drop("_update")
-    return untouched.unionByName(winners)
+    same_key = " AND ".join(f"old.{quoted(key)} <=> new.{quoted(key)}" for key in keys)
+    old_version, new_version = (
+        f"struct({', '.join(f'{side}.{quoted(name)}' for name in version)})"
+        for side in ("old", "new")
+    )
+    action = f"""CASE WHEN old IS NULL THEN 'inserted'
+                      WHEN new IS NULL OR {old_version} > {new_version} THEN 'kept'
+                      ELSE 'updated' END"""
+    judged = old.join(new, F.expr(same_key), "full").withColumn("action", F.expr(action))
+    return judged.selectExpr("if(action = 'kept', old, new) AS row", "action").select("row.*", "action")
 
 
 def revisions(
@@ -33,9 +44,11 @@ def revisions(
     """What changes when ``candidates``, one per key, meet the versions in ``history``.
 
     A candidate newer than all history comes back with ``sign`` 1, and the version that it
-    supersedes, if any, with -1. Repeated and outdated candidates yield nothing.
+    supersedes, if any, with -1. Repeated and outdated candidates yield nothing. Of a history
+    that is clustered by ``key``, only the parts around the candidates are read.
     """
-    held = last_per_key(rows_with_keys(history, candidates, [key]), [key], version)
+    nearby = near_keys(history, candidates, key)
+    held = last_per_key(rows_with_keys(nearby, candidates, [key]), [key], version)
     both = held.withColumn("sign", F.lit(-1)).unionByName(candidates.withColumn("sign", F.lit(1)))
     newest_first = Window.partitionBy(key).orderBy(*map(F.desc, version), "sign")
     judged = both.withColumn("_winner", F.first("sign").over(newest_first))

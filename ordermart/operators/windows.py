@@ -87,6 +87,19 @@ def following(value: str) -> Output:
     )
 
 
+def carried(value: str) -> Output:
+    """The latest non-null ``value`` in this row and the earlier ones of its group."""
+    return Output(
+        value,
+        in_slice="last({value}, true) OVER ({ordered} ROWS UNBOUNDED PRECEDING)",
+        summary="max_by({value}, struct({order})) FILTER (WHERE {value} IS NOT NULL)",
+        across_slices=(
+            "last({value}, true) OVER ({ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        ),
+        combined="coalesce({own}, {others})",
+    )
+
+
 def number_in_order(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """``df`` with a column ``name``: each row's position in the whole table by ``order``, from 1.
 

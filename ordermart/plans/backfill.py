@@ -7,33 +7,42 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.dates import date_key, key_month, key_year_month
 from ordermart.functions.measures import total_net_revenue
+from ordermart.functions.text import MissingTokens
 from ordermart.model import cleaning
 from ordermart.model.star import build_fact
 from ordermart.plans.incremental import extend_dimensions
 from ordermart.schema import FACT
 from ordermart.session import concurrently
 from ordermart.sources.lock import exclusive_run
+from ordermart.sources.scratch import materialize
 from ordermart.sources.warehouse import Warehouse, order_months
 
+QUARANTINE = "backfill_quarantine"
 
-def replace_export_months(raw: DataFrame, target: str) -> DataFrame:
+
+def replace_export_months(
+    raw: DataFrame, target: str, namespace: str | None = None, missing: MissingTokens | None = None
+) -> DataFrame:
     """Give every month in which the export has a cleaned order exactly the export's orders.
 
-    Stored members keep their keys and the files of other months stay as they are. Returns
-    each month of the new fact, whether it was ``kept``, ``replaced`` or ``added``, and its size.
+    Stored members keep their keys and the files of other months stay as they are. Unreadable
+    orders are stored as ``backfill_quarantine``. ``missing`` defaults to the warehouse's setting.
+    Returns each month of the new fact, whether it was ``kept``, ``replaced`` or ``added``, and
+    its size.
     """
     spark = raw.sparkSession
     with exclusive_run(spark, target):
-        warehouse = Warehouse(spark, target)
+        warehouse = Warehouse(spark, target, namespace)
         before = warehouse.table(FACT)
-        readable, _ = concurrently(
-            spark, lambda: cleaning.readable_orders(raw), warehouse.arrange_by_month
-        )
-        price, keys, months = concurrently(
+        missing = warehouse.missing_tokens if missing is None else missing
+        firsts = materialize(cleaning.first_rows(raw, missing))
+        readable = cleaning.readable(firsts)
+        price, keys, months, _ = concurrently(
             spark,
             lambda: cleaning.median_price(readable),
             lambda: extend_dimensions(warehouse, cleaning.repair(readable, None), "row_no"),
             lambda: order_months(readable.withColumn("order_date_key", date_key("document_date"))),
+            lambda: warehouse.replace(QUARANTINE, cleaning.quarantined(firsts)),
         )
         warehouse.replace_months(build_fact(cleaning.repair(readable, price), keys), months)
         warehouse.publish()

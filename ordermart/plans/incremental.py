@@ -11,7 +11,7 @@ from ordermart.functions.dates import moment
 from ordermart.model import changes
 from ordermart.model.cleaning import readable, repair
 from ordermart.model.star import assign_surrogate_keys, build_fact, members
-from ordermart.operators.joins import join_null_safe, rows_with_keys, split_by_keys
+from ordermart.operators.joins import join_null_safe, rows_with_keys
 from ordermart.operators.windows import running_sum, split_window
 from ordermart.schema import DIMENSIONS, FACT, VERSION_COLUMNS, Dimension
 from ordermart.session import concurrently, for_each
@@ -53,23 +53,30 @@ def extend_dimensions(
     warehouse: Warehouse, orders: DataFrame, order: str
 ) -> dict[Dimension, DataFrame]:
     """Append the members of ``orders`` that are new, and return the keys of all of them."""
-    floors = key_floors(warehouse)
+    spark = warehouse.spark
 
-    def extend(dimension: Dimension) -> DataFrame:
-        stored = warehouse.read(dimension.table)
+    def match(dimension: Dimension) -> DataFrame:
         seen = materialize(members(orders, dimension, order))
-        known = materialize(changes.key_map(stored, dimension, seen))
-        unknown = join_null_safe(seen, known, [dimension.natural_id], "left_anti")
+        known = changes.key_map(warehouse.read(dimension.table), dimension, seen)
+        return materialize(join_null_safe(seen, known, [dimension.natural_id]))
+
+    floors, matched = concurrently(
+        spark, lambda: key_floors(warehouse), lambda: for_each(spark, DIMENSIONS, match)
+    )
+
+    def extend(dimension: Dimension) -> DataFrame:
+        is_new, columns = F.isnull(dimension.key), [dimension.natural_id, dimension.key]
+        unknown, known = (matched[dimension].where(wanted) for wanted in (is_new, ~is_new))
         added = assign_surrogate_keys(unknown, dimension, order, after=floors[dimension])
-        appended = warehouse.append(dimension.table, added)
-        return known.unionByName(appended.select(known.columns))
+        return known.select(columns).union(warehouse.append(dimension.table, added).select(columns))
 
-    return for_each(warehouse.spark, DIMENSIONS, extend)
+    return for_each(spark, DIMENSIONS, extend)
 
 
 def overwrite_dimension(warehouse: Warehouse, dimension: Dimension, feed: DataFrame) -> DataFrame:
     """Give members the attributes of their newest change. Returns each row with its ``action``."""
-    usable = repair(readable(changes.parse_changes(feed)), fill_price=None)
+    parsed = changes.parse_changes(feed, warehouse.missing_tokens)
+    usable = repair(readable(parsed), fill_price=None)
     needed = dimension.natural_id, *dimension.attributes, *VERSION_COLUMNS
     floors, described = concurrently(
         warehouse.spark, lambda: key_floors(warehouse), lambda: materialize(usable.select(*needed))
@@ -80,10 +87,11 @@ def overwrite_dimension(warehouse: Warehouse, dimension: Dimension, feed: DataFr
     return merged
 
 
-def merge_changes(warehouse: Warehouse, parsed: DataFrame) -> None:
+def merge_changes(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
     """Merge parsed changes: new members first, then the orders. Unusable ones are quarantined.
 
-    Repeated and outdated changes have no effect. The caller publishes.
+    Repeated and outdated changes have no effect. Returns the fact rows that were written for
+    the changes. The caller publishes.
     """
 
     def quarantine() -> None:
@@ -100,20 +108,11 @@ def merge_changes(warehouse: Warehouse, parsed: DataFrame) -> None:
         lambda: extend_dimensions(warehouse, usable, "change_no"),
         quarantine,
     )
-    warehouse.merge_orders(build_fact(changes.latest_changes(parsed, price), keys, VERSION_COLUMNS))
-
+    latest = changes.latest_changes(parsed, price)
+    return warehouse.merge_orders(build_fact(latest, keys, VERSION_COLUMNS))
 
-def with_actions(merged: DataFrame, before: DataFrame, parsed: DataFrame) -> DataFrame:
-    """The ``merged`` fact with each order's ``action``: ``kept``, ``updated`` or ``inserted``."""
-    usable = readable(parsed)
-    changed, kept = split_by_keys(merged, usable, ["order_id"])
-    labelled = before.selectExpr("order_id", "'updated' AS action")
-    known = rows_with_keys(labelled, usable, ["order_id"])
-    changed = changed.join(known, "order_id", "left").fillna({"action": "inserted"})
-    return kept.withColumn("action", F.lit("kept")).unionByName(changed)
 
-
-def export_audit(parsed: DataFrame, versioned_fact: DataFrame) -> DataFrame:
+def export_audit(parsed: DataFrame, versioned_fact: DataFrame, rows_before: int) -> DataFrame:
     """What each export in ``parsed`` does to the fact when they are loaded one after another."""
     version = F.struct(*VERSION_COLUMNS)
     offers = readable(parsed).groupBy("order_id", "exported_at").agg(F.max(version).alias("offer"))
@@ -137,11 +136,12 @@ def export_audit(parsed: DataFrame, versioned_fact: DataFrame) -> DataFrame:
     )
     counts = deliveries.join(outcomes, "exported_at", "left").fillna(0)
     audit = split_window(counts, [], ["exported_at"], fact_rows=running_sum("inserted"))
-    rows_before = versioned_fact.groupBy().count().scalar()
     return audit.withColumn("fact_rows", rows_before + F.col("fact_rows"))
 
 
-def load_new_exports(feed: DataFrame, target: str, through: datetime | None = None) -> Warehouse:
+def load_new_exports(
+    feed: DataFrame, target: str, through: datetime | None = None, namespace: str | None = None
+) -> Warehouse:
     """Load the exports after the last one loaded, up to ``through``, and audit each.
 
     The tables, the audit and the mark of the last export are published together, so a run
@@ -149,32 +149,35 @@ def load_new_exports(feed: DataFrame, target: str, through: datetime | None = No
     """
     spark = feed.sparkSession
     with exclusive_run(spark, target):
-        warehouse = Warehouse(spark, target)
+        warehouse = Warehouse(spark, target, namespace)
         due = pending_exports(feed, warehouse)
         if through:
             due = due.where(F.col("exported_at") <= moment(through))
         last = due.agg(F.max("exported_at")).first()[0]
-        if last:
-            parsed, before = materialize(changes.parse_changes(due)), warehouse.versioned_fact()
-            concurrently(
-                spark,
-                lambda: warehouse.append(EXPORT_AUDIT, export_audit(parsed, before)),
-                lambda: merge_changes(warehouse, parsed),
-            )
-            warehouse.marks[LOADED_THROUGH] = last.isoformat()
-            warehouse.publish()
+        if not last:
+            warehouse.update_views()
+            return warehouse
+        parsed = materialize(changes.parse_changes(due, warehouse.missing_tokens))
+        before = warehouse.versioned_fact()
+        rows_before = warehouse.fact_marks.get("rows") or before.count()
+        audit, _ = concurrently(
+            spark,
+            lambda: warehouse.append(EXPORT_AUDIT, export_audit(parsed, before, rows_before)),
+            lambda: merge_changes(warehouse, parsed),
+        )
+        warehouse.fact_marks["rows"] = audit.agg(F.max("fact_rows")).first()[0]
+        warehouse.marks[LOADED_THROUGH] = last.isoformat()
+        warehouse.publish()
         return warehouse
 
 
-def catch_up(feed: DataFrame, target: str, runs: int) -> Warehouse:
+def catch_up(feed: DataFrame, target: str, runs: int, namespace: str | None = None) -> Warehouse:
     """Load a backlog of exports in ``runs`` equal spans of time, so a failure costs only one."""
-    warehouse = Warehouse(feed.sparkSession, target)
-    backlog = pending_exports(feed, warehouse)
+    backlog = pending_exports(feed, Warehouse(feed.sparkSession, target))
     first, last = backlog.agg(F.min("exported_at"), F.max("exported_at")).first()
-    if first:
-        for run in range(1, runs + 1):
-            warehouse = load_new_exports(feed, target, first + (last - first) * run / runs)
-    return warehouse
+    for run in range(1, runs if first else 0):
+        load_new_exports(feed, target, first + (last - first) * run / runs, namespace)
+    return load_new_exports(feed, target, last, namespace)
 
 
 def pending_exports(feed: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -5,22 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.schema import LINES_SCHEMA, STAGING_SCHEMA
+from ordermart.session import concurrently
 from ordermart.sources import landed_files
 from ordermart.sources.lock import exclusive_run
 from ordermart.sources.scratch import materialize
-from ordermart.sources.store import TableStore, publish_tables
+from ordermart.sources.store import TableStore
 
 FILES, STAGING, QUARANTINE = "files", "staging", "quarantine"
 
 
-def ingested_tables(lines: DataFrame, strict: bool = False) -> dict[str, DataFrame]:
-    """Every file's verdict, and each data line of the accepted ones as staged or quarantined."""
-    files = materialize(landed_files.inspect_files(lines))
+def judge_files(
+    lines: DataFrame, unread: DataFrame | None = None, strict: bool = False
+) -> DataFrame:
+    """The verdicts on the files of ``lines`` and on ``unread`` ones; ``strict`` stops on a refusal."""
+    files = landed_files.inspect_files(lines)
+    files = materialize(files if unread is None else files.unionByName(unread))
     if strict:
         landed_files.require_accepted(files)
-    rows, malformed = landed_files.split_lines(lines, files)
+    return files
+
+
+def store_files(store: TableStore, lines: DataFrame, files: DataFrame, append: bool) -> None:
+    """Store every verdict, and each data line of the accepted files as staged or quarantined."""
+    destination = F.when(F.col("malformed"), QUARANTINE).otherwise(STAGING)
+    split = landed_files.split_lines(lines, files).withColumn("table", destination)
+    tables = {STAGING: STAGING_SCHEMA, QUARANTINE: LINES_SCHEMA}
     verdicts = files.select(*landed_files.VERDICT_COLUMNS)
-    return {FILES: verdicts, STAGING: rows, QUARANTINE: malformed}
+    concurrently(
+        store.spark,
+        lambda: store.route(split.drop("malformed"), "table", tables, append),
+        lambda: (store.append if append else store.replace)(FILES, verdicts),
+    )
 
 
 def ingest_files(
@@ -31,8 +47,11 @@ def ingest_files(
     ``strict`` stops, before anything is published, if a file is refused.
     """
     with exclusive_run(spark, target):
-        tables = ingested_tables(landed_files.read_lines(spark, landing), strict)
-        return publish_tables(spark, target, **tables)
+        store, lines = TableStore(spark, target), landed_files.read_lines(spark, landing)
+        files = judge_files(lines, landed_files.unread_files(spark, landing), strict)
+        store_files(store, lines, files, append=False)
+        store.publish()
+        return store
 
 
 def ingest_report(store: TableStore) -> DataFrame:

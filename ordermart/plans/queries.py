@@ -6,18 +6,17 @@ without one; a warehouse there that is new starts out as the data folder's star.
 
 from __future__ import annotations
 
-from contextlib import nullcontext
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermart.model.changes import parse_changes
-from ordermart.plans import backfill, incremental, staged_load, summaries
-from ordermart.quality.loads import load_audit
-from ordermart.schema import CUSTOMER, FACT
+from ordermart.operators.joins import join_null_safe
+from ordermart.operators.merge import upsert
+from ordermart.plans import backfill, incremental, key_repair, staged_load, summaries
+from ordermart.schema import CUSTOMER, DIMENSIONS, FACT, VERSION_COLUMNS
 from ordermart.sources import landed_files
-from ordermart.sources.database import Database, embedded_database
 from ordermart.sources.lock import exclusive_run
-from ordermart.sources.scratch import checkpoint, materialize, scratch_folder
+from ordermart.sources.scratch import materialize, scratch_folder
 from ordermart.sources.tables import Tables
 
 
@@ -35,20 +34,6 @@ def transform_to_star(spark: SparkSession, data_dir: str, output: str | None = N
     return staged_load.stage_star(star, output or scratch_folder(spark)).read(FACT)
 
 
-def load_sql_database(
-    spark: SparkSession, data_dir: str, database: Database | None = None
-) -> DataFrame:
-    """Rehearse publishing the star to a database, by default an embedded one, and audit it.
-
-    It is loaded twice, as on two days, to show that a refill neither doubles nor alters rows.
-    """
-    star = Tables(spark, data_dir).star()
-    with nullcontext(database) if database else embedded_database(spark) as target:
-        target.refill_star(star)
-        target.refill_star(star)
-        return checkpoint(load_audit(target.read_star(like=star)).drop("total_loaded"))
-
-
 def upsert_dim_customer(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the change feed into the customer dimension: attributes change, keys don't."""
     tables = Tables(spark, data_dir)
@@ -63,12 +48,12 @@ def upsert_fact_sales(spark: SparkSession, data_dir: str, output: str | None = N
     """Merge the change feed into the star. Returns the fact, with what became of each order."""
     tables = Tables(spark, data_dir)
     warehouse = tables.branch(output)
-    parsed = materialize(parse_changes(tables.feed))
+    parsed = materialize(parse_changes(tables.feed, warehouse.missing_tokens))
     with exclusive_run(spark, warehouse.root):
-        incremental.merge_changes(warehouse, parsed)
-        warehouse.fold_changes()
+        before = warehouse.versioned_fact()
+        written = incremental.merge_changes(warehouse, parsed)
         warehouse.publish()
-    return incremental.with_actions(warehouse.table(FACT), tables.fact, parsed)
+    return upsert(before, written, ["order_id"], VERSION_COLUMNS).drop(*VERSION_COLUMNS)
 
 
 def incremental_daily_load(
@@ -78,7 +63,7 @@ def incremental_daily_load(
     tables = Tables(spark, data_dir)
     warehouse = incremental.catch_up(tables.feed, tables.branch(output).root, runs)
     if incremental.EXPORT_AUDIT not in warehouse:
-        return incremental.export_audit(parse_changes(tables.feed), warehouse.versioned_fact())
+        return incremental.export_audit(parse_changes(tables.feed), warehouse.versioned_fact(), 0)
     return warehouse.read(incremental.EXPORT_AUDIT)
 
 
@@ -90,6 +75,19 @@ def replace_export_months(
     return backfill.replace_export_months(tables.raw, tables.branch(output).root)
 
 
+def repair_warehouse_keys(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Merge members entered twice and mend broken keys. Returns the keys of every order."""
+    warehouse = Tables(spark, data_dir).branch(output)
+    with exclusive_run(spark, warehouse.root):
+        repairs = key_repair.repair_keys(warehouse)
+        warehouse.publish()
+    counts = repairs.groupBy("order_id").agg(F.expr("int(count(*)) AS repaired_keys"))
+    keys = warehouse.table(FACT).select("order_id", *(dimension.key for dimension in DIMENSIONS))
+    return join_null_safe(keys, counts, ["order_id"]).fillna({"repaired_keys": 0})
+
+
 def maintain_monthly_kpis(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

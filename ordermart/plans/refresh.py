@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.errors import DataRejected, TargetBusy
+from ordermart.functions.text import MISSING_TOKENS, MissingTokens
 from ordermart.model import cleaning
 from ordermart.model.star import build_dimension, build_fact
 from ordermart.quality import loads, rules
 from ordermart.quality.catalog import export_rules
-from ordermart.schema import DIMENSIONS, FACT, Dimension
+from ordermart.schema import DIMENSIONS, FACT, STAR_SCHEMAS, Dimension
 from ordermart.session import concurrently, for_each
 from ordermart.sources.csv_files import read_export, require_non_empty
 from ordermart.sources.files import FileSystem
@@ -34,12 +35,16 @@ _FILES_DIGEST = "bit_xor(xxhash64(path, length, modificationTime))"
 
 
 class RefreshFailed(Exception):
-    """A step failed and the later ones were skipped. ``record`` holds what the run stored."""
+    """A step failed and the later ones were skipped. ``record`` holds what the run stored.
+
+    ``rejected`` tells bad data, with its number of ``problems``, from a crash, which has none.
+    """
 
     def __init__(self, step: str, cause: Exception, record: TableStore):
         super().__init__(f"Step '{step}' failed: {cause} (see {record.root})")
         self.step = step
-        self.problems = cause.problems if isinstance(cause, DataRejected) else 1
+        self.rejected = isinstance(cause, DataRejected)
+        self.problems = cause.problems if self.rejected else None
         self.record = record
 
 
@@ -49,13 +54,13 @@ class DailyRefresh:
 
     With the ``strict`` gate, a Critical quality failure or an unreadable order stops the run
     before the load; with ``report`` they are only recorded. ``bounds`` are the row counts
-    expected of the tables. They are checked once these are published, or with ``hold_back``
-    already before. ``read_options`` go to :func:`read_export`.
+    expected of the tables. ``missing`` names the tokens that stand for "no value", and
+    ``read_options`` go to :func:`read_export`. Given a ``namespace``, SQL finds the tables there.
 
     Each run keeps a record under ``target/runs``: its finished steps and the tables
-    ``quality_report``, ``quality_summary``, ``quarantine`` and ``load_counts``. Started again
-    on the same export, it goes on from the first unfinished step. Readers get the old
-    warehouse until all five new tables are written and counted.
+    ``export``, ``quality_report``, ``quality_summary``, ``quarantine`` and ``load_counts``.
+    Started again on the same export, it goes on from the first unfinished step. Readers get the
+    old warehouse until all five new tables are written, counted and within their bounds.
     """
 
     spark: SparkSession
@@ -63,7 +68,8 @@ class DailyRefresh:
     target: str
     gate: Literal["strict", "report"] = "strict"
     bounds: loads.Bounds | None = None
-    hold_back: bool = False
+    namespace: str | None = None
+    missing: MissingTokens = MISSING_TOKENS
     read_options: Mapping[str, Any] = field(default_factory=dict)
     retries: int = 2
     retry_delay_seconds: float = 300
@@ -76,6 +82,8 @@ class DailyRefresh:
         """Do the unfinished steps and return the run's record, or raise :class:`RefreshFailed`."""
         with exclusive_run(self.spark, self.target):
             folder = f"{self.target}/runs/{self._run_name()}"
+            if "validate" in TableStore(self.spark, folder).marks.get("finished", []):
+                Warehouse(self.spark, self.target, self.namespace).update_views()
             actions = self.extract, self.check_quality, self.transform, self.load, self.validate
             for step, action in zip(STEPS, actions):
                 try:
@@ -85,18 +93,20 @@ class DailyRefresh:
             return TableStore(self.spark, folder)
 
     def extract(self, record: TableStore) -> None:
-        """Stop on an export that lacks columns or rows."""
-        require_non_empty(self._raw())
+        """Parse the export, once for all later steps. Stop if it lacks columns or rows."""
+        record.replace("export", read_export(self.spark, self.export, **self.read_options))
+        require_non_empty(record.read("export"))
 
     def check_quality(self, record: TableStore) -> None:
         """Run every check and store the report, and only then let the gate decide."""
-        report = rules.publish_report(record, rules.report(self._raw(), export_rules()))
+        graded = rules.report(record.read("export"), export_rules(self.missing))
+        report = rules.publish_report(record, graded)
         if self.gate == "strict":
             rules.gate(report)
 
     def transform(self, record: TableStore) -> None:
         """Keep each order's parsed first row, quarantine the unreadable, and find the median."""
-        record.replace("first_rows", cleaning.first_rows(self._raw()))
+        record.replace("first_rows", cleaning.first_rows(record.read("export"), self.missing))
         firsts = record.read("first_rows")
         orders = cleaning.readable(firsts)
         record.marks["fill_price"], record.marks["orders"], _ = concurrently(
@@ -109,11 +119,8 @@ class DailyRefresh:
             cleaning.require_readable(record.read("quarantine"))
 
     def load(self, record: TableStore) -> None:
-        """Write the dimensions, then the fact, count what arrived, and publish all five."""
+        """Write the dimensions, then the fact, and count what arrived. Nobody sees them yet."""
         warehouse = Warehouse(self.spark, self.target)
-        run_name = record.root.rpartition("/")[2]
-        if _publisher(warehouse) == run_name:
-            return
         readable = cleaning.readable(record.read("first_rows"))
         orders = cleaning.repair(readable, record.marks["fill_price"])
 
@@ -125,10 +132,7 @@ class DailyRefresh:
         self.write_fact(warehouse, orders)
 
         _check_arrival(record, warehouse, {**record.marks["members"], FACT: record.marks["orders"]})
-        if self.hold_back:
-            self._check_bounds(warehouse)
-        warehouse.marks["refresh"] = {"run": run_name, "version": warehouse.version + 1}
-        warehouse.publish()
+        record.marks["star"] = {name: warehouse.entries[name] for name in STAR_SCHEMAS}
 
     def write_dimensions(self, warehouse: Warehouse, orders: DataFrame) -> dict[str, int]:
         """Write the four dimensions and return how many rows were built for each."""
@@ -144,15 +148,18 @@ class DailyRefresh:
         warehouse.replace_fact(build_fact(orders, {d: warehouse.read(d.table) for d in DIMENSIONS}))
 
     def validate(self, record: TableStore) -> None:
-        """Raise the alarm if a published table's row count is outside its bounds."""
-        self._check_bounds(Warehouse(self.spark, self.target))
-
-    def _check_bounds(self, warehouse: Warehouse) -> None:
+        """Publish the five tables together, unless the row count of one is outside its bounds."""
+        warehouse = Warehouse(self.spark, self.target, self.namespace)
+        run_name = record.root.rpartition("/")[2]
+        if _publisher(warehouse) == run_name:
+            warehouse.update_views()
+            return
+        warehouse.take_star(record.marks["star"])
         if self.bounds:
             loads.require_row_counts(loads.row_count_report(warehouse.star(), self.bounds))
-
-    def _raw(self) -> DataFrame:
-        return read_export(self.spark, self.export, **self.read_options)
+        warehouse.marks["missing_tokens"] = self.missing
+        warehouse.marks["refresh"] = {"run": run_name, "version": warehouse.version + 1}
+        warehouse.publish()
 
     def _attempt(self, folder: str, step: str, action: Callable[[TableStore], None]) -> None:
         for retries_left in range(self.retries, -1, -1):
@@ -180,7 +187,7 @@ class DailyRefresh:
         if FileSystem(self.spark, self.export).last_matching(self.export):
             files = self.spark.read.format("binaryFile").load(self.export)
             (listing,) = files.selectExpr(_FILES_DIGEST).first()
-        settings = listing, self.gate, sorted(self.read_options.items()), self.bounds
+        settings = listing, self.gate, sorted(self.read_options.items()), self.bounds, self.missing
         digest = hashlib.sha256(repr(settings).encode()).hexdigest()[:16]
         warehouse = Warehouse(self.spark, self.target)
         publisher = _publisher(warehouse)

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermart.functions.text import MISSING_TOKENS, MissingTokens
 from ordermart.model import cleaning
 from ordermart.model.star import build_dimension, build_fact
 from ordermart.quality.loads import load_audit
@@ -18,12 +19,14 @@ from ordermart.sources.store import TableStore
 from ordermart.sources.warehouse import Warehouse
 
 LOAD_AUDIT = "load_audit"
+QUARANTINE = "quarantine"
 
 
-def build_star(raw: DataFrame) -> dict[str, DataFrame]:
-    """The five tables for an export's readable orders. The export is cleaned only once."""
+def build_star(raw: DataFrame, missing: MissingTokens = MISSING_TOKENS) -> dict[str, DataFrame]:
+    """The five tables for an export's readable orders, and the ``quarantine`` for the others."""
     spark = raw.sparkSession
-    readable = cleaning.readable_orders(raw)
+    firsts = materialize(cleaning.first_rows(raw, missing))
+    readable = cleaning.readable(firsts)
     unpriced = cleaning.repair(readable, fill_price=None)
     fill_price, dimensions = concurrently(
         spark,
@@ -31,45 +34,51 @@ def build_star(raw: DataFrame) -> dict[str, DataFrame]:
         lambda: for_each(spark, DIMENSIONS, lambda d: materialize(build_dimension(unpriced, d))),
     )
     fact = build_fact(cleaning.repair(readable, fill_price), dimensions)
-    return {**{dimension.table: table for dimension, table in dimensions.items()}, FACT: fact}
+    tables = {dimension.table: table for dimension, table in dimensions.items()}
+    return {**tables, FACT: fact, QUARANTINE: cleaning.quarantined(firsts)}
 
 
 def stage_star(star: Mapping[str, DataFrame], folder: str) -> TableStore:
-    """Publish the five tables as CSV in place of any staged before, marking ``fact_rows``."""
+    """Publish the tables as CSV in place of any staged before, marking ``fact_rows``."""
     spark = star[FACT].sparkSession
     with exclusive_run(spark, folder):
         staging = TableStore(spark, folder)
-        for_each(spark, STAR_SCHEMAS, lambda name: staging.replace(name, star[name], "csv"))
+        for_each(spark, star, lambda name: staging.replace(name, star[name], "csv"))
         staging.marks["fact_rows"] = staging.read(FACT).count()
         staging.publish()
         return staging
 
 
-def read_staged(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def read_staged(
+    spark: SparkSession, folder: str, missing: MissingTokens = MISSING_TOKENS
+) -> dict[str, DataFrame]:
     """The tables from :func:`stage_star`, or else from files named like ``fact_sales.csv``."""
     staging = TableStore(spark, folder)
 
     def read(name: str) -> DataFrame:
         path = staging.folders(name) if name in staging else f"{folder}/{name}.csv"
-        return read_columns(spark, path, STAR_SCHEMAS[name])
+        return read_columns(spark, path, STAR_SCHEMAS[name], missing)
 
     return for_each(spark, STAR_SCHEMAS, read)
 
 
 def load_staged(
-    spark: SparkSession, folder: str, target: str, namespace: str | None = None
+    spark: SparkSession,
+    folder: str,
+    target: str,
+    namespace: str | None = None,
+    missing: MissingTokens = MISSING_TOKENS,
 ) -> Warehouse:
     """Replace the warehouse at ``target`` from staged CSV, storing a ``load_audit`` with it.
 
     Given a ``namespace``, SQL can then query the tables under that name.
     """
     with exclusive_run(spark, target):
-        staged = read_staged(spark, folder)
-        warehouse = Warehouse(spark, target)
+        staged = read_staged(spark, folder, missing)
+        warehouse = Warehouse(spark, target, namespace)
+        warehouse.marks["missing_tokens"] = missing
         for_each(spark, DIMENSIONS, lambda d: warehouse.replace(d.table, staged[d.table]))
         warehouse.replace_fact(staged[FACT])
         warehouse.replace(LOAD_AUDIT, load_audit(warehouse.star()))
         warehouse.publish()
-        if namespace:
-            warehouse.register(namespace)
         return warehouse

@@ -1,7 +1,8 @@
 """Stored KPI summaries that follow the change feed without being recomputed.
 
 A changed order's old contribution is taken out of its group and the new one put in. Revenue
-is kept as a decimal, so taking an amount out again leaves no floating-point residue.
+is kept as two decimals, whole dollars and their fraction. No digit is lost at either end, and
+taking an amount out again leaves no floating-point residue.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions.dates import key_month
+from ordermart.functions.dates import key_month, moment
 from ordermart.functions.measures import order_revenue
 from ordermart.model import changes
 from ordermart.operators.joins import join_null_safe
@@ -27,6 +28,11 @@ MONTHLY_GROUPS = ("order_month", "profit_center")
 
 # The order versions that have gone into a summary.
 APPLIED = "applied_versions"
+# The size and checksum of each export that has.
+SEEN_EXPORTS = "seen_exports"
+
+NET_REVENUE = "double(dollars) + double(fraction) AS net_revenue"
+_AMOUNTS = ("dollars", "fraction")
 
 
 def contributions(orders: DataFrame, *columns: Column | str) -> DataFrame:
@@ -35,7 +41,8 @@ def contributions(orders: DataFrame, *columns: Column | str) -> DataFrame:
         "order_id",
         *columns,
         F.expr("int(fulfillment_status <=> 'Delivered') AS delivered"),
-        order_revenue().cast("decimal(38,8)").alias("net_revenue"),
+        (order_revenue() - order_revenue() % 1).cast("decimal(38,0)").alias("dollars"),
+        (order_revenue() % 1).cast("decimal(38,24)").alias("fraction"),
     )
 
 
@@ -44,7 +51,7 @@ def signed_sums(signed: DataFrame, groups: Sequence[str]) -> DataFrame:
     return signed.groupBy(*groups).agg(
         F.expr("sum(sign) AS orders"),
         F.expr("sum(sign * delivered) AS delivered"),
-        F.expr("sum(if(sign > 0, net_revenue, -net_revenue)) AS net_revenue"),
+        *(F.expr(f"sum(if(sign > 0, {name}, -{name})) AS {name}") for name in _AMOUNTS),
     )
 
 
@@ -70,15 +77,16 @@ def revise_summary(
     concurrently(
         store.spark,
         lambda: store.replace(name, sums.where("orders > 0")),
-        lambda: store.append(APPLIED, signed.where("sign > 0").drop("sign")),
+        lambda: store.append(APPLIED, signed.where("sign > 0").drop("sign"), cluster_by="order_id"),
     )
 
 
 def maintain_monthly_kpis(fact: DataFrame, feed: DataFrame, target: str) -> DataFrame:
     """Apply ``feed`` to the summary of ``fact`` by order month and profit center at ``target``.
 
-    The first run builds the summary. Later ones only look up the changed orders in ``fact``,
-    which must be the same fact as then. Returns the summary with each group's earlier count.
+    The first run builds the summary. Later ones parse only the exports that are new or have
+    grown, and look up their orders in ``fact``, which must be the same fact as then. Returns
+    the summary with each group's earlier count.
     """
     spark = fact.sparkSession
     baseline = contributions(fact, key_month().alias("order_month"), "profit_center")
@@ -94,7 +102,8 @@ def maintain_monthly_kpis(fact: DataFrame, feed: DataFrame, target: str) -> Data
             store.publish()
         before = store.read(MONTHLY_KPIS).selectExpr(*MONTHLY_GROUPS, "orders AS orders_before")
 
-        latest = changes.latest_changes(changes.parse_changes(feed), store.marks["fill_price"])
+        parsed = changes.parse_changes(_unseen_exports(store, feed))
+        latest = changes.latest_changes(parsed, store.marks["fill_price"])
         month = F.expr("trunc(date(document_date), 'month') AS order_month")
         candidates = contributions(latest, *VERSION_COLUMNS, month, "profit_center")
         revise_summary(store, MONTHLY_KPIS, MONTHLY_GROUPS, candidates, baseline)
@@ -105,5 +114,17 @@ def maintain_monthly_kpis(fact: DataFrame, feed: DataFrame, target: str) -> Data
         "coalesce(orders_before, 0) AS orders_before",
         "orders",
         "delivered",
-        "double(net_revenue) AS net_revenue",
+        NET_REVENUE,
+    )
+
+
+def _unseen_exports(store: TableStore, feed: DataFrame) -> DataFrame:
+    """The feed from its earliest export that the store has not seen as it is now."""
+    exports = feed.groupBy("exported_at").agg(
+        F.expr("count(*) AS deliveries"),
+        F.expr("sum(cast(xxhash64(change_no) AS decimal(20))) AS checksum"),
     )
+    if SEEN_EXPORTS in store:
+        exports = exports.join(store.read(SEEN_EXPORTS), exports.columns, "left_anti")
+    earliest = store.append(SEEN_EXPORTS, exports).agg(F.min("exported_at")).first()[0]
+    return feed.where(F.col("exported_at") >= moment(earliest))

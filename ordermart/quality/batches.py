@@ -35,5 +35,6 @@ def publish_by_gate(store: TableStore, raw: DataFrame, verdicts: DataFrame) -> N
     )
     batched = raw.withColumn("batch", null_if_missing("sap_batch_id"))
     gated = lookup(batched, gates, ["batch"], spread_by="row_no").drop("batch")
-    store.route(gated, "destination", ["passing_rows", "failing_rows"])
+    tables = dict.fromkeys(["passing_rows", "failing_rows"], gated.drop("destination").schema)
+    store.route(gated, "destination", tables)
     store.publish()

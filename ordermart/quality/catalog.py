@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.repairs import STATUS_SPELLINGS, STATUSES
-from ordermart.functions.text import is_present, null_if_missing, to_number, to_timestamp
+from ordermart.functions.text import (
+    MISSING_TOKENS,
+    MissingTokens,
+    is_present,
+    null_if_missing,
+    to_number,
+    to_timestamp,
+)
 from ordermart.model.cleaning import clean_orders
 from ordermart.model.star import with_attributes
 from ordermart.quality.rules import CRITICAL, HIGH, MEDIUM, RowRule, Rule, UniqueRule, report
@@ -38,21 +45,22 @@ MANDATORY_VALUES = {
 }
 
 
-def row_rules() -> list[Rule]:
+def row_rules(missing: MissingTokens = MISSING_TOKENS) -> list[Rule]:
     """The eight checks that an exported row passes or fails on its own."""
-    status = F.coalesce("fulfillment_status", F.lit(""))
+    status = F.coalesce(null_if_missing("fulfillment_status", missing), F.lit(""))
     two_dates = F.isnotnull(to_timestamp("document_date")) & F.isnotnull(to_timestamp("ship_date"))
     return [
-        *(RowRule(f"NULL {c}", weight, is_present(c)) for c, weight in MANDATORY_VALUES.items()),
+        *(RowRule(f"NULL {c}", w, is_present(c, missing)) for c, w in MANDATORY_VALUES.items()),
         RowRule("Valid fulfillment_status", HIGH, status.isin(*STATUSES, *STATUS_SPELLINGS)),
         RowRule("unit_price_usd >= 0", HIGH, to_number("unit_price_usd") >= 0),
         RowRule("Valid date formats", HIGH, two_dates),
     ]
 
 
-def export_rules() -> list[Rule]:
+def export_rules(missing: MissingTokens = MISSING_TOKENS) -> list[Rule]:
     """The nine checks that decide whether a full export may be loaded."""
-    return [*row_rules(), UniqueRule("ORDER_ID unique", CRITICAL, null_if_missing("order_id"))]
+    order_id = null_if_missing("order_id", missing)
+    return [*row_rules(missing), UniqueRule("ORDER_ID unique", CRITICAL, order_id)]
 
 
 def plausibility_rules() -> list[Rule]:

@@ -4,12 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.dates import hours_between
-from ordermart.functions.text import is_present, null_if_missing, to_number, to_timestamp
-from ordermart.model.cleaning import blank_missing
+from ordermart.functions.text import (
+    MissingTokens,
+    is_present,
+    null_if_missing,
+    to_number,
+    to_timestamp,
+)
+from ordermart.model.cleaning import blank_missing, first_rows, readable
 from ordermart.operators.dedup import mark_repeats
 from ordermart.operators.joins import lookup
 from ordermart.schema import DIMENSIONS, EXPORT_COLUMNS
@@ -92,6 +98,30 @@ def dimension_conflicts(orders: DataFrame) -> DataFrame:
     return conflicts.where("distinct_values > 1")
 
 
+def missing_token_audit(raw: DataFrame, missing: MissingTokens) -> DataFrame:
+    """Per column, the tokens that the default or the setting ``missing`` would erase.
+
+    ``read_as_missing`` is what the setting does with the ``export_cells`` that hold a token, and
+    ``kept_cells`` counts those that are still there once the export has been cleaned with it.
+    """
+
+    def token_cells(df: DataFrame, count: str) -> DataFrame:
+        def cell(name: str) -> Column:
+            erased = ~is_present(name, missing)
+            found = F.struct(F.lit(name), F.col(name).alias("token"), erased.alias("erased"))
+            return F.when(F.isnotnull(name) & (erased | ~is_present(name)), found)
+
+        cells = (cell(name) for name, kind in df.dtypes if name in EXPORT_COLUMNS and kind == "string")
+        key = "column_name", "token", "read_as_missing"
+        found = df.select(F.inline(F.array_compact(F.array(*cells))).alias(*key))
+        return found.groupBy(*key).agg(F.count("*").alias(count))
+
+    exported = token_cells(raw, "export_cells")
+    kept = token_cells(readable(first_rows(raw, missing)), "kept_cells")
+    both = exported.join(kept, kept.columns[:-1], "left").fillna({"kept_cells": 0})
+    return both.select("column_name", "token", "export_cells", "read_as_missing", "kept_cells")
+
+
 def id_variants(raw: DataFrame) -> DataFrame:
     """The natural ids that are another spelling of a commoner one, their ``usual_id``.
 

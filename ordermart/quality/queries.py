@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.functions.text import null_if_missing
+from ordermart.functions.text import MissingTokens, null_if_missing, sparing
 from ordermart.model.cleaning import unfilled_orders
 from ordermart.quality import batches, catalog, loads, outliers, profiles, rules
 from ordermart.schema import STAR_SCHEMAS
@@ -15,6 +15,9 @@ from ordermart.sources.scratch import materialize
 from ordermart.sources.store import open_store
 from ordermart.sources.tables import Tables, stored_name
 
+# North America and Namibia are real places.
+SPARING_PLACES = sparing(region=["NA"], country=["NA"])
+
 
 def quality_report(
     spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
@@ -113,3 +116,10 @@ def validate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the warehouse's primary, natural and foreign keys."""
     report = loads.key_report(Tables(spark, data_dir).star())
     return report.replace({name: stored_name(name) for name in STAR_SCHEMAS}, subset="table_name")
+
+
+def missing_token_audit(
+    spark: SparkSession, data_dir: str, missing: MissingTokens = SPARING_PLACES
+) -> DataFrame:
+    """Which export values are erased as missing, and which real ones a setting spares."""
+    return profiles.missing_token_audit(Tables(spark, data_dir).raw, missing)

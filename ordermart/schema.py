@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql.types import (
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -16,7 +17,7 @@ from pyspark.sql.types import (
 )
 
 _TEXT, _INT, _LONG = StringType(), IntegerType(), LongType()
-_DOUBLE, _TIME = DoubleType(), TimestampNTZType()
+_DOUBLE, _DAY, _TIME = DoubleType(), DateType(), TimestampNTZType()
 
 
 def _table(**columns: DataType) -> StructType:
@@ -154,3 +155,21 @@ STAR_SCHEMAS = {
 }
 
 FACT_COLUMNS = tuple(STAR_SCHEMAS[FACT].names)
+
+# Promises, deliveries, purchases and stock. They use the warehouse's keys, but no load writes them.
+SUPPLY_SCHEMAS = {
+    "scm_order_promises": _table(order_id=_TEXT, promised_date=_DAY),
+    "scm_deliveries": _table(delivery_no=_LONG, order_id=_TEXT, delivered_date=_DAY, quantity=_LONG),
+    "scm_purchase_orders": _table(
+        purchase_no=_LONG,
+        product_key=_LONG,
+        plant_key=_LONG,
+        vendor_key=_LONG,
+        ordered_date=_DAY,
+        due_date=_DAY,
+        received_date=_DAY,
+        quantity=_LONG,
+        unit_cost_usd=_DOUBLE,
+    ),
+    "scm_stock": _table(bin_no=_LONG, product_key=_LONG, plant_key=_LONG, on_hand=_LONG),
+}

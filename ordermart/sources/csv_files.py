@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermart.errors import DataRejected
-from ordermart.functions.text import MISSING_TOKENS, null_if_missing, to_iso_text
+from ordermart.functions.text import MISSING_TOKENS, MissingTokens, null_if_missing, to_iso_text
 from ordermart.operators.positions import number_rows, with_file_block
 from ordermart.schema import DATE_COLUMNS, EXPORT_COLUMNS, RAW_SCHEMA, REQUIRED_COLUMNS
+from ordermart.sources import split_csv
+
+# A file is shared among tasks if it is this many times the size that Spark would give to one.
+LARGE_FILE_SPLITS = 4
 
 _DIALECT = {
     "header": True,
@@ -57,12 +61,12 @@ def read_columns(
     spark: SparkSession,
     path: str | list[str],
     schema: StructType,
-    missing_tokens: Sequence[str] = MISSING_TOKENS,
+    missing: MissingTokens = MISSING_TOKENS,
 ) -> DataFrame:
     """The columns of ``schema``, by name and in their declared types; others are ignored."""
     text = require_columns(read_csv(spark, path), schema.names).select(schema.names)
     return text.withColumns(
-        {f.name: null_if_missing(f.name, missing_tokens).cast(f.dataType) for f in schema}
+        {f.name: null_if_missing(f.name, missing).cast(f.dataType) for f in schema}
     )
 
 
@@ -72,13 +76,25 @@ def read_export(
     """An order export as ``row_no`` and the twenty export columns, all still text.
 
     An export without a ``row_no`` column is numbered in order of file name and position.
-    ``date_format`` names the way it writes dates, if that is not ISO.
+    ``date_format`` names the way it writes dates, if that is not ISO. Large files are read by
+    many tasks, unless ``options`` for Spark's reader describe another dialect.
     """
     export = require_columns(read_csv(spark, path, **options), EXPORT_COLUMNS)
-    if "row_no" in export.columns:
-        export = export.withColumn("row_no", F.col("row_no").cast("long"))
-    else:
-        export = number_rows(with_file_block(export), "row_no", per_file=False)
+    numbered = "row_no" in export.columns
+    if not options and _has_large_file(spark, path):
+        dialect = {key: str(value) for key, value in _DIALECT.items() if key != "header"}
+        export = split_csv.read_records(spark, path, export.columns, dialect, "_row")
+    elif not numbered:
+        export = number_rows(with_file_block(export), "_row", per_file=False)
+    export = export.withColumn("row_no", F.col("row_no" if numbered else "_row").cast("long"))
     if date_format:
         export = export.withColumns({c: to_iso_text(c, date_format) for c in DATE_COLUMNS})
     return export.select(RAW_SCHEMA.names)
+
+
+def _has_large_file(spark: SparkSession, path: str) -> bool:
+    files = spark.read.format("binaryFile").load(path)
+    largest, total = files.agg(F.max("length"), F.sum("length")).first()
+    settings = spark._jsparkSession.sessionState().conf()
+    even_share = max(total // spark.sparkContext.defaultParallelism, settings.filesOpenCostInBytes())
+    return largest >= LARGE_FILE_SPLITS * min(even_share, settings.filesMaxPartitionBytes())

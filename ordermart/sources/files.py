@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -9,6 +10,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_BOOKKEEPING = re.compile(r"_SUCCESS|_(common_)?metadata|_(started|committed)_\d+|\..*\.crc")
+
 
 @dataclass(frozen=True)
 class FileInfo:
@@ -42,6 +45,17 @@ class FileSystem:
         found = self._system.globStatus(self._path(pattern))
         return found[len(found) - 1].getPath().toString() if found else None
 
+    def empty_files(self, folder: str) -> list[str]:
+        """The names of the files of zero bytes directly in ``folder``."""
+        listed = self._system.listStatus(self._path(folder))
+        return [file.getPath().getName() for file in listed if not file.getLen() and file.isFile()]
+
+    def hidden_files(self, folder: str) -> list[str]:
+        """The names in ``folder`` that Spark's readers skip, less writers' own bookkeeping."""
+        found = self._system.globStatus(self._path(f"{folder}/[_.]*")) or []
+        names = (file.getPath().getName() for file in found if file.isFile())
+        return [name for name in names if not _BOOKKEEPING.fullmatch(name)]
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

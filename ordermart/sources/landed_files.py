@@ -3,11 +3,17 @@
 Files are handled as a table of numbered lines, so a large file is spread over many tasks and
 a broken line costs only itself. Empty lines don't count; a file's first other line is its
 header. A data line is malformed if it breaks the quoting rule or has surplus fields.
+
+Spark never lists a file whose name begins with ``_`` or ``.``. Such a file must be delivered
+under its :func:`landed_name`, and is then reported by its real one. If it lands as it is, it is
+refused with the verdict ``hidden_name``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.errors import DataRejected
@@ -15,24 +21,56 @@ from ordermart.functions.csv_fields import split_fields, unquote_fields
 from ordermart.functions.text import computed_once, null_if_missing
 from ordermart.operators.joins import lookup
 from ordermart.operators.positions import number_rows, with_file_block
-from ordermart.schema import EXPORT_COLUMNS, LINES_SCHEMA, REQUIRED_COLUMNS, STAGING_SCHEMA
+from ordermart.schema import EXPORT_COLUMNS, REQUIRED_COLUMNS
+from ordermart.sources.files import FileSystem
+
+log = logging.getLogger(__name__)
 
 VERDICT_COLUMNS = ("file_name", "col_count", "row_count", "missing_columns", "verdict")
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_ESCAPED = "escaped-"
+_NEEDS_ESCAPE = rf"^(?:[_.]|{_ESCAPED}|\z)|[/:\\*?\[\]{{}}\p{{Cntrl}}]|\._COPYING_\z"
+
+
+def landed_name(name: Column) -> Column:
+    """The name to deliver a file under: its own if Spark can list that, else ``escaped-NAME.txt``.
+
+    There ``NAME`` is the real name, URL-encoded.
+    """
+    encoded = F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A"))
+    escaped = F.concat(F.lit(_ESCAPED), encoded, F.lit(".txt"))
+    return F.when(name.rlike(_NEEDS_ESCAPE), escaped).otherwise(name)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered lines of the files in ``folder``. Spark does not list files of zero bytes."""
+    """The numbered lines of the files in ``folder``; see :func:`unread_files` for the rest."""
     return number_lines(with_file_block(spark.read.text(folder)))
 
 
 def number_lines(scan: DataFrame) -> DataFrame:
     """``file_name``, ``line_no`` and ``line_text`` from a text scan with its file blocks."""
     # The path is a URI, in which a plus sign stands for itself.
-    name = "url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B'))"
-    numbered = number_rows(scan, "line_no", per_file=True)
-    return numbered.selectExpr(f"{name} AS file_name", "line_no", "value AS line_text")
+    name = F.expr("url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B'))")
+    numbered = number_rows(scan, "line_no", per_file=True).withColumn("landed_as", name)
+    return numbered.select(_real_name(), "line_no", F.col("value").alias("line_text"))
+
+
+def unread_files(spark: SparkSession, folder: str) -> DataFrame | None:
+    """As :func:`inspect_files`, for the files that yield no line: empty and hidden ones, if any."""
+    system = FileSystem(spark, folder)
+    hidden = system.hidden_files(folder)
+    if hidden:
+        log.warning("%d files in %s have hidden names, such as %s", len(hidden), folder, hidden[0])
+    names = hidden + [name for name in system.empty_files(folder) if name[0] not in "_."]
+    if not names:
+        return None
+    landed = spark.createDataFrame([(name,) for name in names], "landed_as string")
+    is_hidden = F.col("file_name").isin(hidden)
+    blank = landed.select(_real_name(), F.expr("1L AS line_no"), F.expr("'' AS line_text"))
+    unknown = {c: F.when(~is_hidden, F.col(c)) for c in (*VERDICT_COLUMNS[1:4], "header")}
+    verdict = F.when(is_hidden, "hidden_name").otherwise(F.col("verdict"))
+    return inspect_files(blank).withColumns({**unknown, "verdict": verdict})
 
 
 def inspect_files(lines: DataFrame) -> DataFrame:
@@ -63,17 +101,19 @@ def require_accepted(files: DataFrame) -> None:
         "count(*) AS files",
         "min(file_name) AS example",
         "count_if(verdict = 'empty') AS without_rows",
+        "count_if(verdict = 'hidden_name') AS hidden",
         *(f"count_if(NOT array_contains(header, '{name}')) AS {name}" for name in REQUIRED_COLUMNS),
     ).first()
     if refused.files:
         faults = [f"{refused[name]} lack {name}" for name in REQUIRED_COLUMNS if refused[name]]
         faults += [f"{refused.without_rows} have no rows"] if refused.without_rows else []
+        faults += [f"{refused.hidden} have hidden names"] if refused.hidden else []
         message = f"{refused.files} files refused, such as {refused.example}: {', '.join(faults)}"
         raise DataRejected(message, refused.files)
 
 
-def split_lines(lines: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The data lines of accepted files: the staging rows, and the malformed lines.
+def split_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The data lines of accepted files: their export columns, or if ``malformed`` their text.
 
     Fields bind to their own file's header by exact name. Columns that it lacks, fields that a
     short line lacks and missing values are null; other text is unquoted but not changed.
@@ -87,12 +127,18 @@ def split_lines(lines: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFram
         .where("line_no > header_line_no AND line_text != ''")
         .withColumn("fields", computed_once(split_fields("line_text")))
     )
-    sound = F.expr("coalesce(array_size(fields) <= col_count, false)")
+    malformed = "coalesce(array_size(fields) > col_count, true) AS malformed"
     cells = [f"try_element_at(fields, slots[{i}]) AS {c}" for i, c in enumerate(EXPORT_COLUMNS)]
-    rows = (
-        data.where(sound)
-        .withColumn("fields", unquote_fields(F.col("fields")))
-        .selectExpr("file_name", "line_no", *cells)
+    return (
+        data.withColumn("fields", unquote_fields(F.col("fields")))
+        .selectExpr("file_name", "line_no", "line_text", malformed, *cells)
         .withColumns({name: null_if_missing(name) for name in EXPORT_COLUMNS})
+        .withColumn("line_text", F.expr("if(malformed, line_text, NULL)"))
     )
-    return rows.to(STAGING_SCHEMA), data.where(~sound).to(LINES_SCHEMA)
+
+
+def _real_name() -> Column:
+    """The ``file_name`` for which :func:`landed_name` gives the column ``landed_as``."""
+    inner = F.try_url_decode(F.regexp_extract("landed_as", rf"^{_ESCAPED}(.*)\.txt\z", 1))
+    escaped = F.col("landed_as").like(f"{_ESCAPED}%.txt")
+    return F.coalesce(F.when(escaped, inner), "landed_as").alias("file_name")

@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from threading import Event, Thread
 
+from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
 from ordermart.errors import TargetBusy
 from ordermart.sources.files import FileSystem
 
+log = logging.getLogger(__name__)
+
 LEASE_SECONDS = 240
+RENEWALS_PER_LEASE = 8
+
+# When the claim on each target that this process holds will lapse.
+_deadlines: dict[str, float] = {}
 
 
 @contextmanager
@@ -21,10 +30,12 @@ def exclusive_run(
     """Hold ``target`` for the length of the block, or raise :class:`TargetBusy`.
 
     A run first leaves a claim and then looks for others, so two runs can never both miss each
-    other. It renews the claim while it lives; that of a killed run lapses after the lease.
+    other. It renews the claim while it lives; that of a killed run lapses after the lease. A
+    claim that could not be renewed in time stays lapsed, since another run may have begun.
     """
     files = FileSystem(spark, target)
-    owner = spark.sparkContext.applicationId
+    owner, root = spark.sparkContext.applicationId, files.absolute(target)
+    deadline = time.monotonic() + lease_seconds
     with files.temporary_file(f"{target}/_claims", owner) as claim:
         renewed = {file.path: file.modified_ms for file in files.matching(f"{target}/_claims/*")}
         lapsed_before = renewed.pop(claim) - 1000 * lease_seconds
@@ -35,9 +46,17 @@ def exclusive_run(
         finished = Event()
 
         def keep_renewing() -> None:
-            while not finished.wait(lease_seconds / 4):
-                files.write_text(claim, owner)
+            while not finished.wait(lease_seconds / RENEWALS_PER_LEASE) and not _lapsed(root):
+                started = time.monotonic()
+                try:
+                    files.write_text(claim, owner)
+                except (OSError, Py4JError):
+                    log.exception("Could not renew the claim on %s", target)
+                else:
+                    if not _lapsed(root):
+                        _deadlines[root] = started + lease_seconds
 
+        _deadlines[root] = deadline
         renewal = Thread(target=keep_renewing, daemon=True)
         renewal.start()
         try:
@@ -45,3 +64,14 @@ def exclusive_run(
         finally:
             finished.set()
             renewal.join()
+            _deadlines.pop(root, None)
+
+
+def require_claim(root: str) -> None:
+    """Stop a run whose claim on the absolute path ``root`` has lapsed."""
+    if _lapsed(root):
+        raise TargetBusy(f"The claim on {root} has lapsed, so another run may hold it")
+
+
+def _lapsed(root: str) -> bool:
+    return time.monotonic() > _deadlines.get(root, float("inf"))

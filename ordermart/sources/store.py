@@ -9,7 +9,7 @@ and no file that somebody may be reading is ever touched.
 from __future__ import annotations
 
 import json
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from copy import deepcopy
 from typing import Any
 from uuid import uuid4
@@ -21,6 +21,7 @@ from ordermart.errors import TargetBusy
 from ordermart.session import for_each
 from ordermart.sources.csv_files import read_columns, write_csv
 from ordermart.sources.files import FileSystem
+from ordermart.sources.lock import require_claim
 from ordermart.sources.scratch import scratch_folder
 
 # Beyond this many, a table's appended folders are merged, so a long stream stays quick to read.
@@ -63,37 +64,46 @@ class TableStore:
 
     def read(self, name: str, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows in :meth:`folders`."""
-        folders, schema = self.folders(name, partitions), self._schema(name)
-        if self.entries[name]["format"] == "csv":
-            return read_columns(self.spark, folders, schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self._read_folders(name, self.folders(name, partitions))
 
     def replace(self, name: str, df: DataFrame, file_format: str = "parquet") -> None:
         """Make ``df`` the whole table, as ``parquet`` or ``csv`` files."""
         self._enter(name, df.schema, {self._write(name, df, file_format): None}, file_format)
 
-    def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Add rows to a Parquet table, creating it if need be. Returns them as written."""
-        folder = self._write(name, df, "parquet")
-        self._enter(name, df.schema, {**self._held(name), folder: None})
-        if len(self._held(name)) > MAX_APPENDED_FOLDERS:
-            self._merge_newest(name)
-        return self.spark.read.schema(df.schema).parquet(f"{self.root}/{folder}")
+    def append(self, name: str, df: DataFrame, cluster_by: str | None = None) -> DataFrame:
+        """Add rows to a Parquet table, creating it if need be. Returns them as written.
+
+        With ``cluster_by``, each file holds one range of that column, so readers can skip it.
+        """
+        folder = self._write(name, df.orderBy(cluster_by) if cluster_by else df, "parquet")
+        self._extend(name, df.schema, [folder], cluster_by)
+        return self._read_folders(name, [f"{self.root}/{folder}"])
+
+    def route(
+        self,
+        df: DataFrame,
+        destination: str,
+        tables: Mapping[str, StructType],
+        append: bool = False,
+    ) -> None:
+        """Replace or extend several ``tables`` in one pass; ``destination`` names a row's table.
 
-    def route(self, df: DataFrame, destination: str, names: Collection[str]) -> None:
-        """Replace the tables ``names`` in one pass; the column ``destination`` names a row's."""
+        Each table shows those columns of ``df`` that its schema lists.
+        """
         parent = f"routed/{uuid4().hex}"
         routed = df.withColumnRenamed(destination, _PARTITION)
         routed.write.partitionBy(_PARTITION).parquet(f"{self.root}/{parent}")
-        for name in names:
+        for name, schema in tables.items():
             folder = f"{parent}/{_PARTITION}={name}"
             has_rows = self._files.exists(f"{self.root}/{folder}")
-            self._enter(name, df.drop(destination).schema, {folder: None} if has_rows else {})
+            if not append:
+                self.entries.pop(name, None)
+            self._extend(name, schema, [folder] if has_rows else [])
 
     def replace_partitions(
         self, name: str, df: DataFrame, partition: Column, only: Collection[int] | None = None
     ) -> None:
-        """Put ``df`` in place of what ``read(name, only)`` gives, one folder per partition."""
+        """Write ``df``, one folder per partition, in place of the table or the partitions ``only``."""
         parent = f"{name}/{uuid4().hex}"
         # Rebalancing packs small partitions together and splits large ones over many tasks.
         arranged = df.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
@@ -103,7 +113,7 @@ class TableStore:
         kept = {
             folder: value
             for folder, value in self._held(name).items()
-            if only is not None and value is not None and value not in only
+            if only is not None and value not in only
         }
         self._enter(name, df.schema, kept | {f"{parent}/{_PARTITION}={v}": v for v in values})
 
@@ -122,7 +132,7 @@ class TableStore:
         """Rewrite each table that has grown by appends into one folder of well-sized files."""
         for name in list(self.entries):
             if len(self.folders(name, partitions=())) > 1:
-                self.replace(name, self.read(name).hint("rebalance"))
+                self._merge_folders(name, start=0)
 
     def superseded_folders(self) -> list[str]:
         """The data folders that this version does not use, for a retention policy to clear.
@@ -141,23 +151,37 @@ class TableStore:
 
     def publish(self) -> None:
         """Make every change so far visible, all at once."""
+        require_claim(self.root)
         version = self.version + 1
         state = json.dumps({"version": version, "marks": self.marks, "tables": self.entries})
         if not self._files.create_whole(f"{self.root}/_versions/{version:010}.json", state):
             raise TargetBusy(f"Another run has published version {version} of {self.root}")
         self.version = version
 
-    def _merge_newest(self, name: str) -> None:
-        """Merge a table's newest folders, sparing each old one that outweighs all after it.
+    def _extend(
+        self, name: str, schema: StructType, folders: list[str], cluster_by: str | None = None
+    ) -> None:
+        """Add folders. If they become too many, merge them, sparing each that outweighs all later.
 
         A row is then rewritten only when the folder that holds it at least doubles.
         """
-        held, folders = list(self._held(name)), self.folders(name)
-        sizes = [FileSystem(self.spark, folder).size(folder) for folder in folders]
-        start = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), 0)
-        newest = self.spark.read.schema(self._schema(name)).parquet(*folders[start:])
-        merged = self._write(name, newest.hint("rebalance"), "parquet")
-        self._enter(name, newest.schema, dict.fromkeys([*held[:start], merged]))
+        self._enter(name, schema, self._held(name) | dict.fromkeys(folders))
+        self.entries[name]["cluster_by"] = cluster_by
+        if len(self._held(name)) > MAX_APPENDED_FOLDERS:
+            sizes = [FileSystem(self.spark, folder).size(folder) for folder in self.folders(name)]
+            start = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), 0)
+            self._merge_folders(name, start)
+
+    def _merge_folders(self, name: str, start: int) -> None:
+        rows = self._read_folders(name, self.folders(name)[start:])
+        key = self.entries[name].get("cluster_by")
+        merged = self._write(name, rows.orderBy(key) if key else rows.hint("rebalance"), "parquet")
+        self.entries[name]["folders"] = dict.fromkeys([*list(self._held(name))[:start], merged])
+
+    def _read_folders(self, name: str, folders: list[str]) -> DataFrame:
+        if self.entries[name]["format"] == "csv":
+            return read_columns(self.spark, folders, self._schema(name), missing=[""])
+        return self.spark.read.schema(self._schema(name)).parquet(*folders)
 
     def _schema(self, name: str) -> StructType:
         return StructType.fromJson(self.entries[name]["schema"])

@@ -16,6 +16,7 @@ from ordermart.schema import (
     PRODUCT,
     RAW_SCHEMA,
     STAR_SCHEMAS,
+    SUPPLY_SCHEMAS,
     VENDOR,
 )
 from ordermart.sources.scratch import scratch_folder
@@ -79,6 +80,22 @@ class Tables:
     def plants(self) -> DataFrame:
         return self.table(PLANT.table)
 
+    @property
+    def promises(self) -> DataFrame:
+        return self._supply_table("scm_order_promises")
+
+    @property
+    def deliveries(self) -> DataFrame:
+        return self._supply_table("scm_deliveries")
+
+    @property
+    def purchases(self) -> DataFrame:
+        return self._supply_table("scm_purchase_orders")
+
+    @property
+    def stock(self) -> DataFrame:
+        return self._supply_table("scm_stock")
+
     def table(self, name: str) -> DataFrame:
         """One table of the star, such as ``fact_sales``."""
         if name in self._published:
@@ -103,5 +120,8 @@ class Tables:
     def _published(self) -> Warehouse:
         return Warehouse(self.spark, self.folder)
 
+    def _supply_table(self, name: str) -> DataFrame:
+        return self._read(name, SUPPLY_SCHEMAS[name])
+
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name))

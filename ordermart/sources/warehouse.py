@@ -1,26 +1,43 @@
-"""The published star schema."""
+"""The published star schema, and the SQL namespace that follows it."""
 
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermart.functions.dates import key_year_month
-from ordermart.functions.text import quoted
+from ordermart.functions.dates import key_year_month, moment
+from ordermart.functions.text import MISSING_TOKENS, MissingTokens
+from ordermart.operators.dedup import last_per_key
 from ordermart.operators.joins import estimated_bytes, rows_with_keys
-from ordermart.operators.merge import upsert
 from ordermart.schema import FACT, FACT_COLUMNS, FEED_SCHEMA, STAR_SCHEMAS, VERSION_COLUMNS
+from ordermart.sources import views
+from ordermart.sources.scratch import materialize
 from ordermart.sources.store import TableStore
 
 RECENT_CHANGES = "fact_sales_changes"
 
 # Recent changes are folded into the monthly folders once they reach this share of their size.
+# That only moves rows between files; every reader gets the same fact before and after.
 FOLD_AT_SHARE = 0.25
 
 _VERSIONED_FACT = StructType([*STAR_SCHEMAS[FACT], *(FEED_SCHEMA[c] for c in VERSION_COLUMNS)])
 
+# A recent change hides its order's settled row and stands in for it, except in the months that
+# were ``reloaded`` after the change came.
+_OVERLAY = """
+    SELECT {columns} FROM {settled} AS settled LEFT ANTI JOIN {recent} AS recent
+    ON settled.order_id <=> recent.order_id
+        AND array_contains(recent.reloaded, settled.order_date_key DIV 100) IS NOT TRUE
+    UNION ALL
+    SELECT {columns} FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY order_id ORDER BY changed_at DESC, change_no DESC) AS age
+        FROM {recent} WHERE array_contains(reloaded, order_date_key DIV 100) IS NOT TRUE
+    ) WHERE age = 1"""
+
 
 def order_months(fact: DataFrame) -> list[int]:
     """The months, as yyyyMM, in which ``fact`` has orders. The calendar bounds their number."""
@@ -32,9 +49,32 @@ class Warehouse(TableStore):
 
     Corrections reach back years, so almost any batch of changes touches every month. To keep
     a load's cost in proportion to its changes, they are kept beside the monthly folders and
-    laid over them on reading, until :meth:`fold_changes` rewrites those months.
+    laid over them on reading, until :meth:`fold_changes` rewrites those months. Adopted files
+    hold any months, and go on supplying those that have not been rewritten.
+
+    Once it has been given a ``namespace``, the warehouse remembers it, and every later
+    :meth:`publish` brings the SQL views there up to date.
     """
 
+    def __init__(self, spark: SparkSession, root: str, namespace: str | None = None):
+        super().__init__(spark, root)
+        self._namespace_is_new = bool(namespace) and namespace != self.marks.get("namespace")
+        if namespace:
+            self.marks["namespace"] = namespace
+
+    @property
+    def fact_marks(self) -> dict:
+        """Marks that describe the fact since its last full load, and go when it is replaced.
+
+        ``unchanged`` says that no settled row has a version yet, so no change can be outdated by one.
+        """
+        return self.marks.setdefault(FACT, {})
+
+    @property
+    def missing_tokens(self) -> MissingTokens:
+        """What the last full load read as "no value". Changes are read the same way."""
+        return self.marks.get("missing_tokens", MISSING_TOKENS)
+
     def table(self, name: str) -> DataFrame:
         return self.versioned_fact().select(*FACT_COLUMNS) if name == FACT else self.read(name)
 
@@ -44,7 +84,7 @@ class Warehouse(TableStore):
 
     def versioned_fact(self) -> DataFrame:
         """The fact with the ``changed_at`` and ``change_no`` of each order's last change."""
-        return self._with_recent_changes(self.read(FACT))
+        return self._with_recent_changes(self._settled())
 
     def adopt_star(self, paths: Mapping[str, str]) -> None:
         """Start from five existing Parquet tables, without copying them."""
@@ -52,79 +92,135 @@ class Warehouse(TableStore):
             self.adopt(name, paths[name], schema)
         self._forget_old_fact()
 
-    def replace_fact(self, fact: DataFrame) -> None:
+    def take_star(self, entries: Mapping[str, dict]) -> None:
+        """Switch to five tables that were written here earlier, as their ``entries`` describe."""
+        self.entries.update(entries)
+        self._forget_old_fact()
+
+    def adopt_all(self, other: TableStore) -> None:
+        """Start as a copy of ``other``, whose SQL namespace stays its own."""
+        namespace = self.marks.get("namespace")
+        super().adopt_all(other)
+        self.marks["namespace"] = namespace
+
+    def replace_fact(self, fact: DataFrame, keep_marks: Collection[str] = ()) -> None:
+        """Make ``fact`` the whole fact. It keeps the version columns if it has them."""
+        kept = {name: mark for name, mark in self.fact_marks.items() if name in keep_marks}
         self._write_months(fact)
         self._forget_old_fact()
+        self.fact_marks.update(kept, unchanged="change_no" not in fact.columns)
 
     def replace_months(self, fact: DataFrame, months: Collection[int]) -> None:
         """Make ``fact`` all the orders of ``months`` (yyyyMM), leaving other months' files be."""
-        self.arrange_by_month()
         self._write_months(fact, months)
-
-    def arrange_by_month(self) -> None:
-        """Move recent changes, and the orders of an adopted fact, into monthly folders."""
-        self.fold_changes()
-        if self.folders(FACT, partitions=()):
-            self._write_months(self.read(FACT, partitions=()), months=())
-
-    def merge_orders(self, changes: DataFrame) -> None:
-        """Merge versioned fact rows. Each replaces its order unless that is already newer."""
-        self.append(RECENT_CHANGES, changes.to(_VERSIONED_FACT))
+        self.fact_marks.pop("rows", None)
+        if RECENT_CHANGES in self:
+            newest = last_per_key(self.read(RECENT_CHANGES), ["order_id"], VERSION_COLUMNS)
+            reloaded = F.array_union("reloaded", F.lit(list(months)).cast("array<int>"))
+            self.replace(RECENT_CHANGES, newest.withColumn("reloaded", reloaded))
+
+    def merge_orders(self, changes: DataFrame) -> DataFrame:
+        """Merge versioned fact rows. Each replaces its order unless that is already newer.
+
+        Returns the rows as stored, less some that were outdated.
+        """
+        changes = changes.to(_VERSIONED_FACT)
+        if not self.fact_marks.get("unchanged"):
+            changes = self._without_outdated(materialize(changes))
+        fresh = changes.withColumn("reloaded", F.array().cast("array<int>"))
+        stored = self.append(RECENT_CHANGES, fresh)
+        self.fact_marks.pop("rows", None)
         recent, settled = (estimated_bytes(self.read(name)) for name in (RECENT_CHANGES, FACT))
         if recent > FOLD_AT_SHARE * settled:
             self.fold_changes()
+        return stored.drop("reloaded")
 
     def fold_changes(self) -> None:
         """Rewrite the months that recent changes enter or leave. The fact reads the same."""
         if RECENT_CHANGES not in self:
             return
-        recent = self.read(RECENT_CHANGES)
-        superseded = rows_with_keys(self.read(FACT), recent, ["order_id"])
+        recent = self.read(RECENT_CHANGES).drop("reloaded")
+        superseded = rows_with_keys(self._settled(), recent, ["order_id"])
         months = order_months(recent.unionByName(superseded))
-        self._write_months(self._with_recent_changes(self.read(FACT, months)), months)
+        if months:
+            self._write_months(self._with_recent_changes(self._settled(months)), months)
+            self.fact_marks["unchanged"] = False
         del self.entries[RECENT_CHANGES]
 
     def compact(self) -> None:
+        """Also move recent changes, and the orders of adopted files, into monthly folders."""
         self.fold_changes()
+        if self.folders(FACT, partitions=()):
+            self._write_months(self._settled(months=()), months=())
+            monthly = {folder: month for folder, month in self._held(FACT).items() if month}
+            self.entries[FACT]["folders"] = monthly
         super().compact()
 
-    @property
-    def fact_marks(self) -> dict:
-        """Marks that describe the fact as last fully loaded, and go when it is replaced."""
-        return self.marks.setdefault(FACT, {})
-
-    def register(self, namespace: str) -> None:
-        """Point a catalog view per table, such as ``namespace.fact_sales``, at this version."""
-        if RECENT_CHANGES in self:
-            raise ValueError("SQL views read the monthly folders; fold the recent changes first")
-        self.spark.sql(
-            f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)} LOCATION :folder",
-            args={"folder": f"{self.root}/_namespace"},
-        )
-        for name, schema in STAR_SCHEMAS.items():
-            view = f"{quoted(namespace)}.{name}"
-            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {self._select(name, schema)}")
-
-    def _select(self, name: str, schema: StructType) -> str:
-        """SQL for a table. Its own folders are read as one pattern, adopted ones one by one."""
-        folders = self.folders(name)
-        inside = [f.removeprefix(f"{self.root}/") for f in folders if f.startswith(f"{self.root}/")]
-        paths = [f for f in folders if not f.startswith(f"{self.root}/")]
-        paths += [f"{self.root}/{{{','.join(inside)}}}"] if inside else []
-        if not paths:
-            nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
-            return f"SELECT {', '.join(nulls)} WHERE false"
-        columns = ", ".join(schema.names)
-        return " UNION ALL ".join(f"SELECT {columns} FROM parquet.{quoted(p)}" for p in paths)
+    def publish(self) -> None:
+        super().publish()
+        self._namespace_is_new = False
+        self.update_views()
+
+    def update_views(self) -> None:
+        """Point the namespace, if there is one, at this version, which must be a published one.
+
+        Loads that find nothing to do call this too, in case an earlier run stopped just before.
+        """
+        if self._namespace_is_new:
+            self.publish()
+        elif (namespace := self.marks.get("namespace")) and FACT in self:
+            tables = {name: self._table_sql(name) for name in STAR_SCHEMAS}
+            views.create_views(self.spark, namespace, f"{self.root}/_namespace", tables)
+
+    def _table_sql(self, name: str) -> str:
+        schema = STAR_SCHEMAS[name]
+        if name != FACT:
+            return views.parquet_sql(self.root, self.folders(name), schema)
+        adopted, monthly, still_adopted = self._fact_files()
+        parts = [views.parquet_sql(self.root, folders, schema) for folders in (adopted, monthly)]
+        settled = f"SELECT * FROM ({parts[0]}) WHERE {still_adopted} UNION ALL {parts[1]}"
+        if RECENT_CHANGES not in self:
+            return settled
+        changed = self.folders(RECENT_CHANGES), self._schema(RECENT_CHANGES)
+        recent, columns = views.parquet_sql(self.root, *changed), ", ".join(schema.names)
+        return _OVERLAY.format(columns=columns, settled=f"({settled})", recent=f"({recent})")
+
+    def _fact_files(self, months: Collection[int] | None = None) -> tuple[list, list, str]:
+        """The adopted folders, the monthly ones, and the condition for adopted rows to count."""
+        adopted = self.folders(FACT, partitions=())
+        monthly = [folder for folder in self.folders(FACT, months) if folder not in adopted]
+        rewritten = ", ".join(map(str, self.fact_marks.get("rewritten_months", [])))
+        return adopted, monthly, f"order_date_key DIV 100 NOT IN ({rewritten or 0})"
+
+    def _settled(self, months: Collection[int] | None = None) -> DataFrame:
+        """The fact without its recent changes: all of it, some ``months``, or the adopted rest."""
+        adopted, monthly, still_adopted = self._fact_files(months)
+        if not adopted:
+            return self._read_folders(FACT, monthly)
+        rest = self._read_folders(FACT, adopted).where(still_adopted)
+        rest = rest.where(key_year_month().isin(list(months))) if months else rest
+        return rest.union(self._read_folders(FACT, monthly)) if monthly else rest
 
     def _with_recent_changes(self, settled: DataFrame) -> DataFrame:
         if RECENT_CHANGES not in self:
             return settled
-        return upsert(settled, self.read(RECENT_CHANGES), ["order_id"], VERSION_COLUMNS)
+        overlay = _OVERLAY.replace("{columns}", ", ".join(_VERSIONED_FACT.names))
+        return self.spark.sql(overlay, settled=settled, recent=self.read(RECENT_CHANGES))
+
+    def _without_outdated(self, changes: DataFrame) -> DataFrame:
+        """Only orders changed since the oldest change can be newer, so most files are skipped."""
+        oldest = moment(changes.agg(F.min("changed_at")).first()[0])
+        version = F.struct(*VERSION_COLUMNS)
+        rivals = self._settled().where(F.col("changed_at") >= oldest)
+        held = rivals.select(F.col("order_id").alias("held_id"), version.alias("held"))
+        outdated = F.expr("order_id = held_id") & (F.col("held") > version)
+        return changes.join(held, outdated, "left_anti")
 
     def _write_months(self, fact: DataFrame, months: Collection[int] | None = None) -> None:
         self.replace_partitions(FACT, fact.to(_VERSIONED_FACT), key_year_month(), months)
+        rewritten = {*self.fact_marks.get("rewritten_months", []), *(months or [])}
+        self.fact_marks["rewritten_months"] = sorted(rewritten)
 
     def _forget_old_fact(self) -> None:
         self.entries.pop(RECENT_CHANGES, None)
-        self.marks.pop(FACT, None)
+        self.marks[FACT] = {"unchanged": True}

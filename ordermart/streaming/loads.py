@@ -2,32 +2,55 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.model.changes import parse_changes
 from ordermart.model.cleaning import blank_missing
 from ordermart.operators.dedup import first_per_key
 from ordermart.plans.incremental import merge_changes
-from ordermart.plans.ingest import ingested_tables
-from ordermart.session import for_each
-from ordermart.sources.landed_files import number_lines
+from ordermart.plans.ingest import FILES, judge_files, store_files
+from ordermart.sources.landed_files import VERDICT_COLUMNS, number_lines, unread_files
+from ordermart.sources.lock import exclusive_run
 from ordermart.sources.scratch import materialize
 from ordermart.sources.store import TableStore
 from ordermart.sources.warehouse import Warehouse
-from ordermart.streaming.runner import run_stream
+from ordermart.streaming.runner import landing_stream, run_stream
 
 CHANGE_LOG = "change_log"
 
 
-def ingest_files(landing: DataFrame, target: str, every: str | None = None) -> TableStore:
-    """Add each arriving CSV export to ``files``, ``staging`` and ``quarantine`` exactly once."""
+def ingest_files(
+    spark: SparkSession, landing: str, target: str, every: str | None = None
+) -> TableStore:
+    """Add each CSV export arriving in ``landing`` to ``files``, ``staging`` and ``quarantine`` once.
+
+    Empty and hidden files bring no lines. They get their verdicts with the next batch, or when
+    the stream has caught up.
+    """
+
+    def record_unread(store: TableStore) -> bool:
+        unread = unread_files(spark, landing)
+        if unread is None:
+            return False
+        new = unread.join(store.read(FILES), "file_name", "left_anti").select(*VERDICT_COLUMNS)
+        if found := not new.isEmpty():
+            store.append(FILES, new)
+        return found
 
     def apply(store: TableStore, batch: DataFrame) -> None:
-        tables = ingested_tables(number_lines(batch))
-        for_each(store.spark, tables, lambda name: store.append(name, tables[name]))
+        lines = number_lines(batch)
+        store_files(store, lines, judge_files(lines), append=True)
+        record_unread(store)
 
-    return run_stream(landing, target, "ingest", apply, every)
+    run_stream(landing_stream(spark, landing), target, "ingest", apply, every)
+    with exclusive_run(spark, target):
+        store = TableStore(spark, target)
+        if record_unread(store):
+            store.publish()
+        return store
 
 
 def log_changes(feed: DataFrame, target: str, every: str | None = None) -> TableStore:
@@ -49,10 +72,15 @@ def log_changes(feed: DataFrame, target: str, every: str | None = None) -> Table
     return run_stream(feed, target, "change_log", apply, every)
 
 
-def upsert_star(feed: DataFrame, target: str, every: str | None = None) -> Warehouse:
+def upsert_star(
+    feed: DataFrame, target: str, every: str | None = None, namespace: str | None = None
+) -> Warehouse:
     """Merge changes into the warehouse at ``target``; late or repeated ones never win."""
 
     def apply(warehouse: Warehouse, batch: DataFrame) -> None:
-        merge_changes(warehouse, materialize(parse_changes(batch)))
+        merge_changes(warehouse, materialize(parse_changes(batch, warehouse.missing_tokens)))
 
-    return run_stream(feed, target, "upsert", apply, every, store_type=Warehouse)
+    open_warehouse = partial(Warehouse, namespace=namespace)
+    with exclusive_run(feed.sparkSession, target):
+        open_warehouse(feed.sparkSession, target).update_views()
+    return run_stream(feed, target, "upsert", apply, every, open_store=open_warehouse)

@@ -2,7 +2,8 @@
 
 Every row counts however late it comes, which rules out watermarks. Spark's state store is
 used where the calendar bounds the state. What must be remembered per order lives in narrow
-Parquet tables instead, from which a batch picks the rows of the orders that it touches.
+Parquet tables instead. They are clustered by order id, so a batch reads only the parts around
+the orders that it touches.
 """
 
 from __future__ import annotations
@@ -14,9 +15,10 @@ from ordermart.functions.dates import hours_between, moment
 from ordermart.functions.repairs import STATUSES
 from ordermart.functions.text import is_present
 from ordermart.model import changes
-from ordermart.operators.joins import lookup, rows_with_keys, split_by_keys
+from ordermart.operators.joins import lookup, rows_with_keys
+from ordermart.operators.key_ranges import near_keys
 from ordermart.operators.merge import add_totals
-from ordermart.plans.summaries import contributions, revise_summary
+from ordermart.plans.summaries import NET_REVENUE, contributions, revise_summary
 from ordermart.quality.catalog import row_rules
 from ordermart.quality.rules import report
 from ordermart.schema import VERSION_COLUMNS
@@ -27,12 +29,11 @@ from ordermart.streaming.runner import run_stream
 
 DAILY_QUALITY = "daily_quality"
 REGION_KPIS = "region_kpis"
-OVERDUE_ALERTS = "overdue_alerts"
+ORDER_WAITS = "order_waits"
 PLANT_SHIPMENTS = "plant_shipments"
 
 _REGION_SUMS = "region_sums"
 _STATUS_EVENTS = "status_events"
-_WATCHED_ORDERS = "watched_orders"
 _SHIPMENT_DAYS = "shipment_days"
 
 
@@ -72,7 +73,7 @@ def track_region_kpis(
         kpis = store.read(_REGION_SUMS).selectExpr(
             *groups,
             "orders",
-            "double(net_revenue) AS net_revenue",
+            NET_REVENUE,
             "delivered / orders AS fulfillment_rate",
         )
         store.replace(REGION_KPIS, kpis)
@@ -83,10 +84,11 @@ def track_region_kpis(
 def alert_overdue_orders(
     feed: DataFrame, target: str, every: str | None = None, limit_hours: float = 168
 ) -> TableStore:
-    """Keep ``overdue_alerts`` current: orders that stayed pending for over ``limit_hours``.
+    """Keep :func:`overdue_alerts` current: orders that stayed pending for over ``limit_hours``.
 
-    An open order waits until the newest change of the whole feed, never by the wall clock.
-    A late change can raise an alert or withdraw one.
+    A late change can raise an alert or withdraw one. The table ``order_waits`` holds the open
+    and the overlong waits by the week in which they began, and a batch rewrites only the weeks
+    in which one of them changes.
     """
 
     def apply(store: TableStore, batch: DataFrame) -> None:
@@ -98,27 +100,44 @@ def alert_overdue_orders(
         store.marks["clock"], arrived = concurrently(
             store.spark,
             lambda: rows.agg(clock.cast("string")).first()[0],
-            lambda: store.append(_STATUS_EVENTS, events.distinct()),
+            lambda: store.append(_STATUS_EVENTS, events.distinct(), cluster_by="order_id"),
         )
 
-        history = store.read(_STATUS_EVENTS)
-        watched = _waits(rows_with_keys(history, arrived, ["order_id"], spread_by="changed_at"))
+        history = near_keys(store.read(_STATUS_EVENTS), arrived, "order_id")
+        waits = _waits(rows_with_keys(history, arrived, ["order_id"], spread_by="changed_at"))
         settled_in = hours_between(F.col("pending_at"), F.col("resolved_at"))
-        watched = watched.where(F.isnull("resolved_at") | (settled_in > limit_hours))
-        if _WATCHED_ORDERS in store:
-            _, untouched = split_by_keys(store.read(_WATCHED_ORDERS), arrived, ["order_id"])
-            watched = watched.unionByName(untouched)
-        store.replace(_WATCHED_ORDERS, watched)
-
-        until = F.coalesce("resolved_at", moment(store.marks["clock"]))
-        waits = store.read(_WATCHED_ORDERS).withColumn(
-            "waited_hours", hours_between(F.col("pending_at"), until)
-        )
-        store.replace(OVERDUE_ALERTS, waits.where(F.col("waited_hours") > limit_hours))
+        _store_waits(store, waits.where(F.isnull("resolved_at") | (settled_in > limit_hours)), arrived)
+        store.marks["limit_hours"] = limit_hours
 
     return run_stream(feed, target, "overdue", apply, every)
 
 
+def overdue_alerts(store: TableStore) -> DataFrame:
+    """The stored waits that exceed the limit, with their ``waited_hours``.
+
+    An open order waits until the newest change of the whole feed, never by the wall clock. That
+    moment is published with the table, so it can advance without any row being rewritten.
+    """
+    until = F.coalesce("resolved_at", moment(store.marks["clock"]))
+    waited = hours_between(F.col("pending_at"), until)
+    overdue = store.read(ORDER_WAITS).where(waited > store.marks["limit_hours"])
+    return overdue.withColumn("waited_hours", waited)
+
+
+def _store_waits(store: TableStore, waits: DataFrame, touched: DataFrame) -> None:
+    """Make ``waits`` all the stored ones of the ``touched`` orders."""
+    week, weeks = F.expr("int(unix_date(date(pending_at)) div 7)"), None
+    if ORDER_WAITS in store:
+        waits = checkpoint(waits)
+        nearby = near_keys(store.read(ORDER_WAITS), touched, "order_id")
+        both = rows_with_keys(nearby, touched, ["order_id"]).unionByName(waits)
+        changed = both.groupBy(*both.columns).count().where("count = 1")
+        weeks = [row[0] for row in changed.select(week).distinct().collect()]
+        others = store.read(ORDER_WAITS, weeks).join(touched, "order_id", "left_anti")
+        waits = waits.where(week.isin(weeks)).unionByName(others)
+    store.replace_partitions(ORDER_WAITS, waits, week, weeks)
+
+
 def _waits(events: DataFrame) -> DataFrame:
     """When each order first was pending, and when it first moved on from then."""
     events = checkpoint(events)

@@ -46,7 +46,7 @@ def stream_overdue_orders(
 ) -> DataFrame:
     """An alert for every order that stays pending for more than seven days."""
     store = monitors.alert_overdue_orders(_feed(spark, data_dir), output or scratch_folder(spark))
-    return store.read(monitors.OVERDUE_ALERTS)
+    return monitors.overdue_alerts(store)
 
 
 def stream_plant_shipments(

@@ -6,9 +6,12 @@ from collections.abc import Callable
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
+from ordermart.errors import DataRejected
 from ordermart.operators.positions import with_file_block
 from ordermart.schema import FEED_SCHEMA
+from ordermart.sources.files import FileSystem
 from ordermart.sources.lock import exclusive_run
 from ordermart.sources.store import TableStore
 
@@ -17,19 +20,31 @@ Store = TypeVar("Store", bound=TableStore)
 # A backlog is worked off in micro-batches of about this size.
 BYTES_PER_BATCH = 64 * 1024**3
 
+# Moved and restored files keep their old modification time, and Spark would ignore any that is
+# a week older than the newest it has seen.
+_ANY_AGE = "365000d"
+
 
 def feed_stream(spark: SparkSession, path: str, batch_bytes: int = BYTES_PER_BATCH) -> DataFrame:
-    """The change feed from a folder in which Parquet files arrive, or from a single file."""
+    """The change feed from a folder in which Parquet files arrive, or from a single file.
+
+    Refuses a folder with Parquet files that Spark would skip for their names.
+    """
+    hidden = [name for name in FileSystem(spark, path).hidden_files(path) if name.endswith(".parquet")]
+    if hidden:
+        raise DataRejected(f"Spark skips names like {hidden[0]} in {path}", len(hidden))
     parent, _, name = path.rstrip("/").rpartition("/")
     # The file source takes a single file only if its path is a pattern.
-    pattern = f"{parent or '.'}/{{{name}}}"
-    reader = spark.readStream.schema(FEED_SCHEMA).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(pattern)
+    return _reader(spark, batch_bytes).schema(FEED_SCHEMA).parquet(f"{parent or '.'}/{{{name}}}")
 
 
 def landing_stream(spark: SparkSession, path: str, batch_bytes: int = BYTES_PER_BATCH) -> DataFrame:
     """The lines of the files that arrive whole in ``path``, with the block each came from."""
-    return with_file_block(spark.readStream.option("maxBytesPerTrigger", batch_bytes).text(path))
+    return with_file_block(_reader(spark, batch_bytes).text(path))
+
+
+def _reader(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
 
 
 def run_stream(
@@ -39,7 +54,7 @@ def run_stream(
     apply: Callable[[Store, DataFrame], None],
     every: str | None = None,
     output_mode: str = "append",
-    store_type: type[Store] = TableStore,
+    open_store: Callable[[SparkSession, str], Store] = TableStore,
 ) -> Store:
     """Pass each micro-batch to ``apply`` with the store at ``target``, and publish the outcome.
 
@@ -52,7 +67,7 @@ def run_stream(
     def commit(batch: DataFrame, batch_id: int) -> None:
         # Batch numbers start again with a new checkpoint, which also gives the query a new id.
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        store = store_type(spark, target)
+        store = open_store(spark, target)
         applied = store.marks.setdefault(progress, {})
         if batch_id <= applied.get(query_id, -1):
             # Stateful operators save their state only if the batch is run to its end.
@@ -76,7 +91,7 @@ def run_stream(
         finally:
             query.stop()
 
-        store = store_type(spark, target)
+        store = open_store(spark, target)
         if progress not in store.marks:
             # Nothing has arrived yet; readers should find empty tables rather than none.
             apply(store, spark.createDataFrame([], stream.schema))

@@ -35,6 +35,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "dw_dim_product": maker.dimension("product_key", "material_code", "M", 40),
         "dw_dim_vendor": maker.dimension("vendor_key", "vendor_id", "V", 30),
         "dw_dim_plant": maker.dimension("plant_key", "plant_code", "0", 3),
+        **maker.supply(),
     }
 
 
@@ -105,6 +106,8 @@ class _Maker(random.Random):
         files["marked.csv"] = ["\ufeff" + files["plain.csv"][0], *files["plain.csv"][1:]]
         files["late header.csv"] = ["", "", *files["marked.csv"]]
         files["header only.csv"] = [",".join(usual), ""]
+        for name in ("_b.csv", ".c.csv", "escaped-d.txt", "a/b:[c].gz"):
+            files[name] = files["plain.csv"][:4]
         files["blank.csv"] = [""]
         files["broken header.csv"] = ['"' + ",".join(usual), "O1"]
         return [
@@ -157,6 +160,34 @@ class _Maker(random.Random):
             )
         return rows
 
+    def supply(self) -> dict[str, list[dict]]:
+        def day() -> date | None:
+            return self.mostly(date(2022, 12, 26) + timedelta(self.randint(0, 7)), [None])
+
+        def pair() -> dict:
+            keys = {"product_key": self.hot(30), "plant_key": self.hot(3)}
+            return {name: self.mostly(key, [None]) for name, key in keys.items()}
+
+        def units() -> int | None:
+            return self.mostly(self.randint(-1, 4), [None])
+
+        def purchase() -> dict:
+            days = {"ordered_date": day(), "due_date": day(), "received_date": self.choice([day(), None])}
+            cost = self.choice([1.25, 1.25, 7.1, 0.0, None])
+            return {**pair(), **days, "quantity": units(), "unit_cost_usd": cost}
+
+        def delivery() -> dict:
+            order_id = self.mostly(f"O{30 + self.hot(400)}", [None, "o31"])
+            return {"order_id": order_id, "delivered_date": day(), "quantity": units()}
+
+        deliveries = [{"delivery_no": n, **delivery()} for n in range(900)]
+        return {
+            "scm_order_promises": [{"order_id": f"O{n}", "promised_date": day()} for n in range(400)],
+            "scm_deliveries": deliveries + deliveries[::5],
+            "scm_purchase_orders": [{"purchase_no": n, **purchase()} for n in range(500)],
+            "scm_stock": [{"bin_no": n, **pair(), "on_hand": units()} for n in range(40)],
+        }
+
     def dimension(self, key: str, natural_id: str, prefix: str, size: int) -> list[dict]:
         ids = [f"{prefix}{n}" for n in range(1, size)] + [None, None, f"{prefix}1"]
         names = ("product_line", "vendor_name", "plant_name")

@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ordermart.schema import FACT, FEED_SCHEMA, LINES_SCHEMA, RAW_SCHEMA, STAR_SCHEMAS
+from ordermart.schema import (
+    FACT,
+    FEED_SCHEMA,
+    LINES_SCHEMA,
+    RAW_SCHEMA,
+    STAR_SCHEMAS,
+    SUPPLY_SCHEMAS,
+)
 from ordermart.sources.tables import FEED_TABLE, LINES_TABLE, RAW_TABLE, stored_name
 
 SCHEMAS = {
@@ -21,6 +28,7 @@ SCHEMAS = {
     FEED_TABLE: FEED_SCHEMA,
     LINES_TABLE: LINES_SCHEMA,
     **{stored_name(name): schema for name, schema in STAR_SCHEMAS.items()},
+    **SUPPLY_SCHEMAS,
 }
 
 SOUND_ORDER = {

@@ -8,10 +8,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from ordermart.schema import STAR_SCHEMAS
-from ordermart.sources.tables import FEED_TABLE, LINES_TABLE, RAW_TABLE, stored_name
-
-TABLES = (RAW_TABLE, FEED_TABLE, LINES_TABLE, *map(stored_name, STAR_SCHEMAS))
+from tests.builders import SCHEMAS
 
 SPARK_TYPES = {
     "VARCHAR": "string",
@@ -27,7 +24,7 @@ SPARK_TYPES = {
 def run_sql(sql: str, folder: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's type names, and the rows of ``sql`` over a data folder."""
     with duckdb.connect() as database:
-        for table in TABLES:
+        for table in SCHEMAS:
             path = Path(folder) / f"{table}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")

@@ -18,7 +18,6 @@ DEFINED = [name for name in QUERIES if name in DEFINITIONS]
 ROWS_WITHOUT_DATA = {
     "cleaning_audit": 1,
     "export_column_profile": 20,
-    "load_sql_database": 5,
     "quality_catalog_report": 13,
     "quality_report": 9,
     "quality_summary": 1,

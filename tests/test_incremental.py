@@ -1,14 +1,19 @@
 """The loads that change part of a standing warehouse."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
+from ordermart.model.star import covering_calendar
 from ordermart.plans import backfill, incremental, queries, summaries
+from ordermart.reports.queries import yoy_revenue_by_quarter
 from ordermart.schema import FACT, FEED_SCHEMA
 from ordermart.sources import warehouse as warehouse_module
 from ordermart.sources.tables import Tables
 from ordermart.sources.warehouse import RECENT_CHANGES, Warehouse
+from ordermart.streaming.loads import upsert_star
+from ordermart.streaming.runner import feed_stream
 from tests.builders import (
     ONE_MEMBER_DIMENSIONS,
     change,
@@ -39,6 +44,10 @@ def data(tmp_path):
     return write_folder(tmp_path / "data", **tables)
 
 
+def written_months(target):
+    return {folder.name for folder in Path(target).glob(f"{FACT}/*/part=*")}
+
+
 def test_exports_load_once_across_stops_and_late_changes_lose(spark, data, target, monkeypatch):
     monkeypatch.setattr(warehouse_module, "FOLD_AT_SHARE", float("inf"))
     tables = Tables(spark, data)
@@ -76,7 +85,7 @@ def test_exports_load_once_across_stops_and_late_changes_lose(spark, data, targe
 def test_folding_rewrites_only_the_months_that_orders_enter_or_leave(spark, data, monkeypatch):
     monkeypatch.setattr(warehouse_module, "FOLD_AT_SHARE", float("inf"))
     warehouse = Tables(spark, data).branch()
-    warehouse.arrange_by_month()
+    warehouse.compact()
     settled = warehouse.folders(FACT)
     moved = fact(spark, {"order_id": "S1", "order_date_key": 20220215}).selectExpr(
         "*", "TIMESTAMP_NTZ '2023-01-01' AS changed_at", "1L AS change_no"
@@ -106,11 +115,8 @@ def test_merging_again_alters_nothing(spark, data, target, merge):
 
 
 def test_backfill_leaves_other_months_files_and_all_keys_alone(spark, data, target):
-    warehouse = Tables(spark, data).branch(target)
-    warehouse.arrange_by_month()
-    warehouse.publish()
-    kept = warehouse.folders(FACT, [202201, 202203])
-    raw = export(spark, {"document_date": "2022-02-01", "customer_id": "C2"}, {})
+    kept = Tables(spark, data).branch(target).folders(FACT)
+    raw = export(spark, {"document_date": "2022-02-01", "customer_id": "C2"}, {}, {"quantity": "?"})
 
     report = values(backfill.replace_export_months(raw, target))
     once = values(Tables(spark, target).fact)
@@ -124,6 +130,8 @@ def test_backfill_leaves_other_months_files_and_all_keys_alone(spark, data, targ
     ]
     after = Warehouse(spark, target)
     assert after.folders(FACT, [202201, 202203]) == kept
+    assert written_months(target) == {"part=202202", "part=202301"}
+    assert values(after.read(backfill.QUARANTINE), "order_id", "reason") == [("O3", "quantity")]
     assert values(after.table(FACT)) == once
     members = values(after.table("dim_customer"), "customer_key", "customer_id")
     assert members == [(1, "C1"), (8, "C2")]
@@ -138,3 +146,83 @@ def test_a_summary_counts_each_change_once_in_any_order(spark, data, target):
         (date(2022, 3, 1), 1, 10.0),
         (date(2023, 1, 1), 2, 70.0),
     ]
+
+
+def test_a_summary_loses_no_digit_and_parses_only_unseen_exports(spark, data, target, monkeypatch):
+    stored, parsed = Tables(spark, data).fact, []
+    parse = summaries.changes.parse_changes
+    monkeypatch.setattr(
+        summaries.changes, "parse_changes", lambda df: parse(parsed.append(df.count()) or df)
+    )
+    feed = [
+        change(1, "N1", day=5, quantity="999999999", unit_price_usd="999999999"),
+        change(2, "N1", day=6, quantity="1", unit_price_usd="0.123456789012"),
+    ]
+    for size in (1, 2, 2):
+        delivered = frame(spark, feed[:size], FEED_SCHEMA)
+        summary = summaries.maintain_monthly_kpis(stored, delivered, target)
+    assert values(summary)[-1][-1] == 0.123456789012
+    assert parsed == [1, 1, 0]
+
+
+def test_backfill_over_pending_changes_rewrites_no_kept_month(spark, data, target, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "FOLD_AT_SHARE", float("inf"))
+    february, march = {"document_date": "2022-02-05"}, {"document_date": "2022-03-05"}
+    feed = [change(1, "S1", day=5, **february), change(2, "S2", day=5, **march)]
+    Tables(spark, data).branch(target)
+    incremental.load_new_exports(frame(spark, feed, FEED_SCHEMA), target)
+
+    raw = export(spark, february, {"order_id": "S2", **february})
+    backfill.replace_export_months(raw, target, namespace="backfilled")
+
+    expected = [("O1", 20220205), ("S2", 20220205), ("S2", 20220305), ("S3", 20220310)]
+    warehouse, columns = Warehouse(spark, target), ("order_id", "order_date_key")
+    assert written_months(target) == {"part=202202"}
+    assert values(warehouse.table(FACT), *columns) == expected
+    assert values(spark.table("backfilled.fact_sales"), *columns) == expected
+    warehouse.compact()
+    assert values(warehouse.table(FACT), *columns) == expected
+
+
+@pytest.mark.parametrize("fold_at", [0, float("inf")])
+def test_sql_follows_every_load_and_late_changes_lose(spark, data, target, monkeypatch, fold_at):
+    monkeypatch.setattr(warehouse_module, "FOLD_AT_SHARE", fold_at)
+    tables, reader = Tables(spark, data), spark.newSession()
+    tables.branch(target)
+    one_change = frame(spark, [change(9, "N9", day=1)], FEED_SCHEMA)
+    incremental.load_new_exports(one_change, target, namespace="followed")
+    assert reader.sql("SELECT count(*) FROM followed.fact_sales").first()[0] == 4
+
+    upsert_star(feed_stream(spark, tables.path("stg_erp_delta")), target)
+    warehouse = incremental.load_new_exports(tables.feed.where("change_no = 3"), target)
+
+    assert ("S1", 5) in values(reader.table("followed.fact_sales"), "order_id", "quantity")
+    expected = {
+        **warehouse.star(),
+        "dim_date": covering_calendar(warehouse.table(FACT)),
+        "yoy_revenue_analysis": yoy_revenue_by_quarter(spark, target),
+    }
+    for name, table in expected.items():
+        view = reader.table(f"followed.{name}")
+        assert (view.dtypes, values(view)) == (table.dtypes, values(table))
+    assert not Tables(spark, target).branch().marks["namespace"]
+
+
+def test_key_repair_records_old_values_and_is_idempotent(spark, tmp_path, target):
+    twice = [{"customer_key": key, "customer_id": "C1", "region": f"R{key}"} for key in (3, 2)]
+    rows = sales({"customer_key": 3}, {"customer_key": 7, "plant_key": None}, {"customer_key": 2})
+    tables = {**ONE_MEMBER_DIMENSIONS, "dw_dim_customer": twice, "dw_fact_sales": rows}
+    data = write_folder(tmp_path / "data", **tables)
+
+    repaired = queries.repair_warehouse_keys(spark, data, target)
+    assert values(repaired) == [("S1", 2, 1, 1, 1, 1), ("S2", 8, 1, 1, 2, 2), ("S3", 2, 1, 1, 1, 0)]
+    again = queries.repair_warehouse_keys(spark, data, target)
+    assert values(again) == [(*row[:-1], 0) for row in values(repaired)]
+
+    warehouse = Warehouse(spark, target)
+    assert values(warehouse.table("dim_customer"), "customer_key", "region") == [(2, "R2"), (8, None)]
+    assert values(warehouse.read("key_repairs")) == [
+        ("S1", "customer_key", 3, 2),
+        ("S2", "customer_key", 7, 8),
+        ("S2", "plant_key", None, 2),
+    ]

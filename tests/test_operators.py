@@ -13,7 +13,8 @@ from ordermart.operators import windows
 from ordermart.operators.components import connected_components, linked_groups
 from ordermart.operators.dedup import first_per_key
 from ordermart.operators.edit_distance import one_edit_apart
-from ordermart.operators.joins import lookup, split_by_keys
+from ordermart.operators.joins import lookup, rows_with_keys
+from ordermart.operators.key_ranges import near_keys
 from ordermart.operators.merge import revisions, upsert
 from ordermart.operators.quantiles import median, medians
 from tests.builders import table, values
@@ -74,13 +75,19 @@ def test_lookup_spreads_a_hot_key_even_if_the_key_types_differ(spark):
 
 
 @pytest.mark.parametrize("broadcast_limit", ["-1", "24", "2400", "10MB"])
-def test_splitting_by_keys_is_exact_however_crowded_the_bitmap(spark, broadcast_limit):
+def test_finding_keys_is_exact_however_crowded_the_bitmap(spark, broadcast_limit):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     stored = spark.range(5000).selectExpr("nullif(id, 0) AS k")
     wanted = spark.range(2000).selectExpr("int(nullif(id % 1000 * 7, 0)) AS k")
-    matching, others = split_by_keys(stored, wanted, ["k"])
-    assert values(matching, "k") == [*range(7, 5000, 7), None]
-    assert values(others, "k") == [k for k in range(5000) if k % 7]
+    assert values(rows_with_keys(stored, wanted, ["k"]), "k") == [*range(7, 5000, 7), None]
+
+
+@pytest.mark.parametrize("keys", [[], [7, 4000], [3, *range(4000, 4500)]])
+def test_key_ranges_hold_every_wanted_key(spark, keys):
+    wanted = table(spark, "id long", [(None,), *zip(keys)])
+    nearby = values(near_keys(spark.range(9000), wanted, "id"), "id")
+    assert set(keys) <= set(nearby) <= set(range(3, 4500))
+    assert nearby == keys or len(keys) > 64
 
 
 @pytest.mark.parametrize("groups", [["k"], []])
@@ -96,6 +103,7 @@ def test_split_window_equals_a_plain_window(spark, groups, one_slice):
         f"sum(coalesce(v, 0)) OVER ({group})",
         f"lag(v) OVER ({group} ORDER BY n)",
         f"lead(v) OVER ({group} ORDER BY n)",
+        f"last(if(v > 7, v, NULL), true) OVER ({group} ORDER BY n)",
     )
     split = windows.split_window(
         df,
@@ -106,10 +114,16 @@ def test_split_window_equals_a_plain_window(spark, groups, one_slice):
         total=windows.group_sum("v"),
         before=windows.previous("v"),
         after=windows.following("v"),
+        latest=windows.carried("if(v > 7, v, NULL)"),
     )
     assert values(split) == values(plain)
 
 
+def test_numbering_in_order_has_no_gaps(spark):
+    numbered = windows.number_in_order(spark.range(300).repartition(3), [F.desc("id")], "place")
+    assert values(numbered) == [(n, 300 - n) for n in range(300)]
+
+
 def test_grouped_medians_are_exact(spark):
     rows = [row for row in skewed_rows() if row[2] is not None]
     expected = {key: statistics.median(v for k, _, v in rows if k == key) for key, _, _ in rows}
@@ -137,7 +151,18 @@ def test_upsert_takes_the_newest_version_and_can_be_repeated(spark):
     once = upsert(table(spark, ddl, stored), updates, ["k"], ["version"])
     expected = {"a": "new", "b": "newer", "c": "new", "d": "new", "e": "e", None: "new"}
     assert values(once, "k", "v") == list(expected.items())
-    assert values(upsert(once, updates, ["k"], ["version"])) == values(once)
+    actions = ["updated", "kept", "updated", "inserted", "kept", "updated"]
+    assert values(once, "k", "action") == list(zip(expected, actions))
+    once = once.drop("action")
+    assert values(upsert(once, updates, ["k"], ["version"]).drop("action")) == values(once)
+
+
+def test_upsert_scans_its_target_once(spark, target, capsys):
+    spark.range(9).write.parquet(target)
+    merged = upsert(spark.read.parquet(target), spark.range(8, 10), ["id"])
+    merged.explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+    assert values(merged)[-3:] == [(7, "kept"), (8, "updated"), (9, "inserted")]
 
 
 def test_revisions_retract_only_what_is_superseded(spark):

@@ -1,14 +1,16 @@
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from ordermart.errors import DataRejected
 from ordermart.model import cleaning
 from ordermart.model import queries as model_queries
-from ordermart.quality import catalog, loads, queries, rules
-from ordermart.schema import RAW_SCHEMA
+from ordermart.quality import catalog, loads, profiles, queries, rules
+from ordermart.schema import FEED_SCHEMA, RAW_SCHEMA
 from ordermart.sources.store import TableStore
 from ordermart.sources.tables import Tables
-from tests.builders import export, orders, values, write_folder
+from tests.builders import change, export, frame, orders, values, write_folder
 
 
 def graded(spark, *rows):
@@ -92,3 +94,42 @@ def test_row_count_bounds_are_inclusive_and_all_misses_are_named(spark):
     assert values(report.where("in_range"), "row_count") == [1800, 2100]
     with pytest.raises(DataRejected, match="t1799 has 1799 rows.*t2101 has 2101 rows"):
         loads.require_row_counts(report)
+
+
+def test_id_variants_by_hand(spark):
+    plants = ["0150", "0150", "150", "1500", "NA", "NA", "na"]
+    rows = [{"plant_code": code} for code in plants] + [{"customer_id": " c1", "plant_code": None}]
+    found = profiles.id_variants(export(spark, *rows))
+    assert values(found, "dimension", "natural_id", "row_count", "usual_id", "usual_row_count") == [
+        ("customer", " c1", 1, "C1", 7),
+        ("plant", "150", 1, "0150", 2),
+    ]
+
+
+def test_feed_health_by_hand(spark):
+    feed = [change(1, "A", day=1), *[change(2, "B", day=3)] * 3, change(3, "A", day=1, exported=3)]
+    assert values(profiles.feed_health(frame(spark, feed, FEED_SCHEMA))) == [
+        (datetime(2023, 1, 1, 6), 1, 0, 0, 6.0, 6.0),
+        (datetime(2023, 1, 3, 6), 2, 2, 1, 30.0, 54.0),
+    ]
+
+
+def test_status_transitions_by_hand(spark, tmp_path):
+    steps = [("A", 1, "PENDING"), ("A", 2, "Pending"), ("A", 3, "In Transit"), ("A", 8, "Pending")]
+    steps += [("B", 4, "in transit"), ("B", 1, "Pending"), ("C", 1, "Delivered")]
+    feed = [change(n, o, day, 9, fulfillment_status=s) for n, (o, day, s) in enumerate(steps)]
+    data = write_folder(tmp_path, stg_erp_delta=feed + feed[:3])
+    assert values(model_queries.order_status_transitions(spark, data)) == [
+        ("In Transit", "Pending", 1, 120.0, 120.0, False),
+        ("Pending", "In Transit", 2, 48.0, 72.0, True),
+    ]
+
+
+def test_missing_token_audit_by_hand(spark):
+    spared = {"region": "NA", "category": "NA"}
+    raw = export(spark, spared, {**spared, "order_id": "O1"}, {**spared, "ship_date": "?"})
+    assert values(profiles.missing_token_audit(raw, {"region": [], "ship_date": ["?"]})) == [
+        ("category", "NA", 3, True, 0),
+        ("region", "NA", 3, False, 1),
+        ("ship_date", "?", 1, True, 0),
+    ]

@@ -6,9 +6,10 @@ import pytest
 
 from ordermart.definitions import Definitions
 from ordermart.errors import TargetBusy
+from ordermart.functions.text import sparing
 from ordermart.plans import staged_load
 from ordermart.plans.refresh import DailyRefresh, RefreshFailed, step_report
-from ordermart.schema import DIMENSIONS, FACT, STAR_SCHEMAS
+from ordermart.schema import DIMENSIONS, EXPORT_COLUMNS, FACT, STAR_SCHEMAS
 from ordermart.sources import csv_files
 from ordermart.sources.lock import exclusive_run
 from ordermart.sources.tables import Tables
@@ -100,20 +101,29 @@ def test_an_absent_export_fails_the_extract_step(spark, tmp_path, target):
         DailyRefresh(spark, str(tmp_path / "nothing.csv"), target, retries=0).run()
 
 
-def test_bounds_are_checked_on_the_loaded_tables(spark, tmp_path, standing):
+def test_tables_that_miss_their_bounds_are_not_published(spark, tmp_path, standing):
     bounds = {FACT: (3, 9), "dim_plant": (2, 9), "dim_customer": (2, 2)}
     export = write_csv(tmp_path / "export.csv", TWO_ORDERS)
     with pytest.raises(RefreshFailed, match="validate.*plant has 1.*fact_sales has 2") as failure:
         DailyRefresh(spark, export, standing, bounds=bounds).run()
     assert failure.value.problems == 2
-    assert visible(spark, standing) == (["O1", "O2"], ["C1", "C2"])
+    assert visible(spark, standing) == (["S1"], ["C1"])
 
 
-def test_tables_that_miss_their_bounds_can_be_held_back(spark, tmp_path, standing):
-    export = write_csv(tmp_path / "export.csv", TWO_ORDERS)
-    with pytest.raises(RefreshFailed, match="load.*fact_sales has 2"):
-        DailyRefresh(spark, export, standing, bounds={FACT: (3, 9)}, hold_back=True).run()
-    assert visible(spark, standing) == (["S1"], ["C1"])
+def test_the_export_is_parsed_once_and_read_by_the_given_tokens(spark, tmp_path, target, monkeypatch):
+    reads = []
+    monkeypatch.setattr(
+        "ordermart.plans.refresh.read_export",
+        lambda *args: reads.append(args) or csv_files.read_export(*args),
+    )
+    rows = orders({"customer_id": "NA", "region": "NA", "country": "NA", "quantity": "?"})
+    missing = {**sparing(customer_id=["NA"], region=["NA"]), "quantity": ["?"]}
+    export = write_csv(tmp_path / "export.csv", rows, EXPORT_COLUMNS)
+    DailyRefresh(spark, export, target, namespace="spared", missing=missing).run()
+    customers = spark.table("spared.dim_customer")
+    assert values(customers, "customer_id", "region", "country") == [("NA", "NA", None)]
+    assert values(spark.table("spared.fact_sales"), "quantity") == [1]
+    assert len(reads) == 1 and Warehouse(spark, target).missing_tokens == missing
 
 
 def test_a_restart_resumes_and_readers_never_see_a_mix(spark, tmp_path, standing):

@@ -1,4 +1,5 @@
 import time
+from contextlib import nullcontext
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermart.errors import DataRejected, TargetBusy
-from ordermart.plans import ingest
+from ordermart.plans import ingest, publication
 from ordermart.schema import EXPORT_COLUMNS, LINES_SCHEMA, RAW_SCHEMA, REQUIRED_COLUMNS
-from ordermart.sources import csv_files, landed_files, scratch
+from ordermart.sources import csv_files, landed_files, scratch, split_csv
 from ordermart.sources.database import embedded_database
+from ordermart.sources.files import FileSystem
 from ordermart.sources.lock import exclusive_run
 from ordermart.sources.store import TableStore, publish_tables
 from ordermart.sources.tables import Tables
@@ -51,6 +53,41 @@ def test_export_without_row_numbers_is_numbered_in_file_order(spark, tmp_path):
     assert values(raw, "row_no", "order_id", "document_date", "ship_date") == expected
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_file_with_quoted_line_breaks_is_read_by_many_tasks(
+    spark, tmp_path, monkeypatch, request, line_end
+):
+    texts = [text for text in TROUBLE if "\r" not in text and "\0" not in text][::9]
+    texts += ['ends with,"\n', '\n",\n"', "over many blocks\n" * 200, 'BARE 5" pipe']
+    rows = orders(*({"material_desc": text, "sap_batch_id": text[:9]} for text in texts))
+    for name, own in {"a.csv": rows[:40], "b.csv": rows[40:]}.items():
+        text = Path(write_csv(tmp_path / name, own, EXPORT_COLUMNS)).read_text("utf-8")
+        text = text.replace('"BARE 5"" pipe"', 'BARE 5" pipe').replace("\nO7,", "\n\nO7,")
+        (tmp_path / name).write_text("\ufeff" + text, "utf-8", newline=line_end)
+    in_one_task = values(csv_files.read_export(spark, str(tmp_path)))
+    assert in_one_task == values(frame(spark, rows, RAW_SCHEMA))
+
+    request.getfixturevalue("small_blocks")
+    survey, surveys = split_csv._survey, []
+    monkeypatch.setattr(split_csv, "_survey", lambda df: surveys.append(survey(df)) or surveys[0])
+    assert values(csv_files.read_export(spark, str(tmp_path))) == in_one_task
+    begins_inside_quotes = list(surveys[0][0].values())
+    assert len(begins_inside_quotes) > 20 and set(begins_inside_quotes) == {False, True}
+
+
+@pytest.mark.usefixtures("small_blocks")
+@pytest.mark.parametrize(
+    ("damage", "message"), [('"open', "ends inside"), ("too,short", "MALFORMED"), (None, "differ")]
+)
+def test_a_split_read_refuses_broken_files(spark, tmp_path, damage, message):
+    path = Path(write_csv(tmp_path / "a.csv", orders(*[{}] * 60)))
+    path.write_bytes(path.read_bytes() + (damage or "").encode())
+    if not damage:
+        write_csv(tmp_path / "b.csv", orders({}), RAW_SCHEMA.names[::-1])
+    with pytest.raises(Exception, match=message):
+        csv_files.read_export(spark, str(tmp_path)).collect()
+
+
 def test_export_names_every_absent_column(spark, tmp_path):
     columns = ["ORDER_ID", *(c for c in EXPORT_COLUMNS if c not in ("order_id", "quantity"))]
     with pytest.raises(DataRejected, match="order_id, quantity"):
@@ -93,11 +130,28 @@ def test_every_data_line_is_staged_or_quarantined(spark, tmp_path, target):
     ]
 
 
+def test_no_landed_file_goes_without_a_verdict(spark, tmp_path, target):
+    landing = tmp_path / "landing"
+    for name in ("a.csv", "escaped-_b.csv.txt", ".c.csv"):
+        write_csv(landing / name, orders({}), EXPORT_COLUMNS)
+    for name in ("zero.csv", "_SUCCESS"):
+        (landing / name).touch()
+    store = ingest.ingest_files(spark, str(landing), target)
+    assert values(ingest.ingest_report(store), "file_name", "verdict", "staged_rows") == [
+        (".c.csv", "hidden_name", 0),
+        ("_b.csv", "ok", 1),
+        ("a.csv", "ok", 1),
+        ("zero.csv", "missing_columns", 0),
+    ]
+    with pytest.raises(DataRejected, match="2 files refused.*1 have hidden names"):
+        ingest.ingest_files(spark, str(landing), target, strict=True)
+
+
 def test_strict_extract_names_every_lacking_column(spark):
     headers = {"a": REQUIRED_COLUMNS[1:], "b": REQUIRED_COLUMNS[:-1], "c": EXPORT_COLUMNS}
     rows = [{"file_name": f, "line_no": 1, "line_text": ",".join(h)} for f, h in headers.items()]
     with pytest.raises(DataRejected, match="order_id.*fulfillment_status.*1 have no rows"):
-        ingest.ingested_tables(frame(spark, rows, LINES_SCHEMA), strict=True)
+        ingest.judge_files(frame(spark, rows, LINES_SCHEMA), strict=True)
 
 
 def test_readers_see_all_of_a_change_or_none(spark, target):
@@ -156,6 +210,22 @@ def test_a_living_run_holds_its_target_beyond_the_lease(spark, target):
         pass
 
 
+@pytest.mark.parametrize("failures", [1, 99])
+def test_a_run_outlives_a_failed_renewal_but_not_its_lease(spark, target, monkeypatch, failures):
+    write, failing = FileSystem.write_text, iter(range(1, failures + 1))
+
+    def unreliable(files, path, text):
+        if "_claims" in path and next(failing, 0):
+            raise OSError("storage is away")
+        write(files, path, text)
+
+    with exclusive_run(spark, target, lease_seconds=2):
+        monkeypatch.setattr(FileSystem, "write_text", unreliable)
+        time.sleep(2.5)
+        with pytest.raises(TargetBusy, match="lapsed") if failures > 1 else nullcontext():
+            TableStore(spark, target).publish()
+
+
 def test_the_claim_of_a_killed_run_lapses(spark, target):
     claims = Path(target) / "_claims"
     claims.mkdir(parents=True)
@@ -183,3 +253,12 @@ def test_database_refill_keeps_values_and_table_definitions(spark, awkward_data)
         assert "own_column" in loaded["dim_plant"].columns
         for name, source in star.items():
             assert values(loaded[name], *source.columns) == values(source)
+
+
+def test_a_publication_names_every_table_that_the_database_holds_wrongly(spark, awkward_data):
+    star = Tables(spark, awkward_data).star()
+    with embedded_database(spark) as database:
+        assert values(publication.publish(star, database), "load_ok") == [True] * 5
+        database.refill("fact_sales", star["fact_sales"].limit(3))
+        with pytest.raises(DataRejected, match="dim_plant .*bounds; fact_sales has 3 .*not 400"):
+            publication.reconcile(star, database, {"dim_plant": (0, 1)}, strict=True)

@@ -1,21 +1,25 @@
 """The streams give the same results whatever the arrival order, repeats and restarts."""
 
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from ordermart.definitions import Definitions
+from ordermart.errors import DataRejected
 from ordermart.model.star import with_attributes
 from ordermart.plans.ingest import ingest_report
+from ordermart.plans.queries import maintain_monthly_kpis
 from ordermart.schema import DIMENSIONS, EXPORT_COLUMNS, FACT, FEED_SCHEMA
 from ordermart.sources.store import TableStore
 from ordermart.sources.tables import Tables
 from ordermart.streaming import loads, monitors, queries
-from ordermart.streaming.runner import feed_stream, landing_stream
+from ordermart.streaming.runner import feed_stream
 from tests.awkward import awkward_tables
 from tests.builders import SCHEMAS, change, orders, values, write_csv, write_parquet
 from tests.comparison import assert_matches_sql
@@ -89,9 +93,9 @@ def test_a_crash_around_publishing_neither_loses_nor_repeats_files(
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
         patched.setattr(TableStore, "publish", crash)
-        loads.ingest_files(landing_stream(spark, str(landing)), target)
+        loads.ingest_files(spark, str(landing), target)
     write_csv(landing / "b.csv", [], EXPORT_COLUMNS)
-    store = loads.ingest_files(landing_stream(spark, str(landing)), target)
+    store = loads.ingest_files(spark, str(landing), target)
 
     assert values(ingest_report(store)) == [("a.csv", "ok", 2, 0, 1), ("b.csv", "empty", 0, 0, 0)]
 
@@ -113,7 +117,7 @@ def test_late_changes_withdraw_alerts(spark, tmp_path, target):
     def alerts_after(*changes):
         write_parquet(landing / f"{changes[0]['change_no']}.parquet", changes, FEED_SCHEMA)
         store = monitors.alert_overdue_orders(feed_stream(spark, str(landing)), target)
-        return values(store.read(monitors.OVERDUE_ALERTS), "order_id", "waited_hours")
+        return values(monitors.overdue_alerts(store), "order_id", "waited_hours")
 
     pending = {"fulfillment_status": "PENDING"}
     assert alerts_after(
@@ -154,3 +158,89 @@ def test_a_watching_stream_takes_files_as_they_come(spark, tmp_path, target):
             for query in spark.streams.active:
                 query.stop()
     assert values(TableStore(spark, target).read(loads.CHANGE_LOG), "change_no") == [1, 2]
+
+
+def made_a_month_ago(path):
+    os.utime(path, (time.time() - 30 * 86_400,) * 2)
+
+
+def test_old_hidden_and_empty_files_are_not_lost(spark, tmp_path, target):
+    landing = tmp_path / "landing"
+    write_csv(landing / "a.csv", orders({}), EXPORT_COLUMNS)
+    loads.ingest_files(spark, str(landing), target)
+    made_a_month_ago(write_csv(landing / "escaped-_old.csv.txt", orders({}, {}), EXPORT_COLUMNS))
+    (landing / "zero.csv").touch()
+    loads.ingest_files(spark, str(landing), target)
+    write_csv(landing / ".hidden.csv", orders({}), EXPORT_COLUMNS)
+    store = loads.ingest_files(spark, str(landing), target)
+    assert values(ingest_report(store), "file_name", "verdict", "staged_rows") == [
+        (".hidden.csv", "hidden_name", 0),
+        ("_old.csv", "ok", 2),
+        ("a.csv", "ok", 1),
+        ("zero.csv", "missing_columns", 0),
+    ]
+
+
+def test_the_feed_takes_old_files_and_refuses_hidden_ones(spark, tmp_path, target):
+    landing = tmp_path / "landing"
+    write_parquet(landing / "1.parquet", [change(1, "A", day=1)], FEED_SCHEMA)
+    loads.log_changes(feed_stream(spark, str(landing)), target)
+    write_parquet(landing / "2.parquet", [change(2, "B", day=1)], FEED_SCHEMA)
+    made_a_month_ago(landing / "2.parquet")
+    store = loads.log_changes(feed_stream(spark, str(landing)), target)
+    assert values(store.read(loads.CHANGE_LOG), "change_no") == [1, 2]
+
+    write_parquet(landing / "_3.parquet", [change(3, "C", day=1)], FEED_SCHEMA)
+    with pytest.raises(DataRejected, match="_3.parquet"):
+        feed_stream(spark, str(landing))
+
+
+def make_pages_unreadable(path):
+    """Deliberately corrupt all of a Parquet file but its footer, so that only skipping it works."""
+    content = path.read_bytes()
+    footer = pq.read_metadata(path).serialized_size + 8
+    path.write_bytes(content[:4] + b"\xff" * (len(content) - footer - 4) + content[-footer:])
+    path.with_name(f".{path.name}.crc").unlink()
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    ("query", "history"),
+    [
+        (queries.stream_region_kpis, "applied_versions"),
+        (queries.stream_overdue_orders, "status_events"),
+        (maintain_monthly_kpis, "applied_versions"),
+    ],
+)
+def test_a_small_batch_neither_reads_nor_rewrites_the_whole_history(
+    spark, tmp_path, target, query, history
+):
+    data, pending = tmp_path / "data", {"fulfillment_status": "Pending"}
+    for name in SCHEMAS.keys() - {"stg_erp_delta"}:
+        write_parquet(data / f"{name}.parquet", [], SCHEMAS[name])
+    feed = [change(n, f"O{n:03}", day=2 + n // 16, **pending) for n in range(400)]
+    write_parquet(data / "stg_erp_delta.parquet/1.parquet", feed, FEED_SCHEMA)
+    query(spark, str(data), target)
+
+    def stored(table):
+        return set(Path(target).glob(f"{table}/**/*.parquet"))
+
+    before = stored(history) | stored(monitors.ORDER_WAITS)
+    far = [f for f in before if min(pq.read_table(f)["order_id"].to_pylist(), default="") > "O150"]
+    intact = {path: path.read_bytes() for path in far}
+    assert far
+    for path in far:
+        make_pages_unreadable(path)
+    late = [change(500, "O003", day=3, exported=28), change(501, "O004", 1, exported=28, **pending)]
+    write_parquet(data / "stg_erp_delta.parquet/2.parquet", late, FEED_SCHEMA)
+    query(spark, str(data), target)
+
+    written = (stored(history) | stored(monitors.ORDER_WAITS)) - before
+    assert 0 < sum(pq.read_metadata(path).num_rows for path in written) < 100
+    for path, content in intact.items():
+        path.write_bytes(content)
+    result = query(spark, str(data), target)
+    if query is maintain_monthly_kpis:
+        assert values(result, "orders", "delivered") == [(400, 1)]
+    else:
+        assert_matches_sql(result, Definitions().sql(query.__name__), str(data))
