@@ -12,7 +12,9 @@ from html.parser import HTMLParser
 # In training pages, this attribute says whether an element's text is main text (1) or not (0).
 LABEL_ATTRIBUTE = "data-main-text"
 
-# Kinds of HTML elements: without content, within a line, and never shown as text.
+# Kinds of HTML elements: the optional frame of every page, and those without content, within a
+# line, and never shown as text.
+FRAME = frozenset(["html", "head", "body"])
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     """a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr
@@ -29,7 +31,6 @@ CLOSES = {
     "td": {"td", "th"},
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
-    "body": {"head"},
 }
 NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 MEASURES = 22
@@ -130,6 +131,9 @@ class Page(HTMLParser):
         return rows
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in FRAME:
+            self._root.label = _label(dict(attrs), self._root)
+            return
         # Whatever lies within an unseen part of a line does not break that line.
         sealed = self._open[-1].unseen and not self._holders[-1].unseen
         is_block = not (sealed or tag in INLINE or tag in UNSEEN)
@@ -167,10 +171,9 @@ class Page(HTMLParser):
 
     def _child(self, tag: str, attributes: dict[str, str | None]) -> Element:
         parent = self._open[-1]
-        # What the whole page is called says nothing about any part of it.
-        naming = () if tag in ("html", "body") else map(attributes.get, NAMING_ATTRIBUTES)
-        names = _names(tag, " ".join(filter(None, naming)), self._known)
-        hidden = naming and ("hidden" in attributes or _hides(attributes.get("style")))
+        naming = " ".join(filter(None, map(attributes.get, NAMING_ATTRIBUTES)))
+        names = _names(tag, naming, self._known)
+        hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
         return Element(
             tag,
             parent,
@@ -178,7 +181,7 @@ class Page(HTMLParser):
             parent.path if names <= parent.path else parent.path | names,
             parent.depth + 1,
             bool(parent.unseen or tag in UNSEEN or hidden),
-            attributes[LABEL_ATTRIBUTE] == "1" if LABEL_ATTRIBUTE in attributes else parent.label,
+            _label(attributes, parent),
         )
 
     def _close(self, tag: str) -> None:
@@ -208,11 +211,14 @@ class Page(HTMLParser):
         (holder.parent or holder).paragraph_chars += len(text) - linked
 
 
-def _hides(style: str | None) -> bool:
-    return bool(style and _HIDING_STYLE.search(style))
+def _label(attributes: dict[str, str | None], parent: Element) -> bool:
+    return attributes[LABEL_ATTRIBUTE] == "1" if LABEL_ATTRIBUTE in attributes else parent.label
 
 
 @lru_cache(maxsize=4096)
 def _names(tag: str, naming: str, known: frozenset[str] | None) -> frozenset[str]:
+    if known is not None and tag not in known:
+        # A rare or custom element, such as <site-footer>, is read as a plain one of that name.
+        tag, naming = "span" if tag in INLINE else "div", f"{tag} {naming}"
     names = frozenset([tag, *(f".{word.lower()}" for word in _NAME_WORD.findall(naming))])
     return names if known is None else names & known

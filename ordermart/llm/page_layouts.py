@@ -120,8 +120,10 @@ class Layout:
         self._semantic, self._named = random.choice(styles)
         self._stock_phrases = random.choice([0, 0.4, 0.9])
         self._clutter = random.choice([0.1, 0.6, 1, 1.3])
-        self._paragraph_tag = random.choice(["p"] * 8 + ["div", "br"])
+        self._paragraph_tag = random.choice(["p"] * 6 + ["div", "br"])
         self._link_rate = random.choice([0, 0, 0.1, 0.5])
+        self._names_every_extra = self._chance(0.6)
+        self._in_article = False
 
     def page(self) -> str:
         headline = self._words(1, 12)
@@ -130,13 +132,17 @@ class Layout:
         above += self._menu() * self._chance(0.8) + self._advert() * self._chance(0.35)
         below = self._some((self._related, 0.15), (self._advert, 0.2), (self._form, 0.2))
         below += self._footer() * self._chance(0.9) + self._some((self._notice, 0.2))
-        article = self._article(headline) if self._chance(0.96) else ""
-        body = above + self._columns(article) + below if self._chance(0.96) else article
-        if not self._semantic and self._chance(0.15):
-            body = self._grid(article)
+        content = self._article(headline) if self._chance(0.98) else ""
+        article = self._part("article", content) if self._chance(0.88) else content
+        if self._chance(0.08):
+            body = self._pick(article, content, self._repeated(self._paragraph, 1, 4))
+        elif not self._semantic and self._chance(0.15):
+            body = self._grid(self._part("article", content))
+        else:
+            body = above + self._columns(article) + below
         if self._chance(0.02):
             body = f"<form>{body}</form>"
-        return f"<html><head><title>{title}</title></head><body>{self._wrapped(body)}</body></html>"
+        return f'<title>{title}</title><body {LABEL_ATTRIBUTE}="1">{self._wrapped(body)}</body>'
 
     def _grid(self, article: str) -> str:
         """The whole page as one table, whose cells stand in for the parts' own elements."""
@@ -165,7 +171,8 @@ class Layout:
         return self._wrapped("".join(columns))
 
     def _article(self, headline: str) -> str:
-        tag = self._pick(*["h1"] * 7, "h2", 'h1 class="title"', 'div class="headline"')
+        self._in_article = True
+        tag = self._pick(*["h1"] * 7, "h2", "b", 'h1 class="title"', 'div class="headline"')
         head = self._element(tag, headline) * self._chance(0.92) + self._some((self._byline, 0.25))
         if self._chance(0.2):
             head = self._element("header" if self._semantic else 'div class="entry-header"', head)
@@ -182,7 +189,8 @@ class Layout:
             pieces = [self._element(tag, group) for group in groups]
         body = self._part("body", "".join(pieces)) if self._chance(0.35) else "".join(pieces)
         tail = self._some((self._share, 0.15), (self._footer, 0.06), (self._comments, 0.12))
-        return self._part("article", head + body + tail, label=1)
+        self._in_article = False
+        return head + body + tail
 
     def _paragraph(self) -> str:
         words = (self._words(1, 6) if self._chance(0.15) else self._prose()).split()
@@ -205,6 +213,7 @@ class Layout:
             lambda: self._element(self._pick("h2", "h2", "h3", "h4"), self._words(1, 8)),
             lambda: self._element("h2", self._words(1, 8)) + self._paragraph(),
             lambda: self._element(self._pick("ul", "ol"), items("li", self._pick(3, 20))),
+            lambda: self._element("ul", f"{items('li', 8)}<li>{self._link('', 6)}</li>"),
             lambda: self._element("blockquote", self._pick(self._prose, self._paragraph)()),
             lambda: self._element("pre", self._element("code", self._words(2, 30))),
             lambda: f"<table><tr>{items('th', 2)}<tr>{items('td', 4)}<tr>{items('td', 4)}</table>",
@@ -216,30 +225,30 @@ class Layout:
         name = self._pick(self._link("menu"), self._words(1, 3))
         logo = self._element(self._pick("h1", "div", "h2", 'div class="logo"', "span"), name)
         extras = (lambda: self._line(self._words(2, 14)), 0.4), (self._menu, 0.5), (self._form, 0.2)
-        return self._part("header", logo + self._some(*extras), label=0)
+        return self._part("header", logo + self._some(*extras), extra=True)
 
     def _menu(self, part: str = "menu") -> str:
-        return self._part(part, self._links("menu", 2), label=0)
+        return self._part(part, self._links("menu", 2), extra=True)
 
     def _share(self) -> str:
-        return self._part("share", self._links("share", 2), label=0)
+        return self._part("share", self._links("share", 2), extra=True)
 
     def _byline(self) -> str:
-        return self._part("byline", f"{self._stock('byline')} {self._words(1, 2)}", label=0)
+        return self._part("byline", f"{self._stock('byline')} {self._words(1, 2)}", extra=True)
 
     def _notice(self) -> str:
         text = self._line(self._phrase("notice", 5, 50), bare=0.5)
-        return self._part("notice", text + self._button() * self._chance(0.6), label=0)
+        return self._part("notice", text + self._button() * self._chance(0.6), extra=True)
 
     def _advert(self) -> str:
         text = self._phrase("advert", 1, self._pick(8, 20, 60))
         text = self._element('a href="#"', text) if self._chance(0.3) else text
-        return self._part("advert", self._line(text, bare=0.6), label=0)
+        return self._part("advert", self._line(text, bare=0.6), extra=True)
 
     def _form(self) -> str:
         text = self._line(self._phrase("form", 3, 30)) * self._chance(0.6)
         fields = self._repeated(lambda: f"<label>{self._phrase('form', 1, 4)}</label><input>", 0, 2)
-        return self._part("form", text + fields + self._button(), label=0)
+        return self._part("form", text + fields + self._button(), extra=True)
 
     def _related(self) -> str:
         def teaser() -> str:
@@ -247,7 +256,7 @@ class Layout:
 
         card = self._pick("div", "li", "article" if self._semantic else "div")
         entries = self._repeated(teaser, 1, 4) if self._chance(0.4) else self._links("", 10)
-        return self._part("related", self._heading("related") + entries, label=0)
+        return self._part("related", self._heading("related") + entries, extra=True)
 
     def _sidebar(self) -> str:
         def about() -> str:
@@ -258,7 +267,7 @@ class Layout:
 
         widgets = about, about, links, links, self._related, self._advert, self._form
         content = self._repeated(lambda: self._wrapped(self._pick(*widgets)()), 1, 3)
-        return self._part("sidebar", content, label=0)
+        return self._part("sidebar", content, extra=True)
 
     def _comments(self) -> str:
         author = self._pick("", "b", "span", "cite", "div", "h4", 'a href="#"', 'p class="author"')
@@ -271,22 +280,22 @@ class Layout:
             return frame.replace("\0", (author and self._element(author, name)) + text + reply)
 
         thread = self._heading("comments") + self._repeated(comment, 1, self._pick(3, 5, 12))
-        return self._part("comments", thread + self._form() * self._chance(0.25), label=0)
+        return self._part("comments", thread + self._form() * self._chance(0.25), extra=True)
 
     def _footer(self) -> str:
         legal = self._pick("&copy; ", "") + self._phrase("footer", 1, self._pick(6, 20, 50))
         extras = (lambda: self._links("footer", 3), 0.5), (lambda: self._line(self._prose()), 0.25)
-        return self._part("footer", self._some(*extras) + self._line(legal, bare=0.5), label=0)
+        return self._part("footer", self._some(*extras) + self._line(legal, bare=0.5), extra=True)
 
-    def _part(self, part: str, content: str, label: int | None = None) -> str:
+    def _part(self, part: str, content: str, extra: bool = False) -> str:
         tags, role, names = PARTS[part]
         tag = self._pick(*tags.split()) if self._chance(self._semantic) else "div"
         if tag == "p" and "<" in content:
             tag = "div"
-        attributes = "" if label is None else f' {LABEL_ATTRIBUTE}="{label}"'
-        # Even a site with semantic markup names the parts that have no tag of their own.
-        needs_name = self._semantic and label == 0 and tag in ("div", "section", "p")
-        if needs_name or self._chance(self._named):
+        attributes = f' {LABEL_ATTRIBUTE}="0"' if extra else ""
+        # Sites with telling markup name the extras without a tag of their own, at least in articles.
+        careful = (self._semantic or self._named) and (self._in_article or self._names_every_extra)
+        if (careful and extra and tag in ("div", "section", "p")) or self._chance(self._named):
             name = self._pick(*names.split())
             if self._chance(0.2):
                 name += "-" + self._pick(*PARTS["wrapper"][2].split(), "content", "text", "post")
