@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from ordermart.llm.learning import Adam, sigmoid
-from ordermart.llm.splitting import row_numbers, running_total
+from ordermart.llm.splitting import row_numbers
 
 _ITEMS_PER_LOOKUP = 1024
 
@@ -125,7 +125,8 @@ class BiLstm:
                 shown = np.tanh(c)
                 hidden[way, items] = h = show * shown
                 if tapes:
-                    tapes[way].append((items, h_before, c_before, take, keep, show, candidate, shown))
+                    step = items, h_before, c_before, take, keep, show, candidate, shown
+                    tapes[way].append(step)
         return np.hstack([x, *hidden])
 
     def _embedded(self, inputs: Sequences) -> np.ndarray:

@@ -21,7 +21,6 @@ from itertools import chain, compress, pairwise
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

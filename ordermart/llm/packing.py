@@ -127,8 +127,9 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.ndarray]:
     """For pieces by falling length: which piece opened the sequence of each, and its offset."""
-    limits = np.array([capacity.tokens, capacity.documents, capacity.attention * capacity.tokens**2])
-    weights = np.array(capacity.weights) / limits.astype(float) ** 2
+    attention = capacity.attention * capacity.tokens**2
+    limits = np.array([capacity.tokens, capacity.documents, attention], float)
+    weights = np.array(capacity.weights) / limits**2
     demands = np.column_stack([lengths, np.ones(len(lengths)), lengths.astype(float) ** 2])
     # Row i is the room left in the sequence that piece i opened, if it opened one.
     room = np.asfortranarray(limits - demands)

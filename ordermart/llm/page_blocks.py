@@ -21,7 +21,8 @@ INLINE = frozenset(
     picture q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr""".split()
 )
 UNSEEN = frozenset(
-    "audio canvas iframe noscript object script select style svg template textarea title video".split()
+    """audio canvas iframe noscript object script select style svg template textarea title
+    video""".split()
 )
 # The open elements that a start tag closes, besides a paragraph, which any block closes.
 CLOSES = {
@@ -101,7 +102,7 @@ class Page(HTMLParser):
             element.parent.headlines += element.headlines
 
     def measures(self) -> list[list[float]]:
-        """For each block ``MEASURES`` numbers on its text, its position and its nearest ancestors."""
+        """For each block ``MEASURES`` numbers on its text, its place and its nearest ancestors."""
         prose = max(self._root.chars - self._root.link_chars, 1)
         densest = max(element.paragraph_chars for element in [self._root, *self._elements]) or 1
         title = " ".join(self._title.split())

@@ -22,8 +22,16 @@ from ordermart.llm.tasks import ship_library
 
 # For each part of a page: its semantic tags, its ARIA role, and names that sites give it.
 PARTS = {
-    "header": ("header", "banner", "header site-header masthead top topbar top-bar branding hdr head"),
-    "menu": ("nav", "navigation", "nav navbar menu main-menu navigation topnav links tabs site-nav"),
+    "header": (
+        "header",
+        "banner",
+        "header site-header masthead top topbar top-bar branding hdr head",
+    ),
+    "menu": (
+        "nav",
+        "navigation",
+        "nav navbar menu main-menu navigation topnav links tabs site-nav",
+    ),
     "trail": ("nav div", "navigation", "breadcrumb breadcrumbs crumbs pagination pager tags toc"),
     "notice": (
         "div aside dialog section p",
@@ -108,7 +116,8 @@ def labelled_pages(docs: DataFrame, seed: int = 0) -> DataFrame:
                 yield pa.record_batch([pages], ["html"])
 
     own_seed = F.xxhash64(F.lit(seed), "doc_id", "text").alias("seed")
-    return docs.select(whole_text("text").alias("text"), own_seed).mapInArrow(compose, "html string")
+    seeded = docs.select(whole_text("text").alias("text"), own_seed)
+    return seeded.mapInArrow(compose, "html string")
 
 
 class Layout:
@@ -148,8 +157,8 @@ class Layout:
         """The whole page as one table, whose cells stand in for the parts' own elements."""
 
         def row(*parts: str) -> str:
-            cells = (f"<td{part.removeprefix('<div').removesuffix('div>')}td>" for part in parts if part)
-            return self._element("tr", "".join(cells))
+            insides = (part.removeprefix("<div").removesuffix("div>") for part in parts)
+            return self._element("tr", "".join(f"<td{inside}td>" for inside in insides))
 
         side = self._pick(self._menu, self._sidebar)()
         middle = row(side, article) if self._chance(0.6) else row(article, side)
@@ -260,7 +269,8 @@ class Layout:
 
     def _sidebar(self) -> str:
         def about() -> str:
-            return self._heading("related") + self._repeated(lambda: self._line(self._prose()), 1, 2)
+            heading = self._heading("related")
+            return heading + self._repeated(lambda: self._line(self._prose()), 1, 2)
 
         def links() -> str:
             return self._heading("related") + self._links("menu", 6)
@@ -293,7 +303,7 @@ class Layout:
         if tag == "p" and "<" in content:
             tag = "div"
         attributes = f' {LABEL_ATTRIBUTE}="0"' if extra else ""
-        # Sites with telling markup name the extras without a tag of their own, at least in articles.
+        # Sites with telling markup name the extras that have no own tag, at least in articles.
         careful = (self._semantic or self._named) and (self._in_article or self._names_every_extra)
         if (careful and extra and tag in ("div", "section", "p")) or self._chance(self._named):
             name = self._pick(*names.split())

@@ -72,8 +72,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
     scored = toxicity.score_toxicity(docs, toxicity.train_model(docs, labels.where(~held_out)))
-    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def packing_plan(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
@@ -140,8 +140,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.crc32(content).alias("text_crc32"),
     )
     # Within a cell of the curve, equal texts come to lie side by side.
-    ties = ["size", "text_crc32", "doc_id"]
-    placed = sharding.assign_shards(materialize(described), ["lang", "source", "size"], SHARDS, ties)
+    dimensions, ties = ["lang", "source", "size"], ["size", "text_crc32", "doc_id"]
+    placed = sharding.assign_shards(materialize(described), dimensions, SHARDS, ties)
     return placed.selectExpr(
         *("doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot"),
         *("int(NULL) AS grown_shard", "curve_index"),

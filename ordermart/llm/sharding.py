@@ -46,7 +46,7 @@ def assign_shards(
     rows = wrap(df, *(column.alias(name) for name, column in (axes | ties).items()))
     on_curve = with_curve_index(rows, list(axes), bits)
     ranked = number_in_order(on_curve, ["curve_index", *ties], "rank")
-    cut = _equal_counts(ranked, shards) if weight is None else _equal_weights(ranked, shards, weight)
+    cut = _equal_weights(ranked, shards, weight) if weight else _equal_counts(ranked, shards)
     return unwrap(cut, "curve_index", "shard", "slot")
 
 

@@ -75,7 +75,11 @@ def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
     existing column ``n_tokens`` is replaced.
     """
     counter = docs.sparkSession.sparkContext.broadcast(TokenCounter(vocabulary))
-    return derive(docs, "text", lambda t: [counter.value.count(t)], "n_tokens long", 2 * CHUNK_BYTES)
+
+    def compute(texts: pa.Array) -> list[np.ndarray]:
+        return [counter.value.count(texts)]
+
+    return derive(docs, "text", compute, "n_tokens long", 2 * CHUNK_BYTES)
 
 
 class TokenCounter:
@@ -127,7 +131,7 @@ class TokenCounter:
 
     @cached_property
     def _apart(self) -> np.ndarray:
-        """By pair of bytes: the second is a known sign or space that no piece has after the first."""
+        """By pair of bytes: the second is a known non-letter that no piece has after the first."""
         apart = np.zeros((256, 256), bool)
         apart[:, [ord(c) for c in self._characters if c.isascii() and not c.isalpha()]] = True
         for piece in self._scores:

@@ -140,7 +140,8 @@ def fetch_records(index: DataFrame, folder: str) -> DataFrame:
                 entries = batch[first:end]
                 payloads = framing.unframe(list(_read_records(system, root, entries)))
                 ids = np.frombuffer(b"".join(payloads), f"<u{entries['id_bytes'][0]}")
-                values = binaries(ids.astype(ID_TYPE), running_total(entries["n_tokens"].to_numpy()))
+                bounds = running_total(entries["n_tokens"].to_numpy())
+                values = binaries(ids.astype(ID_TYPE), bounds)
                 described = entries.select(["doc_id", "start", "n_tokens"])
                 yield described.append_column("ids", values.cast(pa.binary()))
 
@@ -196,4 +197,4 @@ def _read_records(
         origin = starts[first]
         with system.open_input_file(f"{root}/{files[first]}.tfrecord") as file:
             data = file.read_at(ends[end - 1] - origin, origin)
-        yield from (data[a - origin : b - origin] for a, b in zip(starts[first:end], ends[first:end]))
+        yield from (data[a:b] for a, b in pairwise([0, *(ends[first:end] - origin)]))

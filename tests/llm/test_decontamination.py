@@ -21,7 +21,8 @@ def by_every_alignment(text, item):
     pairs = set()
     for at in range(len(ours) - window + 1 if window >= 8 else 0):
         for there in range(len(theirs) - window + 1):
-            same = [(at + k, there + k) for k in range(window) if ours[at + k][0] == theirs[there + k]]
+            aligned = ((at + k, there + k) for k in range(window))
+            same = [(a, b) for a, b in aligned if ours[a][0] == theirs[b]]
             if window - len(same) <= 2 * window // 13:
                 pairs.update(same)
     if pairs:

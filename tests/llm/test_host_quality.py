@@ -19,8 +19,8 @@ def plain_signals(doc_id, text, *_):
     windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
     seen = Counter(windows)
     repeated = {i + k for i, window in enumerate(windows) if seen[window] > 1 for k in range(8)}
-    symbols = len(re.findall(r"[#*$%&|<>]", text))
-    return doc_id, len(words), len("".join(words)), symbols, len(lines) - len({*lines}), len(repeated)
+    symbols, duplicates = len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines))
+    return doc_id, len(words), len("".join(words)), symbols, duplicates, len(repeated)
 
 
 def hosted(**failures_and_sizes):
@@ -83,7 +83,8 @@ def test_no_host_is_blamed_for_what_all_hosts_do(spark):
 
 
 def test_hosts_from_urls(spark):
-    urls = spark.createDataFrame([("https://WWW.Example.org:8/a",), ("no url",), (None,)], "u string")
+    rows = [("https://WWW.Example.org:8/a",), ("no url",), (None,)]
+    urls = spark.createDataFrame(rows, "u string")
     assert [row[0] for row in urls.select(host_of("u")).collect()] == ["example.org", None, None]
 
 

@@ -27,6 +27,8 @@ CHATTER = "I crossed it every day for years and never noticed anything wrong wit
 LINKS = '<a href="/">Home</a> <a href="/sport">Sport</a> <a href="/weather">Weather</a>'
 BODY = f"<h1>{HEADLINE}</h1><p>{FIRST}</p><p>{SECOND}</p><p>{THIRD}</p>"
 
+SCRAPS = [*"<>/&;![-\"' a\0", "p", "li", "svg", "</p>", "<td>", "<div hidden>"]
+
 LAYOUTS = {
     "semantic": f"""<header><h1>The Daily Gull</h1><nav>{LINKS}</nav></header>
         <div class="cookie-bar">We store cookies on your device. <button>Agree</button></div>
@@ -39,7 +41,8 @@ LAYOUTS = {
         </div><div id="footer">Printed by the sea since 1901.</div>""",
     "meaningless names": f"""<div class="x1">{LINKS}</div><div class="qz"><div class="k9">{BODY}
         </div><div class="zz"><h3>More</h3><ul><li><a href="/a">Ferry fares to rise</a>
-        <li><a href="/b">New lifeboat named</a></ul></div></div><div class="f0">&copy; 2024</div>""",
+        <li><a href="/b">New lifeboat named</a></ul></div></div>
+        <div class="f0">&copy; 2024</div>""",
     "table": f"""<table><tr><td colspan=2>{LINKS}<tr><td><a href="/a">Archive</a><br>
         <a href="/b">Letters</a><td>{BODY}<tr><td colspan=2>Copyright 1999 The Gull</table>""",
     "interrupted": f"""<nav>{LINKS}</nav><article><header><h1>{HEADLINE}</h1></header><p>{FIRST}
@@ -77,7 +80,7 @@ def test_blocks_are_the_visible_text(markup, expected):
     assert blocks(markup) == expected
 
 
-@given(st.lists(st.sampled_from([*"<>/&;![-\"' a\0", "p", "li", "svg", "</p>", "<td>", "<div hidden>"])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 @settings(deadline=None)
 def test_any_markup_is_read(pieces):
     assert len(LABELLER.main_texts(["".join(pieces)])) == 1

@@ -23,7 +23,7 @@ def by_shard(assigned):
 def test_the_curve_visits_every_cell_by_single_steps(spark, dimensions, bits):
     axes = [f"axis_{n}" for n in range(dimensions)]
     cells = spark.createDataFrame(list(product(range(1 << bits), repeat=dimensions)), axes)
-    visits = sorted(with_curve_index(cells.selectExpr("*", "array(*) AS cell"), axes, bits).collect())
+    visits = with_curve_index(cells.selectExpr("*", "array(*) AS cell"), axes, bits).collect()
     path = [row.cell for row in sorted(visits, key=lambda row: row.curve_index)]
     assert sorted(row.curve_index for row in visits) == list(range(1 << bits * dimensions))
     assert all(sum(abs(x - y) for x, y in zip(a, b)) == 1 for a, b in pairwise(path))

@@ -35,8 +35,9 @@ def by_all_pairs(rows):
     hashed = [(row[0], plain_fingerprint(row[1])) for row in rows]
     distinct = {fingerprint for _, fingerprint in hashed}
     groups = groups_of(distinct, all_links(distinct, 2))
+    named = [(doc_id, fingerprint) for doc_id, fingerprint in hashed if doc_id is not None]
     return Counter(
-        (doc_id, own, min((i for i, f in hashed if f in groups[own] and i is not None), default=None))
+        (doc_id, own, min((i for i, other in named if other in groups[own]), default=None))
         for doc_id, own in hashed
     )
 

@@ -30,7 +30,8 @@ def real_vocabulary():
 
 def expected_counts(rows):
     model, normalizer = library_model(real_vocabulary()), SentencePieceProcessor(model_file=MODEL)
-    return Counter((row[0], len(model.tokenize(normalizer.normalize(row[1] or "")))) for row in rows)
+    normalized = ((row[0], normalizer.normalize(row[1] or "")) for row in rows)
+    return Counter((doc_id, len(model.tokenize(text))) for doc_id, text in normalized)
 
 
 def counts(vocabulary, *texts):
