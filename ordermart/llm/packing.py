@@ -26,6 +26,7 @@ from ordermart.llm.encoding import Encoder
 from ordermart.llm.rows import unwrap, wrap
 from ordermart.llm.splitting import binaries, row_numbers, running_total
 from ordermart.llm.tasks import CHUNK_BYTES, derive, ship_library
+from ordermart.operators.joins import shuffle_partitions
 from ordermart.operators.windows import number_in_order
 from ordermart.sources.scratch import materialize
 
@@ -105,7 +106,8 @@ def pack_pieces(
 
     ranked = number_in_order(sizes, [F.desc("length"), "doc_id", "piece", "key"], "rank")
     dealt = ranked.selectExpr("key", "length", "rank", f"int(rank % {hands}) AS hand")
-    by_hand = dealt.repartitionById(hands, "hand").groupBy("hand")
+    tasks = min(hands, shuffle_partitions(pieces.sparkSession))
+    by_hand = dealt.repartitionById(tasks, "hand").groupBy("hand")
     plan = by_hand.applyInArrow(pack, "key long, sequence_id long, offset long")
     return unwrap(stored.join(materialize(plan), "key"), "sequence_id", "offset")
 
