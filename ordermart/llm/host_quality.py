@@ -139,12 +139,12 @@ def keep_good_documents(
     Texts are measured once for the hosts and once more as they pass. That spares a copy of the
     corpus, and its shuffle too while the rejected hosts are few enough to broadcast.
     """
-    rows = wrap(docs, _host(host), "text")
-    hosts = judge_hosts(measure(rows), rules)
+    hosts = judge_hosts(measure(docs.select(_host(host), "text")), rules)
     rejected = materialize(hosts.where("host_rejected").select("host", "host_rejected"))
-    passed = measure(rows).where(F.size(rules.failed_rules()) == 0)
-    spread = passed.select("row", "host", F.xxhash64("row.doc_id", "word_chars").alias("lot"))
-    return unwrap(lookup(spread, rejected, ["host"], "lot").where("host_rejected IS NULL"))
+    rows = wrap(docs, _host(host), F.xxhash64("doc_id", F.octet_length("text")).alias("lot"))
+    trusted = lookup(rows, rejected, ["host"], spread_by="lot").where("host_rejected IS NULL")
+    measured = measure(trusted.select("row", "row.text"))
+    return unwrap(measured.where(F.size(rules.failed_rules()) == 0))
 
 
 def _host(host: Column | str) -> Column:
