@@ -35,6 +35,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.functions.text import quoted
 from ordermart.llm.rows import unwrap, wrap
 from ordermart.llm.tasks import derive
 
@@ -237,10 +238,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     return derive(docs, "text", compute, "spans array<struct<kind string, start long, end long>>")
 
 
-def mask_personal_data(docs: DataFrame) -> DataFrame:
+def mask_personal_data(docs: DataFrame, length: str = "n_chars") -> DataFrame:
     """``docs`` with the personal data in ``text`` replaced by labels.
 
-    All rows and other columns stay as they are, and so do null texts and texts without a find.
+    Where a text changes, so does the column ``length``, if there is one. All rows and other
+    columns stay as they are, and so do null texts and texts without a find.
     """
 
     def compute(texts: pa.Array) -> list:
@@ -249,4 +251,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
 
     changed = derive(wrap(docs, "text"), "text", compute, "masked string")
     row = F.col("row").withField("text", F.coalesce("masked", "row.text"))
+    if length in docs.columns:
+        recounted = F.length("masked").cast(docs.schema[length].dataType)
+        row = row.withField(quoted(length), F.coalesce(recounted, F.col("row")[length]))
     return unwrap(changed.select(row.alias("row")))
