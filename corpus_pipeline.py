@@ -9,7 +9,6 @@ table stays empty. The operators' docstrings give the details.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordermart.llm.decontamination import drop_contaminated
 from ordermart.llm.host_quality import keep_good_documents
@@ -36,7 +35,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by labels, and bring ``n_chars`` up to date."""
-    return mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
+    return mask_personal_data(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
