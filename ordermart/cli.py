@@ -110,7 +110,8 @@ def load_changes(spark: SparkSession, args: argparse.Namespace) -> None:
 def backfill_months(spark: SparkSession, args: argparse.Namespace) -> None:
     """Reload only the months that a CSV export covers."""
     raw = read_export(spark, args.export, **_read_options(args))
-    months = backfill.replace_export_months(raw, args.target, args.namespace, _missing(args) or None)
+    missing = _missing(args) or None
+    months = backfill.replace_export_months(raw, args.target, args.namespace, missing)
     months.where("action != 'kept'").show()
 
 

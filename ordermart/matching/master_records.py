@@ -181,13 +181,14 @@ def _with_points(pairs: DataFrame, habits: DataFrame) -> DataFrame:
     neighbours = F.expr("x.region = y.region AND (x.country = y.country) IS NOT TRUE")
     shared = F.expr("size(array_intersect(x.materials, y.materials))")
     bought = F.expr("least(size(x.materials), size(y.materials))")
+    against = NO_SHARED_MATERIAL * bought / (bought + TELLING_MATERIALS)
     points = (
         F.col("name_points")
         + F.when(neighbours, SAME_REGION_ONLY).otherwise(weigh("x.country = y.country", PLACE))
         + weigh("x.sales_segment = y.sales_segment", SEGMENT)
         + weigh(f"round(abs(x.discount - y.discount), 6) <= {DISCOUNT_TOLERANCE}", DISCOUNT)
         + _material_points(shared, F.col("sharers"))
-        + F.when(shared == 0, NO_SHARED_MATERIAL * bought / (bought + TELLING_MATERIALS)).otherwise(0)
+        + F.when(shared == 0, against).otherwise(0)
     )
     described = lookup_all(pairs.withColumn("pair", F.xxhash64("a", "b")), sides, spread_by="pair")
     return described.withColumn("points", points)

@@ -35,7 +35,8 @@ def upsert(
                       WHEN new IS NULL OR {old_version} > {new_version} THEN 'kept'
                       ELSE 'updated' END"""
     judged = old.join(new, F.expr(same_key), "full").withColumn("action", F.expr(action))
-    return judged.selectExpr("if(action = 'kept', old, new) AS row", "action").select("row.*", "action")
+    chosen = judged.selectExpr("if(action = 'kept', old, new) AS row", "action")
+    return chosen.select("row.*", "action")
 
 
 def revisions(

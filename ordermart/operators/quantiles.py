@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.text import quoted
 from ordermart.operators.windows import group_sum, running_sum, split_window
-from ordermart.sources.scratch import checkpoint
 
 _BINS_PER_E_FOLD = 64
 _BINS_PER_ZOOM = 2048
@@ -50,8 +49,9 @@ def median(df: DataFrame, column: str) -> float | None:
 
     Nothing is sorted or shuffled but histograms: each pass counts the values in a fixed number
     of bins, and the next zooms in on the bin with the middle rank. Two passes are the rule.
+    Each reads the column anew, so ``df`` should be a stored table.
     """
-    values = checkpoint(df.selectExpr(f"double({quoted(column)}) AS value")).dropna()
+    values = df.selectExpr(f"double({quoted(column)}) AS value").dropna()
     # The first bins grow with the values, so that their number is bounded whatever the range.
     bins = _histogram(values, F.expr(f"sign(value) * ceil(log1p(abs(value)) * {_BINS_PER_E_FOLD})"))
     n = sum(size for _, _, size in bins)

@@ -23,11 +23,13 @@ def match_in_turn(
     each stretch between two ends belongs to the next row of either side. So the result is no
     longer than the two inputs together, and a group may be of any size.
     """
-    sides = (
-        df.select(*keys, *(c for c in turn if c in df.columns), "quantity", F.struct("*").alias(side))
-        for df, side in ((demand, "demand"), (supply.dropna(subset=list(keys)), "supply"))
-    )
-    both = next(sides).unionByName(next(sides), allowMissingColumns=True)
+
+    def lined_up(df: DataFrame, side: str) -> DataFrame:
+        own_turn = (name for name in turn if name in df.columns)
+        return df.select(*keys, *own_turn, "quantity", F.struct("*").alias(side))
+
+    offered = lined_up(supply.dropna(subset=list(keys)), "supply")
+    both = lined_up(demand, "demand").unionByName(offered, allowMissingColumns=True)
     both = both.withColumn("is_supply", F.isnull("demand"))
     ends = split_window(both, [*keys, "is_supply"], turn, end=running_sum("quantity"))
     stretches = split_window(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.operators.dedup import first_per_key
 from ordermart.schema import LINES_SCHEMA, STAGING_SCHEMA
 from ordermart.session import concurrently
 from ordermart.sources import landed_files
@@ -18,7 +19,7 @@ FILES, STAGING, QUARANTINE = "files", "staging", "quarantine"
 def judge_files(
     lines: DataFrame, unread: DataFrame | None = None, strict: bool = False
 ) -> DataFrame:
-    """The verdicts on the files of ``lines`` and on ``unread`` ones; ``strict`` stops on a refusal."""
+    """Judge the files of ``lines`` and any ``unread`` ones; ``strict`` stops on a refusal."""
     files = landed_files.inspect_files(lines)
     files = materialize(files if unread is None else files.unionByName(unread))
     if strict:
@@ -61,5 +62,7 @@ def ingest_report(store: TableStore) -> DataFrame:
     )
     broken = store.read(QUARANTINE).groupBy("file_name").agg(F.expr("count(*) AS quarantined_rows"))
     counts = ["staged_rows", "quarantined_rows", "staged_orders"]
-    files = store.read(FILES).join(staged, "file_name", "left").join(broken, "file_name", "left")
+    # A file refused for its hidden name may have come again under an escaped one.
+    files = first_per_key(store.read(FILES), ["file_name"], [F.expr("verdict = 'hidden_name'")])
+    files = files.join(staged, "file_name", "left").join(broken, "file_name", "left")
     return files.select("file_name", "verdict", *counts).fillna(0, counts)

@@ -40,13 +40,16 @@ def repair_keys(warehouse: Warehouse) -> DataFrame:
         lambda: warehouse.append(KEY_REPAIRS, moved.where("NOT old_key <=> new_key")),
         lambda: warehouse.replace_fact(repaired.select(fact.columns), keep_marks=["fill_price"]),
     )
-    written = integrity_report(warehouse.table(FACT), *(warehouse.read(d.table) for d in DIMENSIONS))
+    star = warehouse.star()
+    written = integrity_report(star[FACT], *(star[d.table] for d in DIMENSIONS))
     if unresolved := written.where("failed > 0").collect():
         raise RuntimeError(f"Keys still fail after their repair: {unresolved}")
     return repairs
 
 
-def _merge_members(warehouse: Warehouse, dimension: Dimension, free_key: int) -> tuple[DataFrame, int]:
+def _merge_members(
+    warehouse: Warehouse, dimension: Dimension, free_key: int
+) -> tuple[DataFrame, int]:
     """Rewrite the dimension. Returns the new key for each old one, and the unknown member's."""
     stored, natural_id, key = warehouse.read(dimension.table), dimension.natural_id, dimension.key
     # It has the greatest key, so it gives way to any unknown member that is already there.

@@ -111,7 +111,7 @@ def missing_token_audit(raw: DataFrame, missing: MissingTokens) -> DataFrame:
             found = F.struct(F.lit(name), F.col(name).alias("token"), erased.alias("erased"))
             return F.when(F.isnotnull(name) & (erased | ~is_present(name)), found)
 
-        cells = (cell(name) for name, kind in df.dtypes if name in EXPORT_COLUMNS and kind == "string")
+        cells = (cell(name) for name in EXPORT_COLUMNS if (name, "string") in df.dtypes)
         key = "column_name", "token", "read_as_missing"
         found = df.select(F.inline(F.array_compact(F.array(*cells))).alias(*key))
         return found.groupBy(*key).agg(F.count("*").alias(count))

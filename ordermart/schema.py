@@ -159,7 +159,9 @@ FACT_COLUMNS = tuple(STAR_SCHEMAS[FACT].names)
 # Promises, deliveries, purchases and stock. They use the warehouse's keys, but no load writes them.
 SUPPLY_SCHEMAS = {
     "scm_order_promises": _table(order_id=_TEXT, promised_date=_DAY),
-    "scm_deliveries": _table(delivery_no=_LONG, order_id=_TEXT, delivered_date=_DAY, quantity=_LONG),
+    "scm_deliveries": _table(
+        delivery_no=_LONG, order_id=_TEXT, delivered_date=_DAY, quantity=_LONG
+    ),
     "scm_purchase_orders": _table(
         purchase_no=_LONG,
         product_key=_LONG,

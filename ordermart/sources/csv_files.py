@@ -96,5 +96,6 @@ def _has_large_file(spark: SparkSession, path: str) -> bool:
     files = spark.read.format("binaryFile").load(path)
     largest, total = files.agg(F.max("length"), F.sum("length")).first()
     settings = spark._jsparkSession.sessionState().conf()
-    even_share = max(total // spark.sparkContext.defaultParallelism, settings.filesOpenCostInBytes())
+    cores = spark.sparkContext.defaultParallelism
+    even_share = max(total // cores, settings.filesOpenCostInBytes())
     return largest >= LARGE_FILE_SPLITS * min(even_share, settings.filesMaxPartitionBytes())

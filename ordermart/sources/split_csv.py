@@ -22,7 +22,9 @@ from ordermart.operators.positions import with_file_block
 from ordermart.sources.scratch import materialize
 
 _BLOCK = ["file_path", "block_start"]
-_FRAGMENTS = "file_path string, block_start long, record long, batch long, whole boolean, text string"
+_FRAGMENTS = (
+    "file_path string, block_start long, record long, batch long, whole boolean, text string"
+)
 
 
 def read_records(
@@ -60,7 +62,8 @@ def read_records(
     data_records = F.expr("records - int(block_start = 0 AND records > 0)")
     shift = F.sum(data_records).over(Window.orderBy(*_BLOCK)) - F.col("records")
     shifts = materialize(blocks.select(*_BLOCK, shift.alias("shift")))
-    numbered = lookup(stored, shifts, _BLOCK, "record").withColumn("number", F.expr("shift + record"))
+    numbered = lookup(stored, shifts, _BLOCK, spread_by="record")
+    numbered = numbered.withColumn("number", F.expr("shift + record"))
     pieces = F.sort_array(F.collect_list(F.struct("block_start", "batch", "text")))["text"]
     rejoined = materialize(
         numbered.where(~whole)

@@ -103,7 +103,7 @@ class TableStore:
     def replace_partitions(
         self, name: str, df: DataFrame, partition: Column, only: Collection[int] | None = None
     ) -> None:
-        """Write ``df``, one folder per partition, in place of the table or the partitions ``only``."""
+        """Write ``df``, one folder per partition, as the whole table or ``only`` some of them."""
         parent = f"{name}/{uuid4().hex}"
         # Rebalancing packs small partitions together and splits large ones over many tasks.
         arranged = df.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)

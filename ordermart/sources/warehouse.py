@@ -66,7 +66,7 @@ class Warehouse(TableStore):
     def fact_marks(self) -> dict:
         """Marks that describe the fact since its last full load, and go when it is replaced.
 
-        ``unchanged`` says that no settled row has a version yet, so no change can be outdated by one.
+        ``unchanged`` says that no settled row has a version yet, by which to outdate a change.
         """
         return self.marks.setdefault(FACT, {})
 

@@ -25,7 +25,7 @@ CHANGE_LOG = "change_log"
 def ingest_files(
     spark: SparkSession, landing: str, target: str, every: str | None = None
 ) -> TableStore:
-    """Add each CSV export arriving in ``landing`` to ``files``, ``staging`` and ``quarantine`` once.
+    """Add each CSV export in ``landing`` to ``files``, ``staging`` and ``quarantine`` once.
 
     Empty and hidden files bring no lines. They get their verdicts with the next batch, or when
     the stream has caught up.

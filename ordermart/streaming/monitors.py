@@ -106,7 +106,8 @@ def alert_overdue_orders(
         history = near_keys(store.read(_STATUS_EVENTS), arrived, "order_id")
         waits = _waits(rows_with_keys(history, arrived, ["order_id"], spread_by="changed_at"))
         settled_in = hours_between(F.col("pending_at"), F.col("resolved_at"))
-        _store_waits(store, waits.where(F.isnull("resolved_at") | (settled_in > limit_hours)), arrived)
+        watched = waits.where(F.isnull("resolved_at") | (settled_in > limit_hours))
+        _store_waits(store, watched, arrived)
         store.marks["limit_hours"] = limit_hours
 
     return run_stream(feed, target, "overdue", apply, every)

@@ -30,8 +30,8 @@ def feed_stream(spark: SparkSession, path: str, batch_bytes: int = BYTES_PER_BAT
 
     Refuses a folder with Parquet files that Spark would skip for their names.
     """
-    hidden = [name for name in FileSystem(spark, path).hidden_files(path) if name.endswith(".parquet")]
-    if hidden:
+    skipped = FileSystem(spark, path).hidden_files(path)
+    if hidden := [name for name in skipped if name.endswith(".parquet")]:
         raise DataRejected(f"Spark skips names like {hidden[0]} in {path}", len(hidden))
     parent, _, name = path.rstrip("/").rpartition("/")
     # The file source takes a single file only if its path is a pattern.

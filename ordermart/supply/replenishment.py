@@ -28,21 +28,23 @@ def reorder_points(
     """
     demand, purchases = flows.located(fact.where(flows.IS_DEMAND)), flows.located(purchases)
     quantity = F.col("quantity")
+    pending = sum_where(F.expr(flows.IS_PENDING), quantity)
     pairs = (
         demand.groupBy(*PAIR, "order_date_key")
-        .agg(F.sum(quantity).alias("units"), sum_where(F.expr(flows.IS_PENDING), quantity).alias("due"))
+        .agg(F.sum(quantity).alias("units"), pending.alias("pending"))
         .groupBy(*PAIR)
         .agg(
             F.expr("sum(units) AS units"),
             F.expr("sum(pow(units, 2)) AS squares"),
-            F.expr("sum(due) AS backlog"),
+            F.expr("sum(pending) AS backlog"),
         )
     )
 
-    timed = purchases.withColumn(
-        "lead", F.expr("if(received_date >= ordered_date, datediff(received_date, ordered_date), NULL)")
+    took = F.datediff("received_date", "ordered_date")
+    timed = purchases.withColumn("lead", F.when(took >= 0, took))
+    moments = F.when(
+        F.count("lead") > 0, F.expr("struct(avg(lead) AS mean, var_pop(lead) AS variance)")
     )
-    moments = F.expr("if(count(lead) > 0, struct(avg(lead) AS mean, var_pop(lead) AS variance), NULL)")
     on_order = sum_where(F.expr(flows.IS_OPEN_PURCHASE), quantity).alias("on_order")
     bought = timed.groupBy(*PAIR).agg(moments.alias("of_pair"), on_order)
     positions = pairs.join(bought, PAIR, "left").join(flows.stock_on_hand(stock), PAIR, "left")

@@ -23,7 +23,8 @@ def on_time_in_full(
     delivery booked twice counts once. Deliveries are summed per order and day before they are
     joined, so the calendar bounds what any one order brings along.
     """
-    due = fact.where(flows.IS_DEMAND).join(promises.where(F.col("promised_date") <= day), "order_id")
+    promised = promises.where(F.col("promised_date") <= day)
+    due = fact.where(flows.IS_DEMAND).join(promised, "order_id")
     arrivals = (
         deliveries.where(F.col("delivered_date") <= day)
         .distinct()

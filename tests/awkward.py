@@ -172,7 +172,8 @@ class _Maker(random.Random):
             return self.mostly(self.randint(-1, 4), [None])
 
         def purchase() -> dict:
-            days = {"ordered_date": day(), "due_date": day(), "received_date": self.choice([day(), None])}
+            days = {"ordered_date": day(), "due_date": day()}
+            days["received_date"] = self.choice([day(), None])
             cost = self.choice([1.25, 1.25, 7.1, 0.0, None])
             return {**pair(), **days, "quantity": units(), "unit_cost_usd": cost}
 
@@ -181,8 +182,9 @@ class _Maker(random.Random):
             return {"order_id": order_id, "delivered_date": day(), "quantity": units()}
 
         deliveries = [{"delivery_no": n, **delivery()} for n in range(900)]
+        promises = [{"order_id": f"O{n}", "promised_date": day()} for n in range(400)]
         return {
-            "scm_order_promises": [{"order_id": f"O{n}", "promised_date": day()} for n in range(400)],
+            "scm_order_promises": promises,
             "scm_deliveries": deliveries + deliveries[::5],
             "scm_purchase_orders": [{"purchase_no": n, **purchase()} for n in range(500)],
             "scm_stock": [{"bin_no": n, **pair(), "on_hand": units()} for n in range(40)],

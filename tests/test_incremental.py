@@ -220,7 +220,8 @@ def test_key_repair_records_old_values_and_is_idempotent(spark, tmp_path, target
     assert values(again) == [(*row[:-1], 0) for row in values(repaired)]
 
     warehouse = Warehouse(spark, target)
-    assert values(warehouse.table("dim_customer"), "customer_key", "region") == [(2, "R2"), (8, None)]
+    customers = warehouse.table("dim_customer")
+    assert values(customers, "customer_key", "region") == [(2, "R2"), (8, None)]
     assert values(warehouse.read("key_repairs")) == [
         ("S1", "customer_key", 3, 2),
         ("S2", "customer_key", 7, 8),

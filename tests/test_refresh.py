@@ -110,7 +110,7 @@ def test_tables_that_miss_their_bounds_are_not_published(spark, tmp_path, standi
     assert visible(spark, standing) == (["S1"], ["C1"])
 
 
-def test_the_export_is_parsed_once_and_read_by_the_given_tokens(spark, tmp_path, target, monkeypatch):
+def test_the_export_is_parsed_once_and_by_the_given_tokens(spark, tmp_path, target, monkeypatch):
     reads = []
     monkeypatch.setattr(
         "ordermart.plans.refresh.read_export",

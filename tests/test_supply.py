@@ -35,7 +35,8 @@ def test_queues_match_unit_by_unit_although_one_key_holds_most_rows(spark):
     expected = Counter()
     for key in (1, 2, 3, None):
         takers, givers = (
-            [n for k, n, units in rows if k == key for _ in range(units)] for rows in (demand, supply)
+            [n for k, n, units in rows if k == key for _ in range(units)]
+            for rows in (demand, supply)
         )
         expected.update(zip_longest(takers, givers[: len(takers) if key else 0]))
     tables = (table(spark, "k int, n int, quantity long", rows) for rows in (demand, supply))
@@ -44,7 +45,8 @@ def test_queues_match_unit_by_unit_although_one_key_holds_most_rows(spark):
 
 
 def test_on_time_in_full(spark, tmp_path):
-    arrivals = [("S1", 10, 2), ("S2", 9, 1), ("S2", 11, 1), ("S3", 9, 2), ("S3", 12, -1), ("S4", 9, 1)]
+    arrivals = [("S1", 10, 2), ("S2", 9, 1), ("S2", 11, 1)]
+    arrivals += [("S3", 9, 2), ("S3", 12, -1), ("S4", 9, 1)]
     deliveries = numbered(
         "delivery_no",
         *({"order_id": o, "delivered_date": december(d), "quantity": q} for o, d, q in arrivals),
@@ -80,8 +82,9 @@ def test_pending_orders_take_stock_and_then_purchases(spark, tmp_path):
 @pytest.fixture
 def trade(tmp_path):
     """Three and two units sold within four days, and twice two bought in 2 and 6 days."""
+    ordered = {"ordered_date": december(1), "quantity": 2}
     receipts = (
-        {"ordered_date": december(1), "received_date": december(day), "quantity": 2, "unit_cost_usd": cost}
+        {**ordered, "received_date": december(day), "unit_cost_usd": cost}
         for day, cost in ((7, 5.0), (3, 3.0))
     )
     return write_folder(
