@@ -44,3 +44,16 @@ def test_the_database_gets_the_star_and_its_calendar(spark, small_data):
         fact, days = (spark.read.jdbc(database.url, f"warehouse.{t}") for t in (FACT, "dim_date"))
         dated = fact.join(days, fact.order_date_key == days.date_key)
         assert dated.count() == Tables(spark, small_data).fact.count()
+
+
+def test_spared_values_and_later_changes_reach_sql(spark, tmp_path, target):
+    places = {"region": "NA", "country": "NA", "sales_segment": "?"}
+    export = write_csv(tmp_path / "export.csv", orders(places))
+    changes = [change(1, "O2", 12, customer_id="C2", **places)]
+    write_parquet(tmp_path / "feed" / "1.parquet", changes, FEED_SCHEMA)
+    tokens = ["--spare", "region=NA", "--missing", "sales_segment=?"]
+
+    assert main(["refresh", export, target, "--namespace", "from_cli", *tokens]) == 0
+    assert main(["stream", "upsert", str(tmp_path / "feed"), target]) == 0
+
+    assert values(spark.table("from_cli.dim_customer"), *places) == [("NA", None, None)] * 2
