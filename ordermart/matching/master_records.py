@@ -2,8 +2,9 @@
 
 Ids that differ only in padding or letter case are one account to begin with. Two accounts with
 the same name, or one a typing error away, are then weighed: the name counts less the more accounts
-go by it, and place, segment, discount and materials each count for or against. Pairs with enough
-points are chained into firms.
+go by it, and place, segment, discount and materials each count for or against. A difference counts
+against only as far as the likeliest duplicates in the data tend to agree on that point. Pairs with
+enough points are chained into firms.
 
 Not all holders of a name are paired. Accounts meet under a name alone, or under a name together
 with one material of their MinHash sample, and only where so few share that key that the points
@@ -24,9 +25,10 @@ from ordermart.operators.joins import join_null_safe, lookup, lookup_all
 from ordermart.session import concurrently
 from ordermart.sources.scratch import materialize
 
-# The points for a name that two accounts have to themselves. One is lost whenever the number of
-# other holders doubles.
-SAME_NAME, MISSPELT_NAME = 4.0, 1.5
+# The most points for a name. They halve when it has so many other holders, more than one firm is
+# likely to have. In a crowd, coincidences multiply, and each doubling costs one more point.
+SAME_NAME, MISSPELT_NAME = 4.25, 1.5
+HALVING_HOLDERS, CROWD = 8, 32
 # The points if two accounts agree and if they differ. What is unknown counts neither way.
 PLACE = (1.0, -1.5)
 SEGMENT = (0.5, -0.75)
@@ -38,6 +40,9 @@ SHARED_MATERIAL = 3.0
 NO_SHARED_MATERIAL, TELLING_MATERIALS = -1.5, 5
 POINTS_TO_MERGE = 4.0
 
+# Duplicates are taken to agree on everything, until the data outweighs so many such pairs.
+PRIOR_PAIRS = 20
+
 DISCOUNT_TOLERANCE = 0.02
 
 # The materials an account buys are summed up by the least under each of so many hash functions.
@@ -121,7 +126,7 @@ def _habits(records: DataFrame) -> DataFrame:
 
 
 def _name_points(base: float | Column, holders: Column) -> Column:
-    return base - F.log2(F.greatest(holders - 1, F.lit(1)))
+    return base / (1 + ((holders - 1) / HALVING_HOLDERS) ** 3) - F.log2(1 + holders / CROWD)
 
 
 def _material_points(shared: int | Column, sharers: Column) -> Column:
@@ -170,28 +175,47 @@ def _candidates(variants: DataFrame, habits: DataFrame) -> DataFrame:
     return materialize(pairs.where(_could_merge(F.col("name_points"), F.col("sharers"))))
 
 
-def _with_points(pairs: DataFrame, habits: DataFrame) -> DataFrame:
-    def weigh(agreement: str, points: tuple[float, float]) -> Column:
-        return F.when(F.expr(agreement), points[0]).when(~F.expr(agreement), points[1]).otherwise(0)
-
+def _findings(pairs: DataFrame, habits: DataFrame) -> DataFrame:
+    """What the accounts of each pair agree on; null where one of them is unknown."""
     sides = [
         (habits.selectExpr(f"account AS {end}", f"struct(*) AS {side}"), [end])
         for end, side in (("a", "x"), ("b", "y"))
     ]
-    neighbours = F.expr("x.region = y.region AND (x.country = y.country) IS NOT TRUE")
-    shared = F.expr("size(array_intersect(x.materials, y.materials))")
-    bought = F.expr("least(size(x.materials), size(y.materials))")
-    against = NO_SHARED_MATERIAL * bought / (bought + TELLING_MATERIALS)
+    described = lookup_all(pairs.withColumn("pair", F.xxhash64("a", "b")), sides, spread_by="pair")
+    return described.selectExpr(
+        *pairs.columns,
+        "x.country = y.country AS country",
+        "x.region = y.region AS region",
+        "x.sales_segment = y.sales_segment AS segment",
+        f"round(abs(x.discount - y.discount), 6) <= {DISCOUNT_TOLERANCE} AS discount",
+        "size(array_intersect(x.materials, y.materials)) AS shared",
+        "least(size(x.materials), size(y.materials)) AS bought",
+    ).withColumn("materials", F.expr("if(bought > 0, shared > 0, NULL)"))
+
+
+def _with_points(pairs: DataFrame, habits: DataFrame) -> DataFrame:
+    findings = materialize(_findings(pairs, habits))
+    likeliest = findings.where(f"country AND name_points + {PLACE[0]} >= {POINTS_TO_MERGE}")
+    rates = (
+        f"(count_if({name}) + {PRIOR_PAIRS}) / (count({name}) + {PRIOR_PAIRS}) AS {name}"
+        for name in ("country", "segment", "discount", "materials")
+    )
+    agreeing = likeliest.selectExpr(*rates).first()
+
+    def weigh(name: str, agreed: float, differed: float | Column) -> Column:
+        against = F.when(~F.col(name), differed * agreeing[name]).otherwise(0)
+        return F.when(F.col(name), agreed).otherwise(against)
+
+    neighbours, bought = F.expr("region AND country IS NOT TRUE"), F.col("bought")
     points = (
         F.col("name_points")
-        + F.when(neighbours, SAME_REGION_ONLY).otherwise(weigh("x.country = y.country", PLACE))
-        + weigh("x.sales_segment = y.sales_segment", SEGMENT)
-        + weigh(f"round(abs(x.discount - y.discount), 6) <= {DISCOUNT_TOLERANCE}", DISCOUNT)
-        + _material_points(shared, F.col("sharers"))
-        + F.when(shared == 0, against).otherwise(0)
+        + F.when(neighbours, SAME_REGION_ONLY).otherwise(weigh("country", *PLACE))
+        + weigh("segment", *SEGMENT)
+        + weigh("discount", *DISCOUNT)
+        + weigh("materials", 0, NO_SHARED_MATERIAL * bought / (bought + TELLING_MATERIALS))
+        + _material_points(F.col("shared"), F.col("sharers"))
     )
-    described = lookup_all(pairs.withColumn("pair", F.xxhash64("a", "b")), sides, spread_by="pair")
-    return described.withColumn("points", points)
+    return findings.withColumn("points", points)
 
 
 def _surviving_attributes(assigned: DataFrame) -> DataFrame:

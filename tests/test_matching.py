@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermart.matching.master_records import merge_customers
 from ordermart.schema import STAR_SCHEMAS
-from tests.builders import export, frame
+from tests.builders import export, frame, values
 
 TWINS = {7: 5, 11: 0}
 
@@ -104,3 +104,13 @@ def test_the_master_is_the_busiest_id_with_the_commonest_values(records):
     assert records["A3"][1:] == ("A1", False, "Alder Works Ltd", "EMEA", "DE", "Retail", 5, 8)
     masters = [row.master_id for row in records.values() if row.is_master]
     assert sorted(masters) == sorted({row.master_id for row in records.values()})
+
+
+def test_differences_count_little_where_duplicates_usually_differ(spark, tables):
+    other_habits = {"sales_segment": "Web Shop", "discount_pct": "0.2"}
+    rows = []
+    for n in range(200):
+        name = hashlib.md5(bytes([n])).hexdigest()
+        rows += buying(f"A{n}", name, "a") + buying(f"B{n}", name, "b", **other_habits)
+    merged = merge_customers(export(spark, *rows), tables[1].limit(0))
+    assert values(merged, "firm_ids") == [2] * 400
