@@ -47,7 +47,7 @@ def read_records(
         numbered = ", ".join(f"c{number} string" for number in range(len(header)))
         return F.from_csv(text, numbered, {**dialect, "mode": "FAILFAST"})
 
-    fragments = _fragments(lines, *_survey(lines)).withColumn(
+    fragments = _fragments(lines, *_block_states(lines)).withColumn(
         "is_header", F.expr("block_start = 0 AND record = 1")
     )
     text = F.when(F.col("is_header"), F.ltrim("text", F.lit("\N{ZERO WIDTH NO-BREAK SPACE}")))
@@ -81,7 +81,7 @@ def read_records(
     return records.where("NOT is_header").selectExpr(*columns, f"number AS {quoted(position)}")
 
 
-def _survey(lines: DataFrame) -> tuple[dict[tuple[str, int], bool], set[str]]:
+def _block_states(lines: DataFrame) -> tuple[dict[tuple[str, int], bool], set[str]]:
     """Whether each block begins inside quotes, and the files whose lines end in CR LF.
 
     Most lines end the same way however they begin, or else the way they begin. So a block is
@@ -120,12 +120,12 @@ def _fragments(
     lines: DataFrame, begins_inside: dict[tuple[str, int], bool], with_returns: set[str]
 ) -> DataFrame:
     """The records of each block, numbered from 1; those cut by an edge are not ``whole``."""
-    surveyed = lines.sparkSession.sparkContext.broadcast((begins_inside, with_returns))
+    states = lines.sparkSession.sparkContext.broadcast((begins_inside, with_returns))
     names = [column.split()[0] for column in _FRAGMENTS.split(", ")]
 
     # Defined here so that it travels by value and executors need not import this package.
     def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (beginnings, returning), block = surveyed.value, None
+        (beginnings, returning), block = states.value, None
         for number, batch in enumerate(batches):
             found, pieces = [], None
             columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in range(5))

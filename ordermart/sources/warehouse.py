@@ -150,7 +150,7 @@ class Warehouse(TableStore):
     def compact(self) -> None:
         """Also move recent changes, and the orders of adopted files, into monthly folders."""
         self.fold_changes()
-        if self.folders(FACT, partitions=()):
+        if FACT in self and self.folders(FACT, partitions=()):
             self._write_months(self._settled(months=()), months=())
             monthly = {folder: month for folder, month in self._held(FACT).items() if month}
             self.entries[FACT]["folders"] = monthly

@@ -3,6 +3,7 @@ import pytest
 from ordermart.cli import main
 from ordermart.schema import FACT, FEED_SCHEMA
 from ordermart.sources.database import embedded_database
+from ordermart.sources.store import TableStore
 from ordermart.sources.tables import Tables
 from tests.builders import change, orders, values, write_csv, write_parquet
 
@@ -57,3 +58,14 @@ def test_spared_values_and_later_changes_reach_sql(spark, tmp_path, target):
     assert main(["stream", "upsert", str(tmp_path / "feed"), target]) == 0
 
     assert values(spark.table("from_cli.dim_customer"), *places) == [("NA", None, None)] * 2
+
+
+def test_a_target_without_a_star_can_be_compacted(spark, target):
+    store = TableStore(spark, target)
+    for ids in (spark.range(2, 4), spark.range(2)):
+        store.append("log", ids, cluster_by="id")
+    store.publish()
+    assert main(["compact", target]) == 0
+    compacted = TableStore(spark, target)
+    assert len(compacted.folders("log")) == 1
+    assert [row.id for row in compacted.read("log").collect()] == [0, 1, 2, 3]

@@ -68,10 +68,10 @@ def test_a_large_file_with_quoted_line_breaks_is_read_by_many_tasks(
     assert in_one_task == values(frame(spark, rows, RAW_SCHEMA))
 
     request.getfixturevalue("small_blocks")
-    survey, surveys = split_csv._survey, []
-    monkeypatch.setattr(split_csv, "_survey", lambda df: surveys.append(survey(df)) or surveys[0])
+    find, found = split_csv._block_states, []
+    monkeypatch.setattr(split_csv, "_block_states", lambda df: found.append(find(df)) or found[0])
     assert values(csv_files.read_export(spark, str(tmp_path))) == in_one_task
-    begins_inside_quotes = list(surveys[0][0].values())
+    begins_inside_quotes = list(found[0][0].values())
     assert len(begins_inside_quotes) > 20 and set(begins_inside_quotes) == {False, True}
 
 
