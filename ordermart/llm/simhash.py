@@ -81,6 +81,9 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
 
     Null ids come last, and a tie goes to the text with the smallest digest. Of rows that repeat
     both id and text, one stays.
+
+    The keys to drop grow with the corpus, so they are never broadcast: at any size, the texts
+    take one shuffle to meet them, and are not sorted.
     """
     hashed = with_fingerprints(docs.select(*document_key(), "text"), settings.shingle_words)
     grouped = _with_leaders(materialize(hashed.drop("text")), DOCUMENT_KEY, settings)
@@ -89,7 +92,7 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     surplus = materialize(members.where("NOT leads OR count > 1").drop("count"))
 
     rows = wrap(docs, *document_key())
-    kept = join_null_safe(rows, surplus, DOCUMENT_KEY, "left_anti")
+    kept = join_null_safe(rows, surplus.hint("shuffle_hash"), DOCUMENT_KEY, "left_anti")
     if not surplus.where("leads").isEmpty():
         repeated = join_null_safe(rows, surplus.where("leads"), DOCUMENT_KEY, "left_semi")
         by_content = F.xxhash64(F.col("row").cast("string"))
