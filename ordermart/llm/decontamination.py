@@ -15,8 +15,9 @@ benchmark too large for the bitmap lets more excerpts through, with the same res
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
+from hashlib import sha256
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -24,11 +25,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm.rows import DOCUMENT_KEY, document_key, unwrap, wrap
+from ordermart.llm.rows import unwrap, wrap
 from ordermart.llm.splitting import HASH_BASE, Terms
 from ordermart.llm.tasks import derive
 from ordermart.operators.dedup import first_per_key
-from ordermart.operators.joins import join_null_safe, lookup
+from ordermart.operators.joins import lookup
 from ordermart.sources.scratch import materialize
 
 # An excerpt holds the seeds of at most this many positions, however long the overlap is.
@@ -37,7 +38,9 @@ _EXCERPT_POSITIONS = 64
 _PROBES = (0, 17, 34)
 _BITS_PER_SEED = 256
 
-_EXCERPTS = """n_terms int, excerpts array<struct<
+Screen = Callable[[np.ndarray], np.ndarray]
+
+_EXCERPTS = """digest binary, n_terms int, excerpts array<struct<
     first int, terms array<long>, starts array<int>, ends array<int>,
     seeds array<struct<seed long, place int>>>>"""
 _MATCH = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("places", pa.list_(pa.int32()))])
@@ -97,7 +100,9 @@ def flag_contamination(
     details = [name for name in overlaps.columns if name != "digest"]
     largest = F.min(F.struct((-F.col("matched_terms")).alias("order"), *details))
     by_text = overlaps.groupBy("digest").agg(F.count("*").alias("n_items"), largest.alias("top"))
-    flagged = lookup(scanned, materialize(by_text), ["digest"], spread_by="doc_id").selectExpr(
+    suspects, others = scanned.where("digest IS NOT NULL"), scanned.where("digest IS NULL")
+    judged = lookup(suspects, materialize(by_text), ["digest"], spread_by="doc_id")
+    flagged = judged.unionByName(others, allowMissingColumns=True).selectExpr(
         "doc_id", "top IS NOT NULL AS contaminated", "n_items", *(f"top.{n}" for n in details)
     )
     return flagged.fillna({"n_items": 0, "matched_terms": 0})
@@ -106,22 +111,39 @@ def flag_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
-    """The rows of ``docs`` that overlap no item, with all their columns unchanged."""
-    scanned, overlaps = _search(docs, benchmark, overlap)
-    leaked = materialize(scanned.join(overlaps, "digest", "left_semi").distinct())
-    return unwrap(join_null_safe(wrap(docs, *document_key()), leaked, DOCUMENT_KEY, "left_anti"))
+    """The rows of ``docs`` that overlap no item, with all their columns unchanged.
+
+    The corpus is screened twice: once to set the suspects aside for verification, and once to
+    let all others pass. At no size is it copied or shuffled as a whole.
+    """
+    items, screen = _index(benchmark, overlap)
+    screened = _with_excerpts(wrap(docs, "text"), overlap, screen)
+    suspects = materialize(screened.where("digest IS NOT NULL"))
+    leaks = _overlaps(suspects, items, overlap)
+    cleared = suspects.join(leaks.hint("shuffle_hash"), "digest", "left_anti")
+    return unwrap(screened.where("digest IS NULL")).union(unwrap(cleared))
 
 
 def _search(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tuple[DataFrame, DataFrame]:
-    """The key of every document, and the overlaps by the ``digest`` of their text."""
+    """Every ``doc_id`` with the ``digest`` of its text if that is suspect, and the overlaps."""
+    items, screen = _index(benchmark, overlap)
+    screened = materialize(_with_excerpts(docs.select("doc_id", "text"), overlap, screen))
+    suspects = screened.where("digest IS NOT NULL")
+    return screened.select("doc_id", "digest"), _overlaps(suspects, items, overlap)
+
+
+def _index(benchmark: DataFrame, overlap: Overlap) -> tuple[DataFrame, Screen]:
+    """The excerpts of all items, and the screen for their seeds."""
     items = _with_excerpts(benchmark.select("item_id", "text").distinct(), overlap, None)
     items = _numbered_excerpts(items.where(F.col("n_terms") >= overlap.shortest_item), "item_id")
-    item_seeds = items.selectExpr("excerpt AS item_excerpt", "inline(seeds) AS (seed, item_place)")
+    return items, _seed_screen(items.selectExpr("inline(seeds)"), overlap.max_bitmap_bytes)
+
 
-    screen = _seed_screen(item_seeds, overlap.max_bitmap_bytes)
-    scanned = materialize(_with_excerpts(docs.select(*document_key(), "text"), overlap, screen))
-    suspects = first_per_key(scanned.where("size(excerpts) > 0"), ["digest"], ["doc_id"])
-    excerpts = _numbered_excerpts(suspects, "digest")
+def _overlaps(suspects: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
+    """The verified overlaps, by the ``digest`` of the suspect text and by item."""
+    item_seeds = items.selectExpr("excerpt AS item_excerpt", "inline(seeds) AS (seed, item_place)")
+    copies = suspects.select("digest", "n_terms", "excerpts")
+    excerpts = _numbered_excerpts(first_per_key(copies, ["digest"], ["n_terms"]), "digest")
 
     hits = excerpts.selectExpr("excerpt", "inline(seeds)").join(item_seeds, "seed")
     alignments = hits.selectExpr("excerpt", "item_excerpt", "place - item_place AS shift")
@@ -147,10 +169,10 @@ def _search(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tuple[Da
             F.max("end").alias("end"),
         )
     )
-    return scanned.select(*DOCUMENT_KEY), materialize(overlaps)
+    return materialize(overlaps)
 
 
-def _seed_screen(seeds: DataFrame, max_bytes: int) -> Callable[[np.ndarray], np.ndarray]:
+def _seed_screen(seeds: DataFrame, max_bytes: int) -> Screen:
     """A function that picks the places of all hashes that are among ``seeds``, and few others."""
     bits = 1 << max(min(_BITS_PER_SEED * seeds.count(), 8 * max_bytes).bit_length() - 1, 6)
     probes = ", ".join(f"shiftrightunsigned(seed, {shift}) & {bits - 1}" for shift in _PROBES)
@@ -175,10 +197,11 @@ def _seed_screen(seeds: DataFrame, max_bytes: int) -> Callable[[np.ndarray], np.
     return screen
 
 
-def _with_excerpts(
-    df: DataFrame, overlap: Overlap, screen: Callable[[np.ndarray], np.ndarray] | None
-) -> DataFrame:
-    """``df`` with excerpts instead of ``text``: around all seeds, or those ``screen`` picks."""
+def _with_excerpts(df: DataFrame, overlap: Overlap, screen: Screen | None) -> DataFrame:
+    """``df`` with excerpts instead of ``text``: around all seeds, or those ``screen`` picks.
+
+    A text that has any also gets its ``digest``.
+    """
 
     def compute(texts: pa.Array) -> list:
         terms = Terms(texts.to_pylist())
@@ -199,7 +222,10 @@ def _with_excerpts(
                 "seeds": list(zip(seeds[a:b].tolist(), (places[a:b] - first).tolist())),
             }
             excerpts[row].append(excerpt)
-        return [np.diff(terms.bounds), excerpts]
+        digests = [
+            sha256(text.as_buffer()).digest() if own else None for text, own in zip(texts, excerpts)
+        ]
+        return [digests, np.diff(terms.bounds), excerpts]
 
     return derive(df, "text", compute, _EXCERPTS).drop("text")
 
@@ -213,7 +239,7 @@ def _spaced_seeds(
     hashes: np.ndarray,
     rows: np.ndarray,
     masks: tuple[str, ...],
-    screen: Callable[[np.ndarray], np.ndarray] | None,
+    screen: Screen | None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The ascending places and the hashes of the seeds that lie within one text."""
     found = []
