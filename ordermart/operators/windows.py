@@ -7,10 +7,11 @@ groups that cross a slice boundary are corrected from one summary row per slice.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.text import quoted
@@ -104,14 +105,17 @@ def number_in_order(df: DataFrame, order: Sequence[Column | str], name: str) ->
     """``df`` with a column ``name``: each row's position in the whole table by ``order``, from 1.
 
     It takes one shuffle. Sorted rows get consecutive ids within their slice, and the sizes of
-    the earlier slices, one broadcast row per slice, turn those into positions.
+    the earlier slices, gathered as one row per slice, turn those into positions.
     """
     ids = {"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
     rows = materialize(df.orderBy(*order).withColumns(ids))
-    slices = rows.groupBy("_slice").agg(F.min("_id").alias("first"), F.count("*").alias("size"))
-    shift = F.sum("size").over(Window.orderBy("_slice")) + F.expr("1 - size - first")
-    shifted = rows.join(F.broadcast(slices.select("_slice", shift.alias("_shift"))), "_slice")
-    return shifted.withColumn(name, F.expr("_id + _shift")).drop(*ids, "_shift")
+    slices = sorted(rows.groupBy("_slice").agg(F.min("_id"), F.count("*")).collect())
+    shifts, position = [0] * (slices[-1][0] + 1 if slices else 0), 1
+    for number, first_id, size in slices:
+        shifts[number], position = position - first_id, position + size
+    # As JSON, a list of any length becomes a single literal.
+    shift = F.from_json(F.lit(json.dumps(shifts)), "array<long>")[F.col("_slice")]
+    return rows.withColumn(name, F.col("_id") + shift).drop(*ids)
 
 
 def split_window(
