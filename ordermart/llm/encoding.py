@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from functools import cached_property
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,8 +20,13 @@ from ordermart.llm.splitting import SegmentMemo, flat_bytes, running_total, segm
 ID_TYPE = np.dtype("<u4")
 
 # The first bytes of all white space characters in UTF-8.
-_MAY_BEGIN_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"))
-_WORDS_PER_CALL = 256
+_SPACE_BYTES = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
+_MAY_BEGIN_SPACE = np.isin(np.arange(256), list(_SPACE_BYTES))
+# Short segments that begin a word, or else begin with an ASCII non-letter and end in a letter.
+_JOINABLE = re.compile(
+    rb"(?P<word> [^%s].{0,62})|[^A-Za-z\x80-\xff].{0,62}[A-Za-z]" % _SPACE_BYTES, re.DOTALL
+)
+_SEGMENTS_PER_CALL = 256
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -81,21 +87,28 @@ class Encoder:
         return np.array([len(self._tokenizer.id_to_token(i) or "") for i in range(self.id_limit)])
 
     def _encode_segments(self, wanted: list[bytes]) -> list[bytes]:
-        """Segments that begin a word are encoded many at a time, and told apart by length."""
-        joinable = [s for s in wanted if s[:1] == b" " and s[1:].decode().isalpha()]
-        encoded = {}
-        for first in range(0, len(joinable) if self._cuttable else 0, _WORDS_PER_CALL):
-            some = joinable[first : first + _WORDS_PER_CALL]
-            ids = self._ids(b"".join(some))
-            ends = running_total(np.fromiter(map(len, some), np.int64))
-            cuts = np.searchsorted(running_total(self._token_bytes[ids]), ends) * ID_TYPE.itemsize
-            data = ids.tobytes()
-            encoded.update(zip(some, (data[a:b] for a, b in pairwise(cuts.tolist()))))
+        """Segments are strung together, many per call, where each joint is a safe cut again."""
+        words, others, encoded = [], [], {}
+        for segment in wanted if self._cuttable else ():
+            if joinable := _JOINABLE.fullmatch(segment):
+                (words if joinable["word"] else others).append(segment)
+        for alike in (words, others):
+            for first in range(0, len(alike), _SEGMENTS_PER_CALL):
+                some = alike[first : first + _SEGMENTS_PER_CALL]
+                joined = b"".join(some)
+                if not any(token.encode() in joined for token in self._added_tokens):
+                    encoded.update(zip(some, self._told_apart(self._ids(joined), some)))
         return [encoded.get(segment) or self._ids(segment).tobytes() for segment in wanted]
 
+    def _told_apart(self, ids: np.ndarray, joined: list[bytes]) -> list[bytes]:
+        ends = running_total(np.fromiter(map(len, joined), np.int64))
+        cuts = np.searchsorted(running_total(self._token_bytes[ids]), ends) * ID_TYPE.itemsize
+        data = ids.tobytes()
+        return [data[a:b] for a, b in pairwise(cuts.tolist())]
+
     def _ids(self, text: bytes) -> np.ndarray:
-        found = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
-        return np.fromiter(chain.from_iterable(encoding.ids for encoding in found), ID_TYPE)
+        (found,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return np.array(found.ids, ID_TYPE)
 
 
 def _is_plain_byte_level(settings: dict) -> bool:
@@ -108,8 +121,6 @@ def _is_plain_byte_level(settings: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        # Words that are encoded together must not spell an added token between them.
-        and all(set(token["content"]) & set("<[|") for token in settings["added_tokens"])
     )
 
 

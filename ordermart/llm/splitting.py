@@ -97,7 +97,7 @@ class SegmentMemo(Generic[Result]):
 
     LONGEST = 64
 
-    def __init__(self, compute: Callable[[list[bytes]], Iterable[Result]], capacity: int = 600_000):
+    def __init__(self, compute: Callable[[list[bytes]], Iterable[Result]], capacity: int = 300_000):
         self._compute = compute
         self._capacity = capacity
         self._known: dict[bytes, Result] = {}
