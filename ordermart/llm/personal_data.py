@@ -15,9 +15,9 @@ validation is consumed, not tried again in shorter forms.
 ``phone`` a plus sign and 10 to 15 digits, with spaces, brackets, dots or hyphens
 ========= ==========================================================================
 
-The further kinds rest on a scheme, a cue or a checksum, and never displace a base span:
-``spelled_email``, ``login``, ``local_phone``, ``adjoined_card``, ``iban``, ``account``,
-``national_id``, ``secret`` and ``street_address``.
+The further kinds rest on a scheme, a cue, a checksum or a strict layout, and never displace a base
+span: ``spelled_email``, ``login``, ``ipv6``, ``local_phone``, ``adjoined_phone``,
+``adjoined_card``, ``iban``, ``account``, ``national_id``, ``secret`` and ``street_address``.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cache
+from ipaddress import AddressValueError, IPv6Address
 from typing import NamedTuple
 
 import ahocorasick
@@ -42,12 +43,15 @@ from ordermart.llm.tasks import derive
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 _LOCAL_PART = frozenset(string.ascii_letters + string.digits + "._%+-")
+_FIRST_HEXTET = re.compile(r"(?<![\w:])[0-9A-Fa-f]{1,4}\Z")
 _LONGEST_STREET_NAME = 80
 _HOUSE_AND_STREET = re.compile(r"\b[0-9]{1,5}[A-Za-z]?( [A-Z0-9][\w'.-]*){1,4} \Z")
 
 # What may stand between a cue and its value, as in `account no.: 123` or `"token" = "abc"`.
 _LABEL_END = r"(?i: ?(?:number|no\.?|#))?(?i: is)?[ :=#\"']{1,5}"
 _ASSIGNMENT = r"[\"']? {0,3}[:=] {0,3}[\"']?"
+# A card number after its first digit: in one run, or in four groups if an issuer's digit leads.
+_REST_OF_CARD = r"(?:[0-9]{13,18}|(?<=[3-6])[0-9]{3}(?:[ -][0-9]{4}){3})(?![0-9])"
 
 
 class Span(NamedTuple):
@@ -92,6 +96,11 @@ def _local_part(text: str, anchor: int, floor: int) -> int | None:
     return start if start < anchor else None
 
 
+def _first_hextet(text: str, anchor: int, floor: int) -> int | None:
+    found = _FIRST_HEXTET.search(text, max(floor, anchor - 4), anchor)
+    return found.start() if found else None
+
+
 def _house_number(text: str, anchor: int, floor: int) -> int | None:
     found = _HOUSE_AND_STREET.search(text, max(floor, anchor - _LONGEST_STREET_NAME), anchor)
     return found.start() if found else None
@@ -106,6 +115,15 @@ def _is_ip(value: str) -> bool:
     return len(parts) == 4 and all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
 
 
+def _is_ipv6(value: str) -> bool:
+    """It takes three groups and a digit to tell an address from a scoped name in source code."""
+    try:
+        IPv6Address(value)
+    except AddressValueError:
+        return False
+    return len(re.split(":+", value)) >= 3 and bool(_digits(value))
+
+
 def _is_card(value: str) -> bool:
     digits = _digits(value)
     if not 14 <= len(digits) <= 19:
@@ -136,17 +154,31 @@ PARSERS = (
         _local_part,
     ),
     Parser("login", ["://"], re.compile(r"(?P<value>[^\s/@:]+:[^\s/@]+)@")),
+    Parser(
+        "ipv6",
+        [":"],
+        re.compile(r"(?:[0-9A-Fa-f]{0,4}:){1,6}[0-9A-Fa-f]{1,4}(?!:?\w)"),
+        _first_hextet,
+        _is_ipv6,
+    ),
     Parser(
         "local_phone",
         ["tel", "telephone", "phone", "mobile", "fax", "sms"],
         re.compile(rf"\.?{_LABEL_END}(?P<value>\(?[0-9][ ().0-9-]+[0-9])"),
         valid=_has_digits(7, 15),
     ),
-    # A card number that the base kind misses because another number stands right beside it.
+    # The North American layout needs no cue. After its country code it is a base phone.
+    Parser("local_phone", ["("], re.compile(r"(?<!\+1 .)[2-9][0-9]{2}\) ?[0-9]{3}-[0-9]{4}\b")),
+    # Numbers that their base kinds miss because another number stands right beside them.
+    Parser(
+        "adjoined_phone",
+        ["+"],
+        re.compile(r"[0-9](?=(?:[ ().-]{0,3}[0-9]){15})(?:[ ().-]{0,3}[0-9]){9,14}(?=[).]{0,2} )"),
+    ),
     Parser(
         "adjoined_card",
         string.digits,
-        re.compile(r"(?<=[0-9][ -].)[0-9]{13,}|(?<![0-9].)[0-9]{13,18}(?=[ -][0-9])"),
+        re.compile(rf"(?<=[0-9][ -].){_REST_OF_CARD}|(?<![0-9].){_REST_OF_CARD}(?=[ -][0-9])"),
         valid=_is_card,
     ),
     Parser(
@@ -212,7 +244,7 @@ def spans_in(text: str) -> list[Span]:
                 consumed[number] = span.end
                 if parser.valid(text[span.start : span.end]):
                     found.append((span.start, number, span))
-    return [span for _, _, span in sorted(found)]
+    return list(dict.fromkeys(span for _, _, span in sorted(found)))
 
 
 def masked(text: str, spans: Iterable[Span]) -> str:

@@ -66,6 +66,15 @@ def test_base_spans_equal_their_patterns(pieces):
         ("Phone: (555) 010-0199, hotel 5550100199", "Phone: [LOCAL_PHONE], hotel 5550100199"),
         (f"10.0.0.1 {CARD}", "[IP] [ADJOINED_CARD]"),
         (f"{CARD} 1225", "[ADJOINED_CARD] 1225"),
+        ("4111 1111 1111 1111 12/25", "[ADJOINED_CARD] 12/25"),
+        ("since 2021 4111-1111-1111-1111", "since 2021 [ADJOINED_CARD]"),
+        ("1990 1991 1992 1993 1994 1995 1996 1997", None),
+        ("+1 (555) 010-0199 192.168.10.1", "[ADJOINED_PHONE] [IP]"),
+        (f"+49 30 5550100. {CARD}", "[ADJOINED_PHONE]. [CARD]"),
+        ("+12345678901234567890 points", None),
+        ("call (555) 010-0199 in (2020) 100-2000", "call [LOCAL_PHONE] in (2020) 100-2000"),
+        ("from 2001:db8::8a2e:370:7334.", "from [IPV6]."),
+        ("std::vector, Face::add and 12:30:45", None),
         ("IBAN GB82 WEST 1234 5698 7654 32.", "IBAN [IBAN]."),
         ("IBAN GB83 WEST 1234 5698 7654 32.", None),
         ("Account no.: 12-345678, account 5", "Account no.: [ACCOUNT], account 5"),
@@ -80,7 +89,14 @@ def test_cues_and_checksums(text, expected):
     assert masked(text, spans_in(text)) == (expected or text)
 
 
-@pytest.mark.parametrize("unit", ["a", "a@", "1", "1.", "1 ", "+1", "://a:", "token=", "1 A road "])
+@pytest.mark.parametrize("text", ["Phone: (555) 010-0199", "+1 (555) 010-0199 today"])
+def test_a_number_is_reported_once(text):
+    assert len(spans_in(text)) == 1
+
+
+@pytest.mark.parametrize(
+    "unit", ["a", "a@", "1", "1.", "1 ", "1:", "+1", "(2", "://a:", "token=", "1 A road "]
+)
 def test_hostile_texts_take_linear_time(unit):
     started = time.process_time()
     spans_in(unit * (100_000 // len(unit)))
