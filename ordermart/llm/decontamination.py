@@ -10,7 +10,8 @@ family: wherever the allowed substitutions fall in a window, some seed avoids th
 3. Each alignment is verified term by term.
 
 So only text that resembles the benchmark is shuffled, and exact copies are verified once. A
-benchmark too large for the bitmap lets more excerpts through, with the same result.
+benchmark too large for the bitmap lets more excerpts through, with the same result. The joins
+salt their hot keys: an item that many texts quote, and a text that has many copies.
 """
 
 from __future__ import annotations
@@ -85,7 +86,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Over
     document each time. Null ids stay null, and other columns are ignored.
     """
     scanned, overlaps = _search(docs, benchmark, overlap)
-    return scanned.join(overlaps, "digest").drop("digest")
+    judged = lookup(scanned.where("digest IS NOT NULL"), overlaps, ["digest"], spread_by="lot")
+    return judged.where("matched_terms IS NOT NULL").drop("digest", "lot")
 
 
 def flag_contamination(
@@ -101,7 +103,7 @@ def flag_contamination(
     largest = F.min(F.struct((-F.col("matched_terms")).alias("order"), *details))
     by_text = overlaps.groupBy("digest").agg(F.count("*").alias("n_items"), largest.alias("top"))
     suspects, others = scanned.where("digest IS NOT NULL"), scanned.where("digest IS NULL")
-    judged = lookup(suspects, materialize(by_text), ["digest"], spread_by="doc_id")
+    judged = lookup(suspects, materialize(by_text), ["digest"], spread_by="lot")
     flagged = judged.unionByName(others, allowMissingColumns=True).selectExpr(
         "doc_id", "top IS NOT NULL AS contaminated", "n_items", *(f"top.{n}" for n in details)
     )
@@ -118,18 +120,18 @@ def drop_contaminated(
     """
     items, screen = _index(benchmark, overlap)
     screened = _with_excerpts(wrap(docs, "text"), overlap, screen)
-    suspects = materialize(screened.where("digest IS NOT NULL"))
-    leaks = _overlaps(suspects, items, overlap)
-    cleared = suspects.join(leaks.hint("shuffle_hash"), "digest", "left_anti")
+    suspects = _numbered(screened.where("digest IS NOT NULL"), "lot")
+    leaks = materialize(_overlaps(suspects, items, overlap).groupBy("digest").count())
+    cleared = lookup(suspects, leaks, ["digest"], spread_by="lot").where("count IS NULL")
     return unwrap(screened.where("digest IS NULL")).union(unwrap(cleared))
 
 
 def _search(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tuple[DataFrame, DataFrame]:
     """Every ``doc_id`` with the ``digest`` of its text if that is suspect, and the overlaps."""
     items, screen = _index(benchmark, overlap)
-    screened = materialize(_with_excerpts(docs.select("doc_id", "text"), overlap, screen))
+    screened = _numbered(_with_excerpts(docs.select("doc_id", "text"), overlap, screen), "lot")
     suspects = screened.where("digest IS NOT NULL")
-    return screened.select("doc_id", "digest"), _overlaps(suspects, items, overlap)
+    return screened.select("doc_id", "digest", "lot"), _overlaps(suspects, items, overlap)
 
 
 def _index(benchmark: DataFrame, overlap: Overlap) -> tuple[DataFrame, Screen]:
@@ -145,13 +147,19 @@ def _overlaps(suspects: DataFrame, items: DataFrame, overlap: Overlap) -> DataFr
     copies = suspects.select("digest", "n_terms", "excerpts")
     excerpts = _numbered_excerpts(first_per_key(copies, ["digest"], ["n_terms"]), "digest")
 
-    hits = excerpts.selectExpr("excerpt", "inline(seeds)").join(item_seeds, "seed")
-    alignments = hits.selectExpr("excerpt", "item_excerpt", "place - item_place AS shift")
+    seeds = excerpts.selectExpr("excerpt", "inline(seeds)")
+    alignments = materialize(
+        lookup(seeds, materialize(item_seeds), ["seed"], spread_by="excerpt")
+        .where("item_excerpt IS NOT NULL")
+        .selectExpr("excerpt", "item_excerpt", "place - item_place AS shift")
+        .distinct()
+    )
     in_docs = excerpts.selectExpr("excerpt", "digest", "struct(terms, starts, ends) AS doc")
     in_items = items.selectExpr(
         "excerpt AS item_excerpt", "item_id", "struct(terms, first, n_terms) AS item"
     )
-    aligned = alignments.distinct().join(in_items, "item_excerpt").join(in_docs, "excerpt")
+    located = alignments.join(in_docs.hint("shuffle_hash"), "excerpt")
+    aligned = lookup(located, in_items, ["item_excerpt"], spread_by="excerpt")
 
     @F.arrow_udf("start long, end long, places array<int>")
     def verified(docs: pa.Array, items: pa.Array, shifts: pa.Array) -> pa.Array:
@@ -231,8 +239,12 @@ def _with_excerpts(df: DataFrame, overlap: Overlap, screen: Screen | None) -> Da
 
 
 def _numbered_excerpts(df: DataFrame, owner: str) -> DataFrame:
-    excerpts = df.select(owner, "n_terms", F.inline("excerpts"))
-    return materialize(excerpts.withColumn("excerpt", F.monotonically_increasing_id()))
+    return _numbered(df.select(owner, "n_terms", F.inline("excerpts")), "excerpt")
+
+
+def _numbered(df: DataFrame, name: str) -> DataFrame:
+    """``df`` stored with a number that tells its rows apart, and that no retry can change."""
+    return materialize(df.withColumn(name, F.monotonically_increasing_id()))
 
 
 def _spaced_seeds(

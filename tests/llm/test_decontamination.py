@@ -3,9 +3,15 @@ from collections import Counter
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordermart.llm import queries
-from ordermart.llm.decontamination import Overlap, find_overlaps, flag_contamination
+from ordermart.llm.decontamination import (
+    Overlap,
+    drop_contaminated,
+    find_overlaps,
+    flag_contamination,
+)
 from ordermart.llm.splitting import Terms
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, bag, documents, prose, sample_rows, with_clashes
 
@@ -85,6 +91,16 @@ def test_samples_flag_the_documents_that_quote_an_item(spark, medium_data):
     assert set(found) == expected and any(quotes for _, quotes in expected)
 
 
+def test_copies_of_a_leak_are_spread_over_tasks(spark, as_if_large):
+    item = prose(20, 0)
+    near_miss = " ".join(item.split()[:9])
+    docs = documents(spark, [(None, item)] * 400 + [(1, near_miss), (2, prose(20, 1))])
+    benchmark = benchmark_of(spark, [(5, item)])
+    per_task = bag(find_overlaps(docs, benchmark).select(F.spark_partition_id()))
+    assert per_task.total() == 400 and max(per_task.values()) < 300
+    assert bag(drop_contaminated(docs, benchmark), "doc_id") == {(1,): 1, (2,): 1}
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     items = [(1, prose(20, 1)), (1, prose(20, 1)), (None, LONG_TEXT[-150:]), (2, None), (3, "")]
     benchmark = benchmark_of(spark, items)
