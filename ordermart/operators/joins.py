@@ -50,11 +50,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: st
 def lookup_all(
     rows: DataFrame, tables: Sequence[tuple[DataFrame, Sequence[str]]], spread_by: str
 ) -> DataFrame:
-    """Left-join ``rows`` to tables that have one row per key, null matching null.
+    """Left-join ``rows`` to tables that have one row per key, or a few, null matching null.
 
     Spark broadcasts a table that is within the session's limit. A larger one is shuffled, and
     the rows of each hot key are then salted over several tasks, each with a copy of the key's
-    one table row. The salt is a hash of ``spread_by``, a column that varies within a key, so
+    table rows. The salt is a hash of ``spread_by``, a column that varies within a key, so
     a retried task sends every row to the same place again.
 
     Spark overestimates aggregates, so ``materialize`` one that is likely to be small.
