@@ -17,7 +17,11 @@ from ordermart.llm.learning import Adam, sigmoid
 
 @dataclass(frozen=True)
 class Training:
-    """``sparsity`` is the L1 penalty on weights, and ``factor_decay`` the L2 one on factors."""
+    """``sparsity`` is the L1 penalty on weights, and ``factor_decay`` the L2 one on factors.
+
+    Each step hides the share ``dropout`` of an example's features. Cues that mostly come together
+    then each learn to decide alone, at the price of bolder scores than the true chances.
+    """
 
     rank: int = 4
     steps: int = 600
@@ -25,6 +29,7 @@ class Training:
     learning_rate: float = 0.1
     sparsity: float = 1e-4
     factor_decay: float = 2e-3
+    dropout: float = 0.5
     seed: int = 0
 
 
@@ -70,7 +75,8 @@ def fit_machine(
     optimizer = Adam([bias, weights, factors], training.learning_rate, training.steps)
     for _ in range(training.steps):
         rows = random.integers(len(labels), size=training.batch_rows)
-        gradients = machine.gradients(values(rows), labels[rows].astype(np.float32))
+        shown = random.random((len(rows), features), np.float32) >= training.dropout
+        gradients = machine.gradients(values(rows) * shown, labels[rows].astype(np.float32))
         gradients[2] += training.factor_decay * penalties[:, None] * factors
         shrinkage = optimizer.step(gradients)[1] * training.sparsity * penalties
         weights -= np.clip(weights, -shrinkage, shrinkage)

@@ -27,7 +27,8 @@ from ordermart.sources.scratch import materialize
 HASH_BITS = 24
 STEM_LENGTHS = (4, 5, 6, 7)
 
-# A term's count is scaled to a text of this many terms, after padding short texts by so many.
+# A term's count is scaled towards a text of this many terms, after padding short texts by so many.
+# Only the root of that ratio applies, so that a long text does not drown the insults in it.
 TYPICAL_TERMS = 300
 PADDING_TERMS = 100
 
@@ -43,7 +44,7 @@ class Features:
         columns = self._column_of.take(buckets)
         used, width = np.flatnonzero(columns), len(self.buckets)
         counts = np.bincount(rows[used] * width + columns[used] - 1, minlength=len(texts) * width)
-        scale = TYPICAL_TERMS / (lengths[:, None] + PADDING_TERMS)
+        scale = np.sqrt(TYPICAL_TERMS / (lengths[:, None] + PADDING_TERMS))
         return np.log1p(counts.reshape(len(texts), width) * scale)
 
     @cached_property
@@ -100,7 +101,7 @@ def train_model(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with ``score``, the chance that its whole ``text`` is toxic.
+    """``docs`` with ``score`` from 0 to 1: the higher, the likelier its whole ``text`` is toxic.
 
     The text alone decides, so equal texts tie. A null counts as an empty text, which gets the
     model's base rate. Every row stays, and an existing column ``score`` is replaced.

@@ -46,6 +46,18 @@ def test_learns_pairs_that_single_weights_cannot(spark):
     assert held_out_accuracy(rank=0) < 0.7
 
 
+def test_one_insult_counts_even_in_a_long_text(spark):
+    # Every toxic example is short and holds three insults.
+    random, insults = Random(0), ["grubby", "nitwit", "dolt", "buffoon"]
+    toxic = [int(n % 4 == 0) for n in range(600)]
+    texts = [" ".join([prose(200, n), *random.sample(insults, 3 * t)]) for n, t in enumerate(toxic)]
+    model = train_model(documents(spark, enumerate(texts)), labels_of(spark, [*enumerate(toxic)]))
+    clean = prose(1000, 999)
+    unseen = documents(spark, enumerate([clean, f"{clean} buffoon"]))
+    scores = dict(score_toxicity(unseen, model).select("doc_id", "score").collect())
+    assert scores[0] < 0.3 and scores[1] > 0.7
+
+
 def test_held_out_labels_are_predicted_but_never_read(spark, medium_data, tmp_path):
     found = bag(queries.toxicity_scores(spark, medium_data))
     toxic = {doc_id: label for doc_id, _, label in sample_rows(medium_data, "labels")}
