@@ -152,7 +152,8 @@ def _from_other_slices(
 ) -> DataFrame:
     """For each part of a group that lies in several slices, what the other parts contribute."""
     within, across = _clauses(groups, order), _clauses(groups, ["_slice"])
-    summaries = sliced.groupBy("_slice", *groups).agg(
+    outer = _outer_groups(sliced, groups) if groups else sliced
+    summaries = outer.groupBy("_slice", *groups).agg(
         *(
             F.expr(f"{output.summary.format(value=output.value, **within)} AS _summary_{name}")
             for name, output in outputs.items()
@@ -170,6 +171,14 @@ def _from_other_slices(
     return contributions.where("_slices > 1").drop("_slices")
 
 
+def _outer_groups(sliced: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """The rows of each slice's first and last group, so that no other summary is shuffled."""
+    group = F.struct(*map(quoted, groups))
+    ends = sliced.groupBy("_slice").agg(F.min(group).alias("_first"), F.max(group).alias("_last"))
+    marked = sliced.join(F.broadcast(ends), "_slice")
+    return marked.where((group == F.col("_first")) | (group == F.col("_last")))
+
+
 def _clauses(groups: Sequence[str], order: Sequence[str]) -> dict[str, str]:
     partition = f"PARTITION BY {', '.join(map(quoted, groups))}" if groups else ""
     columns = ", ".join(map(quoted, order))

@@ -119,6 +119,16 @@ def test_split_window_equals_a_plain_window(spark, groups, one_slice):
     assert values(split) == values(plain)
 
 
+def test_split_window_carries_groups_with_nulls_across_slices(spark):
+    crowded = [(None, None), ("m", None), ("m", 7)]
+    rows = [(*crowded[n % 3], n) for n in range(240)]
+    rows += [(letter, n, 240 + n) for letter in (None, "a", "m", "z") for n in range(10, 20)]
+    df = table(spark, "k string, j int, n int", rows)
+    plain = df.selectExpr("*", "sum(n) OVER (PARTITION BY k, j ORDER BY n)")
+    split = windows.split_window(df, ["k", "j"], ["n"], running=windows.running_sum("n"))
+    assert values(split) == values(plain)
+
+
 def test_numbering_in_order_has_no_gaps(spark):
     numbered = windows.number_in_order(spark.range(300).repartition(3), [F.desc("id")], "place")
     assert values(numbered) == [(n, 300 - n) for n in range(300)]
