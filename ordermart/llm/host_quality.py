@@ -22,7 +22,16 @@ from ordermart.llm.tasks import derive
 from ordermart.operators.joins import lookup
 from ordermart.sources.scratch import materialize
 
-SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper_words")
+SIGNALS = (
+    "n_words",
+    "word_chars",
+    "n_symbols",
+    "n_dup_lines",
+    "n_repeat_words",
+    "n_upper_words",
+    "n_stuttered_words",
+    "n_lines",
+)
 BASE_RULES = ("too_short", "repetitive")
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
@@ -46,6 +55,7 @@ class Rules:
     max_symbols_per_word: float = 0.25
     max_duplicate_line_share: float = 0.4
     max_upper_case_share: float = 0.6
+    max_stutter_share: float = 0.4
     mean_word_length: tuple[float, float] = (2.0, 20.0)
     max_host_failure_rate: float = 0.5
     host_margin: float = 2.0
@@ -62,6 +72,7 @@ class Rules:
                 F.col("n_dup_lines") > self.max_duplicate_line_share * F.col("n_lines")
             ),
             "upper_case": F.col("n_upper_words") > self.max_upper_case_share * words,
+            "stutter": F.col("n_stuttered_words") > self.max_stutter_share * words,
             "word_length": ~F.col("word_chars").between(shortest * words, longest * words),
         }
 
@@ -79,11 +90,12 @@ def measure(docs: DataFrame) -> DataFrame:
     """``docs`` with what the rules need to know about each whole ``text``; zeros if it is null.
 
     Words are separated by ASCII white space. ``word_chars`` counts their code points,
-    ``n_upper_words`` those in capitals, and ``n_repeat_words`` those within a run of eight words
-    that the text holds more than once. ``n_symbols`` counts ``SYMBOLS``. Of the ``n_lines`` lines
-    with a word, ``n_dup_lines`` equal an earlier one. Columns of these names are replaced.
+    ``n_upper_words`` those in capitals, ``n_stuttered_words`` those equal to the word before, and
+    ``n_repeat_words`` those within a run of eight words that the text holds more than once.
+    ``n_symbols`` counts ``SYMBOLS``. Of the ``n_lines`` lines with a word, ``n_dup_lines`` equal
+    an earlier one. Columns of these names are replaced.
     """
-    return derive(docs, "text", _signals, ", ".join(f"{n} long" for n in (*SIGNALS, "n_lines")))
+    return derive(docs, "text", _signals, ", ".join(f"{name} long" for name in SIGNALS))
 
 
 def judge_hosts(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -173,6 +185,7 @@ def _signals(texts: pa.Array) -> list[np.ndarray]:
     data, bounds = splitting.flat_bytes(texts)
     line_codes = lines.values.dictionary_encode().indices.to_numpy()
     distinct_lines = np.unique(lines.rows << 32 | line_codes) >> 32
+    stuttered = np.diff(words.rows << 32 | codes, prepend=-1) == 0
     return [
         np.diff(words.bounds),
         words.sum(pc.utf8_length(coded.dictionary).to_numpy()[codes]),
@@ -180,6 +193,7 @@ def _signals(texts: pa.Array) -> list[np.ndarray]:
         np.diff(lines.bounds) - np.bincount(distinct_lines, minlength=len(texts)),
         words.sum(_in_repeated_window(codes, words.rows)),
         words.sum(pc.utf8_is_upper(coded.dictionary).to_numpy(zero_copy_only=False)[codes]),
+        words.sum(stuttered),
         np.diff(lines.bounds),
     ]
 

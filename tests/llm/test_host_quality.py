@@ -56,12 +56,19 @@ def test_each_rule_names_its_failures(spark):
         "symbols": good.replace(" ", "## "),
         "duplicate_lines": good + "\nmenu" * 6,
         "upper_case": good.upper(),
+        "stutter": " ".join(f"{word} " * 5 for word in dict.fromkeys(good.split())),
         "word_length": " ".join(word * 9 for word in good.split()),
     }
     judged = judge_documents(documents(spark, enumerate([good, *texts.values()]))).orderBy("doc_id")
     assert [row.failed_rules for row in judged.collect()] == [[], *([name] for name in texts)]
 
 
+def test_stutter_is_counted_within_each_text(spark):
+    texts = ["so so so very so", "so", None, "so\nso So", ""]
+    measured = measure(documents(spark, enumerate(texts)).coalesce(1)).orderBy("doc_id")
+    assert [row.n_stuttered_words for row in measured.collect()] == [2, 0, 0, 1, 0]
+
+
 def test_a_host_is_rejected_on_evidence_not_on_its_raw_rate(spark, as_if_large):
     ordinary = {f"site{n}": (n % 4, 20) for n in range(30)}
     rows = hosted(farm=(80, 100), unlucky=(4, 5), giant=(40, 400), **ordinary)
