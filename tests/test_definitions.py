@@ -39,25 +39,31 @@ def running(spark, folder, names):
         pool.shutdown(cancel_futures=True)
 
 
+def selected(request):
+    """The queries that the tests chosen for this run expect of the requested fixture."""
+    users = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    return [test.callspec.params["name"] for test in users]
+
+
 @pytest.fixture(scope="module")
-def on_samples(spark, small_data):
-    with running(spark, small_data, DEFINED) as outcomes:
+def on_samples(request, spark, small_data):
+    with running(spark, small_data, selected(request)) as outcomes:
         yield outcomes
 
 
 @pytest.fixture(scope="module")
-def on_awkward_rows(spark, awkward_data):
+def on_awkward_rows(request, spark, awkward_data):
     session = spark.newSession()
     for key, value in AS_IF_LARGE.items():
         session.conf.set(key, value)
     session.conf.set("spark.sql.crossJoin.enabled", False)
-    with running(session, awkward_data, DEFINED) as outcomes:
+    with running(session, awkward_data, selected(request)) as outcomes:
         yield outcomes
 
 
 @pytest.fixture(scope="module")
-def on_empty_tables(spark, empty_data):
-    with running(spark, empty_data, QUERIES) as outcomes:
+def on_empty_tables(request, spark, empty_data):
+    with running(spark, empty_data, selected(request)) as outcomes:
         yield outcomes
 
 
