@@ -7,9 +7,9 @@ against only as far as the likeliest duplicates in the data tend to agree on tha
 enough points are chained into firms.
 
 Not all holders of a name are paired. Accounts meet under a name alone, or under a name together
-with one material of their MinHash sample, and only where so few share that key that the points
-could still suffice. That limit follows from the points, so it loses no link, and no result
-depends on how the ids sort.
+with any one material they buy, and only where so few share that key that the points could still
+suffice. That limit follows from the points, so it loses no link, and no result depends on how the
+ids sort. The materials that a pair shares are counted over all its purchases.
 """
 
 from __future__ import annotations
@@ -45,9 +45,6 @@ PRIOR_PAIRS = 20
 
 DISCOUNT_TOLERANCE = 0.02
 
-# The materials an account buys are summed up by the least under each of so many hash functions.
-SAMPLE_SIZE = 16
-
 _ATTRIBUTES = ("customer_name", "region", "country", "sales_segment")
 
 
@@ -59,12 +56,13 @@ def merge_customers(raw: DataFrame, customers: DataFrame) -> DataFrame:
     winning a tie.
     """
     records = _records(raw, customers)
-    variants, habits = concurrently(
+    variants, habits, purchases = concurrently(
         raw.sparkSession,
         lambda: materialize(_variants(records)),
         lambda: materialize(_habits(records)),
+        lambda: materialize(_purchases(records)),
     )
-    pairs = _with_points(_candidates(variants, habits), habits)
+    pairs = _with_points(_candidates(variants, habits, purchases), habits, purchases)
     links = pairs.where(F.col("points") >= POINTS_TO_MERGE)
     firms = connected_components(links.select("a", "b")).toDF("account", "firm")
     assigned = materialize(
@@ -106,14 +104,13 @@ def _variants(records: DataFrame) -> DataFrame:
     )
 
 
+def _purchases(records: DataFrame) -> DataFrame:
+    return records.selectExpr("account", "material_code AS material").dropna().distinct()
+
+
 def _habits(records: DataFrame) -> DataFrame:
-    """Each account's latest place and segment and its buying pattern, in a fixed size."""
+    """Each account's latest place and segment, its discount, and how many materials it bought."""
     purchases = records.withColumn("discount", to_number("discount_pct"))
-    minima = (
-        f"min_by(xxhash64(material_code), xxhash64({seed}, material_code))"
-        " FILTER (WHERE material_code IS NOT NULL)"
-        for seed in range(SAMPLE_SIZE)
-    )
     latest = (
         F.expr(f"max(struct({name} IS NOT NULL, row_no, {name})).{name} AS {name}")
         for name in ("region", "country", "sales_segment")
@@ -121,7 +118,7 @@ def _habits(records: DataFrame) -> DataFrame:
     return purchases.groupBy("account").agg(
         *latest,
         F.expr("avg(discount) FILTER (WHERE discount BETWEEN 0 AND 1) AS discount"),
-        F.expr(f"array_distinct(array_compact(array({', '.join(minima)}))) AS materials"),
+        F.expr("count(DISTINCT material_code) AS bought"),
     )
 
 
@@ -129,54 +126,86 @@ def _name_points(base: float | Column, holders: Column) -> Column:
     return base / (1 + ((holders - 1) / HALVING_HOLDERS) ** 3) - F.log2(1 + holders / CROWD)
 
 
-def _material_points(shared: int | Column, sharers: Column) -> Column:
+def _material_points(shared: Column, sharers: Column) -> Column:
     return F.coalesce(SHARED_MATERIAL * shared / (sharers - 1), F.lit(0))
 
 
-def _could_merge(name_points: Column, sharers: Column) -> Column:
-    """Whether a pair under a key with so many ``sharers`` would merge if all else agreed."""
-    at_best = PLACE[0] + SEGMENT[0] + DISCOUNT[0] + _material_points(SAMPLE_SIZE, sharers)
+def _could_merge(name_points: Column, bought: Column, sharers: Column) -> Column:
+    """Whether a pair under a key with so many ``sharers`` would merge if all else agreed.
+
+    It cannot share more materials than either of its accounts has ``bought``.
+    """
+    at_best = PLACE[0] + SEGMENT[0] + DISCOUNT[0] + _material_points(bought, sharers)
     return name_points + at_best >= POINTS_TO_MERGE
 
 
-def _candidates(variants: DataFrame, habits: DataFrame) -> DataFrame:
-    """All pairs that could merge, with their ``name_points`` and their rarest key's ``sharers``."""
-    names = materialize(variants.select("account", "form").dropna().distinct())
-    forms = materialize(names.groupBy("form").agg(F.expr("count(*) AS holders")))
+def _names(variants: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The names under which each account can meet another, and the names one edit apart."""
+    held = materialize(variants.select("account", "form").dropna().distinct())
+    # The forms that an account has to itself all weigh the same. They count as one name, so
+    # that its purchases are not repeated for each of its typing errors.
+    name = F.expr("if(count(*) = 1, 'account ' || min(account), 'form ' || form) AS name")
+    forms = materialize(held.groupBy("form").agg(F.expr("count(*) AS holders"), name))
+    near = one_edit_apart(forms, "form").selectExpr("a.name AS x_name", "b.name AS y_name")
+    spellings = materialize(near.where("x_name != y_name").distinct())
+    ends = spellings.selectExpr("explode(array(x_name, y_name)) AS name")
+    contested = forms.join(ends.union(forms.where("holders > 1").select("name")), "name", "semi")
+    names = lookup(held, contested, ["form"], spread_by="account")
+    return names.drop("form").dropna().distinct(), spellings
+
+
+def _candidates(variants: DataFrame, habits: DataFrame, purchases: DataFrame) -> DataFrame:
+    """All pairs that could merge, with their ``name_points`` and their rarest key's ``sharers``.
+
+    Account ``a`` has bought no more materials than ``b``.
+    """
+    names, spellings = _names(variants)
+    names = materialize(names.join(habits.select("account", "bought"), "account"))
+    with_material = lookup(purchases, names, ["account"], spread_by="material").dropna()
     # A null material stands for the name alone.
-    keyed = names.join(habits, "account").selectExpr(
-        "account", "form", "explode(array_append(materials, bigint(NULL))) AS material"
-    )
-    keys = lookup(keyed.groupBy("form", "material").count(), forms, ["form"], spread_by="material")
+    keyed = materialize(with_material.unionByName(names, allowMissingColumns=True))
+    keys = materialize(keyed.groupBy("name", "material").count())
     fewest_sharers = F.expr("if(material IS NULL, NULL, greatest(count, 2))")
-    telling = keys.where(_could_merge(_name_points(SAME_NAME, F.col("holders")), fewest_sharers))
-    members = lookup(keyed, materialize(telling), ["form", "material"], spread_by="account")
-    members = materialize(members.where("count IS NOT NULL"))
-    x, y = (members.selectExpr(f"form AS {s}_form", "material", f"struct(*) AS {s}") for s in "xy")
+    best_name = _name_points(SAME_NAME, F.col("holders"))
+    members = lookup(keyed, keys, ["name", "material"], spread_by="account")
+    members = materialize(members.where(_could_merge(best_name, F.col("bought"), fewest_sharers)))
+    x, y = (members.selectExpr(f"name AS {s}_name", "material", f"struct(*) AS {s}") for s in "xy")
 
     same = join_null_safe(x, y.toDF(*x.columns[:2], "y"), x.columns[:2], "inner")
     same = same.where("x.account < y.account").selectExpr(
         "x", "y", f"{SAME_NAME}D AS base", "x.holders", "x.count"
     )
     # A misspelt name never suffices without a shared material.
-    spellings = one_edit_apart(forms, "form").selectExpr("a.form AS x_form", "b.form AS y_form")
-    misspelt = x.join(spellings, "x_form").join(y, ["y_form", "material"]).selectExpr(
+    respelt = lookup(x, spellings, ["x_name"], spread_by="material")
+    misspelt = respelt.join(y, ["y_name", "material"]).selectExpr(
         "x", "y", f"{MISSPELT_NAME}D", "x.holders + y.holders", "x.count + y.count"
     )
+    ends = "struct(x.bought, x.account), struct(y.bought, y.account)"
     pairs = (
         same.union(misspelt.where("x.account != y.account"))
         .groupBy(
-            F.expr("least(x.account, y.account) AS a"),
-            F.expr("greatest(x.account, y.account) AS b"),
+            F.expr(f"least({ends}).account AS a"),
+            F.expr(f"greatest({ends}).account AS b"),
+            F.expr("least(x.bought, y.bought) AS bought"),
             _name_points(F.col("base"), F.col("holders")).alias("name_points"),
         )
         .agg(F.expr("min(count) FILTER (WHERE x.material IS NOT NULL) AS sharers"))
     )
-    return materialize(pairs.where(_could_merge(F.col("name_points"), F.col("sharers"))))
+    return materialize(pairs.where(_could_merge(*map(F.col, ("name_points", "bought", "sharers")))))
+
+
+def _shared_materials(pairs: DataFrame, purchases: DataFrame) -> DataFrame:
+    """How many materials both accounts buy, for the pairs that share any."""
+    partners = pairs.select("a", "b").distinct()
+    sought = lookup(purchases.toDF("a", "material"), partners, ["a"], spread_by="material")
+    found = sought.join(purchases.toDF("b", "material"), ["b", "material"])
+    return found.groupBy("a", "b").agg(F.expr("count(*) AS shared"))
 
 
-def _findings(pairs: DataFrame, habits: DataFrame) -> DataFrame:
+def _findings(pairs: DataFrame, habits: DataFrame, purchases: DataFrame) -> DataFrame:
     """What the accounts of each pair agree on; null where one of them is unknown."""
+    shared = _shared_materials(pairs, purchases)
+    pairs = materialize(pairs.join(shared, ["a", "b"], "left").fillna({"shared": 0}))
     sides = [
         (habits.selectExpr(f"account AS {end}", f"struct(*) AS {side}"), [end])
         for end, side in (("a", "x"), ("b", "y"))
@@ -188,13 +217,11 @@ def _findings(pairs: DataFrame, habits: DataFrame) -> DataFrame:
         "x.region = y.region AS region",
         "x.sales_segment = y.sales_segment AS segment",
         f"round(abs(x.discount - y.discount), 6) <= {DISCOUNT_TOLERANCE} AS discount",
-        "size(array_intersect(x.materials, y.materials)) AS shared",
-        "least(size(x.materials), size(y.materials)) AS bought",
     ).withColumn("materials", F.expr("if(bought > 0, shared > 0, NULL)"))
 
 
-def _with_points(pairs: DataFrame, habits: DataFrame) -> DataFrame:
-    findings = materialize(_findings(pairs, habits))
+def _with_points(pairs: DataFrame, habits: DataFrame, purchases: DataFrame) -> DataFrame:
+    findings = materialize(_findings(pairs, habits, purchases))
     likeliest = findings.where(f"country AND name_points + {PLACE[0]} >= {POINTS_TO_MERGE}")
     rates = (
         f"(count_if({name}) + {PRIOR_PAIRS}) / (count({name}) + {PRIOR_PAIRS}) AS {name}"

@@ -114,3 +114,31 @@ def test_differences_count_little_where_duplicates_usually_differ(spark, tables)
         rows += buying(f"A{n}", name, "a") + buying(f"B{n}", name, "b", **other_habits)
     merged = merge_customers(export(spark, *rows), tables[1].limit(0))
     assert values(merged, "firm_ids") == [2] * 400
+
+
+def test_small_twins_merge_with_an_account_of_thousands_of_materials(spark, tables, as_if_large):
+    other_habits = {"sales_segment": "Web Shop", "discount_pct": "0.2"}
+    # The typing errors are made up for the test.
+    raw = export(
+        spark,
+        *buying("BIG", "Juniper Steel", [f"m{n}" for n in range(3000)]),
+        *buying("MISSPELT", "Juniper Stel", ["m1234"]),
+        *buying("EQUAL", "Juniper Steel", ["m2345"], **other_habits),
+        *buying("STRANGER", "Juniper Steed", ["other"]),
+    )
+    assert values(merge_customers(raw, tables[1].limit(0)), "customer_id", "master_id") == [
+        ("BIG", "BIG"),
+        ("EQUAL", "BIG"),
+        ("MISSPELT", "BIG"),
+        ("STRANGER", "STRANGER"),
+    ]
+
+
+def test_many_shared_materials_add_up_though_each_has_many_buyers(spark, tables):
+    # Each material has 22 buyers under the name, so it takes dozens of them to merge a pair.
+    materials = [f"m{n}" for n in range(60)]
+    rows = buying("A", "Cash Sale", materials) + buying("B", "Cash Sale", materials)
+    for n in range(120):
+        rows += buying(f"W{n}", "Cash Sale", materials[n % 6 :: 6])
+    merged = merge_customers(export(spark, *rows), tables[1].limit(0))
+    assert values(merged.where("firm_ids > 1"), "customer_id") == ["A", "B"]
