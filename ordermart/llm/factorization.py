@@ -17,7 +17,9 @@ from ordermart.llm.learning import Adam, sigmoid
 
 @dataclass(frozen=True)
 class Training:
-    """``sparsity`` is the L1 penalty on weights, and ``factor_decay`` the L2 one on factors.
+    """``sparsity`` is the L1 penalty on weights and factors, ``factor_decay`` an L2 one on factors.
+
+    The L2 penalty alone would spare thousands of tiny factors, whose pairs add up in a long text.
 
     Each step hides the share ``dropout`` of an example's features. Cues that mostly come together
     then each learn to decide alone, at the price of bolder scores than the true chances.
@@ -33,27 +35,52 @@ class Training:
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class SparseMatrix:
+    """A matrix as the row, column and value of each cell that is not zero, each cell once."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    shape: tuple[int, int]
+
+    def transpose(self) -> SparseMatrix:
+        return SparseMatrix(self.columns, self.rows, self.values, self.shape[::-1])
+
+    def keep(self, cells: np.ndarray) -> SparseMatrix:
+        return SparseMatrix(self.rows[cells], self.columns[cells], self.values[cells], self.shape)
+
+    def __pow__(self, power: int) -> SparseMatrix:
+        return SparseMatrix(self.rows, self.columns, self.values**power, self.shape)
+
+    def __matmul__(self, dense: np.ndarray) -> np.ndarray:
+        product = np.empty((self.shape[0], *dense.shape[1:]), np.result_type(self.values, dense))
+        for sums, vector in zip(np.atleast_2d(product.T), np.atleast_2d(dense.T)):
+            sums[:] = np.bincount(self.rows, self.values * vector[self.columns], self.shape[0])
+        return product
+
+
 @dataclass(frozen=True)
 class FactorizationMachine:
     bias: np.ndarray
     weights: np.ndarray
     factors: np.ndarray
 
-    def probabilities(self, x: np.ndarray) -> np.ndarray:
+    def probabilities(self, x: np.ndarray | SparseMatrix) -> np.ndarray:
         """The chance of label 1 for each row of feature values, in time linear in the features."""
         pairs = ((x @ self.factors) ** 2).sum(axis=1) - x**2 @ (self.factors**2).sum(axis=1)
         return sigmoid(self.bias + x @ self.weights + pairs / 2)
 
-    def gradients(self, x: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
+    def gradients(self, x: np.ndarray | SparseMatrix, labels: np.ndarray) -> list[np.ndarray]:
         """Those of the mean logistic loss, for bias, weights and factors."""
-        errors = (self.probabilities(x) - labels) / len(labels)
-        with_all = x.T @ (errors[:, None] * (x @ self.factors))
-        with_itself = (errors @ x**2)[:, None] * self.factors
-        return [errors.sum(keepdims=True), errors @ x, with_all - with_itself]
+        errors, by_feature = (self.probabilities(x) - labels) / len(labels), x.transpose()
+        with_all = by_feature @ (errors[:, None] * (x @ self.factors))
+        with_itself = (by_feature**2 @ errors)[:, None] * self.factors
+        return [errors.sum(keepdims=True), by_feature @ errors, with_all - with_itself]
 
 
 def fit_machine(
-    values: Callable[[np.ndarray], np.ndarray],
+    values: Callable[[np.ndarray], SparseMatrix],
     labels: np.ndarray,
     penalties: np.ndarray,
     training: Training = Training(),
@@ -75,9 +102,12 @@ def fit_machine(
     optimizer = Adam([bias, weights, factors], training.learning_rate, training.steps)
     for _ in range(training.steps):
         rows = random.integers(len(labels), size=training.batch_rows)
-        shown = random.random((len(rows), features), np.float32) >= training.dropout
-        gradients = machine.gradients(values(rows) * shown, labels[rows].astype(np.float32))
+        x = values(rows)
+        shown = np.flatnonzero(random.random(len(x.values), np.float32) >= training.dropout)
+        gradients = machine.gradients(x.keep(shown), labels[rows].astype(np.float32))
         gradients[2] += training.factor_decay * penalties[:, None] * factors
-        shrinkage = optimizer.step(gradients)[1] * training.sparsity * penalties
-        weights -= np.clip(weights, -shrinkage, shrinkage)
+        _, weight_steps, factor_steps = optimizer.step(gradients)
+        for parameter, steps in ((weights, weight_steps), (factors.T, factor_steps.T)):
+            shrinkage = steps * training.sparsity * penalties
+            parameter -= np.clip(parameter, -shrinkage, shrinkage)
     return machine

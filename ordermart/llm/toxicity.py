@@ -4,8 +4,9 @@ Features are the hashed terms of a whole text and their stems, valued by how den
 Beside a weight for each, the machine learns one for every pair, such as an insult together with
 the name of a group, which no sum of single weights can express.
 
-Spark draws a bounded sample of the labelled documents and picks the telling features from it.
-The machine is fitted to that small matrix and broadcast, and scoring is one pass without a shuffle.
+Spark draws a bounded sample of the labelled documents, and every hash bucket that recurs in it is a
+feature. The machine is fitted to the sample's sparse rows and broadcast, and scoring is one pass
+without a shuffle.
 """
 
 from __future__ import annotations
@@ -15,11 +16,12 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm.factorization import FactorizationMachine, Training, fit_machine
-from ordermart.llm.splitting import Terms, binaries, flat_bytes
+from ordermart.llm.factorization import FactorizationMachine, SparseMatrix, Training, fit_machine
+from ordermart.llm.splitting import Terms, binaries
 from ordermart.llm.tasks import derive
 from ordermart.operators.dedup import first_per_key
 from ordermart.sources.scratch import materialize
@@ -32,6 +34,8 @@ STEM_LENGTHS = (4, 5, 6, 7)
 TYPICAL_TERMS = 300
 PADDING_TERMS = 100
 
+_CELL = np.dtype([("column", "<i4"), ("value", "<f2")])
+
 
 @dataclass(frozen=True)
 class Features:
@@ -39,13 +43,15 @@ class Features:
 
     buckets: np.ndarray
 
-    def values(self, texts: pa.Array) -> np.ndarray:
+    def values(self, texts: pa.Array) -> SparseMatrix:
+        """One row per text, with the cells in order of row and column."""
         rows, buckets, lengths = _hashed_terms(texts)
         columns = self._column_of.take(buckets)
-        used, width = np.flatnonzero(columns), len(self.buckets)
-        counts = np.bincount(rows[used] * width + columns[used] - 1, minlength=len(texts) * width)
-        scale = np.sqrt(TYPICAL_TERMS / (lengths[:, None] + PADDING_TERMS))
-        return np.log1p(counts.reshape(len(texts), width) * scale)
+        used = np.flatnonzero(columns)
+        cells, counts = np.unique(rows[used] << HASH_BITS | (columns[used] - 1), return_counts=True)
+        rows, columns = np.divmod(cells, 1 << HASH_BITS)
+        values = np.log1p(counts * np.sqrt(TYPICAL_TERMS / (lengths + PADDING_TERMS))[rows])
+        return SparseMatrix(rows, columns, values, (len(texts), len(self.buckets)))
 
     @cached_property
     def _column_of(self) -> np.ndarray:
@@ -65,13 +71,12 @@ def train_model(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 10_000,
-    max_features: int = 1024,
     training: Training = Training(),
 ) -> ToxicityModel:
     """Learn ``labels.toxic`` from the ``text`` of the documents with the same ``doc_id``.
 
     It learns from at most ``max_examples`` labelled documents, drawn by a hash of their id, and
-    gathers two bytes for each of their ``max_features`` features. Labels with a null or without a
+    gathers six bytes for each feature that one of them holds. Labels with a null or without a
     document are ignored, and an id that is labelled both ways counts as toxic. Of several texts
     under one id, one is used. Without labels of both kinds the model gives all texts one score.
     """
@@ -84,19 +89,30 @@ def train_model(
     drawn = materialize(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     examples = materialize(first_per_key(labelled, ["doc_id"], [F.xxhash64("text")]))
-    features = Features(_telling_buckets(examples, max_features))
+    recurring = _recurring_buckets(examples).toArrow().sort_by("bucket")
+    buckets, toxic_holders, holders = (column.to_numpy() for column in recurring.columns)
+    features = Features(buckets)
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        values = features.values(texts).astype(np.float16)
-        return [binaries(values.ravel(), np.arange(len(texts) + 1) * values.shape[1])]
-
-    table = derive(examples, "text", compute, "x binary").drop("text").toArrow().sort_by("doc_id")
-    x = flat_bytes(table["x"].combine_chunks())[0].view(np.float16)
-    x = x.reshape(len(table), len(features.buckets))
-    toxic = table["toxic"].to_numpy().astype(bool)
-    evidence = 1 + _evidence((x[toxic] > 0).sum(0), (x > 0).sum(0), toxic.sum(), len(toxic), np.log)
+        x = features.values(texts)
+        cells = np.empty(len(x.values), _CELL)
+        cells["column"], cells["value"] = x.columns, x.values
+        bounds = np.searchsorted(x.rows, np.arange(len(texts) + 1))
+        return [binaries(cells.view(np.uint8), bounds * _CELL.itemsize)]
+
+    table = derive(examples, "text", compute, "x binary").drop("text").toArrow()
+    by_id, packed = pc.sort_indices(table["doc_id"]).to_numpy(), table["x"]
+
+    def values(wanted: np.ndarray) -> SparseMatrix:
+        parts = [packed[row].as_py() for row in by_id[wanted].tolist()]
+        rows = np.repeat(np.arange(len(parts)), [len(part) // _CELL.itemsize for part in parts])
+        cells, shape = np.frombuffer(b"".join(parts), _CELL), (len(parts), len(buckets))
+        return SparseMatrix(rows, cells["column"].astype("i8"), cells["value"].astype("f4"), shape)
+
+    toxic = table["toxic"].to_numpy().astype(bool)[by_id]
+    evidence = 1 + _evidence(toxic_holders, holders, toxic.sum(), len(toxic))
     penalties = (evidence.max(initial=1) / evidence).astype(np.float32)
-    machine = fit_machine(lambda rows: x[rows].astype(np.float32), toxic, penalties, training)
+    machine = fit_machine(values, toxic, penalties, training)
     return ToxicityModel(features.buckets, machine)
 
 
@@ -128,8 +144,8 @@ def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(rows), buckets, np.diff(terms.bounds)
 
 
-def _telling_buckets(examples: DataFrame, count: int) -> np.ndarray:
-    """The buckets most tied to the label, and some common ones, which may matter only in pairs."""
+def _recurring_buckets(examples: DataFrame) -> DataFrame:
+    """Each ``bucket`` that several examples hold, and how many ``toxic`` ones and ``texts`` do."""
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         rows, buckets, _ = _hashed_terms(texts)
@@ -138,25 +154,20 @@ def _telling_buckets(examples: DataFrame, count: int) -> np.ndarray:
         bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
         return [pa.ListArray.from_arrays(bounds.astype(np.int32), buckets.astype(np.int32))]
 
-    holders = materialize(
+    return (
         derive(examples, "text", compute, "buckets array<int>")
         .select("toxic", F.explode("buckets").alias("bucket"))
         .groupBy("bucket")
         .agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("texts"))
         .where("texts > 1")
     )
-    totals = map(F.lit, examples.agg(F.count_if("toxic"), F.count("*")).first())
-    evidence = _evidence(F.col("toxic"), F.col("texts"), *totals, F.log)
-    common = holders.orderBy(F.desc("texts"), "bucket").limit(count // 8)
-    telling = holders.orderBy(evidence.desc(), "bucket").limit(count - count // 8)
-    return np.unique(telling.union(common).toArrow()["bucket"].to_numpy())
 
 
-def _evidence(toxic_holders, holders, toxic, texts, log) -> Column | np.ndarray:
-    """The G statistic of a feature against the label, from columns or from arrays."""
+def _evidence(toxic_holders: np.ndarray, holders: np.ndarray, toxic: int, texts: int) -> np.ndarray:
+    """The G statistic of each feature against the label."""
 
     def spread(*counts):
-        return sum(count * log(count + 1e-12) for count in counts)
+        return sum(count * np.log(count + 1e-12) for count in counts)
 
     clean_holders = holders - toxic_holders
     cells = toxic_holders, clean_holders, toxic - toxic_holders, texts - toxic - clean_holders

@@ -2,14 +2,16 @@
 
 import zlib
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ordermart.llm import queries
 from ordermart.llm.factorization import FactorizationMachine, Training
-from ordermart.llm.toxicity import score_toxicity, train_model
+from ordermart.llm.toxicity import STEM_LENGTHS, Features, score_toxicity, train_model
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, sample_rows
 
 
@@ -38,7 +40,7 @@ def test_learns_pairs_that_single_weights_cannot(spark):
     docs, labels = documents(spark, enumerate(texts)), labels_of(spark, [*enumerate(toxic[:700])])
 
     def held_out_accuracy(rank):
-        model = train_model(docs, labels, max_features=128, training=Training(rank=rank))
+        model = train_model(docs, labels, training=Training(rank=rank))
         scores = bag(score_toxicity(docs.where("doc_id >= 700"), model), "doc_id", "score")
         return np.mean([(score > 0.5) == toxic[doc_id] for doc_id, score in scores])
 
@@ -46,6 +48,23 @@ def test_learns_pairs_that_single_weights_cannot(spark):
     assert held_out_accuracy(rank=0) < 0.7
 
 
+def test_every_word_of_a_large_lexicon_is_a_feature(spark):
+    random = Random(0)
+    words = ["".join(random.choices(ascii_lowercase, k=9)) for _ in range(2400)]
+    # Odd texts draw on the odd words, which are the insults.
+    texts = [" ".join([prose(10, n), *random.sample(words[n % 2 :: 2], 8)]) for n in range(6000)]
+    labels = labels_of(spark, [(n, n % 2) for n in range(len(texts))])
+    model = train_model(documents(spark, enumerate(texts)), labels)
+    assert len(model.machine.weights) == len(model.machine.factors) > len(words)
+    read = Features(model.buckets).values(pa.array(words))
+    assert np.bincount(read.rows).tolist() == [1 + len(STEM_LENGTHS)] * len(words)
+
+    alone = score_toxicity(documents(spark, enumerate([*words, ""])), model)
+    *scores, neutral = (score for _, score in sorted(bag(alone, "doc_id", "score")))
+    learnt = sum(s > neutral if n % 2 else s < neutral for n, s in enumerate(scores))
+    assert learnt > len(words) / 2
+
+
 def test_one_insult_counts_even_in_a_long_text(spark):
     # Every toxic example is short and holds three insults.
     random, insults = Random(0), ["grubby", "nitwit", "dolt", "buffoon"]
