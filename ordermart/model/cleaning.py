@@ -24,7 +24,7 @@ from ordermart.functions.text import (
     to_number,
     to_timestamp,
 )
-from ordermart.operators.dedup import first_per_key
+from ordermart.operators.dedup import drop_repeats
 from ordermart.operators.quantiles import median
 from ordermart.schema import DATE_COLUMNS, EXPORT_COLUMNS, NUMBER_COLUMNS
 from ordermart.sources.scratch import materialize
@@ -74,7 +74,7 @@ def parse_rows(
 def first_rows(raw: DataFrame, missing: MissingTokens = MISSING_TOKENS) -> DataFrame:
     """The parsed first row of each order, readable or not; missing ids count as one order."""
     keyed = raw.withColumn("_order", null_if_missing("order_id", missing))
-    return parse_rows(first_per_key(keyed, ["_order"], ["row_no"]).drop("_order"), missing=missing)
+    return parse_rows(drop_repeats(keyed, ["_order"], ["row_no"]).drop("_order"), missing=missing)
 
 
 def readable(parsed: DataFrame) -> DataFrame:
@@ -159,5 +159,5 @@ def clean_orders(
 
 
 def unfilled_orders(raw: DataFrame) -> DataFrame:
-    """:func:`clean_orders` with missing prices left null, which takes only one lazy pass."""
+    """:func:`clean_orders` with missing prices left null, which needs no stored copy."""
     return repair(readable(first_rows(raw)), fill_price=None)

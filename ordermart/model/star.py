@@ -8,8 +8,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.functions.dates import ORDER_DATE_KEY, date_key, key_date, key_year, quarter_name
+from ordermart.functions.dates import (
+    ORDER_DATE_KEY,
+    date_key,
+    key_date,
+    key_year,
+    key_year_month,
+    quarter_name,
+)
 from ordermart.functions.measures import order_revenue
+from ordermart.operators.blocks import lookup_in_blocks
 from ordermart.operators.dedup import first_per_key
 from ordermart.operators.joins import lookup_all
 from ordermart.operators.windows import number_in_order
@@ -46,21 +54,25 @@ def surrogate_keys(orders: DataFrame, dimension: Dimension) -> DataFrame:
 
 
 def build_fact(
-    orders: DataFrame, dimensions: Mapping[Dimension, DataFrame], keep: Sequence[str] = ()
+    orders: DataFrame,
+    dimensions: Mapping[Dimension, DataFrame],
+    keep: Sequence[str] = (),
+    by_month: bool = False,
 ) -> DataFrame:
     """One fact row per cleaned order, plus the columns in ``keep``.
 
-    Each of ``dimensions`` must hold a natural id only once.
+    Each of ``dimensions`` must hold a natural id only once. With ``by_month``, each partition
+    holds one range of order months, ready to be written to monthly folders.
     """
     key_maps = [
         (table.select(dimension.natural_id, dimension.key), [dimension.natural_id])
         for dimension, table in dimensions.items()
     ]
-    keyed = lookup_all(orders, key_maps, spread_by="order_id")
-    dated = keyed.withColumns(
+    dated = orders.withColumns(
         {"order_date_key": date_key("document_date"), "ship_date_key": date_key("ship_date")}
     )
-    return dated.select(*FACT_COLUMNS, *keep)
+    keyed = lookup_in_blocks(dated, key_maps, "order_id", key_year_month() if by_month else None)
+    return keyed.select(*FACT_COLUMNS, *keep)
 
 
 def with_attributes(fact: DataFrame, *dimensions: DataFrame) -> DataFrame:

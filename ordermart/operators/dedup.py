@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import lookup
+from ordermart.operators.joins import is_small, lookup, split_by_keys
 from ordermart.sources.scratch import materialize
 
 
@@ -33,6 +33,18 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return first_per_key(df, keys, [F.desc(column) for column in order])
 
 
+def drop_repeats(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """:func:`first_per_key` for a wide, stored table in which most keys stand on one row only.
+
+    The keys are counted on their own, and only rows that may share one are sorted and shuffled.
+    """
+    if is_small(df):
+        return first_per_key(df, keys, order)
+    repeated = df.groupBy(*keys).agg(F.count("*").alias("_rows")).where("_rows > 1")
+    suspects, single = split_by_keys(df, repeated, keys)
+    return single.unionByName(first_per_key(suspects, keys, order))
+
+
 def mark_repeats(df: DataFrame, key: Column, order: str, first: str) -> DataFrame:
     """``df`` with a column ``first``: the least ``order`` among the rows that share ``key``.
 

@@ -15,6 +15,9 @@ from ordermart.sources.scratch import checkpoint
 SAMPLE_BYTES = 256 * 1024**2
 SMALLEST_SAMPLE = 1e-3
 
+# A bitmap of so many 64-bit words tells up to some ten million keys from most others.
+BITMAP_WORDS = 2**20
+
 _BYTES_PER_BITMAP_WORD = 24
 
 
@@ -28,6 +31,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def is_small(df: DataFrame) -> bool:
+    """Whether Spark takes ``df`` to be within the session's broadcast limit."""
+    return estimated_bytes(df) <= broadcast_limit(df.sparkSession)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -95,6 +103,19 @@ def rows_with_keys(
     return marked.where("_wanted").drop("_wanted")
 
 
+def split_by_keys(
+    table: DataFrame, wanted: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``table`` that may have a key of ``wanted``, and those that surely have none.
+
+    ``table`` is not shuffled: a bitmap of bounded size is broadcast. The more keys are wanted,
+    the more of the other rows land in the first part too.
+    """
+    bitmap, word, is_set = _bitmap(table, wanted, keys, BITMAP_WORDS)
+    probed, possible = table.join(bitmap, word, "left"), is_set.eqNullSafe(True)
+    return tuple(probed.where(side).drop(*bitmap.columns) for side in (possible, ~possible))
+
+
 def _screened(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``table`` less some of the rows without a wanted key, which then need no shuffle.
 
@@ -106,13 +127,20 @@ def _screened(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataF
     words = limit // _BYTES_PER_BITMAP_WORD
     if words <= 0 or estimated_bytes(wanted) <= limit:
         return table
+    bitmap, word, is_set = _bitmap(table, wanted, keys, words)
+    return table.join(bitmap, word).where(is_set).select(table.columns)
+
+
+def _bitmap(
+    table: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int
+) -> tuple[DataFrame, Column, Column]:
+    """The hashes of the ``wanted`` keys as bits, how to join a row to its word, and its bit."""
     position = F.pmod(_key_hash(table, keys, seed=0), F.lit(64 * words))
     word, bit = F.shiftright(position, 6), (position % 64).cast("int")
     bitmap = wanted.groupBy(word.alias("_word")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits")
     )
-    probed = table.join(F.broadcast(checkpoint(bitmap)), word == F.col("_word"))
-    return probed.where(F.getbit("_bits", bit) == 1).select(table.columns)
+    return F.broadcast(checkpoint(bitmap)), word == F.col("_word"), F.getbit("_bits", bit) == 1
 
 
 def _key_hash(rows: DataFrame, keys: Sequence[str], seed: int) -> Column:

@@ -145,7 +145,8 @@ class DailyRefresh:
         return {d.table: rows for d, rows in for_each(self.spark, DIMENSIONS, write).items()}
 
     def write_fact(self, warehouse: Warehouse, orders: DataFrame) -> None:
-        warehouse.replace_fact(build_fact(orders, {d: warehouse.read(d.table) for d in DIMENSIONS}))
+        dimensions = {d: warehouse.read(d.table) for d in DIMENSIONS}
+        warehouse.replace_fact(build_fact(orders, dimensions, by_month=True), by_month=True)
 
     def validate(self, record: TableStore) -> None:
         """Publish the five tables together, unless the row count of one is outside its bounds."""

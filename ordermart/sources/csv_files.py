@@ -41,9 +41,9 @@ def require_non_empty(df: DataFrame) -> DataFrame:
     return df
 
 
-def write_csv(df: DataFrame, folder: str) -> None:
+def write_csv(df: DataFrame, folder: str, compression: str | None = None) -> None:
     """Write ``df`` to a new folder as headed CSV files, one per partition."""
-    df.write.csv(folder, quoteAll=True, **_DIALECT)
+    df.write.csv(folder, quoteAll=True, compression=compression, **_DIALECT)
 
 
 def read_csv(spark: SparkSession, path: str | list[str], **options: str | bool) -> DataFrame:

@@ -27,6 +27,9 @@ from ordermart.sources.scratch import scratch_folder
 # Beyond this many, a table's appended folders are merged, so a long stream stays quick to read.
 MAX_APPENDED_FOLDERS = 32
 
+# Order text takes about a third less room than with Spark's default codec.
+PARQUET_CODEC = "zstd"
+
 _PARTITION = "part"
 
 
@@ -101,13 +104,23 @@ class TableStore:
             self._extend(name, schema, [folder] if has_rows else [])
 
     def replace_partitions(
-        self, name: str, df: DataFrame, partition: Column, only: Collection[int] | None = None
+        self,
+        name: str,
+        df: DataFrame,
+        partition: Column,
+        only: Collection[int] | None = None,
+        clustered: bool = False,
     ) -> None:
-        """Write ``df``, one folder per partition, as the whole table or ``only`` some of them."""
+        """Write ``df``, one folder per partition, as the whole table or ``only`` some of them.
+
+        Rows that are already ``clustered`` by ``partition`` are written without a shuffle.
+        """
         parent = f"{name}/{uuid4().hex}"
+        labelled = df.withColumn(_PARTITION, partition)
         # Rebalancing packs small partitions together and splits large ones over many tasks.
-        arranged = df.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
-        arranged.write.partitionBy(_PARTITION).parquet(f"{self.root}/{parent}")
+        arranged = labelled if clustered else labelled.hint("rebalance", _PARTITION)
+        writer = arranged.write.partitionBy(_PARTITION)
+        writer.parquet(f"{self.root}/{parent}", compression=PARQUET_CODEC)
         written = self._files.matching(f"{self.root}/{parent}/{_PARTITION}=*")
         values = [int(folder.path.rpartition("=")[2]) for folder in written]
         kept = {
@@ -191,7 +204,7 @@ class TableStore:
         if file_format == "csv":
             write_csv(df, f"{self.root}/{folder}")
         else:
-            df.write.parquet(f"{self.root}/{folder}")
+            df.write.parquet(f"{self.root}/{folder}", compression=PARQUET_CODEC)
         return folder
 
     def _held(self, name: str) -> dict[str, int | None]:

@@ -103,16 +103,23 @@ class Warehouse(TableStore):
         super().adopt_all(other)
         self.marks["namespace"] = namespace
 
-    def replace_fact(self, fact: DataFrame, keep_marks: Collection[str] = ()) -> None:
-        """Make ``fact`` the whole fact. It keeps the version columns if it has them."""
+    def replace_fact(
+        self, fact: DataFrame, keep_marks: Collection[str] = (), by_month: bool = False
+    ) -> None:
+        """Make ``fact`` the whole fact. It keeps the version columns if it has them.
+
+        A fact that was built ``by_month`` is not shuffled again.
+        """
         kept = {name: mark for name, mark in self.fact_marks.items() if name in keep_marks}
-        self._write_months(fact)
+        self._write_months(fact, by_month=by_month)
         self._forget_old_fact()
         self.fact_marks.update(kept, unchanged="change_no" not in fact.columns)
 
-    def replace_months(self, fact: DataFrame, months: Collection[int]) -> None:
+    def replace_months(
+        self, fact: DataFrame, months: Collection[int], by_month: bool = False
+    ) -> None:
         """Make ``fact`` all the orders of ``months`` (yyyyMM), leaving other months' files be."""
-        self._write_months(fact, months)
+        self._write_months(fact, months, by_month)
         self.fact_marks.pop("rows", None)
         if RECENT_CHANGES in self:
             newest = last_per_key(self.read(RECENT_CHANGES), ["order_id"], VERSION_COLUMNS)
@@ -216,8 +223,10 @@ class Warehouse(TableStore):
         outdated = F.expr("order_id = held_id") & (F.col("held") > version)
         return changes.join(held, outdated, "left_anti")
 
-    def _write_months(self, fact: DataFrame, months: Collection[int] | None = None) -> None:
-        self.replace_partitions(FACT, fact.to(_VERSIONED_FACT), key_year_month(), months)
+    def _write_months(
+        self, fact: DataFrame, months: Collection[int] | None = None, by_month: bool = False
+    ) -> None:
+        self.replace_partitions(FACT, fact.to(_VERSIONED_FACT), key_year_month(), months, by_month)
         rewritten = {*self.fact_marks.get("rewritten_months", []), *(months or [])}
         self.fact_marks["rewritten_months"] = sorted(rewritten)
 
