@@ -19,7 +19,6 @@ from ordermart.functions.dates import (
 from ordermart.functions.measures import order_revenue
 from ordermart.operators.blocks import lookup_in_blocks
 from ordermart.operators.dedup import first_per_key
-from ordermart.operators.joins import lookup_all
 from ordermart.operators.windows import number_in_order
 from ordermart.schema import FACT_COLUMNS, STAR_SCHEMAS, Dimension
 
@@ -80,7 +79,7 @@ def with_attributes(fact: DataFrame, *dimensions: DataFrame) -> DataFrame:
 
     An order whose key is null or absent stays, with null attributes.
     """
-    return lookup_all(fact, [(table, table.columns[:1]) for table in dimensions], "order_id")
+    return lookup_in_blocks(fact, [(table, table.columns[:1]) for table in dimensions], "order_id")
 
 
 def star_view(

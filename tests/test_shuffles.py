@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from ordermart.model.star import with_attributes
 from ordermart.operators import blocks, dedup
 from ordermart.operators.joins import lookup_all
 from ordermart.plans.refresh import DailyRefresh
@@ -81,3 +82,16 @@ def test_a_full_load_shuffles_its_fact_once(spark, tmp_path, target, written_pla
     assert Warehouse(spark, target).table("dim_customer").count() == 7
     stored = pq.read_metadata(next(Path(target, FACT).rglob("*.parquet")))
     assert stored.row_group(0).column(0).compression == "ZSTD"
+
+
+def test_attributes_of_several_large_dimensions_cost_the_fact_one_shuffle(spark):
+    fact = builders.fact(spark, {}, {"customer_key": 9}, {"product_key": None})
+    customers = table(spark, "customer_key long, customer_name string", [(1, "Acme")])
+    products = table(spark, "product_key long, category string", [(1, "Parts")])
+    joined = with_attributes(fact, customers, products)
+    assert shuffles_of(plan_of(joined), "currency") == 1
+    assert values(joined, "order_id", "customer_name", "category") == [
+        ("S1", "Acme", "Parts"),
+        ("S2", None, "Parts"),
+        ("S3", "Acme", None),
+    ]
