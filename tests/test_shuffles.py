@@ -95,3 +95,16 @@ def test_attributes_of_several_large_dimensions_cost_the_fact_one_shuffle(spark)
         ("S2", None, "Parts"),
         ("S3", "Acme", None),
     ]
+
+
+def test_a_restarted_load_ranks_only_repeated_orders(spark, tmp_path, target, ranked_rows):
+    class Stopped(DailyRefresh):
+        def write_fact(self, warehouse, orders):
+            raise SystemExit
+
+    export = write_csv(tmp_path / "export.csv", FEW_REPEATS)
+    with pytest.raises(SystemExit):
+        Stopped(spark, export, target, "report", retries=0).run()
+    DailyRefresh(spark, export, target, "report", retries=0).run()
+    assert ranked_rows == [4]
+    assert Warehouse(spark, target).table(FACT).count() == 202
