@@ -21,7 +21,7 @@ from ordermart.functions.text import name_form, to_number
 from ordermart.model.cleaning import blank_missing
 from ordermart.operators.components import connected_components
 from ordermart.operators.edit_distance import one_edit_apart
-from ordermart.operators.joins import join_null_safe, lookup, lookup_all
+from ordermart.operators.joins import is_small, join_null_safe, lookup, lookup_all, split_by_keys
 from ordermart.session import concurrently
 from ordermart.sources.scratch import materialize
 
@@ -56,20 +56,16 @@ def merge_customers(raw: DataFrame, customers: DataFrame) -> DataFrame:
     winning a tie.
     """
     records = _records(raw, customers)
-    variants, habits, purchases = concurrently(
+    variants, purchases = concurrently(
         raw.sparkSession,
         lambda: materialize(_variants(records)),
-        lambda: materialize(_habits(records)),
         lambda: materialize(_purchases(records)),
     )
+    habits = materialize(_habits(variants, purchases))
     pairs = _with_points(_candidates(variants, habits, purchases), habits, purchases)
     links = pairs.where(F.col("points") >= POINTS_TO_MERGE)
     firms = connected_components(links.select("a", "b")).toDF("account", "firm")
-    assigned = materialize(
-        lookup(variants, firms, ["account"], spread_by="last_row_no").withColumn(
-            "firm", F.coalesce("firm", "account")
-        )
-    )
+    assigned = _with_firms(variants, materialize(firms))
 
     ids = assigned.groupBy("firm", "customer_id").agg(F.expr("sum(export_rows) AS export_rows"))
     untidy = "customer_id != upper(trim(customer_id))"
@@ -92,34 +88,55 @@ def merge_customers(raw: DataFrame, customers: DataFrame) -> DataFrame:
 def _records(raw: DataFrame, customers: DataFrame) -> DataFrame:
     """Every mention of a customer. Stored rows have no ``row_no`` and so count as the oldest."""
     both = blank_missing(raw.unionByName(customers, allowMissingColumns=True))
-    tidy_name = F.regexp_replace(F.trim("customer_name"), " +", " ")
-    keys = {"account": F.upper(F.trim("customer_id")), "form": name_form("customer_name")}
-    keyed = both.where("customer_id IS NOT NULL").withColumns(keys)
-    return keyed.withColumn("customer_name", F.when(F.isnotnull("form"), tidy_name))
+    return both.where("customer_id IS NOT NULL")
+
+
+def _account() -> Column:
+    return F.upper(F.trim("customer_id"))
 
 
 def _variants(records: DataFrame) -> DataFrame:
-    return records.groupBy("account", "customer_id", "form", *_ATTRIBUTES).agg(
-        F.expr("count(row_no) AS export_rows"), F.expr("max(row_no) AS last_row_no")
+    """Each way in which a customer is written, with its rows and the discounts on them."""
+    discounted = records.withColumn("discount", to_number("discount_pct"))
+    written = discounted.groupBy("customer_id", *_ATTRIBUTES).agg(
+        F.expr("count(row_no) AS export_rows"),
+        F.expr("max(row_no) AS last_row_no"),
+        F.expr("sum(discount) FILTER (WHERE discount BETWEEN 0 AND 1) AS discount_sum"),
+        F.expr("count_if(discount BETWEEN 0 AND 1) AS discounts"),
     )
+    tidy_name = F.regexp_replace(F.trim("customer_name"), " +", " ")
+    keyed = written.withColumns({"account": _account(), "form": name_form("customer_name")})
+    return keyed.withColumn("customer_name", F.when(F.isnotnull("form"), tidy_name))
 
 
 def _purchases(records: DataFrame) -> DataFrame:
-    return records.selectExpr("account", "material_code AS material").dropna().distinct()
+    return records.select(_account(), "material_code").toDF("account", "material").dropna().distinct()
 
 
-def _habits(records: DataFrame) -> DataFrame:
+def _habits(variants: DataFrame, purchases: DataFrame) -> DataFrame:
     """Each account's latest place and segment, its discount, and how many materials it bought."""
-    purchases = records.withColumn("discount", to_number("discount_pct"))
     latest = (
-        F.expr(f"max(struct({name} IS NOT NULL, row_no, {name})).{name} AS {name}")
+        F.expr(f"max(struct({name} IS NOT NULL, last_row_no, {name})).{name} AS {name}")
         for name in ("region", "country", "sales_segment")
     )
-    return purchases.groupBy("account").agg(
-        *latest,
-        F.expr("avg(discount) FILTER (WHERE discount BETWEEN 0 AND 1) AS discount"),
-        F.expr("count(DISTINCT material_code) AS bought"),
+    described = variants.groupBy("account").agg(
+        *latest, F.expr("try_divide(sum(discount_sum), sum(discounts)) AS discount")
     )
+    bought = purchases.groupBy("account").agg(F.expr("count(*) AS bought"))
+    return described.join(bought, "account", "left").fillna({"bought": 0})
+
+
+def _narrowed(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+    """``rows`` less most of those that belong to none of ``accounts``, to spare them a shuffle."""
+    return rows if is_small(accounts) else split_by_keys(rows, accounts, ["account"])[0]
+
+
+def _with_firms(variants: DataFrame, firms: DataFrame) -> DataFrame:
+    """``variants`` with their ``firm``. Most accounts are their own, and need no join."""
+    linked, alone = split_by_keys(variants, firms, ["account"])
+    joined = materialize(lookup(linked, firms, ["account"], spread_by="last_row_no"))
+    both = joined.unionByName(alone, allowMissingColumns=True)
+    return both.withColumn("firm", F.coalesce("firm", "account"))
 
 
 def _name_points(base: float | Column, holders: Column) -> Column:
@@ -161,7 +178,8 @@ def _candidates(variants: DataFrame, habits: DataFrame, purchases: DataFrame) ->
     """
     names, spellings = _names(variants)
     names = materialize(names.join(habits.select("account", "bought"), "account"))
-    with_material = lookup(purchases, names, ["account"], spread_by="material").dropna()
+    contested = _narrowed(purchases, names)
+    with_material = lookup(contested, names, ["account"], spread_by="material").dropna()
     # A null material stands for the name alone.
     keyed = materialize(with_material.unionByName(names, allowMissingColumns=True))
     keys = materialize(keyed.groupBy("name", "material").count())
@@ -204,7 +222,8 @@ def _shared_materials(pairs: DataFrame, purchases: DataFrame) -> DataFrame:
 
 def _findings(pairs: DataFrame, habits: DataFrame, purchases: DataFrame) -> DataFrame:
     """What the accounts of each pair agree on; null where one of them is unknown."""
-    shared = _shared_materials(pairs, purchases)
+    paired = pairs.selectExpr("explode(array(a, b)) AS account")
+    shared = _shared_materials(pairs, _narrowed(purchases, paired))
     pairs = materialize(pairs.join(shared, ["a", "b"], "left").fillna({"shared": 0}))
     sides = [
         (habits.selectExpr(f"account AS {end}", f"struct(*) AS {side}"), [end])

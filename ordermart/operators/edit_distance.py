@@ -18,25 +18,24 @@ def one_edit_apart(texts: DataFrame, column: str, within: Sequence[str] = ()) ->
     ``texts`` must hold each text once per ``within`` group, and pairs stay inside a group.
     Each comes once, as the structs ``a`` and ``b`` with the smaller text in ``a``.
 
-    A text's patterns put a wildcard in place of one character or into one gap. Two texts share
-    a pattern exactly if they are one edit apart, so the work is the texts' length plus the
-    pairs found, however large a group is. No more texts can share one than there are characters.
+    A text's patterns are itself and what is left when one character is cut out. Two texts are one
+    edit apart exactly if they share a pattern by the same cut, or with one of them uncut. How many
+    texts can share one is bounded by its length and the alphabet, however large a group is.
     """
     text, group = quoted(column), [quoted(name) for name in within]
-    identity = f"unhex(md5(to_json(struct({', '.join([*group, text])}))))"
     # Each row fans out many times, so the rows must not be packed into few partitions first.
     spread = texts.repartition(shuffle_partitions(texts.sparkSession), *within, column)
-    rows = checkpoint(spread.withColumn("_id", F.expr(identity)))
+    rows = checkpoint(spread.withColumn("_id", F.monotonically_increasing_id()))
 
-    # Step 2i is the gap after i characters, and step 2i + 1 the character that follows it.
-    halves = f"left({text}, step DIV 2)", f"substr({text}, (step + 3) DIV 2)"
-    steps = rows.withColumn("step", F.expr(f"explode(sequence(0, 2 * length({text})))"))
-    patterns = steps.selectExpr("_id", f"xxhash64({', '.join([*group, 'step DIV 2', *halves])})")
+    # Cut 0 leaves the text whole.
+    rest = f"left({text}, _cut - 1) || substr({text}, _cut + 1)"
+    cuts = rows.withColumn("_cut", F.expr(f"explode(sequence(0, length({text})))"))
+    patterns = cuts.selectExpr("_id", "_cut", f"xxhash64({', '.join([*group, rest])})")
     # There are many more patterns than Spark estimates, so they must not be broadcast.
     matches = (
-        patterns.toDF("id_a", "pattern")
-        .join(patterns.toDF("id_b", "pattern").hint("merge"), "pattern")
-        .where("id_a < id_b")
+        patterns.toDF("id_a", "cut_a", "pattern")
+        .join(patterns.toDF("id_b", "cut_b", "pattern").hint("merge"), "pattern")
+        .where("id_a < id_b AND (cut_a = cut_b OR least(cut_a, cut_b) = 0)")
         .select("id_a", "id_b")
         .distinct()
     )

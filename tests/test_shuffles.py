@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from ordermart.matching.master_records import merge_customers
 from ordermart.model.star import with_attributes
 from ordermart.operators import blocks, dedup
+from ordermart.operators.edit_distance import one_edit_apart
 from ordermart.operators.joins import lookup_all
 from ordermart.plans.refresh import DailyRefresh
 from ordermart.schema import FACT
@@ -108,3 +110,18 @@ def test_a_restarted_load_ranks_only_repeated_orders(spark, tmp_path, target, ra
     DailyRefresh(spark, export, target, "report", retries=0).run()
     assert ranked_rows == [4]
     assert Warehouse(spark, target).table(FACT).count() == 202
+
+
+def test_matching_reads_the_export_twice(spark, tmp_path, written_plans):
+    rows = orders({}, {"customer_id": "C2"}, {"customer_id": "C3", "customer_name": "Birch"})
+    folder = builders.write_folder(tmp_path, stg_erp_raw=rows)
+    names = "stg_erp_raw", "dw_dim_customer"
+    merged = merge_customers(*(spark.read.parquet(f"{folder}/{name}.parquet") for name in names))
+    assert values(merged, "master_id") == ["C1", "C1", "C3"]
+    assert sum("stg_erp_raw" in plan for plan in written_plans.values()) == 2
+
+
+def test_texts_that_meet_by_different_cuts_are_no_pair(spark):
+    words = table(spark, "word string", [("ab",), ("ba",), ("a",), ("",)])
+    pairs = one_edit_apart(words, "word")
+    assert values(pairs, "a.word", "b.word") == [("", "a"), ("a", "ab"), ("a", "ba")]
