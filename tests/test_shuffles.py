@@ -13,6 +13,7 @@ from ordermart.operators import blocks, dedup
 from ordermart.operators.edit_distance import one_edit_apart
 from ordermart.operators.joins import lookup_all
 from ordermart.plans.refresh import DailyRefresh
+from ordermart.plans.staged_load import build_star
 from ordermart.schema import FACT
 from ordermart.sources.warehouse import Warehouse
 from tests import builders
@@ -125,3 +126,10 @@ def test_texts_that_meet_by_different_cuts_are_no_pair(spark):
     words = table(spark, "word string", [("ab",), ("ba",), ("a",), ("",)])
     pairs = one_edit_apart(words, "word")
     assert values(pairs, "a.word", "b.word") == [("", "a"), ("a", "ab"), ("a", "ba")]
+
+
+def test_the_staged_fact_gets_all_its_keys_in_one_shuffle(spark):
+    fact = build_star(builders.export(spark, {}, {"customer_id": None}, {"vendor_id": "V2"}))[FACT]
+    assert shuffles_of(plan_of(fact), "currency") == 1
+    keys = values(fact, "order_id", "customer_key", "vendor_key")
+    assert keys == [("O1", 1, 1), ("O2", 2, 1), ("O3", 1, 2)]
