@@ -44,7 +44,8 @@ def replace_export_months(
             lambda: order_months(readable.withColumn("order_date_key", date_key("document_date"))),
             lambda: warehouse.replace(QUARANTINE, cleaning.quarantined(firsts)),
         )
-        warehouse.replace_months(build_fact(cleaning.repair(readable, price), keys), months)
+        fact = build_fact(cleaning.repair(readable, price), keys, by_month=True)
+        warehouse.replace_months(fact, months, by_month=True)
         warehouse.publish()
 
     month = key_month().alias("order_month")

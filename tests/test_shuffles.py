@@ -12,9 +12,11 @@ from ordermart.model.star import with_attributes
 from ordermart.operators import blocks, dedup
 from ordermart.operators.edit_distance import one_edit_apart
 from ordermart.operators.joins import lookup_all
+from ordermart.plans.backfill import replace_export_months
 from ordermart.plans.refresh import DailyRefresh
 from ordermart.plans.staged_load import build_star
 from ordermart.schema import FACT
+from ordermart.sources.tables import Tables
 from ordermart.sources.warehouse import Warehouse
 from tests import builders
 from tests.builders import orders, table, values, write_csv
@@ -133,3 +135,12 @@ def test_the_staged_fact_gets_all_its_keys_in_one_shuffle(spark):
     assert shuffles_of(plan_of(fact), "currency") == 1
     keys = values(fact, "order_id", "customer_key", "vendor_key")
     assert keys == [("O1", 1, 1), ("O2", 2, 1), ("O3", 1, 2)]
+
+
+def test_a_backfill_shuffles_its_fact_once(spark, tmp_path, target, written_plans):
+    stored = {"dw_fact_sales": builders.sales({}), **builders.ONE_MEMBER_DIMENSIONS}
+    Tables(spark, builders.write_folder(tmp_path / "old", **stored)).branch(target)
+    raw = builders.export(spark, {}, {"customer_id": "C2"}, {"document_date": "2022-12-30"})
+    months = replace_export_months(raw, target)
+    assert fact_shuffles(written_plans) == [1]
+    assert values(months, "action", "rows_after") == [("added", 1), ("added", 2), ("kept", 1)]
