@@ -23,6 +23,7 @@ from ordermart.session import create_session
 from ordermart.sources.csv_files import read_export, require_non_empty
 from ordermart.sources.database import Database
 from ordermart.sources.lock import exclusive_run
+from ordermart.sources.scratch import materialize
 from ordermart.sources.tables import Tables
 from ordermart.sources.warehouse import Warehouse
 from ordermart.streaming import loads, monitors
@@ -89,7 +90,7 @@ def ingest_files(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def stage(spark: SparkSession, args: argparse.Namespace) -> None:
     """Model a CSV export as a star and stage its five tables as CSV."""
-    raw = require_non_empty(read_export(spark, args.export, **_read_options(args)))
+    raw = require_non_empty(materialize(read_export(spark, args.export, **_read_options(args))))
     staged_load.stage_star(staged_load.build_star(raw, _missing(args)), args.staging)
 
 
@@ -109,7 +110,7 @@ def load_changes(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def backfill_months(spark: SparkSession, args: argparse.Namespace) -> None:
     """Reload only the months that a CSV export covers."""
-    raw = read_export(spark, args.export, **_read_options(args))
+    raw = materialize(read_export(spark, args.export, **_read_options(args)))
     missing = _missing(args) or None
     months = backfill.replace_export_months(raw, args.target, args.namespace, missing)
     months.where("action != 'kept'").show()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ordermart.matching.master_records import merge_customers
+from ordermart.model.queries import clean_orders
 from ordermart.model.star import with_attributes
 from ordermart.operators import blocks, dedup
 from ordermart.operators.edit_distance import one_edit_apart
@@ -144,3 +145,17 @@ def test_a_backfill_shuffles_its_fact_once(spark, tmp_path, target, written_plan
     months = replace_export_months(raw, target)
     assert fact_shuffles(written_plans) == [1]
     assert values(months, "action", "rows_after") == [("added", 1), ("added", 2), ("kept", 1)]
+
+
+def test_cleaning_ranks_only_repeated_orders(spark, tmp_path, ranked_rows):
+    cleaned = clean_orders(spark, builders.write_folder(tmp_path, stg_erp_raw=FEW_REPEATS))
+    assert values(cleaned, "row_no") == [*range(1, 201), 202, 204]
+    assert ranked_rows == [4]
+
+
+@pytest.mark.parametrize("words", [1, 2**20])
+def test_dropping_repeats_is_exact_however_crowded_the_bitmap(spark, monkeypatch, words):
+    monkeypatch.setattr("ordermart.operators.joins.BITMAP_WORDS", words)
+    rows = spark.range(540).selectExpr("nullif(id % 500, 3) AS k", "id AS n")
+    kept = dedup.drop_repeats(rows.union(rows.where("n = 77")), ["k"], ["n"])
+    assert values(kept) == values(rows.where("n < 500"))
