@@ -16,6 +16,7 @@ from ordermart.operators.joins import lookup_all
 from ordermart.plans.backfill import replace_export_months
 from ordermart.plans.refresh import DailyRefresh
 from ordermart.plans.staged_load import build_star
+from ordermart.quality.queries import missing_token_audit
 from ordermart.schema import FACT
 from ordermart.sources.tables import Tables
 from ordermart.sources.warehouse import Warehouse
@@ -159,3 +160,9 @@ def test_dropping_repeats_is_exact_however_crowded_the_bitmap(spark, monkeypatch
     rows = spark.range(540).selectExpr("nullif(id % 500, 3) AS k", "id AS n")
     kept = dedup.drop_repeats(rows.union(rows.where("n = 77")), ["k"], ["n"])
     assert values(kept) == values(rows.where("n < 500"))
+
+
+def test_the_token_audit_ranks_only_repeated_orders(spark, tmp_path, ranked_rows):
+    audit = missing_token_audit(spark, builders.write_folder(tmp_path, stg_erp_raw=FEW_REPEATS))
+    assert values(audit) == [("order_id", "N/A", 1, True, 0), ("region", "NA", 2, False, 1)]
+    assert ranked_rows == [4]
