@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.dates import hours_between
+from ordermart.operators.blocks import block_count
 from ordermart.operators.dedup import last_per_key
 from ordermart.operators.series import fill_periods, whole_span
 from ordermart.operators.windows import following, group_sum, previous, row_number, split_window
 from ordermart.schema import VERSION_COLUMNS
-from ordermart.sources.scratch import checkpoint
+from ordermart.sources.scratch import checkpoint, materialize
 
 TRACKED_ATTRIBUTES = ("region", "country", "sales_segment")
 
@@ -35,15 +36,18 @@ def customer_history(orders: DataFrame) -> DataFrame:
     """One row for each unbroken run of a customer's orders with the same tracked attributes.
 
     ``valid_to`` is exclusive, and null for the current version. One customer can hold much of
-    the export, so its orders are windowed in slices.
+    the export, so its orders are windowed in slices of a bounded number of rows.
     """
     timeline = orders.where("customer_id IS NOT NULL").select(
         "customer_id", "document_date", "row_no", F.struct(*TRACKED_ATTRIBUTES).alias("state")
     )
+    timeline = materialize(timeline)
+    slices = block_count(orders.sparkSession, timeline.count())
     starts = split_window(
-        checkpoint(timeline),
+        timeline,
         ["customer_id"],
         ["document_date", "row_no"],
+        slices,
         earlier_state=previous("state"),
         position=row_number(),
         all_orders=group_sum("1"),
@@ -52,6 +56,7 @@ def customer_history(orders: DataFrame) -> DataFrame:
         starts.drop("earlier_state", "row_no"),
         ["customer_id"],
         ["position"],
+        slices,
         version=row_number(),
         successor=following("struct(document_date, position)"),
     )

@@ -119,16 +119,20 @@ def number_in_order(df: DataFrame, order: Sequence[Column | str], name: str) ->
 
 
 def split_window(
-    df: DataFrame, groups: Sequence[str], order: Sequence[str], **outputs: Output
+    df: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[str],
+    slices: int | None = None,
+    **outputs: Output,
 ) -> DataFrame:
     """``df`` with one more column per output, computed within ``groups`` by ascending ``order``.
 
-    ``order`` must tell the rows of a group apart, since equal rows cannot be split.
+    ``order`` must tell the rows of a group apart, since equal rows cannot be split. Without a
+    number of ``slices``, Spark chooses one from the compressed size of the rows.
     """
+    ranged = df.repartitionByRange(*([slices] if slices else []), *groups, *order)
     # Spark samples the range bounds anew for every query, so the slices are fixed here.
-    sliced = checkpoint(
-        df.repartitionByRange(*groups, *order).withColumn("_slice", F.spark_partition_id())
-    )
+    sliced = checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
     clauses = _clauses(["_slice", *groups], order)
     slices = 1 + max((row["_slice"] for row in sliced.select("_slice").tail(1)), default=0)
     own = sliced.repartitionById(slices, "_slice").withColumns(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ordermart.matching.master_records import merge_customers
+from ordermart.model.history import customer_history
 from ordermart.model.queries import clean_orders
 from ordermart.model.star import with_attributes
 from ordermart.operators import blocks, dedup
@@ -166,3 +167,19 @@ def test_the_token_audit_ranks_only_repeated_orders(spark, tmp_path, ranked_rows
     audit = missing_token_audit(spark, builders.write_folder(tmp_path, stg_erp_raw=FEW_REPEATS))
     assert values(audit) == [("order_id", "N/A", 1, True, 0), ("region", "NA", 2, False, 1)]
     assert ranked_rows == [4]
+
+
+def test_a_longer_history_is_windowed_in_more_slices(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "ROWS_PER_BLOCK", 100)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", True)
+    moving = spark.range(1000).selectExpr(
+        "id AS row_no",
+        "'C1' AS customer_id",
+        "TIMESTAMP_NTZ '2023-01-10' AS document_date",
+        "string(id DIV 2) AS region",
+        "'DE' AS country",
+        "'Retail' AS sales_segment",
+    )
+    versions = customer_history(moving).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((row.version, row.orders) for row in versions) == [(n + 1, 2) for n in range(500)]
+    assert len({row.task for row in versions}) == 10
