@@ -18,16 +18,26 @@ from ordermart.functions.dates import (
 )
 from ordermart.functions.measures import order_revenue
 from ordermart.operators.blocks import lookup_in_blocks
-from ordermart.operators.dedup import first_per_key
+from ordermart.operators.dedup import earliest_per_key, first_per_key
 from ordermart.operators.windows import number_in_order
 from ordermart.schema import FACT_COLUMNS, STAR_SCHEMAS, Dimension
 
+# Neighbours in an export share dates and batches, so they compress well if shuffled together.
+ROWS_PER_RUN = 1024
 
-def members(orders: DataFrame, dimension: Dimension, order: str = "row_no") -> DataFrame:
-    """Each natural id, null included, with the attributes and ``order`` of its first order."""
+
+def members(
+    orders: DataFrame, dimension: Dimension, order: str = "row_no", stored: bool = False
+) -> DataFrame:
+    """Each natural id, null included, with the attributes and ``order`` of its first order.
+
+    Orders that are ``stored`` are read twice, so that few attributes need to be shuffled.
+    """
     if not dimension.attributes:
         return orders.groupBy(dimension.natural_id).agg(F.min(order).alias(order))
     described = orders.select(dimension.natural_id, *dimension.attributes, order)
+    if stored:
+        return earliest_per_key(described, [dimension.natural_id], order)
     return first_per_key(described, [dimension.natural_id], [order])
 
 
@@ -41,9 +51,9 @@ def assign_surrogate_keys(
     return completed.select(STAR_SCHEMAS[dimension.table].names)
 
 
-def build_dimension(orders: DataFrame, dimension: Dimension) -> DataFrame:
+def build_dimension(orders: DataFrame, dimension: Dimension, stored: bool = False) -> DataFrame:
     """One row per member, keyed from 1 in order of first appearance."""
-    return assign_surrogate_keys(members(orders, dimension), dimension)
+    return assign_surrogate_keys(members(orders, dimension, stored=stored), dimension)
 
 
 def surrogate_keys(orders: DataFrame, dimension: Dimension) -> DataFrame:
@@ -70,7 +80,9 @@ def build_fact(
     dated = orders.withColumns(
         {"order_date_key": date_key("document_date"), "ship_date_key": date_key("ship_date")}
     )
-    keyed = lookup_in_blocks(dated, key_maps, "order_id", key_year_month() if by_month else None)
+    run = f"row_no DIV {ROWS_PER_RUN}" if "row_no" in orders.columns else "NULL"
+    in_runs = dated.withColumn("_run", F.expr(f"coalesce({run}, xxhash64(order_id))"))
+    keyed = lookup_in_blocks(in_runs, key_maps, "_run", key_year_month() if by_month else None)
     return keyed.select(*FACT_COLUMNS, *keep)
 
 

@@ -45,6 +45,21 @@ def drop_repeats(df: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return single.unionByName(first_per_key(suspects, keys, order))
 
 
+def earliest_per_key(df: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
+    """:func:`first_per_key` by a whole-number ``position``, for wide rows whose keys recur widely.
+
+    Only keys and positions are shuffled to find the first rows. A key then sends about one whole
+    row, instead of one from every partition. ``df`` must be the same each time it is computed.
+    """
+    if is_small(df):
+        return first_per_key(df, keys, [position])
+    # A null position sorts first, but min would pass over it.
+    placed = df.withColumn("_place", F.coalesce(position, F.lit(-(2**63))))
+    firsts = placed.groupBy(*keys).agg(F.min("_place").alias("_place"))
+    candidates, _ = split_by_keys(placed, firsts, [*keys, "_place"])
+    return first_per_key(candidates.drop("_place"), keys, [position])
+
+
 def mark_repeats(df: DataFrame, key: Column, order: str, first: str) -> DataFrame:
     """``df`` with a column ``first``: the least ``order`` among the rows that share ``key``.
 

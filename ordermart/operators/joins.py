@@ -111,9 +111,8 @@ def split_by_keys(
     ``table`` is not shuffled: a bitmap of bounded size is broadcast. The more keys are wanted,
     the more of the other rows land in the first part too.
     """
-    bitmap, word, is_set = _bitmap(table, wanted, keys, BITMAP_WORDS)
-    probed, possible = table.join(bitmap, word, "left"), is_set.eqNullSafe(True)
-    return tuple(probed.where(side).drop(*bitmap.columns) for side in (possible, ~possible))
+    probed, possible = _probed(table, wanted, keys, BITMAP_WORDS), F.col("_possible")
+    return tuple(probed.where(side).drop("_possible") for side in (possible, ~possible))
 
 
 def _screened(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -127,20 +126,24 @@ def _screened(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataF
     words = limit // _BYTES_PER_BITMAP_WORD
     if words <= 0 or estimated_bytes(wanted) <= limit:
         return table
-    bitmap, word, is_set = _bitmap(table, wanted, keys, words)
-    return table.join(bitmap, word).where(is_set).select(table.columns)
-
-
-def _bitmap(
-    table: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int
-) -> tuple[DataFrame, Column, Column]:
-    """The hashes of the ``wanted`` keys as bits, how to join a row to its word, and its bit."""
-    position = F.pmod(_key_hash(table, keys, seed=0), F.lit(64 * words))
-    word, bit = F.shiftright(position, 6), (position % 64).cast("int")
-    bitmap = wanted.groupBy(word.alias("_word")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits")
-    )
-    return F.broadcast(checkpoint(bitmap)), word == F.col("_word"), F.getbit("_bits", bit) == 1
+    return _probed(table, wanted, keys, words).where("_possible").drop("_possible")
+
+
+def _probed(table: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int) -> DataFrame:
+    """``table`` with ``_possible``: whether a bitmap of the ``wanted`` keys has the row's bits.
+
+    A key sets three bits of one word, so that few other keys find all of theirs set.
+    """
+    key_hash, one = _key_hash(table, keys, seed=0), F.lit(1).cast("long")
+    places = (F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    bits = {
+        "_word": F.pmod(F.shiftright(key_hash, 18), F.lit(words)),
+        "_mask": first.bitwiseOR(second).bitwiseOR(third),
+    }
+    bitmap = wanted.withColumns(bits).groupBy("_word").agg(F.bit_or("_mask").alias("_bits"))
+    joined = table.withColumns(bits).join(F.broadcast(checkpoint(bitmap)), "_word", "left")
+    return joined.withColumn("_possible", F.expr("(_bits & _mask) <=> _mask")).drop(*bits, "_bits")
 
 
 def _key_hash(rows: DataFrame, keys: Sequence[str], seed: int) -> Column:

@@ -138,7 +138,7 @@ class DailyRefresh:
         """Write the four dimensions and return how many rows were built for each."""
 
         def write(dimension: Dimension) -> int:
-            table = build_dimension(orders, dimension)
+            table = build_dimension(orders, dimension, stored=True)
             warehouse.replace(dimension.table, table)
             return table.count()
 

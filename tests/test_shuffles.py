@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ordermart.matching.master_records import merge_customers
+from ordermart.model import cleaning, star
 from ordermart.model.history import customer_history
 from ordermart.model.queries import clean_orders
 from ordermart.model.star import with_attributes
@@ -18,7 +19,7 @@ from ordermart.plans.backfill import replace_export_months
 from ordermart.plans.refresh import DailyRefresh
 from ordermart.plans.staged_load import build_star
 from ordermart.quality.queries import missing_token_audit
-from ordermart.schema import FACT
+from ordermart.schema import DIMENSIONS, FACT
 from ordermart.sources.tables import Tables
 from ordermart.sources.warehouse import Warehouse
 from tests import builders
@@ -183,3 +184,34 @@ def test_a_longer_history_is_windowed_in_more_slices(spark, monkeypatch):
     versions = customer_history(moving).withColumn("task", F.spark_partition_id()).collect()
     assert sorted((row.version, row.orders) for row in versions) == [(n + 1, 2) for n in range(500)]
     assert len({row.task for row in versions}) == 10
+
+
+def test_a_load_ranks_one_order_per_member(spark, tmp_path, target, monkeypatch):
+    ranked, rank = {}, dedup.top_per_key
+
+    def record(df, keys, *arguments):
+        ranked[keys[0]] = df.count()
+        return rank(df, keys, *arguments)
+
+    monkeypatch.setattr(dedup, "top_per_key", record)
+    export = write_csv(tmp_path / "export.csv", FEW_REPEATS)
+    DailyRefresh(spark, export, target, "report", retries=0).run()
+    assert (ranked["customer_id"], ranked["material_code"]) == (7, 1)
+
+
+@pytest.mark.parametrize("words", [1, 2**20])
+def test_earliest_rows_are_exact_with_null_keys_and_positions(spark, monkeypatch, words):
+    monkeypatch.setattr("ordermart.operators.joins.BITMAP_WORDS", words)
+    rows = spark.range(300).selectExpr("nullif(id % 50, 3) k", "nullif(id - 9, 98) n", "id")
+    kept = dedup.earliest_per_key(rows.union(rows.where("id = 5")), ["k"], "n")
+    assert values(kept, "id") == [*range(7), *range(8, 50), 107]
+
+
+@pytest.mark.parametrize("by_month", [False, True])
+def test_neighbouring_orders_are_shuffled_together(spark, monkeypatch, by_month):
+    monkeypatch.setattr(star, "ROWS_PER_RUN", 10)
+    cleaned = cleaning.clean_orders(builders.export(spark, *[{}] * 199))
+    dimensions = {d: star.surrogate_keys(cleaned, d) for d in DIMENSIONS}
+    fact = star.build_fact(cleaned, dimensions, ["row_no"], by_month)
+    places = set(values(fact.selectExpr("row_no DIV 10 AS run", "spark_partition_id() AS task")))
+    assert len(places) == 20 and len({task for _, task in places}) > 1
