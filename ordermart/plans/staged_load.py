@@ -15,7 +15,7 @@ from ordermart.session import concurrently, for_each
 from ordermart.sources.csv_files import read_columns
 from ordermart.sources.lock import exclusive_run
 from ordermart.sources.scratch import materialize
-from ordermart.sources.store import TableStore
+from ordermart.sources.store import PARQUET_CODEC, TableStore
 from ordermart.sources.warehouse import Warehouse
 
 LOAD_AUDIT = "load_audit"
@@ -25,13 +25,13 @@ QUARANTINE = "quarantine"
 def build_star(raw: DataFrame, missing: MissingTokens = MISSING_TOKENS) -> dict[str, DataFrame]:
     """The five tables for an export's readable orders, and the ``quarantine`` for the others."""
     spark = raw.sparkSession
-    firsts = materialize(cleaning.first_rows(raw, missing))
+    firsts = materialize(cleaning.first_rows(raw, missing), PARQUET_CODEC)
     readable = cleaning.readable(firsts)
     unpriced = cleaning.repair(readable, fill_price=None)
     fill_price, dimensions = concurrently(
         spark,
         lambda: cleaning.median_price(readable),
-        lambda: for_each(spark, DIMENSIONS, lambda d: materialize(build_dimension(unpriced, d))),
+        lambda: for_each(spark, DIMENSIONS, lambda d: build_dimension(unpriced, d, stored=True)),
     )
     fact = build_fact(cleaning.repair(readable, fill_price), dimensions)
     tables = {dimension.table: table for dimension, table in dimensions.items()}

@@ -42,8 +42,11 @@ def require_non_empty(df: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, folder: str, compression: str | None = None) -> None:
-    """Write ``df`` to a new folder as headed CSV files, one per partition."""
-    df.write.csv(folder, quoteAll=True, compression=compression, **_DIALECT)
+    """Write ``df`` to a new folder as headed CSV files, one per partition.
+
+    Values are quoted where they need it. A lone column always is, as readers skip blank lines.
+    """
+    df.write.csv(folder, quoteAll=len(df.columns) == 1, compression=compression, **_DIALECT)
 
 
 def read_csv(spark: SparkSession, path: str | list[str], **options: str | bool) -> DataFrame:

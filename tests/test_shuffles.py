@@ -1,5 +1,6 @@
 """How often the large jobs sort and shuffle their wide rows. All orders are made up."""
 
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -17,7 +18,7 @@ from ordermart.operators.edit_distance import one_edit_apart
 from ordermart.operators.joins import lookup_all
 from ordermart.plans.backfill import replace_export_months
 from ordermart.plans.refresh import DailyRefresh
-from ordermart.plans.staged_load import build_star
+from ordermart.plans.staged_load import build_star, stage_star
 from ordermart.quality.queries import missing_token_audit
 from ordermart.schema import DIMENSIONS, FACT
 from ordermart.sources.tables import Tables
@@ -215,3 +216,23 @@ def test_neighbouring_orders_are_shuffled_together(spark, monkeypatch, by_month)
     fact = star.build_fact(cleaned, dimensions, ["row_no"], by_month)
     places = set(values(fact.selectExpr("row_no DIV 10 AS run", "spark_partition_id() AS task")))
     assert len(places) == 20 and len({task for _, task in places}) > 1
+
+
+def test_the_star_stores_its_orders_compactly_and_each_dimension_once(spark, written_plans):
+    build_star(builders.export(spark, {}, {"customer_id": "C2"}))
+    firsts, *dimensions = written_plans
+    stored = pq.ParquetDataset(firsts.removeprefix("file:")).fragments
+    groups = [group.metadata for part in stored for group in part.row_groups]
+    assert {group.column(0).compression for group in groups} == {"ZSTD"}
+    assert len(dimensions) == len(DIMENSIONS)
+
+
+def test_staged_values_are_quoted_only_where_needed_and_read_back_unchanged(spark, target):
+    # Made-up text: every short mix of the characters that CSV readers treat specially.
+    marks = 'a ,"\\\n\r\t#\0\ufeff'
+    texts = ["".join(mix) for length in (1, 2, 3) for mix in product(marks, repeat=length)]
+    rows = [("plain", 1, None), (None, None, None), *((text, 2, text) for text in texts)]
+    fact = table(spark, "order_id string, quantity long, currency string", rows)
+    staging = stage_star({FACT: fact}, target)
+    assert values(staging.read(FACT)) == values(fact)
+    assert any(b"\nplain,1,\n" in part.read_bytes() for part in Path(target).rglob("*.csv"))
