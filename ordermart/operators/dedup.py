@@ -7,8 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import is_small, lookup, split_by_keys
-from ordermart.sources.scratch import materialize
+from ordermart.operators.blocks import block_count
+from ordermart.operators.joins import is_small, join_null_safe, lookup, split_by_keys
+from ordermart.sources.scratch import checkpoint, materialize
+
+# Enough to meet twice any key that would fill a good part of a block.
+SAMPLED_PER_BLOCK = 64
 
 
 def top_per_key(
@@ -40,11 +44,29 @@ def drop_repeats(df: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     """
     if is_small(df):
         return first_per_key(df, keys, order)
-    repeated = df.groupBy(*keys).agg(F.count("*").alias("_rows")).where("_rows > 1")
-    suspects, single = split_by_keys(df, repeated, keys)
+    suspects, single = split_by_keys(df, repeated_keys(df, keys), keys)
     return single.unionByName(first_per_key(suspects, keys, order))
 
 
+def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that stand on several rows, counted in blocks whose size does not grow with ``df``.
+
+    Keys that repeat even within a small sample need no count, so none of them crowds a block.
+    The sample only spreads the work: all rows of every other key are counted.
+    """
+
+    def repeated(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where("_rows > 1").select(*keys)
+
+    ids = df.select(*keys)
+    total = ids.count()
+    blocks = block_count(df.sparkSession, total)
+    fraction = min(1.0, SAMPLED_PER_BLOCK * blocks / max(total, 1))
+    common = checkpoint(repeated(ids.sample(fraction, seed=0)))
+    others = join_null_safe(ids, F.broadcast(common), keys, "left_anti")
+    return repeated(others.repartition(blocks, *keys)).union(common)
+
+
 def earliest_per_key(df: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
     """:func:`first_per_key` by a whole-number ``position``, for wide rows whose keys recur widely.
 

@@ -236,3 +236,13 @@ def test_staged_values_are_quoted_only_where_needed_and_read_back_unchanged(spar
     staging = stage_star({FACT: fact}, target)
     assert values(staging.read(FACT)) == values(fact)
     assert any(b"\nplain,1,\n" in part.read_bytes() for part in Path(target).rglob("*.csv"))
+
+
+def test_more_ids_are_counted_in_more_blocks_and_a_hot_one_in_none(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "ROWS_PER_BLOCK", 1000)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", True)
+    rows = spark.range(10_000).selectExpr("if(id < 6000, id % 5000, NULL) AS k")
+    found = dedup.repeated_keys(rows, ["k"]).rdd.glom().collect()
+    by_task = [[row.k for row in task] for task in found]
+    assert sorted(sum(by_task, []), key=str) == sorted([*range(1000), None], key=str)
+    assert all(0 < len(keys) < 150 and None not in keys for keys in by_task[:10])
